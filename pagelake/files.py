@@ -29,14 +29,15 @@ class Folder:
         """Create the folder and its parents if they are missing."""
         self._system.mkdirs(self._path)
 
-    def move_data_files(self, destination: "Folder") -> None:
-        """Move the part files that Spark wrote here into ``destination``."""
+    def move_data_files(self, destination: "Folder", prefix: str) -> None:
+        """Move the part files that Spark wrote here into ``destination``, prefixing their names."""
         destination.create()
         for name in self.names():
             if name.startswith("part-"):
                 source = self._new_path(self._path, name)
-                if not self._system.rename(source, self._new_path(destination._path, name)):
-                    raise OSError(f"Could not move {source} into {destination._path}")
+                target = self._new_path(destination._path, f"{prefix}-{name}")
+                if not self._system.rename(source, target):
+                    raise OSError(f"Could not move {source} to {target}")
 
     def delete(self) -> None:
         """Remove the folder with its content."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_TERM = r"[\p{L}\p{M}\p{Nd}]+"
+_SEPARATOR = r"[^\p{L} \p{M}\p{Nd}]"
 
 
 def strip(text: Column | str) -> Column:
@@ -34,6 +34,13 @@ def comma_separated(text: Column | str) -> Column:
     return F.array_distinct(F.array_remove(items, ""))
 
 
-def words(text: Column | str) -> Column:
-    """Every maximal run of letters, combining marks and decimal digits, in its original case."""
-    return F.regexp_extract_all(text, F.lit(_TERM), 0)
+def terms(*texts: Column | str) -> Column:
+    """Every maximal run of letters, combining marks and decimal digits, lower-cased."""
+    # Separators become spaces first, because how a letter lower-cases can depend on what follows.
+    spaced = F.regexp_replace(F.concat_ws(" ", *texts), _SEPARATOR, " ")
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
+
+
+def digest(*columns: str) -> Column:
+    """A SHA-256 of the values, to compare long texts without shuffling them. Null is not empty."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

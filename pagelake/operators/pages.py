@@ -4,6 +4,9 @@ A history has the columns ``fetch_id``, ``url``, ``fetched_at``, ``status`` and
 any number of rows per URL.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,12 @@ def without_error_bodies(fetches: DataFrame) -> DataFrame:
     return fetches.withColumn("html", F.when(status_is_ok(), F.col("html")))
 
 
+def pooled_fetches(histories: Sequence[DataFrame]) -> DataFrame:
+    """Several histories as one, with their position from 1 in the column ``hop``."""
+    numbered = (rows.select(F.lit(hop).alias("hop"), "*") for hop, rows in enumerate(histories, 1))
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def current_pages(fetches: DataFrame) -> DataFrame:
     """Each URL's latest fetch, whatever its status."""
     return last_by(fetches, ["url"], FETCH_ORDER)

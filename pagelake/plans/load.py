@@ -43,6 +43,16 @@ def append_catalog(
     ]
 
 
+def initialize_catalog(spark: SparkSession, *, target: CatalogTarget = NEW_CATALOG) -> DataFrame:
+    """Create the namespace and whichever catalogue tables are missing; leave the others alone.
+
+    Returns one row per column of the three tables, as the session's catalog then describes it.
+    """
+    warehouse, tables = target.open(spark), target.tables()[: len(STAGES)]
+    warehouse.ensure(*tables)
+    return reduce(DataFrame.unionByName, map(warehouse.describe, tables))
+
+
 def build_catalog(
     spark: SparkSession,
     data_dir: str,

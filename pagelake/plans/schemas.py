@@ -53,7 +53,8 @@ REJECTS = Table(
 )
 
 # What identifies a course to be fetched. One URL listed under two names makes two headers.
-HEADER = ["course_code", "course_name_mk", "course_url"]
+HEADERS = Table("course_headers", (_CODE, _NAME, _URL))
+HEADER = HEADERS.column_names
 # What the course page adds to a header.
 DETAILS = [name for name in COURSES.column_names if name not in HEADER]
 

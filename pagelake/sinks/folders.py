@@ -7,10 +7,12 @@ versions are left for the storage's retention rules to remove.
 
 import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pagelake.files import Folder
 from pagelake.operators.latest import last_by
@@ -43,8 +45,8 @@ class Commits:
         return path
 
     def _folder(self, name: str) -> str:
-        if not re.fullmatch(r"\w[\w.-]*", name):
-            raise ValueError(f"{name!r} may hold only letters, digits, '_', '.' and '-'")
+        if not re.fullmatch(r"[^\W_][\w.-]*", name):
+            raise ValueError(f"{name!r} must be letters and digits, joined by '_', '.' or '-'")
         return f"{self._path}/{name}"
 
 
@@ -60,10 +62,17 @@ def append_once(
     loads = Commits(spark, f"{path}/_loads")
     committed = loads.find(load_name)
     staged = committed or loads.write(load_name, make_rows())
-    Folder(spark, staged).move_data_files(Folder(spark, path))
+    Folder(spark, staged).move_data_files(Folder(spark, path), prefix=load_name)
     return committed is None
 
 
+class Version(NamedTuple):
+    """One committed state of a table."""
+
+    number: int
+    folder: str
+
+
 class VersionedTable:
     """A table that is replaced as a whole. Readers get the newest committed version."""
 
@@ -72,11 +81,11 @@ class VersionedTable:
         self._path = path
         self._versions = Commits(spark, path)
 
-    def current(self) -> tuple[int, str] | None:
-        """Number and folder of the newest committed version."""
+    def current(self) -> Version | None:
+        """The newest committed version, if there is one."""
         for name in reversed(self._versions.names()):
             if name.isdecimal() and (folder := self._versions.find(name)):
-                return int(name), folder
+                return Version(int(name), folder)
         return None
 
     def read(self) -> DataFrame:
@@ -84,7 +93,7 @@ class VersionedTable:
         current = self.current()
         if current is None:
             raise FileNotFoundError(f"No version has been committed in {self._path}")
-        return self._spark.read.parquet(current[1])
+        return self._spark.read.parquet(current.folder)
 
     def read_or_start(self, make_rows: Callable[[], DataFrame]) -> DataFrame:
         """The current rows, after writing a first version if the table has none."""
@@ -94,7 +103,7 @@ class VersionedTable:
         """Commit ``rows`` as the next version and return them as stored."""
         if version is None:
             current = self.current()
-            version = current[0] + 1 if current else 1
+            version = current.number + 1 if current else 1
         folder = self._versions.write(_numbered(version), rows)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
@@ -111,12 +120,13 @@ class KeyedTable:
         self,
         spark: SparkSession,
         path: str,
+        schema: StructType,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
         compact_every: int = 50,
     ):
         self._spark = spark
-        self._path = path
+        self._schema = StructType([*schema.fields, StructField("_batch", LongType())])
         self._keys = keys
         self._order = [*newest_by, "_batch"]
         self._compact_every = compact_every
@@ -140,9 +150,8 @@ class KeyedTable:
         compacted_up_to, base = self._base.current() or (-1, None)
         later = [name for name in self._upserts.names() if int(name) > compacted_up_to]
         folders = [folder for folder in (base, *map(self._upserts.find, later)) if folder]
-        if not folders:
-            raise FileNotFoundError(f"No batch has been committed in {self._path}")
-        return last_by(self._spark.read.parquet(*folders), self._keys, self._order)
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        return last_by(rows, self._keys, self._order)
 
 
 def _numbered(number: int) -> str:

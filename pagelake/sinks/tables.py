@@ -28,6 +28,11 @@ class Table:
         """The names of the columns, in stored order."""
         return [column.name for column in self.columns]
 
+    @property
+    def schema(self) -> str:
+        """The names and types of the columns, for a reader."""
+        return ", ".join(f"`{column.name}` {column.data_type}" for column in self.columns)
+
     def named(self, name: str) -> "Table":
         """The same table under another name."""
         return replace(self, name=name)

@@ -61,9 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_arrivals(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
-) -> DataFrame:
+def read_arrivals(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Stream the files that arrive in an input table's folder, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(table_path(data_dir, name))
