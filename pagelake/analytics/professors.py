@@ -30,8 +30,9 @@ def workloads(stored_courses: DataFrame, stored_curricula: DataFrame) -> DataFra
         F.count_if(F.col("team_size") == 1).alias("sole_courses"),
         F.sum(1 / F.col("team_size")).alias("course_share"),
     )
+    listings = current_listings(stored_curricula)
     programs = (
-        salted_join(current_listings(stored_curricula), teaching, "course_url")
+        salted_join(listings, teaching, "course_url", count_in=stored_curricula)
         .groupBy("professor")
         .agg(F.count_distinct("study_program_url").alias("programs"))
     )

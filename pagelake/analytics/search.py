@@ -22,7 +22,7 @@ def weighted_terms(stored_courses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("occurrences"))
     )
     all_courses = stored_courses.agg(F.count_distinct("course_url")).scalar()
-    frequencies = postings.groupBy("term").agg(F.count("*").alias("term_courses"))
+    frequencies = materialize(postings.groupBy("term").agg(F.count("*").alias("term_courses")))
     return salted_join(postings, frequencies, "term").withColumn(
         "weight", F.col("occurrences") * F.log(all_courses / F.col("term_courses"))
     )
@@ -33,6 +33,4 @@ def course_search_index(
 ) -> DataFrame:
     """Build and store the index for searching courses by name, competence and content."""
     index = weighted_terms(read_table(spark, data_dir, "stored_courses"))
-    table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/search_index")
-    # Sorted files let a lookup by term skip most of their pages.
-    return table.replace(index.sortWithinPartitions("term"))
+    return VersionedTable(spark, f"{output_folder(spark, out_dir)}/search_index").replace(index)

@@ -1,5 +1,8 @@
 """Folder operations on whichever file system a path names: local, HDFS or an object store."""
 
+from urllib.parse import unquote
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -7,9 +10,7 @@ class Folder:
     """A folder, reached through the session's Hadoop file system client."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._system, self._path = _locate(spark, path)
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
@@ -19,11 +20,11 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
-        return self._system.exists(self._new_path(self._path, name))
+        return self._system.exists(self._child(name))
 
     def touch(self, name: str) -> None:
         """Create an empty file; fails if the name is taken."""
-        self._system.create(self._new_path(self._path, name), False).close()
+        self._system.create(self._child(name), False).close()
 
     def create(self) -> None:
         """Create the folder and its parents if they are missing."""
@@ -34,11 +35,26 @@ class Folder:
         destination.create()
         for name in self.names():
             if name.startswith("part-"):
-                source = self._new_path(self._path, name)
-                target = self._new_path(destination._path, f"{prefix}-{name}")
+                source = self._child(name)
+                target = destination._child(f"{prefix}-{name}")
                 if not self._system.rename(source, target):
                     raise OSError(f"Could not move {source} to {target}")
 
     def delete(self) -> None:
         """Remove the folder with its content."""
         self._system.delete(self._path, True)
+
+    def _child(self, name: str) -> JavaObject:
+        return self._path.suffix(f"/{name}")
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    system, path = _locate(spark, unquote(uri))
+    return system.getFileStatus(path).getLen()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location

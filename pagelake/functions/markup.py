@@ -4,30 +4,34 @@ This is the only per-page Python. Typing, repair, filtering and joining all happ
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Container
 from html import unescape
+from itertools import compress, count
 
 from pagelake.functions.selectors import Step
 
 ROOT = 0
 
 _MARKUP = re.compile(
-    r"""<(?: !--(?:-?>|.*?(?:-->|\Z))                       # comment
-           | [!?][^>]*+>?                                   # doctype or instruction
-           | (/?)((?<!/)(script|style|title|textarea)(?![^\s/>])|[a-z][^\s/>]*+)
-             ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)> # attributes
-             (?(3)(.*?)(?=</\3[\s/>]|\Z))                   # content that is not markup
-           | /?[a-z].*                                      # tag cut off by the end of the page
+    r"""<(?: /([a-zA-Z][^\s/>]*+)[^>]*+>                     # end tag
+           | (((?i:script|style|title|textarea))(?![^\s/>])|[a-zA-Z][^\s/>]*+)
+             (?:>|((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)++)>)  # start tag, attributes
+             (?(3)(.*?)(?=</(?i:\3)[\s/>]|\Z))               # content that is not markup
+           | !--(?:-?>|.*?(?:-->|\Z))                        # comment
+           | [!?][^>]*+>?                                    # doctype or instruction
+           | /?[a-zA-Z].*                                    # tag cut off by the end of the page
          )""",
-    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+    re.VERBOSE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute a named entity needs its semicolon, so that "?a=1&copy=2" stays a query string.
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&\w+;")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_PLAIN_TEXT = frozenset({"title", "textarea"})
+_NEVER_ENDED = frozenset({"html", "body"})
 _HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
 _BLOCKS = frozenset(
     "address article aside blockquote dd details div dl dt fieldset figcaption figure footer form "
@@ -61,44 +65,40 @@ class Page:
         parts = _MARKUP.split(html)
         # Entry n of each list belongs to tag n; its text is what stands between it and tag n + 1.
         self._texts = parts[0::6]
-        self._tags = ["", *parts[2::6]]
         self._attributes = ["", *parts[4::6]]
-        size = len(self._tags)
-        self._parents, self._positions, self._ends = [ROOT] * size, [0] * size, [size] * size
+        size = len(self._texts)
+        self._tags, self._parents = [""] * size, [ROOT] * size
+        self._positions, self._ends = [0] * size, [size] * size
         self._by_tag = defaultdict(list)
-        self._nest(slashes=parts[1::6], contents=[None, *parts[5::6]])
+        self._nest(end_tags=parts[1::6], start_tags=parts[2::6], contents=parts[5::6])
 
-    def _nest(self, slashes: list[str | None], contents: list[str | None]) -> None:
+    def _nest(self, end_tags: list, start_tags: list, contents: list) -> None:
         tags, parents, positions, ends = self._tags, self._parents, self._positions, self._ends
         children, by_tag, current = [0] * len(tags), self._by_tag, ROOT
-        for number, slash in enumerate(slashes, 1):
-            if slash is None:
-                continue
-            tag = tags[number] = tags[number].lower()
-            if slash:
-                if tag == "body" or tag == "html":
-                    continue
-                if tag == tags[current]:
+        for number, end_tag, tag in zip(count(1), end_tags, start_tags):
+            if end_tag == tags[current] and end_tag not in _NEVER_ENDED:
+                ends[current], current = number, parents[current]
+            elif tag:
+                tag = tags[number] = tag.lower()
+                if tags[current] == "head" and tag not in _HEAD_CONTENT:
                     ends[current], current = number, parents[current]
+                if tag in _IMPLIED_ENDS:
+                    closes, shields = _IMPLIED_ENDS[tag]
+                    if tags[current] in closes or tags[current] not in shields:
+                        current = self._close(current, number, closes, shields)
+                elif tag in _PLAIN_TEXT:
+                    self._texts[number] = contents[number - 1]
+                parents[number] = current
+                positions[number] = children[current] = children[current] + 1
+                by_tag[tag].append(number)
+                if tag in _VOID:
+                    ends[number] = number
                 else:
-                    shields = _END_SHIELDS.get(tag, _TABLE) | {tag}
-                    current = self._close(current, number, {tag}, shields)
-                continue
-            if tags[current] == "head" and tag not in _HEAD_CONTENT:
-                ends[current], current = number, parents[current]
-            if tag in _IMPLIED_ENDS:
-                current = self._close(current, number, *_IMPLIED_ENDS[tag])
-            elif tag == "title" or tag == "textarea":
-                self._texts[number] = contents[number]
-            parents[number] = current
-            positions[number] = children[current] = children[current] + 1
-            by_tag[tag].append(number)
-            if tag in _VOID:
-                ends[number] = number
-            else:
-                current = number
-
-    def _close(self, current: int, number: int, closes: set[str], shields: set[str]) -> int:
+                    current = number
+            elif end_tag and (tag := end_tag.lower()) not in _NEVER_ENDED:
+                current = self._close(current, number, (tag,), (tag, *_END_SHIELDS.get(tag, _TABLE)))
+
+    def _close(self, current: int, number: int, closes: Container, shields: Container) -> int:
         """End the outermost reachable element among ``closes``; return what is then open."""
         element = remaining = current
         while element != ROOT:
@@ -111,15 +111,24 @@ class Page:
             self._ends[current], current = number, self._parents[current]
         return current
 
-    def select(self, steps: tuple[Step, ...], within: int = ROOT) -> Iterator[int]:
+    def select(self, steps: tuple[Step, ...], within: int, first_only: bool = False) -> list[int]:
         """The descendants of ``within`` that match, in document order."""
-        tag, end = steps[0].tag, self._ends[within]
-        candidates = self._by_tag[tag] if tag else range(end)
-        for element in candidates[bisect_right(candidates, within) : bisect_right(candidates, end - 1)]:
-            if self._positions[element] and self._matches(element, steps):
-                yield element
+        tag, position, classes, _ = steps[0]
+        end, found = self._ends[within], []
+        if tag:
+            tagged = self._by_tag[tag]
+            candidates = tagged[bisect_left(tagged, within + 1) : bisect_left(tagged, end)]
+        else:
+            eligible = self._attributes if classes else self._tags
+            candidates = compress(count(within + 1), eligible[within + 1 : end])
+        for element in candidates:
+            if (not position or position == self._positions[element]) and self._fits(element, steps):
+                found.append(element)
+                if first_only:
+                    break
+        return found
 
-    def _matches(self, element: int, steps: tuple[Step, ...]) -> bool:
+    def _fits(self, element: int, steps: tuple[Step, ...]) -> bool:
         for tag, position, classes, attributes in steps:
             if (position and position != self._positions[element]) or element == ROOT:
                 return False
@@ -127,9 +136,7 @@ class Page:
                 return False
             if classes or attributes:
                 found = self.attributes(element)
-                if not (found and attributes.issubset(found)):
-                    return False
-                if not classes.issubset(found.get("class", "").split()):
+                if not (attributes <= found.keys() and classes.issubset(found.get("class", "").split())):
                     return False
             element = self._parents[element]
         return True
@@ -137,8 +144,8 @@ class Page:
     def attributes(self, element: int) -> dict[str, str]:
         """The element's attributes with entities decoded; the first of two with one name counts."""
         found = {}
-        for name, *forms in _ATTRIBUTE.findall(self._attributes[element]):
-            value = "".join(forms)
+        for name, double, single, bare in _ATTRIBUTE.findall(self._attributes[element] or ""):
+            value = double or single or bare
             if "&" in value:
                 value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
             found.setdefault(name.lower(), value)
@@ -146,12 +153,10 @@ class Page:
 
     def text(self, element: int) -> str:
         """All text inside the element, joined without separator, decoded and stripped."""
-        return "".join(map(unescape, self._texts[element : self._ends[element]])).strip()
+        pieces = self._texts[element : self._ends[element]]
+        text = "".join(pieces)
+        return ("".join(map(unescape, pieces)) if "&" in text else text).strip()
 
-    def path(self, element: int, up_to: str) -> str:
-        """The positional selector of an element, starting at the closest ``up_to`` around it."""
-        steps = []
-        while element != ROOT:
-            steps.append(f"{self._tags[element]}:nth-child({self._positions[element]})")
-            element = ROOT if self._tags[element] == up_to else self._parents[element]
-        return ">".join(reversed(steps))
+    def place(self, element: int) -> tuple[int, str, int]:
+        """The element's parent, its tag, and its position among the parent's children from 1."""
+        return self._parents[element], self._tags[element], self._positions[element]

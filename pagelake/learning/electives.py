@@ -44,15 +44,9 @@ def held_out_electives(listings: DataFrame) -> DataFrame:
 
 def suggestions(pairs: DataFrame, programs: DataFrame, choices: int = CHOICES) -> DataFrame:
     """The best courses that each of ``programs`` does not have in ``pairs``, by ``choice_no``."""
-    memberships = materialize(_memberships(pairs, programs))
-    group_sizes = memberships.groupBy("peer_group").agg(F.count("*").alias("peers"))
-    votes = materialize(pairs.join(memberships, _PROGRAM).groupBy("peer_group", _COURSE).count())
-    ranked = with_row_number(
-        salted_join(votes, group_sizes, "peer_group"),
-        "place",
-        ["peer_group"],
-        [F.desc("count"), _COURSE],
-    )
+    memberships = materialize(_with_peers(materialize(_memberships(pairs, programs))))
+    votes = pairs.join(memberships, _PROGRAM).groupBy("peer_group", "peers", _COURSE).count()
+    ranked = with_row_number(votes, "place", ["peer_group"], [F.desc("count"), _COURSE])
 
     # Even if a program's own courses take the first places, these leave enough to choose from.
     places = F.sequence(F.lit(1), F.col("own_courses") + choices)
@@ -108,3 +102,9 @@ def _memberships(pairs: DataFrame, programs: DataFrame) -> DataFrame:
             F.concat_ws("/", faculty_of(_PROGRAM), "bucket").alias("peer_group"),
         )
     )
+
+
+def _with_peers(memberships: DataFrame) -> DataFrame:
+    """Add each group's size. A program that is alone in a group can learn nothing from it."""
+    sizes = memberships.groupBy("peer_group").agg(F.count("*").alias("peers"))
+    return salted_join(memberships, sizes.where(F.col("peers") > 1), "peer_group")

@@ -13,7 +13,7 @@ from pagelake.functions.courses import without_leading_code
 from pagelake.functions.markup import Page
 from pagelake.functions.selectors import selector_steps
 from pagelake.operators.extract import with_fields
-from pagelake.operators.fields import Attribute, Each, Field
+from pagelake.operators.fields import Attribute, Each, Field, First
 from pagelake.operators.pages import current_ok_pages
 from pagelake.plans.schemas import DETAILS
 from pagelake.plans.site import DEFAULT_SITE, Site
@@ -34,11 +34,14 @@ class CellTexts(Field):
     data_type = MapType(StringType(), StringType())
 
     def _value(self, page: Page, element: int) -> dict[str, str]:
-        texts = {}
+        selectors, texts = {}, {}
         for descendant in page.select(_ANY_ELEMENT, element):
-            selector = page.path(descendant, up_to="tr")
-            if selector.startswith("tr:") and ">" in selector and selector not in texts:
-                texts[selector] = page.text(descendant)
+            parent, tag, position = page.place(descendant)
+            if tag == "tr":
+                selectors[descendant] = f"tr:nth-child({position})"
+            elif parent in selectors:
+                selector = selectors[descendant] = f"{selectors[parent]}>{tag}:nth-child({position})"
+                texts.setdefault(selector, page.text(descendant))
         return texts
 
 

@@ -1,7 +1,9 @@
 """Group courses into subject areas by k-means on the directions of their TF-IDF vectors."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,25 +25,26 @@ def topics_of_courses(stored_courses: DataFrame, topics: int = TOPICS) -> DataFr
 
     The topic is null for a course that has no term, or only terms that all courses have.
     """
-    texts = current_courses(stored_courses, *SEARCHED_FIELDS)
-    courses, course_count = materialize_measuring(
-        texts.select("course_url", terms(*SEARCHED_FIELDS).alias("terms")).withColumn(
-            "term_count", F.size(F.array_distinct("terms")).cast("bigint")
-        ),
-        F.count("*"),
+    texts = current_courses(stored_courses, *SEARCHED_FIELDS).select(
+        "course_url", terms(*SEARCHED_FIELDS).alias("terms")
     )
-    common_terms = (
-        courses.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") == course_count)
-        .count()
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_DIMENSIONS)
+    term_count = F.size(F.array_distinct("terms")).cast("bigint").alias("term_count")
+    courses, course_count = materialize_measuring(
+        hashing.transform(texts).select("course_url", term_count, "counts"), F.count("*")
     )
+    ungrouped = courses.select("course_url", "term_count", F.lit(None).cast("int").alias("topic"))
+    if course_count == 0:
+        return ungrouped
+
+    idf = IDF(inputCol="counts").fit(courses).idf.toArray()
+    # A term that every course has would leave its dimension without weight.
+    common_terms = 0 if idf.all() else _count_common_terms(texts, course_count)
     is_telling = F.col("term_count") > common_terms
-    result = courses.where(~is_telling).withColumn("topic", F.lit(None).cast("int"))
-    if not courses.where(is_telling).isEmpty():
-        result = result.unionByName(_clustered(courses.where(is_telling), topics))
-    return result.drop("terms")
+    if courses.where(is_telling).isEmpty():
+        return ungrouped
+    grouped = _clustered(courses.where(is_telling), idf, topics).select(ungrouped.columns)
+    return grouped.unionByName(ungrouped.where(~is_telling))
 
 
 def course_topics(spark: SparkSession, data_dir: str, *, topics: int = TOPICS) -> DataFrame:
@@ -49,16 +52,18 @@ def course_topics(spark: SparkSession, data_dir: str, *, topics: int = TOPICS) -
     return topics_of_courses(read_table(spark, data_dir, "stored_courses"), topics)
 
 
-def _clustered(courses: DataFrame, topics: int) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_DIMENSIONS)
-    counts = hashing.transform(courses)
-    weights = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
+def _count_common_terms(texts: DataFrame, course_count: int) -> int:
+    frequencies = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+    return frequencies.count().where(F.col("count") == course_count).count()
+
+
+def _clustered(courses: DataFrame, idf: np.ndarray, topics: int) -> DataFrame:
     # A hash collision can zero all of a course's weights, and a zero vector has no direction.
-    vectors = VectorAssembler(inputCols=["weights", "floor"], outputCol="features").transform(
-        weights.withColumn("floor", F.lit(1e-6))
+    weighting = ElementwiseProduct(
+        scalingVec=Vectors.dense(np.maximum(idf, 1e-9)), inputCol="counts", outputCol="features"
     )
-    # The default initialization compares lengths rather than directions, so that long texts
-    # attract the centres and one topic ends up with most courses.
+    # The default initialization depends on vector lengths. With texts of very different lengths
+    # it often leaves one topic with most of the courses.
     k_means = KMeans(
         k=topics,
         distanceMeasure="cosine",
@@ -67,4 +72,5 @@ def _clustered(courses: DataFrame, topics: int) -> DataFrame:
         seed=_SEED,
         predictionCol="topic",
     )
-    return k_means.fit(vectors).transform(vectors).select(*courses.columns, "topic")
+    vectors = weighting.transform(courses)
+    return k_means.fit(vectors).transform(vectors)

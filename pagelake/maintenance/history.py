@@ -17,7 +17,7 @@ from pagelake.plans.site import DEFAULT_SITE, Site
 from pagelake.plans.stored import COURSE_FIELDS
 from pagelake.sinks.folders import VersionedTable
 from pagelake.sources.tables import read_table
-from pagelake.workspace import materialize, output_folder
+from pagelake.workspace import output_folder
 
 DEFAULT_MOMENT = datetime(2025, 4, 15, tzinfo=UTC)
 
@@ -69,7 +69,7 @@ def changes_between_loads(stored_curricula: DataFrame) -> DataFrame:
     # A load is the later side of one comparison and the earlier side of the next.
     sides = F.stack(F.lit(2), "earlier", "run_id", F.lit(True), "run_id", "later", F.lit(False))
     compared = (
-        salted_join(placements, neighbours, load)
+        salted_join(placements, neighbours, load, count_in=stored_curricula)
         .select(
             "study_program_url",
             "course_url",
@@ -128,7 +128,8 @@ def page_changes(course_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
         .when(F.col("markup") == previous["markup"], "identical")
         .otherwise("markup_only")
     )
-    return with_previous(fetches, ["url"], FETCH_ORDER).select(
+    refetches = with_previous(fetches, ["url"], FETCH_ORDER).where(previous.isNotNull())
+    return refetches.select(
         "fetch_id",
         "url",
         "fetched_at",

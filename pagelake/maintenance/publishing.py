@@ -26,7 +26,7 @@ def wide_catalog(stored_curricula: DataFrame, stored_courses: DataFrame) -> Data
     details = current_courses(stored_courses, "run_id", "course_code", *DETAILS).withColumnsRenamed(
         {"run_id": "details_run_id", "course_code": "details_code"}
     )
-    return salted_join(listings, details, "course_url", "left").select(
+    return salted_join(listings, details, "course_url", "left", count_in=stored_curricula).select(
         *listings.columns, "details_run_id", "details_code", *DETAILS
     )
 
@@ -46,7 +46,7 @@ def program_documents(stored_curricula: DataFrame, stored_courses: DataFrame) ->
     names = current_courses(stored_courses, "course_name_en")
     courses = F.sort_array(F.collect_list(F.struct(*_LISTED, "course_name_en")))
     return (
-        salted_join(listings, names, "course_url", "left")
+        salted_join(listings, names, "course_url", "left", count_in=stored_curricula)
         .groupBy("study_program_url")
         .agg(F.max("program").alias("program"), courses.alias("courses"))
         .select("study_program_url", "program.*", "courses")

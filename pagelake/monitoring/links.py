@@ -13,6 +13,7 @@ from pagelake.operators.pages import (
     FETCH_ORDER,
     current_pages,
     pooled_fetches,
+    spread,
     status_is_ok,
     without_error_bodies,
 )
@@ -91,7 +92,7 @@ def link_depths(start_urls: DataFrame, fetches: DataFrame, base_url: str) -> Dat
 
     ``fetches`` are the pooled histories. Where two hops tie on a URL, the later hop's page counts.
     """
-    pages = last_by(without_error_bodies(fetches), ["url"], [*FETCH_ORDER, "hop"])
+    pages = spread(last_by(without_error_bodies(fetches), ["url"], [*FETCH_ORDER, "hop"]))
     anchors = with_fields(pages, {"anchors": Each("a[href]", {"href": Attribute("href")})})
     edges = materialize(
         anchors.select("url", F.explode(F.array_distinct("anchors.href")).alias("href"))

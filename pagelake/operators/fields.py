@@ -26,8 +26,8 @@ class Field(ABC):
         """The field's value inside the element ``within``."""
         if self._steps is None:
             return self._value(page, within)
-        element = next(page.select(self._steps, within), None)
-        return None if element is None else self._value(page, element)
+        found = page.select(self._steps, within, first_only=True)
+        return self._value(page, found[0]) if found else None
 
     @abstractmethod
     def _value(self, page: Page, element: int) -> object:

@@ -15,37 +15,39 @@ def salted_join(
     lookup: DataFrame,
     on: str | list[str],
     how: str = "inner",
+    *,
+    count_in: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)``, with the rows of every hot key spread over many tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-    a lookup that was just aggregated by the join key does not. Here the keys of ``rows`` are
-    counted first, and only the lookup rows of hot keys are replicated.
+    a lookup that was just aggregated by the join key does not. Here the keys are counted first,
+    and only the lookup rows of hot keys are replicated. If ``rows`` are costly to compute twice,
+    ``count_in`` names the table they derive from. It affects only the balance, never the result.
 
-    The salt is a hash of the whole row, so a recomputed task sends each row where it went before.
-    Rows should therefore differ from each other, and be cheap to read twice.
+    The salt is a hash of the whole row, so that a recomputed task sends each row where it went
+    before. Equal rows therefore stay together, and should be reduced or numbered beforehand.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how!r} join would repeat the replicated lookup rows")
     keys = [on] if isinstance(on, str) else on
-    key_hash = F.xxhash64(*keys)
-    hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_hot_key"))
+    hot_keys = F.broadcast(_hot_keys(rows if count_in is None else count_in, keys, rows_per_salt))
+    is_hot = F.xxhash64(*keys) == F.col("_hot_key")
+
+    row_salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_salts"), F.lit(0))
+    salted = rows.join(hot_keys, is_hot, "left").select(*rows.columns, row_salt.alias("_salt"))
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts - 1, 0))) AS _salt")
+    replicated = lookup.join(hot_keys, is_hot, "left").select(*lookup.columns, every_salt)
+    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
+    return (
+        rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
         .count()
-        .where(F.col("count") > rows_per_salt)
+        .where(f"count > {rows_per_salt}")
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
-        .select(
-            "_hot_key",
-            F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"),
-        )
+        .selectExpr("_hot_key", f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS _salts")
     )
-    is_hot = key_hash == F.col("_hot_key")
-    row_salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_salts"), F.lit(0))
-    all_salts = F.sequence(F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0)))
-    salted = rows.join(hot_keys, is_hot, "left").select(*rows.columns, row_salt.alias("_salt"))
-    replicated = lookup.join(hot_keys, is_hot, "left").select(
-        *lookup.columns, F.explode(all_salts).alias("_salt")
-    )
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")

@@ -1,8 +1,11 @@
 """Ordered calculations within groups of any size.
 
 A plain window sorts each group in a single task. Here the table is cut into ordered slices of
-similar size, whatever the groups are. Each slice is processed alone, and then shifted by the
-total of the same group's earlier slices.
+similar size, whatever the groups are, and each slice is processed alone. Only one group can run
+across a cut, so what is carried over is at most one row per slice and safe to broadcast.
+
+Group columns must not hold nulls, and the order must tell the rows of a group apart. Choosing
+the cuts samples the input, so the step after its last shuffle runs twice.
 """
 
 from collections.abc import Sequence
@@ -20,41 +23,42 @@ def with_running_sum(
     groups: Sequence[str],
     order: Sequence[Column | str],
 ) -> DataFrame:
-    """Add the sum of ``value`` over the group's rows up to and including each one.
-
-    ``groups`` must not hold nulls, and ``order`` must tell the rows of a group apart. Choosing
-    the slices samples ``rows``, so the step that produces them runs twice.
-    """
-    # Stored, because another evaluation would sample other slice boundaries.
-    sliced = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    part = [*groups, "_slice"]
+    """Add the sum of ``value`` over the group's rows up to and including each one."""
+    sliced, part = _sliced(rows, groups, order), [*groups, "_slice"]
     earlier_slices = (
         Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = (
-        sliced.groupBy(part)
-        .agg(F.sum(value).alias("_total"))
-        .select(*part, F.coalesce(F.sum("_total").over(earlier_slices), F.lit(0)).alias("_offset"))
-    )
     so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running_sum = F.col("_offset") + F.sum(value).over(so_far)
-    return sliced.join(offsets, part).select(*rows.columns, running_sum.alias(name))
+    totals = sliced.groupBy(part).agg(F.sum(value).alias("_total"))
+    carried = totals.select(*part, F.sum("_total").over(earlier_slices).alias("_carried"))
+    running_sum = F.sum(value).over(so_far) + F.coalesce("_carried", F.lit(0))
+    return _with_carried(sliced, carried, part).select(*rows.columns, running_sum.alias(name))
 
 
 def with_row_number(
     rows: DataFrame, name: str, groups: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add each row's position in its group, from 1; see :func:`with_running_sum`."""
+    """Add each row's position in its group, from 1."""
     return with_running_sum(rows, name, F.lit(1), groups, order)
 
 
 def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Pair each row but a group's first with the one before it, as the struct ``previous``."""
-    numbered = with_row_number(rows, "_number", groups, order)
+    """Add the group's preceding row as the struct ``previous``, which is null for its first."""
+    sliced, part = _sliced(rows, groups, order), [*groups, "_slice"]
     values = F.struct(*(name for name in rows.columns if name not in groups))
-    before = numbered.select(
-        *groups, (F.col("_number") + 1).alias("_number"), values.alias("previous")
+    last_rows = sliced.groupBy(part).agg(F.max_by(values, F.struct(*order)).alias("_last"))
+    by_slice = Window.partitionBy(*groups).orderBy("_slice")
+    carried = last_rows.select(*part, F.lag("_last").over(by_slice).alias("_carried"))
+    previous = F.coalesce(F.lag(values).over(Window.partitionBy(part).orderBy(*order)), "_carried")
+    return _with_carried(sliced, carried, part).select(*rows.columns, previous.alias("previous"))
+
+
+def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Stored, because another evaluation would sample other cuts."""
+    return materialize(
+        rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
     )
-    return numbered.join(before, [*groups, "_number"]).drop("_number")
+
+
+def _with_carried(sliced: DataFrame, carried: DataFrame, part: list[str]) -> DataFrame:
+    return sliced.join(F.broadcast(carried.where(F.isnotnull("_carried"))), part, "left")

@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake import outcomes
+from pagelake.files import file_size
 from pagelake.operators.latest import last_by
 
 HTTP_OK = 200
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+# Compressed HTML of this size takes a few tenths of a second to parse, which is worth a task.
+_STORED_BYTES_PER_TASK = 80_000
+
 
 def status_is_ok() -> Column:
     """Whether the ``status`` column allows a page to be read; false if no response came."""
@@ -48,24 +52,37 @@ def current_pages(fetches: DataFrame) -> DataFrame:
 
 def current_ok_pages(fetches: DataFrame) -> DataFrame:
     """Each URL's latest fetch if it succeeded. An older success does not stand in for it."""
-    return current_pages(without_error_bodies(fetches)).where(status_is_ok())
+    return spread(current_pages(without_error_bodies(fetches)), fetches).where(status_is_ok())
 
 
-def linked_pages(links: DataFrame, url_column: str, fetches: DataFrame) -> DataFrame:
-    """``status`` and ``html`` of the current page at each distinct URL that ``links`` point to.
+def pages_at(links: DataFrame, url_column: str, fetches: DataFrame) -> DataFrame:
+    """One row per distinct URL of ``links``, with ``status`` and ``html`` of its current page.
 
-    Parse these and join the much smaller result back, so that a page is read once however many
-    links lead to it. If the links are few, Spark applies them before the pages are shuffled.
+    Both are null if the URL was never fetched. Parse these rows and join the much smaller result
+    back, so that a page is read once however many links lead to it.
     """
-    wanted = links.select(F.col(url_column).alias("url")).distinct()
-    return (
-        current_pages(without_error_bodies(fetches))
-        .join(wanted, "url", "left_semi")
-        .select(F.col("url").alias(url_column), "status", "html")
-    )
+    url = F.col(url_column)
+    wanted = links.where(url.isNotNull()).select(url.alias("url")).distinct()
+    # If the links are few, Spark applies the semi-join before it shuffles any HTML. The hint keeps
+    # it from broadcasting pages, whose size it judges by their compressed files.
+    found = current_pages(fetches).join(wanted, "url", "left_semi").hint("merge")
+    return wanted.join(found, "url", "left").select(F.col("url").alias(url_column), "status", "html")
+
+
+def linked_pages(links: DataFrame, url_column: str, fetches: DataFrame) -> DataFrame:
+    """:func:`pages_at`, ready to be parsed: without error bodies, and shared out over the cores."""
+    return spread(pages_at(links, url_column, without_error_bodies(fetches)), fetches)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a table with few files; a large one is left where it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores else scan
+def spread(pages: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Share out pages if they, or the ``source`` they derive from, have fewer files than cores.
+
+    Spark sizes tasks by bytes, but parsing costs far more per byte than anything it expects. A
+    table with enough files keeps every core busy as it is, and is not shuffled.
+    """
+    spark, files = pages.sparkSession, (pages if source is None else source).inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return pages
+    tasks = min(cores, sum(file_size(spark, file) for file in files) // _STORED_BYTES_PER_TASK)
+    return pages.repartition(tasks) if tasks > len(files) else pages

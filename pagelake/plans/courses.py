@@ -18,10 +18,10 @@ _REQUIRED_DETAILS = [
 ]
 
 
-def read_courses(headers: DataFrame, course_pages: DataFrame, site: Site) -> DataFrame:
-    """Each header completed from its current course page, with an outcome."""
-    pages = linked_pages(headers, "course_url", course_pages)
-    return complete_headers(headers, read_details(pages, site))
+def read_courses(listings: DataFrame, course_pages: DataFrame, site: Site) -> DataFrame:
+    """Each distinct header of ``listings`` completed from its current page, with an outcome."""
+    details = read_details(linked_pages(listings, "course_url", course_pages), site)
+    return complete_headers(listings.distinct(), details, count_in=listings)
 
 
 def read_details(pages: DataFrame, site: Site) -> DataFrame:
@@ -57,13 +57,15 @@ def details_outcome() -> Column:
     )
 
 
-def complete_headers(headers: DataFrame, details: DataFrame) -> DataFrame:
+def complete_headers(
+    headers: DataFrame, details: DataFrame, count_in: DataFrame | None = None
+) -> DataFrame:
     """Join headers with ``details``, which has one row per ``course_url``.
 
     A code from the English name replaces the header's. The join is salted because a course that
     every program lists comes under very many names.
     """
-    return salted_join(headers, details, "course_url", "left").withColumns(
+    return salted_join(headers, details, "course_url", "left", count_in=count_in).withColumns(
         {
             "course_code": F.coalesce("detail_code", "course_code"),
             "outcome": F.coalesce("outcome", F.lit(outcomes.MISSING_PAGE)),

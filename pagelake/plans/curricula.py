@@ -23,7 +23,7 @@ def read_curricula(programs: DataFrame, program_pages: DataFrame, site: Site) ->
     pages = with_sections(
         linked_pages(programs, "study_program_url", program_pages), site.sections()
     )
-    return course_rows(salted_join(programs, pages, "study_program_url", "left"), site)
+    return course_rows(salted_join(programs, pages, "study_program_url"), site)
 
 
 def course_rows(pages: DataFrame, site: Site) -> DataFrame:

@@ -103,7 +103,7 @@ def followed_links(
     pages = current_pages(measured).select(
         F.col("url").alias("course_url"), "fetch_id", "status", "html_length"
     )
-    return salted_join(links.distinct(), pages, "course_url", "left").select(
+    return salted_join(links.distinct(), pages, "course_url", "left", count_in=links).select(
         *links.columns,
         "fetch_id",
         "status",

@@ -1,14 +1,15 @@
 """Where the separately committed tables disagree with each other, or with the pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.extraction.site_pages import self_descriptions
 from pagelake.operators.joins import salted_join
 from pagelake.plans.schemas import HEADER
-from pagelake.plans.scraped import distinct_headers
+from pagelake.plans.scraped import listed_headers
 from pagelake.plans.site import DEFAULT_SITE, Site
 from pagelake.sources.tables import read_table
+from pagelake.workspace import materialize
 
 
 def orphans(programs: DataFrame, curricula: DataFrame, courses: DataFrame) -> DataFrame:
@@ -26,28 +27,33 @@ def code_conflicts(curricula: DataFrame, courses: DataFrame) -> DataFrame:
 
     ``unmatched_rows`` and ``programs`` say what a join on URL and code would lose.
     """
-    course, code = ["run_id", "course_url"], F.col("course_code")
+    course = ["run_id", "course_url"]
     coded = [*course, "course_code"]
-    listings = curricula.groupBy(*coded, "study_program_url").count()
-    loaded = courses.select(coded).distinct()
-    unmatched = (
-        salted_join(listings, loaded, coded, "left_anti")
+
+    def codes(flag: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col(flag), F.col("course_code"))))
+
+    conflicts = materialize(
+        curricula.select(*coded, F.lit(True).alias("listed"))
+        .union(courses.select(*coded, F.lit(False)))
+        .groupBy(coded)
+        .agg(F.bool_or("listed").alias("listed"), F.bool_or(~F.col("listed")).alias("loaded"))
+        .groupBy(course)
+        .agg(codes("listed").alias("listed_codes"), codes("loaded").alias("course_codes"))
+        .where("size(listed_codes) > 0 AND size(course_codes) > 0 AND listed_codes != course_codes")
+    )
+    lost_codes = conflicts.select(
+        *course, F.explode(F.array_except("listed_codes", "course_codes")).alias("course_code")
+    )
+    losses = (
+        salted_join(curricula.select("row_id", "study_program_url", *coded), lost_codes, coded)
         .groupBy(course)
         .agg(
-            F.sum("count").alias("unmatched_rows"),
+            F.count("*").alias("unmatched_rows"),
             F.count_distinct("study_program_url").alias("programs"),
         )
     )
-    listed = curricula.select(coded).distinct()
-    codes = F.sort_array(F.collect_list(code))
-    return (
-        listed.groupBy(course)
-        .agg(codes.alias("listed_codes"))
-        .join(loaded.groupBy(course).agg(codes.alias("course_codes")), course)
-        .where(F.col("listed_codes") != F.col("course_codes"))
-        .join(unmatched, course, "left")
-        .fillna({"unmatched_rows": 0, "programs": 0})
-    )
+    return conflicts.join(losses, course, "left").fillna({"unmatched_rows": 0, "programs": 0})
 
 
 def mismatched_headers(
@@ -57,8 +63,9 @@ def mismatched_headers(
     pages = self_descriptions(course_pages, site).select(
         F.col("url").alias("course_url"), "page_code", "page_name_mk"
     )
+    listings = listed_headers(scraped, site).select(HEADER)
     return (
-        salted_join(distinct_headers(scraped, site), pages, "course_url")
+        salted_join(listings.distinct(), pages, "course_url", count_in=listings)
         .select(
             *HEADER,
             "page_code",

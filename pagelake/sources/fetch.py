@@ -90,7 +90,7 @@ def fetch(urls: DataFrame, transport: Transport, policy: RetryPolicy = DEFAULT_P
                     pages = pa.array(list(fetch_all(fetch_one, requests)), _FETCHED)
                     yield pa.RecordBatch.from_struct_array(pages)
 
-    requests = transport.distribute(urls.select("url").dropna().distinct(), policy)
+    requests = transport.distribute(urls.select("url").where(F.isnotnull("url")).distinct(), policy)
     fetched = requests.mapInArrow(fetch_partition, from_arrow_schema(pa.schema(_FETCHED)))
     return fetched.select(F.monotonically_increasing_id().alias("fetch_id"), "*")
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelake.operators.pages import HTTP_OK, current_pages
+from pagelake.operators.pages import HTTP_OK, pages_at
 from pagelake.sources.fetch import CLIENT_ERROR, TIMEOUT, Answer, RetryPolicy, Transport
 
 # No server needs sparing in a replay, so there is no point in waiting between attempts.
@@ -28,8 +28,7 @@ class PageReplay(Transport):
 
     def distribute(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Add ``status`` and ``html`` of the URL's latest fetch."""
-        pages = current_pages(self._fetches).join(requests, "url", "left_semi")
-        return requests.join(pages.select("url", "status", "html").hint("merge"), "url", "left")
+        return pages_at(requests, "url", self._fetches)
 
     def get(self, request: Mapping[str, Any], attempt_no: int, timeout_seconds: float) -> Answer:
         """The stored response."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagelake import outcomes
 from pagelake.files import Folder
 from pagelake.operators.extract import with_sections
-from pagelake.operators.pages import current_pages, status_is_ok, without_error_bodies
+from pagelake.operators.pages import current_pages, spread, status_is_ok, without_error_bodies
 from pagelake.plans.catalog import Catalog
 from pagelake.plans.courses import complete_headers, read_details
 from pagelake.plans.curricula import course_rows
@@ -96,7 +96,7 @@ def stream_courses(
     """
     out_dir = output_folder(spark, out_dir)
     programs = Catalog.from_folder(spark, data_dir, site, hops=1).study_programs()
-    course_pages = current_pages(read_table(spark, data_dir, "course_pages"))
+    course_pages = spread(current_pages(read_table(spark, data_dir, "course_pages")))
     details = materialize(read_details(course_pages, site).withColumnRenamed("url", "course_url"))
 
     def store(batch: DataFrame, batch_id: int) -> None:

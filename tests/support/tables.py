@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pagelake.sources.tables import SCHEMAS, table_path
+from tests.support.pages import BASE
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -26,6 +27,21 @@ def at(**offset):
     return START + timedelta(**offset)
 
 
+def stored_course(code, name_mk="", name_en="", prerequisites="", content=""):
+    """A row of stored_courses whose URL ends in its code."""
+    return {
+        "row_id": 1,
+        "run_id": 1,
+        "course_code": code,
+        "course_name_mk": name_mk,
+        "course_name_en": name_en,
+        "course_url": f"{BASE}/f/subject/{code}",
+        "course_prerequisites": prerequisites,
+        "course_competence": "",
+        "course_content": content,
+    }
+
+
 def write_file(path, table, rows):
     """Write tuples or dicts as one Parquet file with the schema of an input table."""
     columns = [column.split() for column in SCHEMAS[table].split(", ")]
