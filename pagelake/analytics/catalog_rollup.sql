@@ -5,11 +5,13 @@ WITH current_rows AS (
 ),
 listings AS (
     SELECT
-        *, if(len(split(study_program_url, '/')) > 4, split(study_program_url, '/')[4], '') AS faculty
+        *,
+        if(len(split(study_program_url, '/')) > 4, split(study_program_url, '/')[4], '') AS faculty
     FROM current_rows
 )
 SELECT
-    (3 - grouping(faculty) - grouping(study_program_duration) - grouping(course_type))::INT AS depth,
+    (3 - grouping(faculty) - grouping(study_program_duration) - grouping(course_type))::INT
+        AS depth,
     faculty,
     study_program_duration,
     course_type,

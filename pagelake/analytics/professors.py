@@ -1,17 +1,22 @@
 """Who teaches what, from the comma-separated professor lists of the current courses.
 
-Names are compared exactly, titles and case included.
+Names are compared exactly, titles and case included. Only the directory merges their spellings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.functions.text import comma_separated
+from pagelake.functions.text import comma_separated, single_spaced
 from pagelake.operators.joins import salted_join
 from pagelake.plans.stored import current_courses, current_listings
 from pagelake.sources.tables import read_table
 from pagelake.workspace import materialize
 
+# The academic titles that the site puts in front of a name.
+_TITLE = r"(?iu:д-р|м-р|проф\.|доц\.)"
+# Where names that stood on separate lines were joined: before a title, or at a new capital.
+_SEAM = rf"(?<=\p{{L}})(?={_TITLE})|(?<=\p{{Ll}}{{3}})(?=\p{{Lu}})"
+
 
 def teaching_teams(stored_courses: DataFrame) -> DataFrame:
     """Each course with the sorted distinct names of its professors as ``team``."""
@@ -64,6 +69,28 @@ def teaching_network(stored_courses: DataFrame) -> DataFrame:
     )
 
 
+def people(stored_courses: DataFrame) -> DataFrame:
+    """One row per name, ignoring titles, case and spacing, with its titles and its courses.
+
+    Of a name's spellings the greatest is shown, which prefers mixed case to capitals.
+    """
+    entries = comma_separated(F.regexp_replace("course_professors", _SEAM, ","))
+    name = single_spaced(F.regexp_replace("entry", _TITLE, ""))
+    title = F.nullif(F.lower(F.regexp_extract("entry", _TITLE, 0)), F.lit(""))
+    return (
+        current_courses(stored_courses, "course_professors")
+        .select("course_url", F.explode(entries).alias("entry"))
+        .withColumn("name", name)
+        .where(F.col("name") != "")
+        .groupBy(F.lower("name").alias("person"))
+        .agg(
+            F.max("name").alias("name"),
+            F.sort_array(F.collect_set(title)).alias("titles"),
+            F.count_distinct("course_url").alias("courses"),
+        )
+    )
+
+
 def professor_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the courses and programs that each professor teaches in."""
     courses = read_table(spark, data_dir, "stored_courses")
@@ -73,3 +100,8 @@ def professor_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_teaching_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the network of professors who teach courses together."""
     return teaching_network(read_table(spark, data_dir, "stored_courses"))
+
+
+def professor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each professor once, however the course pages spell the name or run it into others."""
+    return people(read_table(spark, data_dir, "stored_courses"))

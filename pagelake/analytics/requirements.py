@@ -5,12 +5,11 @@ options of which one is enough. "A or B, 30 credits" has two requirements, the f
 options. Splitting is done by native regular expressions, and cited courses are found by a join.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.functions.courses import COURSE_CODE
+from pagelake.functions.text import single_spaced
 from pagelake.functions.urls import faculty_of
 from pagelake.operators.joins import salted_join
 from pagelake.plans.stored import APPEND_ORDER, current_courses, first_semesters
@@ -26,8 +25,7 @@ _CREDIT_LIMIT = rf"(?iu)([0-9]+) ?(?:{_CREDITS})"
 
 # Applied in order, these put ";" between requirements and "|" between options.
 _PUNCTUATION = (
-    (r"[\s\p{Z}]+", " "),
-    (rf"(?iu)^ ?(?:{_NONE}|[/-]) ?$", ""),
+    (rf"(?iu)^(?:{_NONE}|[/-])$", ""),
     (rf",? {_OR} ", "|"),
     (",", ";"),
     # Names contain "and" too, but there it is followed by a word in lower case.
@@ -40,9 +38,9 @@ _PUNCTUATION = (
 
 def parsed_options(stored_courses: DataFrame) -> DataFrame:
     """One row per course, ``requirement_no`` and ``option_no``, with the option's ``text``."""
-    punctuated = reduce(
-        lambda text, rule: F.regexp_replace(text, *rule), _PUNCTUATION, F.col("course_prerequisites")
-    )
+    punctuated = single_spaced("course_prerequisites")
+    for pattern, replacement in _PUNCTUATION:
+        punctuated = F.regexp_replace(punctuated, pattern, replacement)
     return (
         current_courses(stored_courses, "course_prerequisites")
         .select("course_url", F.posexplode(_pieces(punctuated, ";")).alias("outer", "requirement"))
@@ -57,7 +55,7 @@ def parsed_options(stored_courses: DataFrame) -> DataFrame:
 
 
 def rules_of_courses(stored_courses: DataFrame) -> DataFrame:
-    """Every option with its ``kind``: a course ``code``, a course ``name``, ``credits`` or ``text``.
+    """Every option with its ``kind``: a course's code or name, credits, or other text.
 
     ``prerequisite_url`` is the course of the same faculty that last had the code or name, and
     ``candidates`` counts all that ever had it.
@@ -96,7 +94,7 @@ def rules_of_courses(stored_courses: DataFrame) -> DataFrame:
 def unmet_requirements(stored_curricula: DataFrame, stored_courses: DataFrame) -> DataFrame:
     """Requirements for which a program offers no option in an earlier semester.
 
-    Only requirements whose options are all known courses are judged. ``earliest_option_semester``
+    Only requirements whose options are all known courses are checked. ``earliest_option_semester``
     is null if the program offers none of them.
     """
     schedule = materialize(first_semesters(stored_curricula))
@@ -120,7 +118,7 @@ def unmet_requirements(stored_curricula: DataFrame, stored_courses: DataFrame) -
 
 
 def prerequisite_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse prerequisites into joint requirements, alternatives, credit limits and named courses."""
+    """Parse prerequisites into requirements, alternatives, credit limits and named courses."""
     return rules_of_courses(read_table(spark, data_dir, "stored_courses"))
 
 
@@ -135,7 +133,7 @@ def _pieces(text: Column, separator: str) -> Column:
 
 
 def _name_label(name: str) -> Column:
-    return F.lower(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " ")))
+    return F.lower(single_spaced(name))
 
 
 def _known_labels(stored_courses: DataFrame) -> DataFrame:

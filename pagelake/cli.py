@@ -41,26 +41,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        command.add_argument("--save", metavar="PATH", help="write the result as Parquet")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
-        command.add_argument(
-            "--conf",
-            metavar="KEY=VALUE",
-            type=_setting,
-            action="append",
-            default=[],
-            help="a Spark setting; may be repeated",
-        )
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
+        _add_common_options(command)
         for parameter in _parameters(job):
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
-            elif dataclasses.is_dataclass(parameter.default):
-                group = command.add_argument_group(parameter.name, inspect.getdoc(parameter.default))
-                for field in dataclasses.fields(parameter.default):
-                    _add_option(group, field.name, field.type, getattr(parameter.default, field.name))
-            else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+            _add_parameter(command, parameter)
     return parser
 
 
@@ -81,6 +66,31 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return [value for name, value in inspect.signature(job).parameters.items() if name != "spark"]
 
 
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+    command.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
+    command.add_argument(
+        "--conf",
+        metavar="KEY=VALUE",
+        type=_setting,
+        action="append",
+        default=[],
+        help="a Spark setting; may be repeated",
+    )
+
+
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    default = parameter.default
+    if default is parameter.empty:
+        command.add_argument(parameter.name)
+    elif dataclasses.is_dataclass(default):
+        group = command.add_argument_group(parameter.name, inspect.getdoc(default))
+        for field in dataclasses.fields(default):
+            _add_option(group, field.name, field.type, getattr(default, field.name))
+    else:
+        _add_option(command, parameter.name, parameter.annotation, default)
+
+
 def _add_option(parser: Any, name: str, kind: Any, default: Any) -> None:
     """Arguments that text cannot express, such as a transport, are left to Python callers."""
     flag = "--" + name.replace("_", "-")

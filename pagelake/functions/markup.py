@@ -96,7 +96,8 @@ class Page:
                 else:
                     current = number
             elif end_tag and (tag := end_tag.lower()) not in _NEVER_ENDED:
-                current = self._close(current, number, (tag,), (tag, *_END_SHIELDS.get(tag, _TABLE)))
+                shields = (tag, *_END_SHIELDS.get(tag, _TABLE))
+                current = self._close(current, number, (tag,), shields)
 
     def _close(self, current: int, number: int, closes: Container, shields: Container) -> int:
         """End the outermost reachable element among ``closes``; return what is then open."""
@@ -122,7 +123,7 @@ class Page:
             eligible = self._attributes if classes else self._tags
             candidates = compress(count(within + 1), eligible[within + 1 : end])
         for element in candidates:
-            if (not position or position == self._positions[element]) and self._fits(element, steps):
+            if position in (0, self._positions[element]) and self._fits(element, steps):
                 found.append(element)
                 if first_only:
                     break
@@ -136,7 +137,8 @@ class Page:
                 return False
             if classes or attributes:
                 found = self.attributes(element)
-                if not (attributes <= found.keys() and classes.issubset(found.get("class", "").split())):
+                has_classes = classes.issubset(found.get("class", "").split())
+                if not (has_classes and attributes.issubset(found)):
                     return False
             element = self._parents[element]
         return True

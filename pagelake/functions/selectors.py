@@ -1,10 +1,10 @@
-"""Supported CSS selectors: ``tag``, ``*``, ``.class``, ``[attribute]``, ``:nth-child(n)``, ``>``."""
+"""Supported selectors: ``tag``, ``*``, ``.class``, ``[attribute]``, ``:nth-child(n)``, ``>``."""
 
 import re
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w-]*"
-_STEP = re.compile(rf"(?:\*|({_NAME}))?((?:\.{_NAME}|\[{_NAME}\])*)(?::nth-child\(([1-9][0-9]*)\))?")
+_STEP = re.compile(rf"(?:\*|({_NAME}))?((?:\.{_NAME}|\[{_NAME}\])*)(?::nth-child\(([1-9]\d*)\))?")
 
 
 class Step(NamedTuple):

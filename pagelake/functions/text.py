@@ -18,6 +18,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The text with one plain space for each run of white space, and none at its ends."""
+    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+
+
 def to_integer(text: Column) -> Column:
     """An optional sign and ASCII digits as a 32-bit integer; null for anything else."""
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))

@@ -8,7 +8,7 @@ from pagelake.analytics import curricula, identity, prerequisites, professors, r
 from pagelake.extraction import site_pages, web_pages
 from pagelake.learning import electives, levels, selectors, topics
 from pagelake.maintenance import compaction, history, merges, publishing, quarantine
-from pagelake.monitoring import links, loads, traffic
+from pagelake.monitoring import failures, links, loads, traffic
 from pagelake.plans import crawl, load, page_types, scraped, strict
 from pagelake.quality import consistency, layout, rules
 from pagelake.streaming import ingest, live_tables
@@ -65,6 +65,9 @@ JOBS: dict[str, Job] = {
         layout.shifted_course_tables,
         rules.check_catalog_rules,
         rules.duplicate_keys,
+        failures.crawl_outages,
+        failures.broken_link_repairs,
+        failures.unstored_fetches,
         links.dead_links,
         links.recrawl_frontier,
         links.crawl_link_depth,
@@ -86,6 +89,7 @@ JOBS: dict[str, Job] = {
         prerequisites.prerequisite_order_check,
         professors.professor_workload,
         professors.co_teaching_pairs,
+        professors.professor_directory,
         requirements.prerequisite_rules,
         requirements.unmet_prerequisite_rules,
         search.course_search_index,

@@ -6,7 +6,7 @@ best new courses are then among each group's top few, so they are found exactly
 every program against every course, or comparing programs pairwise.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagelake.functions.courses import ELECTIVE
@@ -64,7 +64,7 @@ def suggestions(pairs: DataFrame, programs: DataFrame, choices: int = CHOICES) -
 
 
 def evaluated_suggestions(stored_curricula: DataFrame, choices: int = CHOICES) -> DataFrame:
-    """Suggestions learned without one elective per program; ``is_hidden`` marks finding it again."""
+    """Suggestions learned without one elective per program; ``is_hidden`` marks a rediscovery."""
     listings = materialize(own_faculty_listings(stored_curricula))
     hidden = materialize(held_out_electives(listings)).withColumn("is_hidden", F.lit(True))
     pair = [_PROGRAM, _COURSE]
@@ -82,10 +82,12 @@ def recommend_electives(spark: SparkSession, data_dir: str, *, choices: int = CH
 
 def _memberships(pairs: DataFrame, programs: DataFrame) -> DataFrame:
     """Each program with its number of courses, once for each of its peer groups."""
+
+    def min_hash(*seed: int) -> Column:
+        return F.min(F.xxhash64(*map(F.lit, seed), _COURSE))
+
     buckets = (
-        F.xxhash64(
-            *(F.min(F.xxhash64(F.lit(bucket), F.lit(n), _COURSE)) for n in range(_HASHES_PER_BUCKET))
-        )
+        F.xxhash64(*(min_hash(bucket, n) for n in range(_HASHES_PER_BUCKET)))
         for bucket in range(_BUCKETS)
     )
     signatures = pairs.groupBy(_PROGRAM).agg(

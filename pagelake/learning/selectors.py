@@ -40,13 +40,13 @@ class CellTexts(Field):
             if tag == "tr":
                 selectors[descendant] = f"tr:nth-child({position})"
             elif parent in selectors:
-                selector = selectors[descendant] = f"{selectors[parent]}>{tag}:nth-child({position})"
-                texts.setdefault(selector, page.text(descendant))
+                selectors[descendant] = f"{selectors[parent]}>{tag}:nth-child({position})"
+                texts.setdefault(selectors[descendant], page.text(descendant))
         return texts
 
 
 def page_layouts(course_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Layout and ``cells`` of each current page's largest table, and what is ``read`` from it now."""
+    """Layout and ``cells`` of each current page's largest table, and what is ``read`` today."""
     fields = {
         "tables": Each("table", {"classes": Attribute("class"), "cells": CellTexts()}),
         "read": First(site.course_table, site.detail_fields()),

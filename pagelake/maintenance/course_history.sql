@@ -9,7 +9,8 @@ WITH observations AS (
 ),
 compared AS (
     SELECT
-        *, fields IS DISTINCT FROM lag(fields) OVER (PARTITION BY course_url ORDER BY run_id) AS opens
+        *,
+        fields IS DISTINCT FROM lag(fields) OVER (PARTITION BY course_url ORDER BY run_id) AS opens
     FROM observations
 ),
 numbered AS (

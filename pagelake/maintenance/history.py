@@ -14,7 +14,7 @@ from pagelake.operators.pages import FETCH_ORDER, spread, status_is_ok
 from pagelake.plans.courses import read_details
 from pagelake.plans.schemas import DETAILS
 from pagelake.plans.site import DEFAULT_SITE, Site
-from pagelake.plans.stored import COURSE_FIELDS
+from pagelake.plans.stored import COURSE_FIELDS, run_starts
 from pagelake.sinks.folders import VersionedTable
 from pagelake.sources.tables import read_table
 from pagelake.workspace import output_folder
@@ -31,7 +31,7 @@ def course_versions(stored_courses: DataFrame, crawl_runs: DataFrame) -> DataFra
     observations = (
         stored_courses.groupBy("course_url", "run_id")
         .agg(F.max_by(F.struct(*COURSE_FIELDS), "row_id").alias("fields"))
-        .join(crawl_runs.select("run_id", "started_at"), "run_id")
+        .join(run_starts(crawl_runs), "run_id")
     )
     course = Window.partitionBy("course_url")
     by_run = course.orderBy("run_id")
@@ -103,7 +103,7 @@ def curricula_at(stored_curricula: DataFrame, crawl_runs: DataFrame, moment: dat
     A moment without time zone is taken as UTC.
     """
     moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    runs = crawl_runs.where(F.col("started_at") <= F.lit(moment))
+    runs = run_starts(crawl_runs).where(F.col("started_at") <= F.lit(moment))
     known = stored_curricula.drop("row_id").join(runs, "run_id", "left_semi")
     return newest_version(known, "study_program_url", "run_id").distinct()
 
@@ -122,7 +122,8 @@ def page_changes(course_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
         .distinct()
     )
     previous = F.col("previous")
-    changed = F.array_compact(F.array(*(F.when(F.col(name) != previous[name], name) for name in fields)))
+    names_if_changed = (F.when(F.col(name) != previous[name], name) for name in fields)
+    changed = F.array_compact(F.array(*names_if_changed))
     kind = (
         F.when(F.size(changed) > 0, "fields")
         .when(F.col("markup") == previous["markup"], "identical")

@@ -7,10 +7,12 @@ from pagelake import outcomes
 from pagelake.extraction.site_pages import details_of_fetches
 from pagelake.operators.joins import salted_join
 from pagelake.operators.pages import FETCH_ORDER
-from pagelake.plans.schemas import COURSES, DETAILS, HEADER
-from pagelake.plans.scraped import distinct_headers
+from pagelake.plans.schemas import DETAILS, HEADER, NEW_CATALOG, CatalogTarget
+from pagelake.plans.scraped import listed_headers
 from pagelake.plans.site import DEFAULT_SITE, Site
-from pagelake.sinks.folders import Commits, VersionedTable, append_once
+from pagelake.sinks.folders import Commits, VersionedTable
+from pagelake.sinks.tables import Table
+from pagelake.sinks.warehouse import Warehouse
 from pagelake.sources.tables import read_table
 from pagelake.workspace import materialize, output_folder
 
@@ -29,55 +31,78 @@ def page_verdicts(course_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
     )
 
 
-def rejected_on_first_sight(headers: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The headers whose URL has no fetch or a first one that was unreadable, with the reason."""
+def rejected_on_first_sight(listings: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The distinct headers whose URL has no fetch or an unreadable first one, with ``reason``."""
     reason = F.coalesce("first_outcome", F.lit(outcomes.MISSING_PAGE))
     return (
-        salted_join(headers, verdicts.drop("good"), "course_url", "left")
-        .select(*HEADER, reason.alias("first_reason"))
-        .where(F.col("first_reason") != outcomes.OK)
+        salted_join(listings.distinct(), verdicts, "course_url", "left", count_in=listings)
+        .select(*HEADER, reason.alias("reason"))
+        .where(F.col("reason") != outcomes.OK)
     )
 
 
 class Quarantine:
-    """Rejected headers, and the folder of courses to which they move when they recover."""
+    """Rejected headers that wait for a good page, and a record of every replay.
+
+    A replay first commits its decision, under the name of the quarantine's version. If it stops
+    between appending the courses and updating the quarantine, the next replay carries out that
+    same decision, so no course is lost or appended twice.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self._spark = spark
         self.headers = VersionedTable(spark, f"{out_dir}/quarantined_headers")
-        self.courses_path = f"{out_dir}/courses"
-        self._replays = Commits(spark, f"{out_dir}/replays")
+        self._decisions = Commits(spark, f"{out_dir}/replays")
 
-    def replay(self, verdicts: DataFrame) -> DataFrame:
-        """Load the headers that now have a good page; return what became of every header.
+    def admit(self, rejected: DataFrame) -> None:
+        """Add distinct headers with a ``reason``, unless they are or were in quarantine.
 
-        The decision is committed first, under the quarantine's version. If the replay stops
-        between appending and updating the quarantine, the next one carries out that same decision,
-        so no course is lost or appended twice.
+        Nothing is added while a replay is unfinished; offer the headers again after it.
         """
-        waiting = self.headers.read()
-        name = f"replay-{self.headers.current().number}"
-        decision = self._replays.find(name) or self._replays.write(name, _retried(waiting, verdicts))
-        replayed = self._spark.read.parquet(decision)
-
-        recovered = replayed.where("recovered").withColumn("course_code", F.col("loaded_code"))
-        append_once(self._spark, self.courses_path, name, lambda: COURSES.conform(recovered))
-        self.headers.replace(replayed.where("NOT recovered").select(waiting.columns))
-        return replayed.select(
+        arrivals = rejected.select(*HEADER, F.col("reason").alias("first_reason"))
+        if self.headers.current() is None:
+            self.headers.replace(arrivals)
+        elif not self._decisions.find(self._replay_name()):
+            waiting = self.headers.read()
+            replays = filter(None, map(self._decisions.find, self._decisions.names()))
+            known = waiting.unionByName(self._spark.read.schema(waiting.schema).parquet(*replays))
+            self.headers.replace(waiting.unionByName(arrivals.join(known, HEADER, "left_anti")))
+
+    def replay(self, verdicts: DataFrame, warehouse: Warehouse, courses: Table) -> DataFrame:
+        """Move headers that now have a good page to ``courses``; return what became of each."""
+        waiting, name = self.headers.read(), self._replay_name()
+        committed = self._decisions.find(name)
+        folder = committed or self._decisions.write(name, _retried(waiting, verdicts))
+        decision = self._spark.read.parquet(folder)
+
+        recovered = decision.where("recovered").withColumn("course_code", F.col("loaded_code"))
+        warehouse.ensure(courses)
+        warehouse.append_once(courses, name, lambda: recovered)
+        self.headers.replace(decision.where("NOT recovered").select(waiting.columns))
+        return decision.select(
             *waiting.columns, "recovered", "fetch_id", "loaded_code", "course_name_en"
         )
 
+    def _replay_name(self) -> str:
+        """Unique across quarantines, because a version's folder has a random name."""
+        version = self.headers.current()
+        return f"replay-{version.number}-{version.folder.rpartition('/')[2]}"
+
 
 def replay_rejected_courses(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    site: Site = DEFAULT_SITE,
+    target: CatalogTarget = NEW_CATALOG,
 ) -> DataFrame:
-    """Replay quarantined headers; the first run quarantines those rejected on first sight."""
+    """Quarantine the headers rejected on first sight, and load those that have a good page now."""
     verdicts = materialize(page_verdicts(read_table(spark, data_dir, "course_pages"), site))
+    listings = listed_headers(read_table(spark, data_dir, "scraped_rows"), site).select(HEADER)
     quarantine = Quarantine(spark, output_folder(spark, out_dir))
-    if quarantine.headers.current() is None:
-        headers = distinct_headers(read_table(spark, data_dir, "scraped_rows"), site)
-        quarantine.headers.replace(rejected_on_first_sight(headers, verdicts))
-    return quarantine.replay(verdicts)
+    quarantine.admit(rejected_on_first_sight(listings, verdicts))
+    return quarantine.replay(verdicts, target.open(spark), target.tables().courses)
 
 
 def _retried(waiting: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ WITH appended (table_name, run_id, key) AS (
     SELECT 'stored_courses', run_id, [course_url] FROM stored_courses
 ),
 known AS (
-    SELECT table_name, key, run_id AS run, min(run_id) OVER (PARTITION BY table_name, key) AS first_run
+    SELECT
+        table_name, key, run_id AS run, min(run_id) OVER (PARTITION BY table_name, key) AS first_run
     FROM appended SEMI JOIN crawl_runs USING (run_id)
 ),
 loads AS (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagelake.plans.schemas import HEADER
+from pagelake.plans.stored import run_starts
 from pagelake.sources.tables import read_table
 
 TABLE_KEYS = {
@@ -24,7 +25,7 @@ _TRACKED_URLS = 4096
 
 def load_history(crawl_runs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Per run and stored table: rows appended and held in all, keys seen and keys new."""
-    runs = crawl_runs.select("run_id", "started_at")
+    runs = run_starts(crawl_runs)
     counts = reduce(
         DataFrame.unionByName,
         (
@@ -34,7 +35,7 @@ def load_history(crawl_runs: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     )
     rows_total = F.sum("rows_appended").over(Window.partitionBy("table_name").orderBy("run_id"))
     return (
-        runs.withColumn("table_name", F.explode(F.lit(list(tables))))
+        crawl_runs.withColumn("table_name", F.explode(F.lit(list(tables))))
         .join(counts, ["run_id", "table_name"], "left")
         .fillna(0)
         .select(

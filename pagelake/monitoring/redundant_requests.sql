@@ -2,7 +2,8 @@
 WITH attempts AS (
     SELECT
         *,
-        first(request_id) OVER (PARTITION BY run_id, url ORDER BY started_at, attempt_id) AS first_id
+        first(request_id) OVER (PARTITION BY run_id, url ORDER BY started_at, attempt_id)
+            AS first_id
     FROM (SELECT DISTINCT * FROM fetch_log)
 )
 SELECT

@@ -46,7 +46,8 @@ def outcomes_by_run(fetch_log: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     retried = F.when(F.col("attempt_no") > 1, F.col("requests")).otherwise(0)
     return (
         endings.join(crawl_runs.select("run_id", "max_attempts"), "run_id", "left")
-        .groupBy("run_id", F.coalesce("final_outcome", gave_up, F.lit("unfinished")).alias("outcome"))
+        .withColumn("outcome", F.coalesce("final_outcome", gave_up, F.lit("unfinished")))
+        .groupBy("run_id", "outcome")
         .agg(F.sum("requests").alias("requests"), F.sum(retried).alias("retried"), *totals)
     )
 
@@ -84,7 +85,7 @@ def peaks_by_minute(fetch_log: DataFrame) -> DataFrame:
     start = F.unix_micros("started_at")
     end = start + F.col("elapsed_ms").cast("bigint") * 1000
     instants = (
-        attempts.select(F.explode(F.create_map(F.lit(1), start, F.lit(-1), end)).alias("step", "at"))
+        attempts.select(F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "step"))
         .groupBy("at")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") == 1).alias("started"))
     )

@@ -15,7 +15,7 @@ _LEVELS_PER_MERGE = 16
 
 
 def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """``node``, ``depth`` and ``parent`` of all nodes reachable from the ``node`` rows of ``starts``.
+    """``node``, ``depth`` and ``parent`` of all that the ``node`` rows of ``starts`` lead to.
 
     The parent is the smallest node that links to it from one depth less. ``edges`` are scanned
     once per depth and should be a stored table.
@@ -65,7 +65,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
-    """``length`` of the longest path from each ``node`` with an edge, and whether it is ``on_cycle``.
+    """Each ``node`` with an edge, the ``length`` of its longest path, and if it is ``on_cycle``.
 
     The length is null if a cycle can be reached. Each pass doubles the length of the walks that
     are followed and keeps only their two ends; a walk that cannot go on loses its target.
@@ -84,7 +84,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
             .agg(F.max("distance").alias("distance"))
         )
         reach *= 2
-        lengths = walks.groupBy(F.col("source").alias("node")).agg(F.max("distance").alias("length"))
+        lengths = walks.groupBy("source").agg(F.max("distance")).toDF("node", "length")
         # Finite lengths have no gaps. If none is just below the reach, what goes on is endless.
         if lengths.where(F.col("length") == reach - 1).isEmpty():
             break

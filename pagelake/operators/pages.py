@@ -64,9 +64,10 @@ def pages_at(links: DataFrame, url_column: str, fetches: DataFrame) -> DataFrame
     url = F.col(url_column)
     wanted = links.where(url.isNotNull()).select(url.alias("url")).distinct()
     # If the links are few, Spark applies the semi-join before it shuffles any HTML. The hint keeps
-    # it from broadcasting pages, whose size it judges by their compressed files.
+    # it from broadcasting pages, whose size it estimates from their compressed files.
     found = current_pages(fetches).join(wanted, "url", "left_semi").hint("merge")
-    return wanted.join(found, "url", "left").select(F.col("url").alias(url_column), "status", "html")
+    pages = wanted.join(found, "url", "left")
+    return pages.select(F.col("url").alias(url_column), "status", "html")
 
 
 def linked_pages(links: DataFrame, url_column: str, fetches: DataFrame) -> DataFrame:

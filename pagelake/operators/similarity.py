@@ -3,7 +3,7 @@
 It follows Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection"
 (WWW 2008). With items ordered from rare to common, two similar sets must share one of their
 first few items. Only those are joined, so an item that nearly every set has creates no pairs.
-Sets stay one row per item throughout and can be of any size.
+Equal sets are compared once, as one. Sets stay one row per item and can be of any size.
 """
 
 from fractions import Fraction
@@ -15,81 +15,108 @@ from pagelake.operators.joins import salted_join
 from pagelake.operators.ordering import with_row_number
 from pagelake.workspace import materialize
 
-# Both sides of the prefix join grow with an item's frequency, so it is split sooner than a lookup.
-_PREFIX_ROWS_PER_SALT = 200
+# Where both sides of a join grow with a key's frequency, it is split sooner than a lookup is.
+_PAIRED_ROWS_PER_SALT = 200
+
+_PAIR = ["small_set", "large_set", "small_size", "large_size"]
 
 
 def similar_sets(members: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """All pairs of owners whose sets reach ``min_jaccard``, given distinct ``owner``, ``item`` rows.
+    """All pairs of owners whose sets reach ``min_jaccard``.
 
-    Returns ``owner_a``, ``owner_b``, ``size_a``, ``size_b``, ``shared`` and ``jaccard``, with the
-    owners of a pair in ascending order.
+    ``members`` are distinct rows of ``owner`` and ``item``. Returns ``owner_a``, ``owner_b``,
+    ``size_a``, ``size_b``, ``shared`` and ``jaccard``, with a pair's owners in ascending order.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    ranked = materialize(_rarest_first(materialize(members)))
-    small, large = _side(ranked, "small"), _side(ranked, "large")
-    pair = ["small_owner", "large_owner", "small_size", "large_size"]
-
-    verified = (
-        _candidates(small, large, pair, min_jaccard)
-        .join(small.select("small_owner", "item"), "small_owner")
-        .join(large, ["large_owner", "item"], "left_semi")
-        .groupBy(pair)
-        .agg(F.count("*").alias("shared"))
-        .where(_is_enough(F.col("shared"), min_jaccard))
-    )
-    sides = [
-        F.struct(F.col(f"{side}_owner").alias("owner"), F.col(f"{side}_size").alias("size"))
-        for side in ("small", "large")
-    ]
-    first, second = F.least(*sides), F.greatest(*sides)
-    union_size = F.col("small_size") + F.col("large_size") - F.col("shared")
-    return verified.select(
-        first["owner"].alias("owner_a"),
-        second["owner"].alias("owner_b"),
-        first["size"].alias("size_a"),
-        second["size"].alias("size_b"),
-        "shared",
-        (F.col("shared") / union_size).alias("jaccard"),
+    members = materialize(members)
+    # A set is known by 128 bits that do not depend on the order of its items.
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)))
+    owners = materialize(
+        members.groupBy("owner").agg(fingerprint.alias("set"), F.count("*").alias("size"))
     )
+    sets = owners.groupBy("set", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("n"))
+    equal = sets.where(F.col("n") > 1).select("set", "set", "size", "size", "size")
+    ranked = materialize(_rarest_first(members, sets))
+    return _owner_pairs(materialize(_matches(ranked, min_jaccard).union(equal)), owners)
 
 
-def _rarest_first(members: DataFrame) -> DataFrame:
-    """Each shareable item with its set's ``size``, and ``rest``: its items from this one on."""
-    frequencies = members.groupBy("item").agg(F.count("*").alias("owners")).where("owners > 1")
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    counted = salted_join(members, frequencies, "item")
-    numbered = with_row_number(counted, "rest", ["owner"], [F.desc("owners"), "item"])
-    return numbered.join(materialize(sizes), "owner").select("owner", "item", "size", "rest")
+def _rarest_first(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set's shareable items, with ``rest``: the number of its items from this one on."""
+    frequencies = members.groupBy("item").count().where(F.col("count") > 1)
+    items = salted_join(members, sets, "owner").select("set", "size", "item")
+    counted = salted_join(items, frequencies, "item", count_in=members)
+    return with_row_number(counted, "rest", ["set"], [F.desc("count"), "item"]).drop("count")
 
 
-def _side(ranked: DataFrame, side: str) -> DataFrame:
-    return ranked.withColumnsRenamed({name: f"{side}_{name}" for name in ("owner", "size", "rest")})
+def _matches(ranked: DataFrame, least: Fraction) -> DataFrame:
+    """The similar pairs of different sets, with the number of ``shared`` items."""
+    small, large = (_as_side(ranked, side, "set", "size", "rest") for side in ("small", "large"))
+    return (
+        _candidates(small, large, least)
+        .join(small.select("small_set", "item"), "small_set")
+        .join(large, ["large_set", "item"], "left_semi")
+        .groupBy(_PAIR)
+        .agg(F.count("*").alias("shared"))
+        .where(_is_enough(F.col("shared"), least))
+    )
 
 
-def _candidates(small: DataFrame, large: DataFrame, pair: list[str], least: Fraction) -> DataFrame:
+def _candidates(small: DataFrame, large: DataFrame, least: Fraction) -> DataFrame:
     """Pairs that meet in their prefixes and could still share enough in what follows."""
+    small_size, large_size = F.col("small_size"), F.col("large_size")
     # A match shares at least t of the larger set and 2t / (1 + t) of the smaller.
-    large_prefix = large.where(_at_least("large_rest", least, "large_size"))
-    small_prefix = small.where(_at_least("small_rest", 2 * least / (1 + least), "small_size"))
-    in_order = F.expr("(small_size, small_owner) < (large_size, large_owner)")
+    large_prefix = large.where(_at_least(F.col("large_rest"), least, large_size))
+    small_prefix = small.where(_at_least(F.col("small_rest"), 2 * least / (1 + least), small_size))
+    in_order = F.struct(small_size, "small_set") < F.struct(large_size, "large_set")
     after_last_meeting = F.least(F.min("small_rest"), F.min("large_rest")) - 1
     return (
-        salted_join(large_prefix, small_prefix, "item", rows_per_salt=_PREFIX_ROWS_PER_SALT)
-        .where(in_order & _at_least("small_size", least, "large_size"))
-        .groupBy(pair)
+        salted_join(large_prefix, small_prefix, "item", rows_per_salt=_PAIRED_ROWS_PER_SALT)
+        .where(in_order & _at_least(small_size, least, large_size))
+        .groupBy(_PAIR)
         .agg((F.count("*") + after_last_meeting).alias("most_shared"))
         .where(_is_enough(F.col("most_shared"), least))
-        .select(pair)
+        .select(_PAIR)
     )
 
 
-def _at_least(part: Column | str, share: Fraction, whole: Column | str) -> Column:
+def _owner_pairs(matches: DataFrame, owners: DataFrame) -> DataFrame:
+    """Replace each set of a match by its owners. Only the result itself grows with copies."""
+    small, large = (
+        _as_side(owners.drop("size"), side, "set", "owner") for side in ("small", "large")
+    )
+    halves = matches.join(small, "small_set")
+    sides = [
+        F.struct(F.col(f"{side}_owner").alias("owner"), F.col(f"{side}_size").alias("size"))
+        for side in ("small", "large")
+    ]
+    first, second, shared = F.least(*sides), F.greatest(*sides), F.col("shared")
+    return (
+        salted_join(halves, large, "large_set", rows_per_salt=_PAIRED_ROWS_PER_SALT)
+        .where("small_set != large_set OR small_owner < large_owner")
+        .select(
+            first["owner"].alias("owner_a"),
+            second["owner"].alias("owner_b"),
+            first["size"].alias("size_a"),
+            second["size"].alias("size_b"),
+            shared,
+            (shared / _union_size(shared)).alias("jaccard"),
+        )
+    )
+
+
+def _as_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{side}_{name}" for name in columns})
+
+
+def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     """``part >= share * whole`` in whole numbers, so that a pair right on the limit is kept."""
-    part, whole = (F.col(value) if isinstance(value, str) else value for value in (part, whole))
     return part * share.denominator >= whole * share.numerator
 
 
+def _union_size(shared: Column) -> Column:
+    return F.col("small_size") + F.col("large_size") - shared
+
+
 def _is_enough(shared: Column, least: Fraction) -> Column:
-    return _at_least(shared, least, F.col("small_size") + F.col("large_size") - shared)
+    return _at_least(shared, least, _union_size(shared))

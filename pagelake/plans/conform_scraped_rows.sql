@@ -16,7 +16,7 @@ repaired_items AS (
         'https://uni.example' || href AS course_url
     FROM items
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         if(is_elective, 'ELECTIVE', 'MANDATORY') AS course_type,
@@ -35,4 +35,4 @@ SELECT
     item.item_id, item.outcome, ok.program_text AS study_program_name, ok.study_program_duration,
     ok.study_program_url, ok.course_code, ok.course_name_mk, ok.course_url, ok.course_semester,
     ok.course_type
-FROM judged item LEFT JOIN judged ok ON ok.item_id = item.item_id AND ok.outcome = 'ok'
+FROM checked item LEFT JOIN checked ok ON ok.item_id = item.item_id AND ok.outcome = 'ok'

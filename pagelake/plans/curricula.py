@@ -46,7 +46,8 @@ def course_rows(pages: DataFrame, site: Site) -> DataFrame:
     return (
         with_header(rows, site)
         .withColumn("course_semester", to_integer(semester_text()))
-        .select(*passed_through, *HEADER, "course_semester", "course_type", outcome.alias("outcome"))
+        .withColumn("outcome", outcome)
+        .select(*passed_through, *HEADER, "course_semester", "course_type", "outcome")
         .where(F.col("outcome") != outcomes.NOT_A_COURSE)
     )
 

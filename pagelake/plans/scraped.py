@@ -72,11 +72,6 @@ def listed_headers(scraped: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     return with_header(_stripped(scraped.dropna(subset=["code_text", "name_text", "href"])), site)
 
 
-def distinct_headers(scraped: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Each header of the queue once."""
-    return listed_headers(scraped, site).select(HEADER).distinct()
-
-
 def counted_headers(scraped: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each header with its number of items and programs, and when it was first queued."""
     items = scraped.select(

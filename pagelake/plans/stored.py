@@ -10,6 +10,15 @@ APPEND_ORDER = ("run_id", "row_id")
 COURSE_FIELDS = [name for name in COURSES.column_names if name != "course_url"]
 
 
+def run_starts(crawl_runs: DataFrame) -> DataFrame:
+    """``run_id`` and ``started_at``, ready to be joined with stored rows.
+
+    There is one row per crawl, however large the site is, so it is safe to broadcast. A shuffle
+    by run would put each run's rows into a single task.
+    """
+    return F.broadcast(crawl_runs.select("run_id", "started_at"))
+
+
 def current_programs(stored_programs: DataFrame) -> DataFrame:
     """The last appended row of each program."""
     return last_by(stored_programs, ["study_program_url"], APPEND_ORDER).drop(*APPEND_ORDER)
@@ -26,7 +35,7 @@ def current_listings(stored_curricula: DataFrame) -> DataFrame:
 
 
 def first_semesters(stored_curricula: DataFrame) -> DataFrame:
-    """The current listings, each with the earliest ``course_semester`` that its program gives it."""
+    """The current listings, each with the earliest ``course_semester`` it has in its program."""
     return (
         current_curricula(stored_curricula)
         .groupBy("study_program_url", "course_url")

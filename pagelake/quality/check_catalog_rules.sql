@@ -25,13 +25,16 @@ courses AS (
     FROM stored_courses
 ),
 counts AS (
-    SELECT 'stored_programs' AS table_name, count(*) AS rows_checked, count(nullif(COLUMNS(*), true))
+    SELECT
+        'stored_programs' AS table_name, count(*) AS rows_checked, count(nullif(COLUMNS(*), true))
     FROM programs
     UNION ALL BY NAME
-    SELECT 'stored_curricula' AS table_name, count(*) AS rows_checked, count(nullif(COLUMNS(*), true))
+    SELECT
+        'stored_curricula' AS table_name, count(*) AS rows_checked, count(nullif(COLUMNS(*), true))
     FROM curricula
     UNION ALL BY NAME
-    SELECT 'stored_courses' AS table_name, count(*) AS rows_checked, count(nullif(COLUMNS(*), true))
+    SELECT
+        'stored_courses' AS table_name, count(*) AS rows_checked, count(nullif(COLUMNS(*), true))
     FROM courses
 )
 SELECT table_name, rule, rows_checked, violations

@@ -20,7 +20,8 @@ def coverage_by_faculty(course_pages: DataFrame, site: Site = DEFAULT_SITE) -> D
     pages = with_fields(current_ok_pages(course_pages), {"table": First(site.course_table, fields)})
     no_table, text = F.col("no_table"), F.col("text")
     return (
-        pages.select(faculty_of("url").alias("faculty"), F.isnull("table").alias("no_table"), "table.*")
+        pages.withColumns({"faculty": faculty_of("url"), "no_table": F.isnull("table")})
+        .select("faculty", "no_table", "table.*")
         .unpivot(["faculty", "no_table"], list(fields), "field", "text")
         .groupBy("faculty", "field")
         .agg(

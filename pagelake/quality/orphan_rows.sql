@@ -1,5 +1,6 @@
 -- What orphan_rows returns, stated plainly for DuckDB. The tests compare the two.
-SELECT run_id, 'program_without_curriculum' AS problem, study_program_url AS url, count(*) AS row_count
+SELECT
+    run_id, 'program_without_curriculum' AS problem, study_program_url AS url, count(*) AS row_count
 FROM stored_programs ANTI JOIN stored_curricula USING (run_id, study_program_url)
 GROUP BY ALL
 UNION ALL

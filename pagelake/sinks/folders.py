@@ -148,7 +148,8 @@ class KeyedTable:
 
     def _merged(self) -> DataFrame:
         compacted_up_to, base = self._base.current() or (-1, None)
-        later = [name for name in self._upserts.names() if int(name) > compacted_up_to]
+        batches = filter(str.isdecimal, self._upserts.names())
+        later = [name for name in batches if int(name) > compacted_up_to]
         folders = [folder for folder in (base, *map(self._upserts.find, later)) if folder]
         rows = self._spark.read.schema(self._schema).parquet(*folders)
         return last_by(rows, self._keys, self._order)

@@ -73,8 +73,13 @@ class Transport(ABC):
         """Make one attempt at a request. Failures are returned, not raised."""
 
 
-def fetch(urls: DataFrame, transport: Transport, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Request each distinct ``url``; return a fetch history with ``attempts`` and ``error_kind``.
+def fetch(
+    urls: DataFrame,
+    transport: Transport,
+    policy: RetryPolicy = DEFAULT_POLICY,
+    url_column: str = "url",
+) -> DataFrame:
+    """Request each distinct URL; return a fetch history with ``attempts`` and ``error_kind``.
 
     A failed URL gets a row without status and does not stop the others. Every evaluation of the
     result makes the requests again, so write it to a table and work from that.
@@ -90,9 +95,11 @@ def fetch(urls: DataFrame, transport: Transport, policy: RetryPolicy = DEFAULT_P
                     pages = pa.array(list(fetch_all(fetch_one, requests)), _FETCHED)
                     yield pa.RecordBatch.from_struct_array(pages)
 
-    requests = transport.distribute(urls.select("url").where(F.isnotnull("url")).distinct(), policy)
+    wanted = urls.select(F.col(url_column).alias("url")).where(F.isnotnull("url")).distinct()
+    requests = transport.distribute(wanted, policy)
     fetched = requests.mapInArrow(fetch_partition, from_arrow_schema(pa.schema(_FETCHED)))
-    return fetched.select(F.monotonically_increasing_id().alias("fetch_id"), "*")
+    # A hash rather than a counter, so that the fetches of several crawls can share one history.
+    return fetched.select(F.xxhash64("url", "fetched_at").alias("fetch_id"), "*")
 
 
 def _fetch_one(transport: Transport, policy: RetryPolicy, request: Mapping[str, Any]) -> tuple:

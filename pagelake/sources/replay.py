@@ -17,7 +17,7 @@ REPLAY_POLICY = RetryPolicy(delay_seconds=0.0)
 
 
 class PageReplay(Transport):
-    """Answers with a URL's latest stored fetch. Without a response there, every attempt times out."""
+    """Answers with a URL's latest stored fetch; if that has no status, every attempt times out."""
 
     def __init__(self, fetches: DataFrame):
         self._fetches = fetches
@@ -48,11 +48,11 @@ class LogReplay(PageReplay):
         """Also add ``logged``: as many of the URL's first attempts as a request can use."""
         attempt = ["started_at", "attempt_id", "elapsed_ms", "status", "error_kind"]
         # Spark applies a limit on a row number within each task before it shuffles a hot URL.
-        position = F.row_number().over(Window.partitionBy("url").orderBy("started_at", "attempt_id"))
+        by_start = Window.partitionBy("url").orderBy("started_at", "attempt_id")
         logged = (
             self._fetch_log.select("url", *attempt)
             .distinct()
-            .withColumn("position", position)
+            .withColumn("position", F.row_number().over(by_start))
             .where(F.col("position") <= policy.attempts)
             .groupBy("url")
             .agg(F.sort_array(F.collect_list(F.struct(*attempt))).alias("logged"))

@@ -70,7 +70,8 @@ class HttpTransport(Transport):
             timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
             return Answer(error_kind=TIMEOUT if timed_out else CLIENT_ERROR)
         try:
-            return Answer(response.status, body.decode(response.headers.get_content_charset("utf-8")))
+            charset = response.headers.get_content_charset("utf-8")
+            return Answer(response.status, body.decode(charset))
         except (UnicodeError, LookupError):
             return Answer(error_kind=DECODE_ERROR)
 

@@ -22,7 +22,9 @@ from pagelake.workspace import materialize, output_folder
 _FETCH = (TableColumn("fetch_id", "bigint"), TableColumn("fetched_at", "timestamp"))
 
 CURRICULUM_VERSIONS = Table("curriculum_versions", (*_FETCH, *CURRICULA.columns))
-CURRICULUM_REJECTS = Table("curriculum_rejects", (*_FETCH, TableColumn("study_program_url"), REASON))
+CURRICULUM_REJECTS = Table(
+    "curriculum_rejects", (*_FETCH, TableColumn("study_program_url"), REASON)
+)
 REJECTED_HEADERS = HEADERS.named("rejected_headers").with_columns(REASON)
 
 

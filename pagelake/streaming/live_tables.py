@@ -20,11 +20,13 @@ HEALTH_WINDOW = "10 minutes"
 
 def usable_details(course_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The details of every fetch that can be read."""
-    pages = course_pages.where(status_is_ok()).select("url", "fetch_id", "fetched_at", "status", "html")
+    pages = course_pages.select("url", "fetch_id", "fetched_at", "status", "html")
     return read_details(pages, site).where(outcomes.is_ok()).drop("outcome")
 
 
-def link_states(scraped: DataFrame, course_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def link_states(
+    scraped: DataFrame, course_pages: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Each queued course URL, and whether its page is fetched, has only failed, or is pending.
 
     The two inputs are aggregated together rather than joined. State is then one small row per URL,

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "pagelake tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

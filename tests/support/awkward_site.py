@@ -12,7 +12,9 @@ from tests.support.tables import at, write_tables
 
 CODES = [f"F23L{1 + n % 3}W00{n}" for n in range(9)] + ["F23L1S٠١٢"]
 ODD_CODES = ["", "OLD1", "f23l1w001", "F23L1W0011"]
-NAMES = ["", "Алгебра", "алгебра", "Логика", 'a "b"\nc', "\U0001d538", "\uff21", "е\u0300", "\u0450"]
+NAMES = ["", "Алгебра", "алгебра", "Логика", 'a "b"\nc']
+# Two letters that UTF-16 sorts the other way, and two forms of one accented letter.
+NAMES += ["\U0001d538", "\uff21", "е\u0300", "\u0450"]
 PREFIXED_NAMES = ["F23L1W004 Спорт", "F23L1W004", "F23L1W004ab  Два", "\xa0F23L2S001\xa0x y\x1f"]
 INTEGERS = ["1", "2", "3", " 4\u3000", "+4", "04", "-1", "2147483647"]
 NOT_INTEGERS = ["", "4.0", "IV", "1_0", "٤", "2147483648", "\u200b4"]
@@ -23,6 +25,7 @@ INDEX_HREFS = ["/a/index", "/b/index", "/c/index", "/d/index"]
 PROGRAM_HREFS = [f"/{faculty}/program/{n}/mk" for faculty in "ab" for n in range(4)] + ["/xmk"]
 COURSE_HREFS = [f"/{faculty}/subject/{code}" for faculty in "ab" for code in CODES]
 COURSE_HREFS += ["/a/subject/", "/x", "", "https://mirror.example/a/subject/1"]
+WEB_URLS = [None, "x", "a://b?c/d", "a://b"]
 STATUSES = [200] * 8 + [404, 503, None]
 
 
@@ -40,7 +43,7 @@ def write_awkward_site(folder, seed=1):
         stored_programs=[site.stored_program() for _ in range(30)],
         stored_curricula=[site.stored_listing() for _ in range(400)],
         stored_courses=[site.stored_course() for _ in range(60)],
-        pages=[(n, site.pick([None, "x", "a://b?c/d", "a://b"]), site.web_page()) for n in range(20)],
+        pages=[(page_id, site.pick(WEB_URLS), site.web_page()) for page_id in range(20)],
     )
 
 
@@ -79,7 +82,8 @@ class _RandomSite:
     def program_page(self):
         def row():
             name, href = self.pick(NAMES + PREFIXED_NAMES), self.pick([*COURSE_HREFS, None])
-            return pages.row(self.pick(ODD_CODES), name, href, self.pick([None, self.integer_text()]))
+            code, semester = self.pick(ODD_CODES), self.pick([None, self.integer_text()])
+            return pages.row(code, name, href, semester)
 
         def section():
             required = pages.mandatory(self.integer_text(), *self.several(row, 5))
@@ -98,8 +102,10 @@ class _RandomSite:
         )
 
     def web_page(self):
-        items = self.several(lambda: f"<LI>{pages.link(self.pick([None, '', '/a&amp;b']), ' x ')}", 9)
-        articles = self.several(lambda: self.pick(["<article>", "<article><h1>h</h1></article>"]), 2)
+        links = [pages.link(href, " x ") for href in (None, "", "/a&amp;b")]
+        items = self.several(lambda: f"<LI>{self.pick(links)}", 9)
+        kinds = ["<article>", "<article><h1>h</h1></article>"]
+        articles = self.several(lambda: self.pick(kinds), 2)
         html = f"<head><title>t</title><nav><ul>{''.join(items)}</ul></nav>{''.join(articles)}<p>z"
         return self.pick([html] * 5 + [None, ""])
 

@@ -279,7 +279,8 @@ class PlainSite:
         for fetch in self._current("course"):
             table = parse(fetch["html"]).first(COURSE_TABLE)
             for field, selector in DETAILS.items():
-                found = table and {None: "unmatched", "": "blank"}.get(table.text(selector), "filled")
+                labels = {None: "unmatched", "": "blank"}
+                found = table and labels.get(table.text(selector), "filled")
                 counts[faculty(fetch["url"]), field][found] += 1
         for key, count in counts.items():
             yield *key, count.total(), *(count[k] for k in (None, "unmatched", "blank", "filled"))

@@ -27,7 +27,7 @@ def at(**offset):
     return START + timedelta(**offset)
 
 
-def stored_course(code, name_mk="", name_en="", prerequisites="", content=""):
+def stored_course(code, name_mk="", name_en="", professors=None, prerequisites="", content=""):
     """A row of stored_courses whose URL ends in its code."""
     return {
         "row_id": 1,
@@ -36,6 +36,7 @@ def stored_course(code, name_mk="", name_en="", prerequisites="", content=""):
         "course_name_mk": name_mk,
         "course_name_en": name_en,
         "course_url": f"{BASE}/f/subject/{code}",
+        "course_professors": professors,
         "course_prerequisites": prerequisites,
         "course_competence": "",
         "course_content": content,

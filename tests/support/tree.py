@@ -4,6 +4,7 @@ import re
 from functools import cache
 from html.parser import HTMLParser
 
+_CLASS = r"\.([\w-]+)"
 _VOID = {"br", "hr", "img", "link", "meta"}
 _ENDED_BY_START_OF = {
     "p": ("p",),
@@ -43,7 +44,7 @@ class Element:
             self.tag is not None
             and tag in ("", self.tag)
             and all(name in self.attributes for name in re.findall(r"\[(\w+)]", step))
-            and set(re.findall(r"\.([\w-]+)", step)) <= set(self.attributes.get("class", "").split())
+            and set(self.attributes.get("class", "").split()) >= set(re.findall(_CLASS, step))
             and all(
                 self.parent.children.index(self) + 1 == int(n) for n in re.findall(r"\((\d+)", step)
             )

@@ -18,7 +18,7 @@ def keywords(*arguments):
 
 
 def test_options_fill_settings_objects():
-    given = keywords("crawl_web", "in", "--attempts", "5", "--base-url", "https://a", "--tasks", "2")
+    given = keywords("crawl_web", "in", "--attempts=5", "--base-url=https://a", "--tasks=2")
     assert given["policy"] == RetryPolicy(attempts=5)
     assert (given["data_dir"], given["site"].base_url, given["tasks"]) == ("in", "https://a", 2)
 

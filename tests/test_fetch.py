@@ -72,7 +72,9 @@ def test_only_timeouts_and_client_errors_are_retried(spark, tmp_path):
     assert times[2] - times[0] >= 2 * policy.delay_seconds
 
 
-@pytest.mark.parametrize("setting", [{"attempts": 0}, {"timeout_seconds": 0}, {"delay_seconds": -1}])
+@pytest.mark.parametrize(
+    "setting", [{"attempts": 0}, {"timeout_seconds": 0}, {"delay_seconds": -1}]
+)
 def test_impossible_retry_settings_are_refused(setting):
     with pytest.raises(ValueError, match="Invalid retry settings"):
         RetryPolicy(**setting)

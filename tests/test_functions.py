@@ -45,7 +45,8 @@ def test_digest_tells_null_from_empty_and_fields_from_each_other(spark):
 
 
 def test_url_parts(spark):
-    assert_maps(spark, faculty_of, {"https://u/f/x/y": "f", "https://u/f": "", "a//b//c": "", "": ""})
+    faculties = {"https://u/f/x/y": "f", "https://u/f": "", "a//b//c": "", "": ""}
+    assert_maps(spark, faculty_of, faculties)
     assert_maps(spark, folder_of, {"https://u/f/x?a": "https://u/f/", "u/f/": "u/f/", "x": ""})
     origins = {"a://b/c": "a://b", "a://b?c/": "a://b", "a://b": "a://b", "b/c": None, None: None}
     assert_maps(spark, origin_of, origins)
@@ -59,7 +60,8 @@ def test_labels_have_a_default(spark):
 
 def repaired(spark, names, **options):
     rows = spark.createDataFrame([(n, "OLD", n) for n in names], "given string, c string, n string")
-    return {given: tuple(row) for given, *row in repair_code_prefix(rows, "c", "n", **options).collect()}
+    result = repair_code_prefix(rows, "c", "n", **options)
+    return {given: (code, name) for given, code, name in result.collect()}
 
 
 def test_repair_code_prefix(spark):

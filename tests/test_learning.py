@@ -1,4 +1,4 @@
-"""The models are judged on held-out or independently measured quality, and on odd input."""
+"""The models are tested for held-out or independently measured quality, and on odd input."""
 
 import math
 from collections import Counter, defaultdict
@@ -118,14 +118,15 @@ def test_suggestions_are_valid_and_beat_chance(spark, request, size, least_lift)
     for program, _, course, is_hidden in rows:
         assert course in candidates[program]
         assert is_hidden == (course == hidden.get(program))
-    chance = sum(min(1, 3 / len(candidates[p])) for p, url in hidden.items() if url in candidates[p])
+    findable = [program for program, url in hidden.items() if url in candidates[program]]
+    chance = sum(min(1, 3 / len(candidates[program])) for program in findable)
     assert sum(row.is_hidden for row in rows) >= least_lift * chance
 
 
 def test_similar_programs_outweigh_popular_courses(spark):
     lists = {"new": range(9), **{f"twin{n}": range(10) for n in range(5)}}
     lists |= {f"other{n}": range(20, 30) for n in range(8)}
-    listings = [(f"{BASE}/f/{name}", str(course)) for name, urls in lists.items() for course in urls]
+    listings = [(f"{BASE}/f/{name}", str(n)) for name, courses in lists.items() for n in courses]
     pairs = spark.createDataFrame(listings, ["study_program_url", "course_url"])
     best = suggestions(pairs, pairs.select("study_program_url").distinct(), choices=1)
     assert best.where("study_program_url LIKE '%new'").first().course_url == "9"

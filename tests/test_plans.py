@@ -48,7 +48,8 @@ def plan_of(capsys, settings):
     ],
 )
 def test_job_parses_its_pages_once(spark, awkward_dir, plan_of, name):
-    assert re.findall(r"\w+EvalPython", plan_of(JOBS[name](spark, awkward_dir))) == ["ArrowEvalPython"]
+    plan = plan_of(JOBS[name](spark, awkward_dir))
+    assert re.findall(r"\w+EvalPython", plan) == ["ArrowEvalPython"]
 
 
 def test_each_hop_parses_its_pages_once(spark, awkward_dir, plan_of):

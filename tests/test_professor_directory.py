@@ -1,0 +1,29 @@
+from pagelake.analytics.professors import professor_directory
+from tests.support.tables import assert_same_rows, stored_course, write_tables
+
+# The names are made up for the test.
+LISTS = [
+    "проф. д-р Ана Пример,\xa0Бојан  Проба",
+    "ДОЦ. АНА ПРИМЕР, Ана Пример",
+    "Бојан ПробаАна Примерд-р Вера МекТест",
+    " , проф.",
+    "",
+    None,
+]
+
+
+def test_spellings_are_merged_and_joined_names_are_split(spark, tmp_path):
+    courses = [stored_course(str(n), professors=text) for n, text in enumerate(LISTS)]
+    assert_same_rows(
+        professor_directory(spark, write_tables(tmp_path, stored_courses=courses)),
+        [
+            ("ана пример", "Ана Пример", ["доц.", "проф."], 3),
+            ("бојан проба", "Бојан Проба", [], 2),
+            ("вера мектест", "Вера МекТест", ["д-р"], 1),
+        ],
+    )
+
+
+def test_every_sample_name_comes_out_as_two_words(spark, sample_dir):
+    people = professor_directory(spark, sample_dir).collect()
+    assert {len(row.name.split(" ")) for row in people} == {2}

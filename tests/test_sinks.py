@@ -53,7 +53,10 @@ def test_null_in_a_required_column_fails_the_whole_append(warehouse, notes):
 def test_existing_table_is_not_altered(warehouse, notes):
     warehouse.append(NOTES, notes)
     warehouse.ensure(NOTES.with_columns(TableColumn("author")))
-    expected = [("notes", "id", 1, "int", 2, "The note's number"), ("notes", "text", 2, "string", 2, "")]
+    expected = [
+        ("notes", "id", 1, "int", 2, "The note's number"),
+        ("notes", "text", 2, "string", 2, ""),
+    ]
     assert_same_rows(warehouse.describe(NOTES), expected)
 
 
@@ -79,7 +82,9 @@ def test_unknown_table_format_is_refused(spark):
 def test_iceberg_load_is_recognized_by_its_snapshot_property(spark, notes):
     """The Iceberg runtime is not a dependency, so its metadata tables and writer are stand-ins."""
     metadata = {
-        "`lake`.`raw`.`notes`.snapshots": spark.sql("SELECT map('pagelake-load', 'monday') summary"),
+        "`lake`.`raw`.`notes`.snapshots": spark.sql(
+            "SELECT map('pagelake-load', 'monday') AS summary"
+        ),
         "`lake`.`raw`.`notes`.history": spark.sql(
             "SELECT * FROM VALUES (9, 1), (7, 2) AS history(snapshot_id, made_current_at)"
         ),

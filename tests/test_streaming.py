@@ -109,7 +109,7 @@ def test_links_and_pages_match_in_either_order(arrive, run):
     assert {row.state for row in run("stream_pending_courses").collect()} == {"pending"}
 
     arrive("scraped_rows", [link("/page-first", 6), link("/waits", 2)])
-    arrive("course_pages", [page("/link-first", day, status) for day, status in [(7, 503), (8, 200)]])
+    arrive("course_pages", [page("/link-first", 7, 503), page("/link-first", 8, 200)])
     crash_after_first_write(run, "stream_pending_courses")
     assert_same_rows(
         run("stream_pending_courses"),
