@@ -12,6 +12,8 @@ from pagelake.plans.stored import current_courses, current_listings
 from pagelake.sources.tables import read_table
 from pagelake.workspace import materialize
 
+_BLOCK_NAMES = 64
+
 # The academic titles that the site puts in front of a name.
 _TITLE = r"(?iu:д-р|м-р|проф\.|доц\.)"
 # Where names that stood on separate lines were joined: before a title, or at a new capital.
@@ -47,14 +49,22 @@ def workloads(stored_courses: DataFrame, stored_curricula: DataFrame) -> DataFra
 def teaching_network(stored_courses: DataFrame) -> DataFrame:
     """Every two professors who share a course, with the shared and their own course counts.
 
-    Pairs come out of each course's own list, so nothing is joined to itself, and a team that
-    teaches many courses is expanded once.
+    Pairs come out of each course's own list, so nothing is joined to itself and every pair that
+    is formed is part of the result. A team that teaches many courses is expanded once, and a very
+    long list by several tasks, each of which starts from its own block of names.
     """
-    teams = teaching_teams(stored_courses).groupBy("team").count()
-    from_here_on = F.slice("team", F.col("index") + 1, F.size("team"))
+    block_starts = F.sequence(F.lit(1), F.greatest(F.size("team"), F.lit(1)), F.lit(_BLOCK_NAMES))
+    blocks = (
+        teaching_teams(stored_courses)
+        .withColumn("start", F.explode(block_starts))
+        .groupBy("team", "start")
+        .count()
+    )
+    block = F.slice("team", "start", _BLOCK_NAMES)
+    from_here_on = F.slice("team", F.col("start") + F.col("index"), F.size("team"))
     # Pairing each name with itself too yields the course totals in the same aggregation.
     counts = materialize(
-        teams.select("team", "count", F.posexplode("team").alias("index", "professor_a"))
+        blocks.select("*", F.posexplode(block).alias("index", "professor_a"))
         .select("professor_a", F.explode(from_here_on).alias("professor_b"), "count")
         .groupBy("professor_a", "professor_b")
         .agg(F.sum("count").alias("shared_courses"))

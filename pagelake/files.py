@@ -1,9 +1,9 @@
 """Folder operations on whichever file system a path names: local, HDFS or an object store."""
 
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -48,10 +48,22 @@ class Folder:
         return self._path.suffix(f"/{name}")
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
-    system, path = _locate(spark, unquote(uri))
-    return system.getFileStatus(path).getLen()
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark's readers and writers resolve it. One with a scheme is left as it is."""
+    if urlsplit(path).scheme:
+        return path.rstrip("/")
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def input_file_sizes(rows: DataFrame, most: int) -> list[int] | None:
+    """The lengths in bytes of the files behind ``rows``; None if there are more than ``most``."""
+    # The public inputFiles() copies every name into Python, which takes minutes for a large table.
+    uris = rows._jdf.inputFiles()
+    if len(uris) > most:
+        return None
+    files = (_locate(rows.sparkSession, unquote(uri)) for uri in uris)
+    return [system.getFileStatus(path).getLen() for system, path in files]
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

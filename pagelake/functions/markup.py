@@ -28,6 +28,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute a named entity needs its semicolon, so that "?a=1&copy=2" stays a query string.
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&\w+;")
+_OVERSIZED_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _PLAIN_TEXT = frozenset({"title", "textarea"})
@@ -62,8 +63,9 @@ class Page:
     """The elements of a page, each identified by the number of its start tag."""
 
     def __init__(self, html: str):
+        # The split alternates a text with the five groups of a match. Entry n of each list below
+        # belongs to tag n, and its text is what stands between it and tag n + 1.
         parts = _MARKUP.split(html)
-        # Entry n of each list belongs to tag n; its text is what stands between it and tag n + 1.
         self._texts = parts[0::6]
         self._attributes = ["", *parts[4::6]]
         size = len(self._texts)
@@ -73,6 +75,7 @@ class Page:
         self._nest(end_tags=parts[1::6], start_tags=parts[2::6], contents=parts[5::6])
 
     def _nest(self, end_tags: list, start_tags: list, contents: list) -> None:
+        """Give each element its parent, position and end. ``current`` is the innermost open one."""
         tags, parents, positions, ends = self._tags, self._parents, self._positions, self._ends
         children, by_tag, current = [0] * len(tags), self._by_tag, ROOT
         for number, end_tag, tag in zip(count(1), end_tags, start_tags):
@@ -115,13 +118,15 @@ class Page:
     def select(self, steps: tuple[Step, ...], within: int, first_only: bool = False) -> list[int]:
         """The descendants of ``within`` that match, in document order."""
         tag, position, classes, _ = steps[0]
-        end, found = self._ends[within], []
+        start, end, found = within + 1, self._ends[within], []
         if tag:
             tagged = self._by_tag[tag]
-            candidates = tagged[bisect_left(tagged, within + 1) : bisect_left(tagged, end)]
+            candidates = tagged[bisect_left(tagged, start) : bisect_left(tagged, end)]
         else:
-            eligible = self._attributes if classes else self._tags
-            candidates = compress(count(within + 1), eligible[within + 1 : end])
+            candidates = compress(count(start), self._tags[start:end])
+        for name in classes:
+            # Rules out most elements without splitting their attributes.
+            candidates = [each for each in candidates if name in (self._attributes[each] or "")]
         for element in candidates:
             if position in (0, self._positions[element]) and self._fits(element, steps):
                 found.append(element)
@@ -149,7 +154,7 @@ class Page:
         for name, double, single, bare in _ATTRIBUTE.findall(self._attributes[element] or ""):
             value = double or single or bare
             if "&" in value:
-                value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
+                value = _ATTRIBUTE_ENTITY.sub(lambda entity: _decoded(entity[0]), value)
             found.setdefault(name.lower(), value)
         return found
 
@@ -157,8 +162,15 @@ class Page:
         """All text inside the element, joined without separator, decoded and stripped."""
         pieces = self._texts[element : self._ends[element]]
         text = "".join(pieces)
-        return ("".join(map(unescape, pieces)) if "&" in text else text).strip()
+        return ("".join(map(_decoded, pieces)) if "&" in text else text).strip()
 
     def place(self, element: int) -> tuple[int, str, int]:
         """The element's parent, its tag, and its position among the parent's children from 1."""
         return self._parents[element], self._tags[element], self._positions[element]
+
+
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:  # A number with more digits than Python converts.
+        return unescape(_OVERSIZED_ENTITY.sub("\ufffd", text))

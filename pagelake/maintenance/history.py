@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pagelake import outcomes
 from pagelake.functions.text import digest
 from pagelake.operators.joins import salted_join
-from pagelake.operators.latest import newest_version
 from pagelake.operators.ordering import with_previous
 from pagelake.operators.pages import FETCH_ORDER, spread, status_is_ok
 from pagelake.plans.courses import read_details
-from pagelake.plans.schemas import DETAILS
+from pagelake.plans.schemas import CURRICULA, DETAILS
 from pagelake.plans.site import DEFAULT_SITE, Site
-from pagelake.plans.stored import COURSE_FIELDS, run_starts
+from pagelake.plans.stored import COURSE_FIELDS, current_curricula, run_starts
 from pagelake.sinks.folders import VersionedTable
 from pagelake.sources.tables import read_table
 from pagelake.workspace import output_folder
@@ -104,8 +103,12 @@ def curricula_at(stored_curricula: DataFrame, crawl_runs: DataFrame, moment: dat
     """
     moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
     runs = run_starts(crawl_runs).where(F.col("started_at") <= F.lit(moment))
-    known = stored_curricula.drop("row_id").join(runs, "run_id", "left_semi")
-    return newest_version(known, "study_program_url", "run_id").distinct()
+    return (
+        current_curricula(stored_curricula.join(runs, "run_id", "left_semi"))
+        .groupBy(CURRICULA.column_names)
+        .agg(F.max("run_id").alias("run_id"))
+        .select("run_id", *CURRICULA.column_names)
+    )
 
 
 def page_changes(course_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake import outcomes
-from pagelake.files import file_size
+from pagelake.files import input_file_sizes
 from pagelake.operators.latest import last_by
 
 HTTP_OK = 200
@@ -81,9 +81,7 @@ def spread(pages: DataFrame, source: DataFrame | None = None) -> DataFrame:
     Spark sizes tasks by bytes, but parsing costs far more per byte than anything it expects. A
     table with enough files keeps every core busy as it is, and is not shuffled.
     """
-    spark, files = pages.sparkSession, (pages if source is None else source).inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return pages
-    tasks = min(cores, sum(file_size(spark, file) for file in files) // _STORED_BYTES_PER_TASK)
-    return pages.repartition(tasks) if tasks > len(files) else pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    sizes = input_file_sizes(pages if source is None else source, most=cores - 1) or []
+    tasks = min(cores, sum(sizes) // _STORED_BYTES_PER_TASK)
+    return pages.repartition(tasks) if tasks > len(sizes) else pages

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # URLs and markup compress very well, so file sizes understate what a broadcast would hold.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # A load generates more classes than the default cache of 100 holds, and isolation would give
+    # each stream a class loader of its own. Either way the same code would be compiled repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pagelake import outcomes
 from pagelake.files import Folder
 from pagelake.operators.extract import with_sections
+from pagelake.operators.joins import salted_join
 from pagelake.operators.pages import current_pages, spread, status_is_ok, without_error_bodies
 from pagelake.plans.catalog import Catalog
 from pagelake.plans.courses import complete_headers, read_details
@@ -16,7 +17,7 @@ from pagelake.plans.site import DEFAULT_SITE, Site
 from pagelake.sinks.folders import append_once
 from pagelake.sinks.tables import Table, TableColumn
 from pagelake.sources.tables import read_table
-from pagelake.streaming.runner import AVAILABLE_FILES, Arrivals, first_seen
+from pagelake.streaming.runner import AVAILABLE_FILES, Arrivals, first_seen, thinned
 from pagelake.workspace import materialize, output_folder
 
 _FETCH = (TableColumn("fetch_id", "bigint"), TableColumn("fetched_at", "timestamp"))
@@ -32,14 +33,17 @@ def curricula_of_fetches(fetches: DataFrame, programs: DataFrame, site: Site) ->
     """The course rows of every fetch of a known program's page, per program row, with outcomes."""
     pages = fetches.withColumnRenamed("url", "study_program_url")
     parsed = with_sections(pages, site.sections())
-    return course_rows(parsed.join(programs, "study_program_url"), site)
+    return course_rows(salted_join(parsed, programs, "study_program_url", count_in=pages), site)
 
 
 def new_headers(fetches: DataFrame, programs: DataFrame, site: Site) -> DataFrame:
     """The headers on all versions of the known programs' pages, each when it is first seen."""
-    pages = _of_programs(fetches.where(status_is_ok()), programs).repartition("fetch_id")
-    rows = course_rows(with_sections(pages, site.sections()), site)
-    return first_seen(rows.where(outcomes.is_ok()).select(HEADER), HEADER)
+    # A batch often has fewer files than there are cores to parse them.
+    pages = fetches.where(status_is_ok()).repartition("fetch_id")
+    rows = course_rows(with_sections(pages, site.sections()), site).where(outcomes.is_ok())
+    listings = rows.select(F.col("url").alias("study_program_url"), *HEADER)
+    known = thinned(listings, listings.columns).join(programs, "study_program_url", "left_semi")
+    return first_seen(known.select(HEADER), HEADER)
 
 
 def stream_curricula(
@@ -59,7 +63,7 @@ def stream_curricula(
         rows = curricula_of_fetches(batch, programs, site)
         _append_by_outcome(rows, batch_id, out_dir, CURRICULUM_VERSIONS, CURRICULUM_REJECTS)
 
-    new_fetches = first_seen(_of_programs(fetches, programs), ["fetch_id"])
+    new_fetches = first_seen(fetches, ["fetch_id"])
     arrivals.run(new_fetches, store, _checkpoint(out_dir, CURRICULUM_VERSIONS))
     return _read(spark, out_dir, CURRICULUM_VERSIONS)
 
@@ -110,11 +114,6 @@ def stream_courses(
     return _read(spark, out_dir, COURSES)
 
 
-def _of_programs(fetches: DataFrame, programs: DataFrame) -> DataFrame:
-    urls = programs.select(F.col("study_program_url").alias("url"))
-    return fetches.join(urls, "url", "left_semi")
-
-
 def _append_by_outcome(
     rows: DataFrame, batch_id: int, out_dir: str, accepted: Table, rejected: Table
 ) -> None:

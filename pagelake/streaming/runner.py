@@ -52,16 +52,21 @@ AVAILABLE_FILES = Arrivals()
 
 
 def first_seen(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key, in the batch that first sees it.
+    """One row per key, in the batch that first sees it."""
+    return thinned(stream, keys).dropDuplicates(keys)
 
-    Streaming de-duplication sends all copies of a key to one task. Each task therefore thins out
-    its own rows first, so that a key with a large share of them arrives only a few times.
+
+def thinned(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop repeats of a key within each task, without state or shuffle.
+
+    Streaming de-duplication and joins send all rows of a key to one task, with no map-side combine
+    and no adaptive splitting. After this step even a hot key arrives there only a few times.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(keep_firsts, stream.schema)

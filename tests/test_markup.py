@@ -107,6 +107,10 @@ def test_only_the_first_container_is_searched():
     assert First("table", {"p": Text("p")}).read(page, ROOT) is None
 
 
+def test_oversized_entity_does_not_fail_the_page():
+    assert texts(f"<p>&#{'9' * 5000};&amp;", "p") == ["\ufffd&"]
+
+
 def test_deep_nesting_needs_no_recursion():
     assert texts("<div>" * 20_000 + "<i>deep", "div>i") == ["deep"]
 

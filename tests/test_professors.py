@@ -1,4 +1,6 @@
-from pagelake.analytics.professors import professor_directory
+from itertools import combinations
+
+from pagelake.analytics.professors import co_teaching_pairs, professor_directory
 from tests.support.tables import assert_same_rows, stored_course, write_tables
 
 # The names are made up for the test.
@@ -27,3 +29,10 @@ def test_spellings_are_merged_and_joined_names_are_split(spark, tmp_path):
 def test_every_sample_name_comes_out_as_two_words(spark, sample_dir):
     people = professor_directory(spark, sample_dir).collect()
     assert {len(row.name.split(" ")) for row in people} == {2}
+
+
+def test_a_long_list_gives_each_pair_once(spark, tmp_path):
+    names = [f"{number:03}" for number in range(129)]
+    courses = [stored_course(code, professors=",".join(reversed(names))) for code in "ab"]
+    pairs = co_teaching_pairs(spark, write_tables(tmp_path, stored_courses=courses))
+    assert_same_rows(pairs, [(*pair, 2, 2, 2) for pair in combinations(names, 2)])

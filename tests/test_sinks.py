@@ -1,3 +1,4 @@
+from os.path import relpath
 from pathlib import Path
 from unittest.mock import patch
 
@@ -44,6 +45,13 @@ def test_append_matches_by_name_and_adds_rows_again(warehouse, notes):
     assert_same_rows(warehouse.read(NOTES), [(1, "a"), (2, None)] * 2)
 
 
+def test_relative_warehouse_counts_from_the_working_directory(spark, tmp_path, notes):
+    warehouse = Target(relpath(tmp_path), "relative").open(spark)
+    warehouse.ensure(NOTES)
+    warehouse.append(NOTES, notes)
+    assert spark.read.parquet(f"{tmp_path}/relative/notes").count() == 2
+
+
 def test_null_in_a_required_column_fails_the_whole_append(warehouse, notes):
     with pytest.raises(PySparkException, match="notes.id is required"):
         warehouse.append(NOTES, notes.withColumn("id", F.nullif("id", F.lit(2))))
