@@ -75,9 +75,19 @@ def evaluated_suggestions(stored_curricula: DataFrame, choices: int = CHOICES) -
     )
 
 
-def recommend_electives(spark: SparkSession, data_dir: str, *, choices: int = CHOICES) -> DataFrame:
-    """Suggest electives that each program could add, and test the model on held-out ones."""
-    return evaluated_suggestions(read_table(spark, data_dir, "stored_curricula"), choices)
+def recommend_electives(
+    spark: SparkSession, data_dir: str, *, choices: int = CHOICES, hold_out: bool = True
+) -> DataFrame:
+    """Suggest electives that each program could add.
+
+    With ``hold_out`` the model is tested on one hidden elective per program. Without it, all
+    listings are learned from and only courses that are really new are suggested.
+    """
+    stored_curricula = read_table(spark, data_dir, "stored_curricula")
+    if hold_out:
+        return evaluated_suggestions(stored_curricula, choices)
+    listings = materialize(own_faculty_listings(stored_curricula))
+    return suggestions(listings, listings.select(_PROGRAM).distinct(), choices)
 
 
 def _memberships(pairs: DataFrame, programs: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def learned_selectors(
     """Per layout and field, the selector that finds the most stored values.
 
     ``examples`` counts the pages with a stored value, and the ``_matches`` columns those on which
-    the configured and the learned selector find it. Without any match nothing is learned.
+    the configured and the learned selector find it. Without any match nothing is learned. A
+    selector ``needs_change`` if it finds less than half as many, so a few odd pages raise no alarm.
     """
     selector, current = F.col("selector"), F.col("current_selector")
     # A cell and its only child have the same text. Stay as close to the configured one as possible.
@@ -96,7 +97,7 @@ def learned_selectors(
             *(F.sum(name).alias(name) for name in ("pages", "examples", "current_matches")),
             F.max("matches").alias("learned_matches"),
         )
-        .withColumn("needs_change", F.col("learned_matches") > F.col("current_matches"))
+        .withColumn("needs_change", F.col("learned_matches") > 2 * F.col("current_matches"))
     )
 
 
@@ -105,8 +106,8 @@ def recovered_details(
 ) -> DataFrame:
     """For each page and field whose selector no longer fits, the text at the learned selector."""
     layouts = materialize(page_layouts(course_pages, site))
-    changes = learned_selectors(layouts, stored_courses, site).where("needs_change")
-    return layouts.join(changes.dropna(subset="learned_selector"), LAYOUT).select(
+    changes = materialize(learned_selectors(layouts, stored_courses, site).where("needs_change"))
+    return layouts.join(changes, LAYOUT).select(
         "course_url",
         "field",
         "table_selector",

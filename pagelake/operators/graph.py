@@ -11,33 +11,37 @@ from pyspark.sql import functions as F
 from pagelake.operators.joins import salted_join
 from pagelake.workspace import materialize, materialize_measuring
 
-_LEVELS_PER_MERGE = 16
+_THINNING_FACTOR = 16
 
 
 def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``node``, ``depth`` and ``parent`` of all that the ``node`` rows of ``starts`` lead to.
 
-    The parent is the smallest node that links to it from one depth less. ``edges`` are scanned
-    once per depth and should be a stored table.
+    The parent is the smallest node that links to it from one depth less. ``edges`` should be a
+    stored table. Once the search has thinned out, edges into visited nodes are dropped, so that
+    its long tail does not scan the whole graph at every depth.
     """
     no_parent = F.lit(None).cast(edges.schema["source"].dataType)
     frontier, size = materialize_measuring(
         starts.select("node", F.lit(0).alias("depth"), no_parent.alias("parent")).distinct(),
         F.count("*"),
     )
-    visited, depth = frontier, 0
+    # ``recent`` holds the visited nodes into which edges may still lead.
+    visited, recent, recent_size, depth = frontier, frontier, size, 0
     while size:
+        if recent_size > _THINNING_FACTOR * size:
+            edges = materialize(edges.join(_nodes_as("target", recent), "target", "left_anti"))
+            recent, recent_size = frontier, size
         depth += 1
         reached = (
-            edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
+            edges.join(_nodes_as("source", frontier), "source", "left_semi")
             .groupBy(F.col("target").alias("node"))
             .agg(F.lit(depth).alias("depth"), F.min("source").alias("parent"))
-            .join(visited, "node", "left_anti")
+            .join(recent, "node", "left_anti")
         )
         frontier, size = materialize_measuring(reached, F.count("*"))
-        visited = visited.unionByName(frontier)
-        if depth % _LEVELS_PER_MERGE == 0:
-            visited = materialize(visited)
+        visited, recent = visited.unionByName(frontier), recent.unionByName(frontier)
+        recent_size += size
     return visited
 
 
@@ -134,6 +138,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _stored_links(salted_join(links, below_node, "node"), moved, F.col("smallest"))
 
 
+def _nodes_as(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("node").alias(name))
+
+
 def _extended(heads: DataFrame, tails: DataFrame, how: str) -> DataFrame:
     """Each head's source with target and distance of every tail that starts where it ends."""
     return (

@@ -19,6 +19,8 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 
 # Compressed HTML of this size takes a few tenths of a second to parse, which is worth a task.
 _STORED_BYTES_PER_TASK = 80_000
+# Larger files have several row groups, which Spark shares out by itself.
+_BYTES_PER_SPLIT = 128 * 2**20
 
 
 def status_is_ok() -> Column:
@@ -63,10 +65,9 @@ def pages_at(links: DataFrame, url_column: str, fetches: DataFrame) -> DataFrame
     """
     url = F.col(url_column)
     wanted = links.where(url.isNotNull()).select(url.alias("url")).distinct()
-    # If the links are few, Spark applies the semi-join before it shuffles any HTML. The hint keeps
-    # it from broadcasting pages, whose size it estimates from their compressed files.
-    found = current_pages(fetches).join(wanted, "url", "left_semi").hint("merge")
-    pages = wanted.join(found, "url", "left")
+    found = last_by(fetches, ["url"], FETCH_ORDER, only=wanted)
+    # The hint keeps Spark from broadcasting pages, whose size it estimates from compressed files.
+    pages = wanted.join(found.hint("merge"), "url", "left")
     return pages.select(F.col("url").alias(url_column), "status", "html")
 
 
@@ -76,12 +77,13 @@ def linked_pages(links: DataFrame, url_column: str, fetches: DataFrame) -> DataF
 
 
 def spread(pages: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Share out pages if they, or the ``source`` they derive from, have fewer files than cores.
+    """Share out pages if they, or the ``source`` they derive from, are a few small files.
 
     Spark sizes tasks by bytes, but parsing costs far more per byte than anything it expects. A
-    table with enough files keeps every core busy as it is, and is not shuffled.
+    larger table keeps every core busy as it is, and is not shuffled.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
     sizes = input_file_sizes(pages if source is None else source, most=cores - 1) or []
     tasks = min(cores, sum(sizes) // _STORED_BYTES_PER_TASK)
-    return pages.repartition(tasks) if tasks > len(sizes) else pages
+    too_few_splits = tasks > len(sizes) and sum(sizes) < cores * _BYTES_PER_SPLIT
+    return pages.repartition(tasks) if too_few_splits else pages

@@ -21,15 +21,19 @@ NOT_INTEGERS = ["", "4.0", "IV", "1_0", "٤", "2147483648", "\u200b4"]
 PROFESSORS = [None, "", " , ", "А", "А, Б", "Б,\xa0А ,А", "а, Б, В", "В\x1c,\U0001d538,\uff21"]
 PROSE = ["", "...", "групи и полиња", "Групи-ГРУПИ 12", "мрежи_е\u0300 x²"]
 
-INDEX_HREFS = ["/a/index", "/b/index", "/c/index", "/d/index"]
+INDEX_HREFS = [f"/{faculty}/index" for faculty in "abcdfghi"]
 PROGRAM_HREFS = [f"/{faculty}/program/{n}/mk" for faculty in "ab" for n in range(4)] + ["/xmk"]
 COURSE_HREFS = [f"/{faculty}/subject/{code}" for faculty in "ab" for code in CODES]
 COURSE_HREFS += ["/a/subject/", "/x", "", "https://mirror.example/a/subject/1"]
+MALFORMED_HREFS = [
+    form.format(href) for href in COURSE_HREFS[:4] for form in ("{}/", "{}?a=/#b", "http://c{}")
+]
 WEB_URLS = [None, "x", "a://b?c/d", "a://b"]
 STATUSES = [200] * 8 + [404, 503, None]
 
 
-def write_awkward_site(folder, seed=1):
+def write_awkward_site(folder, seed=4):
+    """With the default seed, every stage of a load meets every reason it can have to reject."""
     site = _RandomSite(seed)
     return write_tables(
         folder,
@@ -93,13 +97,19 @@ class _RandomSite:
         return pages.program_page(*self.several(section, 4))
 
     def course_page(self):
-        return pages.course_page(
+        def book():
+            year = f"<span class=year>{self.pick(INTEGERS + NOT_INTEGERS)}</span>"
+            parts = ["<span class=author> А </span>", self.pick(["<i>Наслов</i>", "<i></i>"]), year]
+            return "<li>" + "".join(self.random.sample(parts, self.random.randint(1, 3)))
+
+        table = pages.course_page(
             name_en=self.pick(["Algebra"] * 4 + ["", None, *PREFIXED_NAMES]),
             professors=self.pick([None, "", "А"]),
             content=self.pick(["x"] * 6 + ["", None]),
             season=self.pick(["Зимски", "зимски", None]),
             extra_row=self.random.random() < 0.1,
         )
+        return f"{table}<ul class=literature>{''.join(self.several(book, 4))}</ul>"
 
     def web_page(self):
         links = [pages.link(href, " x ") for href in (None, "", "/a&amp;b")]
@@ -113,7 +123,7 @@ class _RandomSite:
         return (
             next(self.ids),
             self.random.randrange(40),
-            self.random.randint(1, 5),
+            self.random.randint(1, 6),
             BASE + self.pick(COURSE_HREFS + PROGRAM_HREFS[:2]),
             self.random.randint(1, 4),
             at(seconds=self.random.randrange(0, 1500, 10)),
@@ -134,7 +144,7 @@ class _RandomSite:
             self.integer_text(),
             self.pick([*ODD_CODES, " OLD1\n", None]),
             self.pick([*NAMES, *PREFIXED_NAMES, None]),
-            self.pick([*COURSE_HREFS, "/unfetched", None]),
+            self.pick([*COURSE_HREFS, *MALFORMED_HREFS, "/unfetched", None]),
             self.integer_text(),
         )
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from pagelake.analytics.search import weighted_terms
-from pagelake.learning.electives import recommend_electives, suggestions
+from pagelake.learning.electives import recommend_electives
 from pagelake.learning.levels import predict_course_level
 from pagelake.learning.selectors import recover_course_details, relearn_selectors
 from pagelake.learning.topics import course_topics
@@ -123,13 +123,17 @@ def test_suggestions_are_valid_and_beat_chance(spark, request, size, least_lift)
     assert sum(row.is_hidden for row in rows) >= least_lift * chance
 
 
-def test_similar_programs_outweigh_popular_courses(spark):
+def test_similar_programs_outweigh_popular_courses(spark, tmp_path):
     lists = {"new": range(9), **{f"twin{n}": range(10) for n in range(5)}}
     lists |= {f"other{n}": range(20, 30) for n in range(8)}
-    listings = [(f"{BASE}/f/{name}", str(n)) for name, courses in lists.items() for n in courses]
-    pairs = spark.createDataFrame(listings, ["study_program_url", "course_url"])
-    best = suggestions(pairs, pairs.select("study_program_url").distinct(), choices=1)
-    assert best.where("study_program_url LIKE '%new'").first().course_url == "9"
+    listings = [
+        {"run_id": 1, "study_program_url": f"{BASE}/f/{name}", "course_url": f"{BASE}/f/{course}"}
+        for name, courses in lists.items()
+        for course in courses
+    ]
+    data_dir = write_tables(tmp_path, stored_curricula=listings)
+    best = recommend_electives(spark, data_dir, choices=1, hold_out=False)
+    assert best.where("study_program_url LIKE '%new'").first().course_url == f"{BASE}/f/9"
 
 
 @pytest.fixture(scope="module")
@@ -144,6 +148,10 @@ def changed_layouts_dir(tmp_path_factory):
             html = pages.course_page(f"F23L1W001 {name} en", content=f"{name} content", **options)
             fetches.append((len(fetches), course["course_url"], at(), 200, html))
             stored += [course] if n < 2 else []
+    # One page of the unchanged layout has its English name outside the usual element.
+    stored.append(stored_course("odd", name_en="Algebra"))
+    html = pages.course_page().replace("<span>Algebra</span>", "Algebra")
+    fetches.append((len(fetches), stored[-1]["course_url"], at(), 200, html))
     folder = tmp_path_factory.mktemp("layouts")
     return write_tables(folder, course_pages=fetches, stored_courses=stored)
 

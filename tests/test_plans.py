@@ -9,7 +9,7 @@ from pagelake.jobs import JOBS
 from pagelake.operators.extract import records
 from pagelake.operators.fields import Text
 from pagelake.operators.latest import newest_version
-from pagelake.operators.pages import spread
+from pagelake.operators.pages import pages_at, spread
 from pagelake.plans.catalog import Catalog
 from pagelake.plans.courses import read_courses
 from pagelake.plans.curricula import read_curricula
@@ -69,6 +69,16 @@ def test_filter_after_extraction_reaches_the_scan(spark, awkward_dir, plan_of):
     assert plan.count("EvalPython") == 1
 
 
+@pytest.mark.parametrize(("broadcast_limit", "filtered_first"), [("10m", True), ("-1", False)])
+def test_few_links_filter_the_pages_before_their_shuffle(
+    spark, awkward_dir, settings, plan_of, broadcast_limit, filtered_first
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    starts, pages = (read_table(spark, awkward_dir, t) for t in ("start_urls", "index_pages"))
+    plan = plan_of(pages_at(starts, "url", pages))
+    assert (plan.index("LeftSemi") > plan.index("partial_max_by")) == filtered_first
+
+
 @pytest.mark.parametrize("name", ["prerequisite_edges", "professor_workload", "orphan_rows"])
 def test_long_descriptions_are_not_read_without_need(spark, awkward_dir, plan_of, name):
     assert "course_content" not in plan_of(JOBS[name](spark, awkward_dir))
