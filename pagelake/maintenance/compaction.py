@@ -29,7 +29,8 @@ def compacted_curricula(stored_curricula: DataFrame) -> DataFrame:
     return stored_curricula.groupBy(CURRICULA.column_names).agg(
         F.min("run_id").alias("first_run_id"),
         F.max("run_id").alias("last_run_id"),
-        F.count_distinct("run_id").alias("runs"),
+        # Runs are few, and a distinct count would shuffle these wide rows a second time.
+        F.size(F.collect_set("run_id")).cast("bigint").alias("runs"),
         F.count("*").alias("copies"),
     )
 

@@ -63,12 +63,12 @@ def changes_between_loads(stored_curricula: DataFrame) -> DataFrame:
         .withColumn("later", F.lead("run_id").over(by_run))
     )
     placement = F.concat_ws(":", "course_semester", "course_type").alias("placement")
-    placements = stored_curricula.select(*load, "course_url", placement).distinct()
+    placements = stored_curricula.select("row_id", *load, "course_url", placement)
 
     # A load is the later side of one comparison and the earlier side of the next.
     sides = F.stack(F.lit(2), "earlier", "run_id", F.lit(True), "run_id", "later", F.lit(False))
     compared = (
-        salted_join(placements, neighbours, load, count_in=stored_curricula)
+        salted_join(placements, neighbours, load)
         .select(
             "study_program_url",
             "course_url",
@@ -79,7 +79,7 @@ def changes_between_loads(stored_curricula: DataFrame) -> DataFrame:
     )
     is_after = F.col("is_after")
     before, after = (
-        F.sort_array(F.collect_list(F.when(side, F.col("placement"))))
+        F.sort_array(F.collect_set(F.when(side, F.col("placement"))))
         for side in (~is_after, is_after)
     )
     kind = (

@@ -34,21 +34,17 @@ def wide_catalog(stored_curricula: DataFrame, stored_courses: DataFrame) -> Data
 def program_documents(stored_curricula: DataFrame, stored_courses: DataFrame) -> DataFrame:
     """One row per program, with its distinct current courses as a sorted array.
 
-    Repeats are removed before the rows of a program meet, so a task holds no more than the
+    Each task removes repeats before the rows of a program meet, so none has to hold more than the
     document itself.
     """
     program = F.struct("row_id", "study_program_name", "study_program_duration")
-    listings = (
-        current_curricula(stored_curricula)
-        .groupBy("study_program_url", *_LISTED)
-        .agg(F.max(program).alias("program"))
-    )
+    courses = F.sort_array(F.collect_set(F.struct(*_LISTED, "course_name_en")))
+    listings = current_curricula(stored_curricula)
     names = current_courses(stored_courses, "course_name_en")
-    courses = F.sort_array(F.collect_list(F.struct(*_LISTED, "course_name_en")))
     return (
         salted_join(listings, names, "course_url", "left", count_in=stored_curricula)
         .groupBy("study_program_url")
-        .agg(F.max("program").alias("program"), courses.alias("courses"))
+        .agg(F.max(program).alias("program"), courses.alias("courses"))
         .select("study_program_url", "program.*", "courses")
         .drop("row_id")
     )

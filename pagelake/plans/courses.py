@@ -19,9 +19,14 @@ _REQUIRED_DETAILS = [
 
 
 def read_courses(listings: DataFrame, course_pages: DataFrame, site: Site) -> DataFrame:
-    """Each distinct header of ``listings`` completed from its current page, with an outcome."""
+    """Each distinct header of ``listings`` completed from its current page, with an outcome.
+
+    A code from the English name replaces the header's. The join is salted because a course that
+    every program lists comes under very many names.
+    """
     details = read_details(linked_pages(listings, "course_url", course_pages), site)
-    return complete_headers(listings.distinct(), details, count_in=listings)
+    courses = salted_join(listings.distinct(), details, "course_url", count_in=listings)
+    return courses.withColumn("course_code", F.coalesce("detail_code", "course_code"))
 
 
 def read_details(pages: DataFrame, site: Site) -> DataFrame:
@@ -55,19 +60,3 @@ def details_outcome() -> Column:
         .when(any_null(*(table[name] for name in _REQUIRED_DETAILS)), outcomes.MISSING_FIELD)
         .otherwise(outcomes.OK)
     )
-
-
-def complete_headers(
-    headers: DataFrame, details: DataFrame, count_in: DataFrame | None = None
-) -> DataFrame:
-    """Join headers with ``details``, which has one row per ``course_url``.
-
-    A code from the English name replaces the header's. The join is salted because a course that
-    every program lists comes under very many names.
-    """
-    return salted_join(headers, details, "course_url", "left", count_in=count_in).withColumns(
-        {
-            "course_code": F.coalesce("detail_code", "course_code"),
-            "outcome": F.coalesce("outcome", F.lit(outcomes.MISSING_PAGE)),
-        }
-    )

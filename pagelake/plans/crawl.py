@@ -1,7 +1,6 @@
 """Jobs that fetch pages and store them as the tables that a catalogue load reads."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pagelake import outcomes
 from pagelake.functions.urls import prefixed
 from pagelake.operators.extract import with_sections
-from pagelake.operators.pages import spread, status_is_ok
+from pagelake.operators.pages import pooled_fetches, spread, status_is_ok
 from pagelake.plans.curricula import course_rows
 from pagelake.plans.programs import read_programs
 from pagelake.plans.site import DEFAULT_SITE, Site
@@ -61,12 +60,9 @@ def crawl(
     program_pages = store_hop(2, lambda: _program_urls(starts, index_pages, site))
     course_pages = store_hop(3, lambda: _course_urls(program_pages, site))
 
-    html_length = F.length("html").alias("html_length")
-    requests = (
-        pages.select(F.lit(hop).alias("hop"), "url", "attempts", "status", html_length)
-        for hop, pages in enumerate((index_pages, program_pages, course_pages), 1)
+    return pooled_fetches([index_pages, program_pages, course_pages]).select(
+        "hop", "url", "attempts", "status", F.length("html").alias("html_length")
     )
-    return reduce(DataFrame.unionByName, requests)
 
 
 def crawl_web(

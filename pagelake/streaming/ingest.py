@@ -7,9 +7,9 @@ from pagelake import outcomes
 from pagelake.files import Folder
 from pagelake.operators.extract import with_sections
 from pagelake.operators.joins import salted_join
-from pagelake.operators.pages import current_pages, spread, status_is_ok, without_error_bodies
+from pagelake.operators.pages import status_is_ok, without_error_bodies
 from pagelake.plans.catalog import Catalog
-from pagelake.plans.courses import complete_headers, read_details
+from pagelake.plans.courses import read_courses
 from pagelake.plans.curricula import course_rows
 from pagelake.plans.schemas import COURSES, CURRICULA, HEADER, HEADERS, REASON
 from pagelake.plans.scraped import listed_headers
@@ -18,7 +18,7 @@ from pagelake.sinks.folders import append_once
 from pagelake.sinks.tables import Table, TableColumn
 from pagelake.sources.tables import read_table
 from pagelake.streaming.runner import AVAILABLE_FILES, Arrivals, first_seen, thinned
-from pagelake.workspace import materialize, output_folder
+from pagelake.workspace import output_folder
 
 _FETCH = (TableColumn("fetch_id", "bigint"), TableColumn("fetched_at", "timestamp"))
 
@@ -97,16 +97,15 @@ def stream_courses(
 ) -> DataFrame:
     """Pass each new header on arriving program pages to the course stage, and append the course.
 
-    The course pages are parsed once, when the job starts, and not again for every batch. Rejected
-    headers are kept in a folder of their own for a later replay.
+    Each batch scans the stored course pages but parses only those of its new headers, so prefer
+    large batches. Rejected headers are kept in a folder that ``Quarantine.admit`` can take.
     """
     out_dir = output_folder(spark, out_dir)
     programs = Catalog.from_folder(spark, data_dir, site, hops=1).study_programs()
-    course_pages = spread(current_pages(read_table(spark, data_dir, "course_pages")))
-    details = materialize(read_details(course_pages, site).withColumnRenamed("url", "course_url"))
+    course_pages = read_table(spark, data_dir, "course_pages")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = complete_headers(batch, details)
+        rows = read_courses(batch, course_pages, site)
         _append_by_outcome(rows, batch_id, out_dir, COURSES, REJECTED_HEADERS)
 
     headers = new_headers(arrivals.read(spark, data_dir, "program_pages"), programs, site)

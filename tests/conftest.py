@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from pagelake.jobs import JOBS
 from pagelake.session import build_session
 from tests.support.awkward_site import write_awkward_site
 from tests.support.tables import write_tables
@@ -50,6 +52,26 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """A function from a job's name to its schema and rows on ``data_dir``.
+
+    On small data a job mostly plans on one core, so those that the module's selected tests take as
+    ``name`` are run a few at a time.
+    """
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result.schema, result.collect()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    futures = {name: pool.submit(run, name) for name in names}
+    yield lambda name: futures[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

@@ -22,6 +22,16 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+_SPARK_TYPES = {
+    "bigint": "long",
+    "integer": "integer",
+    "double": "double",
+    "boolean": "boolean",
+    "varchar": "string",
+    "timestamp with time zone": "timestamp",
+    "list": "array",
+}
+
 
 def at(**offset):
     return START + timedelta(**offset)
@@ -81,24 +91,13 @@ def run_sql(sql, data_dir):
     return connection.sql(sql)
 
 
-def assert_matches_sql(result, sql, data_dir):
+def assert_matches_sql(schema, rows, sql, data_dir):
     expected = run_sql(sql, data_dir)
-    assert result.columns == expected.columns
-    assert [field.dataType.typeName() for field in result.schema] == [
+    assert schema.names == expected.columns
+    assert [field.dataType.typeName() for field in schema] == [
         _SPARK_TYPES[kind.id] for kind in expected.types
     ]
-    assert_same_rows(result, expected.fetchall())
-
-
-_SPARK_TYPES = {
-    "bigint": "long",
-    "integer": "integer",
-    "double": "double",
-    "boolean": "boolean",
-    "varchar": "string",
-    "timestamp with time zone": "timestamp",
-    "list": "array",
-}
+    assert_same_rows(rows, expected.fetchall())
 
 
 def _comparable(value):

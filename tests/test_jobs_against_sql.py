@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 
 import pagelake
-from pagelake.jobs import JOBS
 from tests.support.tables import assert_matches_sql
 
-SQL_FILES = sorted(Path(pagelake.__file__).parent.rglob("*.sql"))
+SQL = {
+    file.stem: file.read_text(encoding="utf-8")
+    for file in sorted(Path(pagelake.__file__).parent.rglob("*.sql"))
+}
 
 
-@pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda path: path.stem)
-def test_job_matches_its_sql(spark, data_dir, sql_file):
-    result = JOBS[sql_file.stem](spark, data_dir)
-    assert_matches_sql(result, sql_file.read_text(encoding="utf-8"), data_dir)
+@pytest.mark.parametrize("name", SQL)
+def test_job_matches_its_sql(result_of, data_dir, name):
+    assert_matches_sql(*result_of(name), SQL[name], data_dir)
