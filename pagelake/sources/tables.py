@@ -64,4 +64,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_arrivals(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Stream the files that arrive in an input table's folder, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, name))
+    # Written as a pattern, the path may also be a single file, or a folder that appears later.
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))

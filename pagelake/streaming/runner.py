@@ -45,7 +45,11 @@ class Arrivals:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
-        writer.foreachBatch(process).start(checkpointLocation=checkpoint).awaitTermination()
+        query = writer.foreachBatch(process).start(checkpointLocation=checkpoint)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 AVAILABLE_FILES = Arrivals()

@@ -5,6 +5,7 @@ any executor, later steps read only the columns they need, and the planner sees
 when it chooses a join strategy.
 """
 
+import logging
 import re
 import tempfile
 from uuid import uuid4
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pagelake.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _PROCESS_FOLDER = f"pagelake-{uuid4().hex}"
 
 
@@ -30,7 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     """Where a job writes its tables: ``out_dir``, or else a new folder in the shared one."""
-    return out_dir or f"{shared_folder(spark)}/{_PROCESS_FOLDER}/output/{uuid4().hex}"
+    if not out_dir:
+        out_dir = f"{shared_folder(spark)}/{_PROCESS_FOLDER}/output/{uuid4().hex}"
+        logger.info("No output location was given; writing to %s", out_dir)
+    return out_dir
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -52,6 +52,14 @@ def test_relative_warehouse_counts_from_the_working_directory(spark, tmp_path, n
     assert spark.read.parquet(f"{tmp_path}/relative/notes").count() == 2
 
 
+def test_namespace_alone_uses_the_catalogs_own_warehouse(spark, notes):
+    warehouse = Target(namespace="managed").open(spark)
+    warehouse.ensure(NOTES)
+    warehouse.append_once(NOTES, "monday", lambda: notes)
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/managed.db/notes"
+    assert spark.read.parquet(folder).count() == 2
+
+
 def test_null_in_a_required_column_fails_the_whole_append(warehouse, notes):
     with pytest.raises(PySparkException, match="notes.id is required"):
         warehouse.append(NOTES, notes.withColumn("id", F.nullif("id", F.lit(2))))

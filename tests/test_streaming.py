@@ -128,3 +128,8 @@ def test_links_and_pages_match_in_either_order(arrive, run):
 def test_empty_inbox_gives_an_empty_table(tmp_path, run, name, table):
     (tmp_path / "inbox" / f"{table}.parquet").mkdir(parents=True)
     assert run(name).isEmpty()
+
+
+def test_a_table_that_is_one_file_can_be_streamed(spark, awkward_dir):
+    headers = JOBS["stream_course_headers"](spark, awkward_dir)
+    assert_same_rows(headers, PlainSite(awkward_dir).stream_course_headers())
