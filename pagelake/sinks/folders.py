@@ -133,14 +133,15 @@ class KeyedTable:
         self._base = VersionedTable(spark, f"{path}/base")
         self._upserts = Commits(spark, f"{path}/upserts")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply a batch; one that was applied before changes nothing."""
+    def upsert(self, rows: DataFrame, batch_id: int) -> bool:
+        """Apply a batch unless it was applied before; return whether this call wrote it."""
         if self._upserts.find(_numbered(batch_id)):
-            return
+            return False
         batch = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         self._upserts.write(_numbered(batch_id), batch)
         if (batch_id + 1) % self._compact_every == 0:
             self._base.replace(self._merged(), version=batch_id)
+        return True
 
     def read(self) -> DataFrame:
         """The current row of every key."""

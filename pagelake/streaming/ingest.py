@@ -1,5 +1,8 @@
 """Append curricula, headers and courses exactly once as their pages and rows arrive."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from pagelake.sinks.folders import append_once
 from pagelake.sinks.tables import Table, TableColumn
 from pagelake.sources.tables import read_table
 from pagelake.streaming.runner import AVAILABLE_FILES, Arrivals, first_seen, thinned
-from pagelake.workspace import output_folder
+from pagelake.workspace import materialized, output_folder
 
 _FETCH = (TableColumn("fetch_id", "bigint"), TableColumn("fetched_at", "timestamp"))
 
@@ -58,11 +61,8 @@ def stream_curricula(
     out_dir = output_folder(spark, out_dir)
     programs = Catalog.from_folder(spark, data_dir, site, hops=1).study_programs()
     fetches = without_error_bodies(arrivals.read(spark, data_dir, "program_pages"))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        rows = curricula_of_fetches(batch, programs, site)
-        _append_by_outcome(rows, batch_id, out_dir, CURRICULUM_VERSIONS, CURRICULUM_REJECTS)
-
+    read = partial(curricula_of_fetches, programs=programs, site=site)
+    store = partial(_append_by_outcome, read, out_dir, CURRICULUM_VERSIONS, CURRICULUM_REJECTS)
     new_fetches = first_seen(fetches, ["fetch_id"])
     arrivals.run(new_fetches, store, _checkpoint(out_dir, CURRICULUM_VERSIONS))
     return _read(spark, out_dir, CURRICULUM_VERSIONS)
@@ -79,10 +79,7 @@ def stream_course_headers(
     """Emit each course header the first time it shows up in the queue of scraped rows."""
     out_dir = output_folder(spark, out_dir)
     headers = listed_headers(arrivals.read(spark, data_dir, "scraped_rows"), site).select(HEADER)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        _append(batch, batch_id, out_dir, HEADERS)
-
+    store = partial(_append, out_dir, HEADERS)
     arrivals.run(first_seen(headers, HEADER), store, _checkpoint(out_dir, HEADERS))
     return _read(spark, out_dir, HEADERS)
 
@@ -103,31 +100,32 @@ def stream_courses(
     out_dir = output_folder(spark, out_dir)
     programs = Catalog.from_folder(spark, data_dir, site, hops=1).study_programs()
     course_pages = read_table(spark, data_dir, "course_pages")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        rows = read_courses(batch, course_pages, site)
-        _append_by_outcome(rows, batch_id, out_dir, COURSES, REJECTED_HEADERS)
-
+    read = partial(read_courses, course_pages=course_pages, site=site)
+    store = partial(_append_by_outcome, read, out_dir, COURSES, REJECTED_HEADERS)
     headers = new_headers(arrivals.read(spark, data_dir, "program_pages"), programs, site)
     arrivals.run(headers, store, _checkpoint(out_dir, COURSES))
     return _read(spark, out_dir, COURSES)
 
 
 def _append_by_outcome(
-    rows: DataFrame, batch_id: int, out_dir: str, accepted: Table, rejected: Table
-) -> None:
-    rows.persist()
-    try:
-        _append(rows.where(outcomes.is_ok()), batch_id, out_dir, accepted)
+    read: Callable[[DataFrame], DataFrame],
+    out_dir: str,
+    accepted: Table,
+    rejected: Table,
+    batch: DataFrame,
+    batch_id: int,
+) -> bool:
+    """Split what ``read`` makes of a batch over two tables. Both steps use their input twice."""
+    with materialized(batch) as stored_batch, materialized(read(stored_batch)) as rows:
         failures = rows.where(~outcomes.is_ok()).withColumnRenamed("outcome", "reason")
-        _append(failures, batch_id, out_dir, rejected)
-    finally:
-        rows.unpersist()
+        _append(out_dir, accepted, rows.where(outcomes.is_ok()), batch_id)
+        _append(out_dir, rejected, failures, batch_id)
+    return True
 
 
-def _append(rows: DataFrame, batch_id: int, out_dir: str, table: Table) -> None:
+def _append(out_dir: str, table: Table, rows: DataFrame, batch_id: int) -> bool:
     path = f"{out_dir}/{table.name}"
-    append_once(rows.sparkSession, path, f"batch-{batch_id}", lambda: table.conform(rows))
+    return append_once(rows.sparkSession, path, f"batch-{batch_id}", lambda: table.conform(rows))
 
 
 def _read(spark: SparkSession, out_dir: str, table: Table) -> DataFrame:

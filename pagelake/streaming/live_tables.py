@@ -91,8 +91,8 @@ def stream_upsert_course_details(
     details = usable_details(arrivals.read(spark, data_dir, "course_pages"), site)
     table = KeyedTable(spark, f"{out_dir}/course_details", details.schema, ["url"], FETCH_ORDER)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(current_pages(batch), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> bool:
+        return table.upsert(current_pages(batch), batch_id)
 
     arrivals.run(details, store, f"{out_dir}/checkpoints/course_details")
     return table.read()

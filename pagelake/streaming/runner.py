@@ -29,19 +29,19 @@ class Arrivals:
     def run(
         self,
         stream: DataFrame,
-        store: Callable[[DataFrame, int], None],
+        store: Callable[[DataFrame, int], bool],
         checkpoint: str,
         output_mode: str = "append",
     ) -> None:
-        """Give every batch and its id to ``store``, which sees a batch again after a failure."""
+        """Give every batch and its id to ``store``, which sees a batch again after a failure.
+
+        Reading a batch commits the stream's state, so it has to happen exactly once. ``store``
+        returns whether it did that, or skipped the batch because it had it already.
+        """
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            # State is committed only by reading the whole batch, which ``store`` need not do.
-            try:
-                batch.persist().count()
-                store(batch, batch_id)
-            finally:
-                batch.unpersist()
+            if not store(batch, batch_id):
+                batch.count()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)

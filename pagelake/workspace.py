@@ -8,6 +8,8 @@ when it chooses a join strategy.
 import logging
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,10 +43,17 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan, without their lineage."""
-    spark = rows.sparkSession
-    path = f"{_intermediate_folder(spark)}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _new_table_path(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for one block only, so that an endless stream leaves nothing."""
+    path = _new_table_path(rows.sparkSession)
+    try:
+        yield _stored(rows, path)
+    finally:
+        Folder(rows.sparkSession, path).delete()
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | None]:
@@ -61,3 +70,12 @@ def drop_intermediates(spark: SparkSession) -> None:
 
 def _intermediate_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{_PROCESS_FOLDER}/intermediate"
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    return f"{_intermediate_folder(spark)}/{uuid4().hex}"
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

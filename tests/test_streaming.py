@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagelake.jobs import JOBS
+from pagelake.session import STREAMING_SETTINGS
 from pagelake.sinks.folders import Commits
 from pagelake.sources.tables import table_path
 from pagelake.streaming.runner import Arrivals
@@ -26,8 +27,9 @@ def arrive(tmp_path):
 
 
 @pytest.fixture
-def run(spark, tmp_path, awkward_dir):
+def run(spark, settings, tmp_path, awkward_dir):
     """A function that runs a streaming job until the inbox is empty, a file per batch."""
+    settings(STREAMING_SETTINGS)
     arrivals = Arrivals(str(tmp_path / "inbox"), files_per_batch=1)
     return lambda name: JOBS[name](spark, awkward_dir, out_dir=f"{tmp_path}/out", arrivals=arrivals)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pagelake.workspace import (
     drop_intermediates,
     materialize_measuring,
+    materialized,
     output_folder,
     shared_folder,
 )
@@ -45,3 +46,10 @@ def test_only_intermediates_are_dropped(spark):
     drop_intermediates(spark)
     assert not any(file.exists() for file in files)
     assert spark.read.parquet(output).count() == 5
+
+
+def test_a_table_for_one_block_is_removed_after_it(spark):
+    with materialized(spark.range(5)) as stored:
+        assert stored.count() == 5
+        folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.parent.exists() and not folder.exists()
