@@ -60,11 +60,16 @@ def text_function(
     return F.arrow_udf(apply, result)
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns. It is computed once, even if a filter reads them."""
     fields = F.inline(F.array(struct))
     others = rows.drop(*rows.select(fields).columns).columns
-    return rows.select(*(F.col("`" + name.replace("`", "``") + "`") for name in others), fields)
+    return rows.select(*map(column_named, others), fields)
 
 
 def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:

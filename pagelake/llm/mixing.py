@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagelake.llm.documents import column_named
 from pagelake.workspace import materialize
 
 # More copies of one document than this are shared out over several tasks before they are made.
@@ -47,13 +48,16 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     depend on how the input is partitioned.
     """
     seeded = F.xxhash64(F.lit(mixture.seed), "doc_id", "source", "text")
-    rows = documents.select(_source_key(), seeded.alias("seed"), F.struct("*").alias("row"))
+    added = ("rate", "n_copies", "copy", "shuffle_key")
+    carried = {f"carried_{n}": name for n, name in enumerate(documents.drop(*added).columns)}
+    hidden = (column_named(name).alias(alias) for alias, name in carried.items())
+    rows = documents.select(_source_key(), seeded.alias("seed"), *hidden)
     rates = source_rates(documents, mixture)
     # Stored, so that Spark sees its size: a few sources are broadcast, and many are joined.
     tables = materialize(rates.select(_source_key(), "rate", _poisson_table("rate").alias("table")))
     uniform = _unit_interval(F.col("seed"))
     n_copies = F.col("table.least") + F.size(F.filter("table.cdf", lambda mass: mass <= uniform))
-    drawn = rows.join(tables, "source").select("row", "seed", "rate", n_copies.alias("n_copies"))
+    drawn = rows.join(tables, "source").select(*carried, "seed", "rate", n_copies.alias("n_copies"))
 
     runs = drawn.where("n_copies > 0").withColumn(
         "first", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1, F.lit(COPIES_PER_TASK)))
@@ -71,9 +75,7 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     # The keys are uniform, so their ranges are known without the sampling pass of a global sort.
     key_range = (F.col("shuffle_key") * partitions).cast("int")
     shuffled = copies.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key")
-    added = ("rate", "n_copies", "copy", "shuffle_key")
-    carried = (F.col("row")[name].alias(name) for name in documents.drop(*added).columns)
-    return shuffled.select(*carried, *added)
+    return shuffled.select(*carried, *added).toDF(*carried.values(), *added)
 
 
 def source_rates(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
