@@ -9,7 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.llm.arrays import GOLDEN, lists_of, owners, rolling_hashes, run_starts, sums
+from pagelake.llm.arrays import (
+    GOLDEN,
+    lists_of,
+    owners,
+    positions,
+    rolling_hashes,
+    run_starts,
+    sums,
+)
 from pagelake.llm.documents import Fields, keeping_columns, text_function, with_fields
 from pagelake.llm.words import NON_SPACE, Pieces, Texts, byte_class
 
@@ -63,6 +71,8 @@ class QualityRules:
     max_noise_percent: int = 10
     menu_item_words: int = 4
     notice_words: int = 30
+    # A line in which more words only echo the word before is filler, and counts as boilerplate.
+    max_echo_percent: int = 50
     navigation: tuple[str, ...] = NAVIGATION
     boilerplate: tuple[str, ...] = BOILERPLATE
 
@@ -116,9 +126,13 @@ def _measure(rules: QualityRules, batch: pa.Array) -> Fields:
     words_by_line = np.append(np.searchsorted(words.starts, lines.starts), len(words.starts))
     n_words = np.diff(words_by_line)
     n_chars = sums(texts.code_points(words.starts, words.ends), words_by_line)
+    hashes = words.hashes()
+    n_echoes = sums(~run_starts(hashes) & (positions(words_by_line) > 0), words_by_line)
 
+    failures = _line_failures(rules, lines, content, n_words, n_chars)
+    failures["boilerplate"] |= 100 * n_echoes > rules.max_echo_percent * n_words
     removed, counts = np.zeros(len(content), bool), {}
-    for rule, fails in _line_failures(rules, lines, content, n_words, n_chars).items():
+    for rule, fails in failures.items():
         counts[f"n_{rule}_lines"] = sums(fails & ~removed, lines.bounds)
         removed |= fails
     remaining = lists_of(owners(lines.bounds)[~removed], len(batch), content.filter(~removed))
@@ -128,7 +142,7 @@ def _measure(rules: QualityRules, batch: pa.Array) -> Fields:
         "word_chars": sums(n_chars, lines.bounds),
         "n_symbols": texts.count(_SYMBOLS, texts.bounds[:-1], texts.bounds[1:]),
         "n_dup_lines": sums(_seen_before(lines, content) & (n_words > 0), lines.bounds),
-        "n_repeat_words": sums(_in_repeated_window(words, rules.repeat_window), words.bounds),
+        "n_repeat_words": _repeat_words(hashes, words.bounds, rules.repeat_window),
         "removed_chars": sums(n_chars * removed, lines.bounds),
         # Most texts are unchanged and need not travel back.
         "clean_text": pc.if_else(changed, pc.binary_join(remaining, "\n"), None),
@@ -166,15 +180,15 @@ def _seen_before(lines: Pieces, content: pa.Array) -> np.ndarray:
     return seen
 
 
-def _in_repeated_window(words: Pieces, width: int) -> np.ndarray:
+def _repeat_words(word_hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
     """Windows are compared by 64-bit hashes, and only within one text."""
-    text = owners(words.bounds)
-    hashes = rolling_hashes(words.hashes(), words.bounds, width) + text.view(np.uint64) * GOLDEN
-    firsts = np.flatnonzero(np.arange(len(text)) + width <= words.bounds[text + 1])
+    text = owners(bounds)
+    hashes = rolling_hashes(word_hashes, bounds, width) + text.view(np.uint64) * GOLDEN
+    firsts = np.flatnonzero(np.arange(len(text)) + width <= bounds[text + 1])
     firsts = firsts[np.argsort(hashes[firsts])]
     is_new = run_starts(hashes[firsts])
     repeated = firsts[~(is_new & np.roll(is_new, -1))]
     depth = np.zeros(len(text) + 1, np.int64)
     depth[repeated] += 1
     depth[repeated + width] -= 1
-    return np.cumsum(depth[:-1]) > 0
+    return sums(np.cumsum(depth[:-1]) > 0, bounds)
