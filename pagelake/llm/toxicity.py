@@ -47,7 +47,7 @@ class Training:
     # Bounds the model that is sent to the tasks. Beyond it the sample is halved; no word is cut.
     max_entries: int = 2_000_000
     # Inflections of a word share its first bytes, so rare ones borrow from the others.
-    stem_bytes: int = 4
+    stem_bytes: int = 5
     # The Dirichlet prior's pseudo-count for each word.
     prior_count: float = 1.0
     # A word is telling if its log-odds are this far from zero, and if so few would be by chance.
