@@ -6,7 +6,7 @@ This is the only per-page Python. Typing, repair, filtering and joining all happ
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Container
+from collections.abc import Collection
 from html import unescape
 from itertools import compress, count
 
@@ -72,6 +72,7 @@ class Page:
         self._tags, self._parents = [""] * size, [ROOT] * size
         self._positions, self._ends = [0] * size, [size] * size
         self._by_tag = defaultdict(list)
+        self._maybe_open, self._stacked = defaultdict(list), defaultdict(int)
         self._nest(end_tags=parts[1::6], start_tags=parts[2::6], contents=parts[5::6])
 
     def _nest(self, end_tags: list, start_tags: list, contents: list) -> None:
@@ -102,19 +103,36 @@ class Page:
                 shields = (tag, *_END_SHIELDS.get(tag, _TABLE))
                 current = self._close(current, number, (tag,), shields)
 
-    def _close(self, current: int, number: int, closes: Container, shields: Container) -> int:
-        """End the outermost reachable element among ``closes``; return what is then open."""
-        element = remaining = current
-        while element != ROOT:
-            tag, element = self._tags[element], self._parents[element]
-            if tag in closes:
-                remaining = element
-            if tag in shields:
-                break
-        while current != remaining:
+    def _close(self, current: int, number: int, closes: Collection, shields: Collection) -> int:
+        """End the outermost reachable element among ``closes``; return what is then open.
+
+        Only elements that it ends are visited, so nesting a page takes time linear in its length.
+        """
+        stacks = [stack for stack in map(self._open, closes) if stack]
+        if not stacks:
+            return current
+        shield = current
+        if self._tags[current] not in shields:
+            present = map(self._open, self._by_tag.keys() & shields)
+            shield = max((stack[-1] for stack in present if stack), default=ROOT)
+        outermost = still_open = len(self._ends)
+        for stack in stacks:
+            while stack and stack[-1] >= shield:
+                if self._ends[element := stack.pop()] == still_open:
+                    outermost = min(outermost, element)
+        while current >= outermost:
             self._ends[current], current = number, self._parents[current]
         return current
 
+    def _open(self, tag: str) -> list[int]:
+        """A stack with all open elements of a tag, and the innermost on top. Updated on demand."""
+        stack, elements = self._maybe_open[tag], self._by_tag[tag]
+        stack += elements[self._stacked[tag] :]
+        self._stacked[tag] = len(elements)
+        while stack and self._ends[stack[-1]] < len(self._ends):
+            stack.pop()
+        return stack
+
     def select(self, steps: tuple[Step, ...], within: int, first_only: bool = False) -> list[int]:
         """The descendants of ``within`` that match, in document order."""
         tag, position, classes, _ = steps[0]

@@ -1,5 +1,7 @@
 """Reading sloppy HTML. The broken pages here are made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -139,3 +141,14 @@ def test_agrees_with_the_standard_library(html, selector):
 @given(st.lists(st.sampled_from([*"<>/=\"' !-&;", "td", "p", "table", "script", "title", "li"])))
 def test_no_markup_makes_it_fail(pieces):
     assert all(isinstance(text, str) for text in texts("".join(pieces), "*"))
+
+
+@pytest.mark.parametrize(
+    ("opening", "filler"),
+    [("<b>", "</i>"), ("<b>", "<font>x<hr>"), ("<b>", "</x{}>"), ("<li><ul><b>", "</li><a>")],
+)
+def test_a_megabyte_of_unclosed_and_stray_tags_takes_seconds(opening, filler):
+    html = opening * 150_000 + "".join(map(filler.format, range(150_000))) + "<u>end"
+    started = time.process_time()
+    assert texts(html, "u") == ["end"]
+    assert len(html) > 10**6 and time.process_time() - started < 10
