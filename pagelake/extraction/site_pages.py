@@ -5,26 +5,34 @@ from pyspark.sql import functions as F
 
 from pagelake.functions.courses import season_of
 from pagelake.functions.text import any_null
-from pagelake.operators.extract import unnest_sections, with_fields, with_sections
+from pagelake.operators.extract import unnest_sections, with_sections
 from pagelake.operators.fields import Attribute, First, Text
-from pagelake.operators.pages import current_ok_pages, spread, status_is_ok
+from pagelake.operators.pages import current_fields, spread, status_is_ok
 from pagelake.operators.sql_functions import register_sql_functions
 from pagelake.plans.courses import read_details
 from pagelake.plans.site import DEFAULT_SITE, Site
 from pagelake.sources.tables import read_table
 
 INDEX_ENTRIES_SQL = """
-WITH current_pages AS (
-    SELECT url, max_by(struct(status, html), struct(fetched_at, fetch_id)) AS page
+WITH parsed AS (
+    SELECT
+        url, fetched_at, fetch_id,
+        html_records(
+            if(status = 200, html, NULL),
+            :entry,
+            map('name', :name, 'duration', :duration, 'href', :href)
+        ) AS records
     FROM {index_pages}
+),
+current_pages AS (
+    SELECT url, max_by(records, struct(fetched_at, fetch_id)) AS records
+    FROM parsed
     GROUP BY url
 ),
 entries AS (
     SELECT url, position, entry
-    FROM (SELECT url, page.html FROM current_pages WHERE page.status = 200)
-    LATERAL VIEW posexplode(
-        html_records(html, :entry, map('name', :name, 'duration', :duration, 'href', :href))
-    ) AS position, entry
+    FROM current_pages
+    LATERAL VIEW posexplode(records) AS position, entry
 )
 SELECT
     url AS index_url,
@@ -75,7 +83,7 @@ def self_descriptions(course_pages: DataFrame, site: Site = DEFAULT_SITE) -> Dat
         "page_link": Attribute("href", site.page_link),
     }
     return (
-        with_fields(current_ok_pages(course_pages), fields)
+        current_fields(course_pages, fields)
         .where(F.isnotnull("table"))
         .select(
             "url",

@@ -14,7 +14,8 @@ from pagelake.functions.markup import Page
 from pagelake.functions.selectors import selector_steps
 from pagelake.operators.extract import with_fields
 from pagelake.operators.fields import Attribute, Each, Field, First
-from pagelake.operators.pages import current_ok_pages
+from pagelake.operators.joins import salted_join
+from pagelake.operators.pages import FETCH_ORDER, current_pages, ready_to_parse
 from pagelake.plans.schemas import DETAILS
 from pagelake.plans.site import DEFAULT_SITE, Site
 from pagelake.plans.stored import current_courses
@@ -22,6 +23,8 @@ from pagelake.sources.tables import read_table
 from pagelake.workspace import materialize
 
 LAYOUT = ["table_selector", "row_labels"]
+# A stored value can stand in one page's cell by coincidence, so a change needs more support.
+MIN_MATCHES = 2
 
 _ANY_ELEMENT = selector_steps("*")
 _PLAIN_CLASS = r"(?<!\S)[A-Za-z_][\w-]*(?!\S)"
@@ -45,42 +48,53 @@ class CellTexts(Field):
         return texts
 
 
+_TABLES = {"tables": Each("table", {"classes": Attribute("class"), "cells": CellTexts()})}
+
+
 def page_layouts(course_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Layout and ``cells`` of each current page's largest table, and what is ``read`` today."""
-    fields = {
-        "tables": Each("table", {"classes": Attribute("class"), "cells": CellTexts()}),
-        "read": First(site.course_table, site.detail_fields()),
-    }
-    sizes = F.transform("tables.cells", F.size)
-    largest = F.get("tables", F.array_position(sizes, F.array_max(sizes)).cast("int") - 1)
+    """The layout of each current page's largest table, its ``cells`` and what is ``read`` today.
+
+    Texts are reduced to hashes where the page is parsed, so none of them is shuffled or stored.
+    """
+
+    def hashed(text: Column) -> Column:
+        return F.when(text.isNotNull(), F.xxhash64(without_leading_code(text, site.code_pattern)))
+
+    fields = {**_TABLES, "read": First(site.course_table, site.detail_fields())}
     classes = F.regexp_extract_all("table.classes", F.lit(_PLAIN_CLASS), 0)
     labels = F.transform(
         F.map_entries(F.map_filter("table.cells", lambda selector, _: selector.rlike(_LABEL_CELL))),
         lambda cell: F.concat_ws("=", F.regexp_extract(cell["key"], _LABEL_CELL, 1), cell["value"]),
     )
-    return (
-        with_fields(current_ok_pages(course_pages), fields)
-        .where(F.size("tables") > 0)
-        .withColumn("table", largest)
+    fetches = (
+        with_fields(ready_to_parse(course_pages), fields)
+        .withColumn("table", _largest_table())
         .select(
-            F.col("url").alias("course_url"),
+            "url",
+            *FETCH_ORDER,
             F.concat_ws(".", F.lit("table"), F.sort_array(classes)).alias("table_selector"),
             F.array_join(labels, " ").alias("row_labels"),
-            "table.cells",
-            "read",
+            F.transform_values("table.cells", lambda _, text: hashed(text)).alias("cells"),
+            F.struct(*(hashed(F.col("read")[name]).alias(name) for name in DETAILS)).alias("read"),
         )
     )
+    return current_pages(fetches).dropna(subset="cells").withColumnRenamed("url", "course_url")
 
 
 def learned_selectors(
-    layouts: DataFrame, stored_courses: DataFrame, site: Site = DEFAULT_SITE
+    layouts: DataFrame,
+    stored_courses: DataFrame,
+    site: Site = DEFAULT_SITE,
+    min_matches: int = MIN_MATCHES,
 ) -> DataFrame:
     """Per layout and field, the selector that finds the most stored values.
 
     ``examples`` counts the pages with a stored value, and the ``_matches`` columns those on which
     the configured and the learned selector find it. Without any match nothing is learned. A
-    selector ``needs_change`` if it finds less than half as many, so a few odd pages raise no alarm.
+    selector ``needs_change`` if the learned one finds more than twice as many and at least
+    ``min_matches``, so a few odd pages raise no alarm.
     """
+    found = F.col("learned_matches")
     selector, current = F.col("selector"), F.col("current_selector")
     # A cell and its only child have the same text. Stay as close to the configured one as possible.
     preference = F.struct(
@@ -97,70 +111,91 @@ def learned_selectors(
             *(F.sum(name).alias(name) for name in ("pages", "examples", "current_matches")),
             F.max("matches").alias("learned_matches"),
         )
-        .withColumn("needs_change", F.col("learned_matches") > 2 * F.col("current_matches"))
+        .withColumn("needs_change", (found > 2 * F.col("current_matches")) & (found >= min_matches))
     )
 
 
 def recovered_details(
-    course_pages: DataFrame, stored_courses: DataFrame, site: Site = DEFAULT_SITE
+    course_pages: DataFrame,
+    stored_courses: DataFrame,
+    site: Site = DEFAULT_SITE,
+    min_matches: int = MIN_MATCHES,
 ) -> DataFrame:
-    """For each page and field whose selector no longer fits, the text at the learned selector."""
+    """For each page and field whose selector no longer fits, the ``text`` at the learned selector.
+
+    Its support is ``learned_matches`` out of ``examples``. The affected pages are parsed a second
+    time, and a code in front of the English name is split off as in a load.
+    """
     layouts = materialize(page_layouts(course_pages, site))
-    changes = materialize(learned_selectors(layouts, stored_courses, site).where("needs_change"))
-    return layouts.join(changes, LAYOUT).select(
-        "course_url",
-        "field",
-        "table_selector",
-        "learned_selector",
-        F.try_element_at("cells", "learned_selector").alias("text"),
+    changes = learned_selectors(layouts, stored_courses, site, min_matches).where("needs_change")
+    change = F.struct("field", "table_selector", "learned_selector", "learned_matches", "examples")
+    affected = materialize(
+        salted_join(layouts.select("course_url", "fetch_id", *LAYOUT), changes, LAYOUT)
+        .groupBy("course_url", "fetch_id")
+        .agg(F.collect_list(change).alias("changes"))
+    )
+    text = F.try_element_at("cells", "learned_selector")
+    is_name = F.col("field") == "course_name_en"
+    repaired = F.when(is_name, without_leading_code(text, site.code_pattern)).otherwise(text)
+    return (
+        with_fields(course_pages.select("fetch_id", "html").join(affected, "fetch_id"), _TABLES)
+        .select("course_url", _largest_table()["cells"].alias("cells"), F.inline("changes"))
+        .withColumn("text", repaired)
+        .drop("cells")
+        .distinct()
     )
 
 
 def relearn_selectors(
-    spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE
+    spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE, min_matches: int = MIN_MATCHES
 ) -> DataFrame:
     """Learn selectors for each course page layout, using stored values as examples."""
     layouts = page_layouts(read_table(spark, data_dir, "course_pages"), site)
-    return learned_selectors(layouts, read_table(spark, data_dir, "stored_courses"), site)
+    stored_courses = read_table(spark, data_dir, "stored_courses")
+    return learned_selectors(layouts, stored_courses, site, min_matches)
 
 
 def recover_course_details(
-    spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE
+    spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE, min_matches: int = MIN_MATCHES
 ) -> DataFrame:
     """Read the details that changed layouts made unreadable or wrong, with relearned selectors."""
     course_pages = read_table(spark, data_dir, "course_pages")
-    return recovered_details(course_pages, read_table(spark, data_dir, "stored_courses"), site)
+    stored_courses = read_table(spark, data_dir, "stored_courses")
+    return recovered_details(course_pages, stored_courses, site, min_matches)
+
+
+def _largest_table() -> Column:
+    sizes = F.transform("tables.cells", F.size)
+    return F.get("tables", F.array_position(sizes, F.array_max(sizes)).cast("int") - 1)
 
 
 def _votes(layouts: DataFrame, stored_courses: DataFrame, site: Site) -> DataFrame:
     """``matches`` per layout, field and selector. A page is counted with its first vote."""
     stored = F.col("stored")
-
-    def is_stored(text: Column) -> Column:
-        return text.endswith(stored) & (without_leading_code(text, site.code_pattern) == stored)
-
+    hashes = {name: F.when(F.col(name) != "", F.xxhash64(name)) for name in DETAILS}
+    known = current_courses(stored_courses.withColumns(hashes), *DETAILS)
     examples = F.array(
         *(
             F.struct(
                 F.lit(name).alias("field"),
                 F.lit(selector).alias("current_selector"),
                 F.col("read")[name].alias("current_text"),
-                F.nullif(name, F.lit("")).alias("stored"),
+                F.col(name).alias("stored"),
             )
             for name, selector in site.detail_selectors().items()
         )
     )
-    places = F.map_keys(F.map_filter("cells", lambda _, text: is_stored(text)))
+    places = F.map_keys(F.map_filter("cells", lambda _, text: text == stored))
     is_first = F.coalesce("vote_no", F.lit(0)) == 0
     return (
-        layouts.join(current_courses(stored_courses, *DETAILS), "course_url", "left")
+        layouts.join(known, "course_url", "left")
         .select(*LAYOUT, "cells", F.inline(examples))
         .select("*", F.posexplode_outer(places).alias("vote_no", "selector"))
         .groupBy(*LAYOUT, "field", "current_selector", "selector")
         .agg(
             F.count_if(is_first).alias("pages"),
             F.count_if(is_first & stored.isNotNull()).alias("examples"),
-            F.count_if(is_first & is_stored(F.col("current_text"))).alias("current_matches"),
+            F.count_if(is_first & (F.col("current_text") == stored)).alias("current_matches"),
             F.count("selector").alias("matches"),
         )
     )

@@ -21,7 +21,7 @@ def compacted_pages(fetches: DataFrame) -> DataFrame:
         F.count_distinct("fetch_id").alias("fetches"),
         F.max(F.when(status_is_ok(), F.col("fetched_at"))).alias("last_ok_at"),
     )
-    return last_by(fetches, page, FETCH_ORDER).join(history.hint("shuffle_hash"), page)
+    return last_by(fetches, page, FETCH_ORDER).join(history, page)
 
 
 def compacted_curricula(stored_curricula: DataFrame) -> DataFrame:

@@ -92,8 +92,9 @@ def link_depths(start_urls: DataFrame, fetches: DataFrame, base_url: str) -> Dat
 
     ``fetches`` are the pooled histories. Where two hops tie on a URL, the later hop's page counts.
     """
-    pages = spread(last_by(without_error_bodies(fetches), ["url"], [*FETCH_ORDER, "hop"]))
-    anchors = with_fields(pages, {"anchors": Each("a[href]", {"href": Attribute("href")})})
+    fields = {"anchors": Each("a[href]", {"href": Attribute("href")})}
+    parsed = with_fields(spread(without_error_bodies(fetches)), fields)
+    anchors = last_by(parsed, ["url"], [*FETCH_ORDER, "hop"])
     edges = materialize(
         anchors.select("url", F.explode(F.array_distinct("anchors.href")).alias("href"))
         .where(F.col("href").startswith("/"))

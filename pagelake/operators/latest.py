@@ -6,23 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def last_by(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], only: DataFrame | None = None
-) -> DataFrame:
-    """For each key, or each key in ``only``, the row that is greatest by the ``order`` columns.
-
-    If ``only`` is small enough to broadcast, Spark applies it before the shuffle. Otherwise it is
-    applied afterwards, when a hot key is down to one row.
-    """
-    picked = _picked(rows, keys, order, F.max_by)
-    if only is not None:
-        picked = picked.join(only, list(keys), "left_semi")
-    return picked.select(*keys, "_row.*").select(rows.columns)
+def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that is greatest by the ``order`` columns."""
+    return _picked(rows, keys, order, F.max_by)
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is smallest by the ``order`` columns."""
-    return _picked(rows, keys, order, F.min_by).select(*keys, "_row.*").select(rows.columns)
+    return _picked(rows, keys, order, F.min_by)
 
 
 def newest_version(rows: DataFrame, key: str, version: str) -> DataFrame:
@@ -42,4 +33,5 @@ def _picked(
     pick: Callable[[Column, Column], Column],
 ) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
+    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
+    return picked.select(*keys, "_row.*").select(rows.columns)

@@ -4,7 +4,7 @@ A history has the columns ``fetch_id``, ``url``, ``fetched_at``, ``status`` and
 any number of rows per URL.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from pagelake import outcomes
 from pagelake.files import input_file_sizes
+from pagelake.operators.extract import with_fields
+from pagelake.operators.fields import Field
 from pagelake.operators.latest import last_by
 
 HTTP_OK = 200
@@ -52,28 +54,31 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     return last_by(fetches, ["url"], FETCH_ORDER)
 
 
-def current_ok_pages(fetches: DataFrame) -> DataFrame:
-    """Each URL's latest fetch if it succeeded. An older success does not stand in for it."""
-    return spread(current_pages(without_error_bodies(fetches)), fetches).where(status_is_ok())
+def ready_to_parse(fetches: DataFrame) -> DataFrame:
+    """A history without error bodies, for parsing every fetch in the task that scans it.
+
+    Superseded and unlinked fetches are parsed too. That costs local work, but picking the current
+    page first would sort all HTML and send it across the network.
+    """
+    return spread(without_error_bodies(fetches.select("url", *FETCH_ORDER, "status", "html")))
+
+
+def current_fields(fetches: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """Fields of each URL's latest fetch if it succeeded. An older success does not stand in."""
+    return current_pages(with_fields(ready_to_parse(fetches), fields)).where(status_is_ok())
 
 
 def pages_at(links: DataFrame, url_column: str, fetches: DataFrame) -> DataFrame:
-    """One row per distinct URL of ``links``, with ``status`` and ``html`` of its current page.
+    """One row per distinct URL of ``links``, with ``status`` and the content of its current page.
 
-    Both are null if the URL was never fetched. Parse these rows and join the much smaller result
-    back, so that a page is read once however many links lead to it.
+    All are null if the URL was never fetched. Pass parsed fetches, so that only what was extracted
+    from them is shuffled.
     """
     url = F.col(url_column)
     wanted = links.where(url.isNotNull()).select(url.alias("url")).distinct()
-    found = last_by(fetches, ["url"], FETCH_ORDER, only=wanted)
     # The hint keeps Spark from broadcasting pages, whose size it estimates from compressed files.
-    pages = wanted.join(found.hint("merge"), "url", "left")
-    return pages.select(F.col("url").alias(url_column), "status", "html")
-
-
-def linked_pages(links: DataFrame, url_column: str, fetches: DataFrame) -> DataFrame:
-    """:func:`pages_at`, ready to be parsed: without error bodies, and shared out over the cores."""
-    return spread(pages_at(links, url_column, without_error_bodies(fetches)), fetches)
+    pages = wanted.join(current_pages(fetches).hint("merge"), "url", "left")
+    return pages.drop(*FETCH_ORDER).withColumnRenamed("url", url_column)
 
 
 def spread(pages: DataFrame, source: DataFrame | None = None) -> DataFrame:

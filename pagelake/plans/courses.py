@@ -9,7 +9,13 @@ from pagelake.functions.text import any_null
 from pagelake.operators.extract import with_fields
 from pagelake.operators.fields import First
 from pagelake.operators.joins import salted_join
-from pagelake.operators.pages import fetch_outcome, linked_pages, without_error_bodies
+from pagelake.operators.pages import (
+    FETCH_ORDER,
+    current_pages,
+    fetch_outcome,
+    ready_to_parse,
+    without_error_bodies,
+)
 from pagelake.plans.schemas import COURSES, DETAILS
 from pagelake.plans.site import Site
 
@@ -19,14 +25,30 @@ _REQUIRED_DETAILS = [
 
 
 def read_courses(listings: DataFrame, course_pages: DataFrame, site: Site) -> DataFrame:
-    """Each distinct header of ``listings`` completed from its current page, with an outcome.
+    """Each distinct header of ``listings`` completed from its current page, with an outcome."""
+    # The hint keeps Spark from broadcasting details, whose size it estimates from compressed files.
+    return completed(listings, current_details(course_pages, site).hint("merge"))
+
+
+def current_details(course_pages: DataFrame, site: Site) -> DataFrame:
+    """The outcome and details of the latest fetch of each ``course_url``."""
+    details = current_pages(read_details(ready_to_parse(course_pages), site))
+    return details.drop(*FETCH_ORDER).withColumnRenamed("url", "course_url")
+
+
+def completed(listings: DataFrame, details: DataFrame) -> DataFrame:
+    """Each distinct header of ``listings`` with the :func:`current_details` of its URL.
 
     A code from the English name replaces the header's. The join is salted because a course that
     every program lists comes under very many names.
     """
-    details = read_details(linked_pages(listings, "course_url", course_pages), site)
-    courses = salted_join(listings.distinct(), details, "course_url", count_in=listings)
-    return courses.withColumn("course_code", F.coalesce("detail_code", "course_code"))
+    courses = salted_join(listings.distinct(), details, "course_url", "left", count_in=listings)
+    return courses.withColumns(
+        {
+            "course_code": F.coalesce("detail_code", "course_code"),
+            "outcome": F.coalesce("outcome", F.lit(outcomes.MISSING_PAGE)),
+        }
+    )
 
 
 def read_details(pages: DataFrame, site: Site) -> DataFrame:
@@ -51,6 +73,12 @@ def read_details(pages: DataFrame, site: Site) -> DataFrame:
     )
 
 
+def read_answers(fetches: DataFrame, site: Site) -> DataFrame:
+    """:func:`read_details` of fetches under their ``course_url``, keeping their ``status``."""
+    details = read_details(fetches.withColumn("answered", F.col("status")), site)
+    return details.withColumnsRenamed({"url": "course_url", "answered": "status"})
+
+
 def details_outcome() -> Column:
     """The outcome of a course page, from its ``status`` and the extracted struct ``table``."""
     table = F.col("table")

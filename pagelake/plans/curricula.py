@@ -9,7 +9,7 @@ from pagelake.functions.text import any_null, to_integer
 from pagelake.functions.urls import prefixed
 from pagelake.operators.extract import unnest_sections, with_sections
 from pagelake.operators.joins import salted_join
-from pagelake.operators.pages import fetch_outcome, linked_pages
+from pagelake.operators.pages import fetch_outcome, pages_at, ready_to_parse
 from pagelake.operators.repair import repair_code_prefix
 from pagelake.plans.schemas import HEADER
 from pagelake.plans.site import Site
@@ -20,9 +20,8 @@ def read_curricula(programs: DataFrame, program_pages: DataFrame, site: Site) ->
 
     A page is parsed once, however many program rows share it.
     """
-    pages = with_sections(
-        linked_pages(programs, "study_program_url", program_pages), site.sections()
-    )
+    parsed = with_sections(ready_to_parse(program_pages), site.sections())
+    pages = pages_at(programs, "study_program_url", parsed)
     return course_rows(salted_join(programs, pages, "study_program_url"), site)
 
 

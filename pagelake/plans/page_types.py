@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pagelake import outcomes
 from pagelake.functions.text import any_null, to_integer
-from pagelake.operators.extract import records
-from pagelake.operators.fields import Attribute, Text
-from pagelake.operators.pages import current_ok_pages
+from pagelake.operators.extract import unnest, with_fields
+from pagelake.operators.fields import Attribute, Each, Text
+from pagelake.operators.pages import current_fields
 from pagelake.plans.schemas import REASON
 from pagelake.sinks.tables import Table, TableColumn
 from pagelake.sinks.warehouse import NEW_NAMESPACE, LoadReport, Target, Warehouse
@@ -53,6 +53,11 @@ class PageType:
         raw = TableColumn("raw", "map<string,string>", "The text of each field as it was found")
         return self._keyed(f"{self.table_name}_rejects").with_columns(REASON, raw)
 
+    def extraction(self) -> dict[str, Each]:
+        """What to read from a page: the texts of all its ``records``."""
+        sources = {_text_column(field): field.source for field in self.fields}
+        return {"records": Each(self.selector, sources)}
+
     def _keyed(self, name: str) -> Table:
         url = TableColumn(self.url_column, comment="Address of the page")
         number = TableColumn(self.number_column, "int", "Position on the page, from 1")
@@ -72,11 +77,11 @@ READING_LIST = PageType(
 )
 
 
-def typed_records(pages: DataFrame, page_type: PageType) -> DataFrame:
-    """One typed row per record on the pages. Rejected ones have a ``reason`` and ``raw`` text."""
+def typed_records(parsed: DataFrame, page_type: PageType) -> DataFrame:
+    """One typed row per extracted record. Rejected ones have a ``reason`` and ``raw`` text."""
     fields = page_type.fields
-    sources = {_text_column(field): field.source for field in fields}
-    found = records(pages.select("url", "html"), page_type.selector, sources)
+    sources = map(_text_column, fields)
+    found = unnest(parsed.select("url", "records"), "records", "record_no")
 
     required = (_text_column(field) for field in fields if field.required)
     reason = F.when(any_null(*required), outcomes.MISSING_FIELD)
@@ -97,10 +102,8 @@ def typed_records(pages: DataFrame, page_type: PageType) -> DataFrame:
 
 def append_records(pages: DataFrame, page_type: PageType, warehouse: Warehouse) -> LoadReport:
     """Append the accepted records of the pages to their table, and the others to its rejects."""
-    rows = materialize(typed_records(pages, page_type))
-    warehouse.ensure(page_type.table(), page_type.rejects_table())
-    warehouse.append(page_type.rejects_table(), rows.where(F.isnotnull("reason")))
-    return warehouse.append(page_type.table(), rows.where(F.isnull("reason")))
+    parsed = with_fields(pages.select("url", "html"), page_type.extraction())
+    return _append(parsed, page_type, warehouse)
 
 
 def load_custom_page_type(
@@ -112,11 +115,18 @@ def load_custom_page_type(
 ) -> DataFrame:
     """Load a declared record type from the current course pages; by default their reading lists."""
     warehouse = target.open(spark)
-    pages = current_ok_pages(read_table(spark, data_dir, "course_pages"))
-    append_records(pages, page_type, warehouse)
+    parsed = current_fields(read_table(spark, data_dir, "course_pages"), page_type.extraction())
+    _append(parsed, page_type, warehouse)
     return warehouse.read(page_type.table())
 
 
+def _append(parsed: DataFrame, page_type: PageType, warehouse: Warehouse) -> LoadReport:
+    rows = materialize(typed_records(parsed, page_type))
+    warehouse.ensure(page_type.table(), page_type.rejects_table())
+    warehouse.append(page_type.rejects_table(), rows.where(F.isnotnull("reason")))
+    return warehouse.append(page_type.table(), rows.where(F.isnull("reason")))
+
+
 def _text_column(field: RecordField) -> str:
     return f"_text_of_{field.name}"
 

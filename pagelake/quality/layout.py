@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from pagelake import outcomes
 from pagelake.functions.selectors import selector_steps
 from pagelake.functions.urls import faculty_of
-from pagelake.operators.extract import with_fields
 from pagelake.operators.fields import First, Text
-from pagelake.operators.pages import current_ok_pages
+from pagelake.operators.pages import current_fields
 from pagelake.plans.courses import details_outcome
 from pagelake.plans.site import DEFAULT_SITE, Site
 from pagelake.sources.tables import read_table
@@ -17,7 +16,7 @@ from pagelake.sources.tables import read_table
 def coverage_by_faculty(course_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per faculty and field: current pages without the table, without a match, blank and filled."""
     fields = site.detail_fields()
-    pages = with_fields(current_ok_pages(course_pages), {"table": First(site.course_table, fields)})
+    pages = current_fields(course_pages, {"table": First(site.course_table, fields)})
     no_table, text = F.col("no_table"), F.col("text")
     return (
         pages.withColumns({"faculty": faculty_of("url"), "no_table": F.isnull("table")})
@@ -51,7 +50,7 @@ def shifted_pages(course_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
         found, lambda row: ~row["label"].eqNullSafe(F.format_string("%d.", row["position"]))
     )
     return (
-        with_fields(current_ok_pages(course_pages), {"table": table})
+        current_fields(course_pages, {"table": table})
         .where(F.isnotnull("table"))
         .withColumn("wrong", wrong)
         .where(F.size("wrong") > 0)
