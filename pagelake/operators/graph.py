@@ -1,17 +1,21 @@
 """Graph algorithms on a table of edges with the columns ``source`` and ``target``.
 
 All of them run until they are finished, without a limit on path length. Every pass is written to
-the shared folder, so plans stay short and a lost executor costs at most that pass. Joins are
-between such stored tables, which lets adaptive execution split the partition of a hub.
+the shared folder, so plans stay short and a lost executor costs at most that pass. Passes that
+a later one supersedes are freed. Joins are salted, or are lookups between such stored tables, in
+which adaptive execution splits the partition of a hub.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.operators.joins import salted_join
-from pagelake.workspace import materialize, materialize_measuring
+from pagelake.operators.joins import PAIRED_ROWS_PER_SALT, salted_join
+from pagelake.workspace import Passes, materialize, materialize_measuring
 
 _THINNING_FACTOR = 16
+_WORTH_TRIMMING = 0.75
 
 
 def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -28,9 +32,10 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
     )
     # ``recent`` holds the visited nodes into which edges may still lead.
     visited, recent, recent_size, depth = frontier, frontier, size, 0
+    thinned = Passes()
     while size:
         if recent_size > _THINNING_FACTOR * size:
-            edges = materialize(edges.join(_nodes_as("target", recent), "target", "left_anti"))
+            edges = thinned.store(edges.join(_nodes_as("target", recent), "target", "left_anti"))
             recent, recent_size = frontier, size
         depth += 1
         reached = (
@@ -57,7 +62,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     )
     while extendable:
         longer = (
-            _extended(paths.where(F.col("distance") == reach), paths, "inner")
+            _extended(paths.where(F.col("distance") == reach), paths)
             .groupBy("source", "target")
             .agg((F.min("distance") + reach).alias("distance"))
             .join(paths, ["source", "target"], "left_anti")
@@ -71,43 +76,54 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def longest_paths(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge, the ``length`` of its longest path, and if it is ``on_cycle``.
 
-    The length is null if a cycle can be reached. Each pass doubles the length of the walks that
-    are followed and keeps only their two ends; a walk that cannot go on loses its target.
+    The length is null if a cycle can be reached. No step holds more than a few rows per edge.
     """
-    reach = 1
-    walks = stored_edges = materialize(
-        edges.select("source", "target", F.lit(1).alias("distance")).distinct()
+    edges = materialize(edges.select("source", "target").distinct())
+    cyclic = cyclic_nodes(edges).withColumn("on_cycle", F.lit(True))
+    nodes = _nodes(edges).join(cyclic, "node", "left").fillna(False, "on_cycle")
+    # Without the edges that leave cyclic nodes there is no cycle, and those nodes are endless ends.
+    acyclic = edges.join(_nodes_as("source", cyclic), "source", "left_anti")
+    endless = float("inf")
+    starts = nodes.select("node", F.when(F.col("on_cycle"), endless).otherwise(0.0).alias("value"))
+    lengths = _greatest_ahead(acyclic, starts, lambda length, steps: length + steps)
+    return (
+        lengths.join(nodes, "node")
+        .where("value > 0")
+        .select("node", F.nullif("value", F.lit(endless)).cast("int").alias("length"), "on_cycle")
     )
-    while True:
-        going_on = _extended(walks.where(F.isnotnull("target")), walks, "left").withColumn(
-            "distance", F.coalesce("distance", F.lit(0)) + reach
+
+
+def cyclic_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` from which one or more of the stored ``edges`` lead back to itself.
+
+    A node is labelled with the highest node that it reaches and the highest that reaches it, in a
+    random order. All nodes of a cycle have the same labels, so edges between other labels go. Where
+    the two labels are one node, its whole strongly connected component is found. What is left is
+    labelled again, and falls apart within a logarithmic number of rounds on average.
+    """
+    node, found = F.col("node"), edges.select(F.col("source").alias("node")).limit(0)
+    rank = F.struct(F.xxhash64(node["id"]), node["id"])
+    while not (edges := _trimmed(edges)).isEmpty():
+        both_ways = _directed(edges, True, "source", "target").unionByName(
+            _directed(edges, False, "target", "source")
         )
-        walks = materialize(
-            going_on.unionByName(walks.where(F.isnull("target")))
-            .groupBy("source", "target")
-            .agg(F.max("distance").alias("distance"))
+        highest = _greatest_ahead(
+            both_ways, _nodes(both_ways).withColumn("value", rank), lambda label, _: label
         )
-        reach *= 2
-        lengths = walks.groupBy("source").agg(F.max("distance")).toDF("node", "length")
-        # Finite lengths have no gaps. If none is just below the reach, what goes on is endless.
-        if lengths.where(F.col("length") == reach - 1).isEmpty():
-            break
-
-    # A node on a cycle both starts and ends an endless walk, which few others do.
-    endless = walks.where(F.isnotnull("target"))
-    core = stored_edges.join(
-        endless.select(F.col("target").alias("source")).distinct(), "source", "left_semi"
-    ).join(endless.select(F.col("source").alias("target")).distinct(), "target", "left_semi")
-    cycles = (
-        shortest_paths(core)
-        .where(F.col("source") == F.col("target"))
-        .select(F.col("source").alias("node"), F.lit(True).alias("on_cycle"))
-    )
-    return lengths.join(cycles, "node", "left").select(
-        "node",
-        F.when(F.col("length") < reach, F.col("length")).alias("length"),
-        F.isnotnull("on_cycle").alias("on_cycle"),
-    )
+        labels = highest.groupBy(node["id"]).agg(
+            F.struct(
+                F.max(F.when(node["forward"], F.col("value"))).alias("ahead"),
+                F.max(F.when(~node["forward"], F.col("value"))).alias("behind"),
+            )
+        )
+        alike = materialize(
+            salted_join(edges, labels.toDF("source", "labels"), "source")
+            .join(labels.toDF("target", "labels"), ["target", "labels"], "left_semi")
+            .selectExpr("source", "target", "labels.ahead = labels.behind AS on_cycle")
+        )
+        found = found.union(alike.where("on_cycle").select("source"))
+        edges = alike.where("NOT on_cycle").drop("on_cycle")
+    return found.distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -117,8 +133,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (SoCC 2014). Their number never grows, and a
     long chain takes a logarithmic number of passes.
     """
-    ends = ("source", "target")
-    links = _stored_links(edges, F.greatest(*ends), F.least(*ends))
+    passes, ends = Passes(), ("source", "target")
+
+    def stored_links(rows: DataFrame, larger: Column, smaller: Column) -> DataFrame:
+        links = rows.select(larger.alias("node"), smaller.alias("root"))
+        return passes.store(links.where(F.col("node") != F.col("root")).distinct())
+
+    links = stored_links(edges, F.greatest(*ends), F.least(*ends))
     while True:
         both_ways = links.unionByName(links.toDF("root", "node"))
         neighbours = both_ways.groupBy("node").agg(
@@ -129,28 +150,87 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         # Attach each node's larger neighbours to the smallest node around it.
         around_root = neighbours.select(F.col("node").alias("root"), "smallest")
-        links = _stored_links(
+        links = stored_links(
             salted_join(links, around_root, "root"), F.col("node"), F.least("root", "smallest")
         )
         # Then attach the node and its smaller neighbours to the smallest of those.
         below_node = links.groupBy("node").agg(F.min("root").alias("smallest"))
         moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-        links = _stored_links(salted_join(links, below_node, "node"), moved, F.col("smallest"))
+        links = stored_links(salted_join(links, below_node, "node"), moved, F.col("smallest"))
+
+
+def _greatest_ahead(
+    edges: DataFrame, values: DataFrame, carried: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Raise each node's ``value`` to the greatest that is ``carried`` to it over a number of steps.
+
+    A value moves back along one edge per pass. Each node also has a single shortcut along some walk
+    that doubles with every pass, so long chains and rings take a logarithmic number of passes.
+    """
+    goes_on = edges.groupBy(F.col("source").alias("target")).agg(F.lit(True).alias("goes_on"))
+    choice = F.max(F.struct("goes_on", F.xxhash64("source", "target"), "target"))["target"]
+    shortcuts = (
+        salted_join(edges, goes_on, "target", "left")
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.struct(choice.alias("target"), F.lit(1.0).alias("steps")).alias("shortcut"))
+    )
+    passes = Passes()
+    state, raised = passes.store(values.join(shortcuts, "node", "left")), True
+    while raised:
+        own = state.select("node", "value", F.col("value").alias("before"))
+        jumps = state.where("shortcut IS NOT NULL").select(
+            F.col("node").alias("source"), "shortcut.*", F.lit(True).alias("is_shortcut")
+        )
+        ways = jumps.unionByName(edges.withColumn("steps", F.lit(1.0)), allowMissingColumns=True)
+        doubled = F.col("shortcut").withField("steps", F.col("shortcut.steps") + F.col("steps"))
+        offers = ways.join(state.withColumnRenamed("node", "target"), "target").select(
+            F.col("source").alias("node"),
+            carried(F.col("value"), F.col("steps")).alias("value"),
+            F.when(F.col("is_shortcut"), doubled).alias("shortcut"),
+        )
+        best = (
+            offers.unionByName(own, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*(F.max(name).alias(name) for name in ("value", "before", "shortcut")))
+        )
+        state, raised = passes.store_measuring(best, F.count_if(F.expr("value > before")))
+    return state.select("node", "value")
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Drop edges that no edge leads to or from, for as long as that shrinks the graph quickly."""
+    passes, size = Passes(), edges.count()
+    while size:
+        entered = edges.select(F.col("target").alias("source")).distinct()
+        left = edges.select(F.col("source").alias("target")).distinct()
+        inner = salted_join(edges, entered, "source", "left_semi")
+        inner = salted_join(inner, left, "target", "left_semi", count_in=edges)
+        edges, remaining = passes.store_measuring(inner, F.count("*"))
+        if remaining > _WORTH_TRIMMING * size:
+            break
+        size = remaining
+    return edges
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+
+
+def _directed(edges: DataFrame, forward: bool, *ends: str) -> DataFrame:
+    """A copy of the graph whose nodes are marked with the direction in which it is walked."""
+    marked = (F.struct(F.lit(forward).alias("forward"), F.col(end).alias("id")) for end in ends)
+    return edges.select(*marked).toDF("source", "target")
 
 
 def _nodes_as(name: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.col("node").alias(name))
 
 
-def _extended(heads: DataFrame, tails: DataFrame, how: str) -> DataFrame:
+def _extended(heads: DataFrame, tails: DataFrame) -> DataFrame:
     """Each head's source with target and distance of every tail that starts where it ends."""
-    return (
-        heads.select("source", F.col("target").alias("via"))
-        .join(tails.withColumnRenamed("source", "via"), "via", how)
-        .drop("via")
-    )
-
-
-def _stored_links(rows: DataFrame, larger: Column, smaller: Column) -> DataFrame:
-    links = rows.select(larger.alias("node"), smaller.alias("root"))
-    return materialize(links.where(F.col("node") != F.col("root")).distinct())
+    return salted_join(
+        heads.select("source", F.col("target").alias("via")),
+        tails.withColumnRenamed("source", "via"),
+        "via",
+        rows_per_salt=PAIRED_ROWS_PER_SALT,
+    ).drop("via")

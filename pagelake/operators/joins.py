@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 10_000
+# Where both sides of a join grow with a key's frequency, it is split sooner than a lookup is.
+PAIRED_ROWS_PER_SALT = 200
 MAX_SALTS = 16_384
 # Bounds the broadcast. Any key beyond the largest 10,000 holds under 0.01 % of the rows and is
 # joined unsalted.

@@ -11,13 +11,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.operators.joins import salted_join
+from pagelake.operators.joins import PAIRED_ROWS_PER_SALT, salted_join
 from pagelake.operators.ordering import with_row_number
 from pagelake.workspace import materialize
 
-# Where both sides of a join grow with a key's frequency, it is split sooner than a lookup is.
-_PAIRED_ROWS_PER_SALT = 200
-
 _PAIR = ["small_set", "large_set", "small_size", "large_size"]
 
 
@@ -52,9 +49,9 @@ def _rarest_first(members: DataFrame, sets: DataFrame) -> DataFrame:
 def _matches(ranked: DataFrame, least: Fraction) -> DataFrame:
     """The similar pairs of different sets, with the number of ``shared`` items."""
     small, large = (_as_side(ranked, side, "set", "size", "rest") for side in ("small", "large"))
+    candidates = materialize(_candidates(small, large, least))
     return (
-        _candidates(small, large, least)
-        .join(small.select("small_set", "item"), "small_set")
+        _paired(candidates, small.select("small_set", "item"), "small_set")
         .join(large, ["large_set", "item"], "left_semi")
         .groupBy(_PAIR)
         .agg(F.count("*").alias("shared"))
@@ -71,7 +68,7 @@ def _candidates(small: DataFrame, large: DataFrame, least: Fraction) -> DataFram
     in_order = F.struct(small_size, "small_set") < F.struct(large_size, "large_set")
     after_last_meeting = F.least(F.min("small_rest"), F.min("large_rest")) - 1
     return (
-        salted_join(large_prefix, small_prefix, "item", rows_per_salt=_PAIRED_ROWS_PER_SALT)
+        _paired(large_prefix, small_prefix, "item")
         .where(in_order & _at_least(small_size, least, large_size))
         .groupBy(_PAIR)
         .agg((F.count("*") + after_last_meeting).alias("most_shared"))
@@ -85,14 +82,14 @@ def _owner_pairs(matches: DataFrame, owners: DataFrame) -> DataFrame:
     small, large = (
         _as_side(owners.drop("size"), side, "set", "owner") for side in ("small", "large")
     )
-    halves = matches.join(small, "small_set")
+    halves = _paired(matches, small, "small_set")
     sides = [
         F.struct(F.col(f"{side}_owner").alias("owner"), F.col(f"{side}_size").alias("size"))
         for side in ("small", "large")
     ]
     first, second, shared = F.least(*sides), F.greatest(*sides), F.col("shared")
     return (
-        salted_join(halves, large, "large_set", rows_per_salt=_PAIRED_ROWS_PER_SALT)
+        _paired(halves, large, "large_set")
         .where("small_set != large_set OR small_owner < large_owner")
         .select(
             first["owner"].alias("owner_a"),
@@ -105,6 +102,11 @@ def _owner_pairs(matches: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
+def _paired(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """A many-to-many join. Adaptive splitting would see its input, but not its fan-out."""
+    return salted_join(rows, others, key, rows_per_salt=PAIRED_ROWS_PER_SALT)
+
+
 def _as_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{side}_{name}" for name in columns})
 

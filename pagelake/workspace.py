@@ -10,6 +10,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -56,11 +57,31 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         Folder(rows.sparkSession, path).delete()
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | None]:
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and evaluate the aggregate ``measure`` in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"]
+    return Passes().store_measuring(rows, measure)
+
+
+class Passes:
+    """The successive states of a loop. Storing one frees the one before it."""
+
+    def __init__(self) -> None:
+        self._last: Folder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The result of the previous call must not be used afterwards."""
+        path = _new_table_path(rows.sparkSession)
+        stored = _stored(rows, path)
+        if self._last:
+            self._last.delete()
+        self._last = Folder(rows.sparkSession, path)
+        return stored
+
+    def store_measuring(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like :meth:`store`, and evaluate the aggregate ``measure`` in the same pass."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, measure.alias("value")))
+        return stored, observation.get["value"]
 
 
 def drop_intermediates(spark: SparkSession) -> None:

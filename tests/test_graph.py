@@ -6,8 +6,11 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from pagelake import workspace
 from pagelake.operators.graph import (
+    _extended,
     breadth_first,
     connected_components,
     longest_paths,
@@ -79,6 +82,30 @@ def test_chain_as_long_as_a_pass_is_not_taken_for_a_cycle(spark, length):
     assert_same_rows(longest_paths(chain), [(n, length - n, False) for n in range(length)])
 
 
+def test_ring_of_thousands_needs_few_passes_and_rows(spark, monkeypatch):
+    """Every node of the ring also leads to a common end, and has a node that leads into it."""
+    size, sizes, store = 4_000, [], workspace._stored
+
+    def counted(rows, path):
+        stored = store(rows, path)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(workspace, "_stored", counted)
+    ring = [edge for n in range(size) for edge in ((n, (n + 1) % size), (n, -1), (size + n, n))]
+    found = longest_paths(spark.createDataFrame(ring, ["source", "target"]))
+    assert_same_rows(found, [(node, None, node < size) for node in range(2 * size)])
+    assert max(sizes) <= 2 * len(ring) and len(sizes) < 40
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_paths_through_a_hub_are_extended_in_many_tasks(spark):
+    heads = spark.range(1, 5_000).selectExpr("id AS source", "id * 0 AS target", "1 AS distance")
+    tails = spark.range(1, 20).selectExpr("id * 0 AS source", "-id AS target", "1 AS distance")
+    per_task = _extended(heads, tails).groupBy(F.spark_partition_id()).count().collect()
+    assert max(row[1] for row in per_task) < 0.4 * sum(row[1] for row in per_task)
+
+
 def test_connected_components(edges):
     both_ways = EDGES + [edge[::-1] for edge in EDGES]
     roots = {node: min(distances([node], both_ways)) for node in NODES}

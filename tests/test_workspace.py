@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagelake.workspace import (
+    Passes,
     drop_intermediates,
     materialize_measuring,
     materialized,
@@ -53,3 +54,11 @@ def test_a_table_for_one_block_is_removed_after_it(spark):
         assert stored.count() == 5
         folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
     assert folder.parent.exists() and not folder.exists()
+
+
+def test_a_pass_frees_the_one_before_it(spark):
+    passes = Passes()
+    first = passes.store(spark.range(5))
+    folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    second, total = passes.store_measuring(first.where("id > 2"), F.sum("id"))
+    assert (total, second.count(), folder.exists()) == (7, 2, False)
