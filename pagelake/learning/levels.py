@@ -1,7 +1,7 @@
 """Predict a course's level from its description, for courses whose code does not tell it.
 
 The model is naive Bayes over the presence of terms. Training is one aggregation, and predicting
-is one join with a table of bounded size.
+is one join with the table of all telling terms.
 """
 
 import math
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from pagelake.functions.courses import starts_with_code
 from pagelake.functions.text import terms
+from pagelake.operators.joins import salted_join
 from pagelake.plans.stored import current_courses
 from pagelake.sources.tables import read_table
 from pagelake.workspace import materialize
 
 LEVELS = (1, 2, 3)
-MODEL_TERMS = 50_000
 # The 1 % critical value of chi-squared with two degrees of freedom. Weaker terms are noise.
 _MIN_CHI_SQUARED = 9.21
 # Weights are whole millionths, so that a sum does not depend on the order of its terms.
@@ -52,9 +52,9 @@ def predicted_levels(stored_courses: DataFrame) -> DataFrame:
         total = F.coalesce(F.sum(f"weight_{level}"), F.lit(0)) + prior
         return F.struct(total.alias("score"), F.lit(level).alias("level"))
 
+    mentions = courses.withColumn("term", F.explode_outer("terms")).drop("terms")
     return (
-        courses.withColumn("term", F.explode_outer("terms"))
-        .join(F.broadcast(_term_weights(training, term_counts)), "term", "left")
+        salted_join(mentions, _term_weights(training, term_counts), "term", "left")
         .groupBy("course_url", "split", "code_level")
         .agg(F.greatest(*map(score, LEVELS))["level"].alias("predicted_level"))
     )
@@ -66,7 +66,7 @@ def predict_course_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _term_weights(training: DataFrame, term_counts: dict[int, int]) -> DataFrame:
-    """The ``MODEL_TERMS`` most telling terms, with the log of how much each favours a level."""
+    """The telling terms, with the log of how much each favours a level."""
     shares = {level: count / sum(term_counts.values()) for level, count in term_counts.items()}
     seen = {level: F.count_if(F.col("code_level") == level) for level in LEVELS}
     expected = {level: F.count("*") * shares[level] for level in LEVELS}
@@ -82,6 +82,4 @@ def _term_weights(training: DataFrame, term_counts: dict[int, int]) -> DataFrame
         .groupBy("term")
         .agg(chi_squared.alias("chi_squared"), *map(weight, LEVELS))
         .where(F.col("chi_squared") >= _MIN_CHI_SQUARED)
-        .orderBy(F.desc("chi_squared"), "term")
-        .limit(MODEL_TERMS)
     )

@@ -1,76 +1,105 @@
-"""Group courses into subject areas by k-means on the directions of their TF-IDF vectors."""
+"""Group courses into subject areas by k-means on the directions of their TF-IDF vectors.
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+The centroids are a table with a row per term, so the model grows with the vocabulary and no two
+terms share a dimension. Weights are whole numbers, which makes every sum independent of its order.
+"""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagelake.analytics.search import SEARCHED_FIELDS
-from pagelake.functions.text import terms
-from pagelake.plans.stored import current_courses
+from pagelake.analytics.search import weighted_terms
 from pagelake.sources.tables import read_table
-from pagelake.workspace import materialize_measuring
+from pagelake.workspace import Passes, materialize
 
 TOPICS = 12
-# Terms are hashed, which keeps the model the same size however large the vocabulary grows.
-_DIMENSIONS = 2**15
-_MAX_ITERATIONS = 15
-_SEED = 1
+# The clustering has converged when a pass raises the total similarity by less than this share.
+TOLERANCE = 0.002
 
+_UNIT_LENGTH = 10**6
 
-def topics_of_courses(stored_courses: DataFrame, topics: int = TOPICS) -> DataFrame:
+
+def topics_of_courses(
+    stored_courses: DataFrame, topics: int = TOPICS, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Each course with its number of distinct terms and its ``topic``, numbered from 0.
 
     The topic is null for a course that has no term, or only terms that all courses have.
     """
-    texts = current_courses(stored_courses, *SEARCHED_FIELDS).select(
-        "course_url", terms(*SEARCHED_FIELDS).alias("terms")
-    )
-    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_DIMENSIONS)
-    term_count = F.size(F.array_distinct("terms")).cast("bigint").alias("term_count")
-    courses, course_count = materialize_measuring(
-        hashing.transform(texts).select("course_url", term_count, "counts"), F.count("*")
+    vectors = materialize(_unit_vectors(weighted_terms(stored_courses)))
+    grouped = _clustered(vectors.where(F.size("vector") > 0), topics, tolerance)
+    return (
+        stored_courses.select("course_url")
+        .distinct()
+        .join(vectors.drop("vector"), "course_url", "left")
+        .join(grouped.select("course_url", "topic"), "course_url", "left")
+        .fillna(0, "term_count")
     )
-    ungrouped = courses.select("course_url", "term_count", F.lit(None).cast("int").alias("topic"))
-    if course_count == 0:
-        return ungrouped
 
-    idf = IDF(inputCol="counts").fit(courses).idf.toArray()
-    # A term that every course has would leave its dimension without weight.
-    common_terms = 0 if idf.all() else _count_common_terms(texts, course_count)
-    is_telling = F.col("term_count") > common_terms
-    if courses.where(is_telling).isEmpty():
-        return ungrouped
-    grouped = _clustered(courses.where(is_telling), idf, topics).select(ungrouped.columns)
-    return grouped.unionByName(ungrouped.where(~is_telling))
 
-
-def course_topics(spark: SparkSession, data_dir: str, *, topics: int = TOPICS) -> DataFrame:
+def course_topics(
+    spark: SparkSession, data_dir: str, *, topics: int = TOPICS, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Group the courses of all faculties into subject areas by the words that describe them."""
-    return topics_of_courses(read_table(spark, data_dir, "stored_courses"), topics)
+    return topics_of_courses(read_table(spark, data_dir, "stored_courses"), topics, tolerance)
 
 
-def _count_common_terms(texts: DataFrame, course_count: int) -> int:
-    frequencies = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
-    return frequencies.count().where(F.col("count") == course_count).count()
+def _unit_vectors(index: DataFrame) -> DataFrame:
+    """Each course's ``term_count``, and its terms with a weight as ``vector``."""
+    weighted = F.collect_list(F.when(F.col("weight") > 0, F.struct("term", "weight")))
+    squares = F.aggregate("vector.weight", F.lit(0.0), lambda total, each: total + each * each)
+    scaled = F.transform(
+        "vector",
+        lambda entry: entry.withField("weight", F.ceil(entry["weight"] * F.col("scale"))),
+    )
+    return (
+        index.groupBy("course_url")
+        .agg(F.count("*").alias("term_count"), F.sort_array(weighted).alias("vector"))
+        # Behind a generator the scale is computed once, and not again for every term.
+        .withColumn("scale", F.explode(F.array(F.try_divide(F.lit(_UNIT_LENGTH), F.sqrt(squares)))))
+        .select("course_url", "term_count", scaled.alias("vector"))
+    )
 
 
-def _clustered(courses: DataFrame, idf: np.ndarray, topics: int) -> DataFrame:
-    # A hash collision can zero all of a course's weights, and a zero vector has no direction.
-    weighting = ElementwiseProduct(
-        scalingVec=Vectors.dense(np.maximum(idf, 1e-9)), inputCol="counts", outputCol="features"
-    )
-    # The default initialization depends on vector lengths. With texts of very different lengths
-    # it often leaves one topic with most of the courses.
-    k_means = KMeans(
-        k=topics,
-        distanceMeasure="cosine",
-        initMode="random",
-        maxIter=_MAX_ITERATIONS,
-        seed=_SEED,
-        predictionCol="topic",
+def _clustered(vectors: DataFrame, topics: int, tolerance: float) -> DataFrame:
+    """Lloyd's passes, starting from the courses with the least hashes as centroids."""
+    postings = vectors.select("course_url", F.inline("vector"))
+    by_chance = F.xxhash64("course_url"), "course_url"
+    seeds = vectors.select("course_url").orderBy(*by_chance).limit(topics)
+    members = seeds.withColumn("topic", F.row_number().over(Window.orderBy(*by_chance)) - 1)
+
+    names = [f"topic_{topic}" for topic in range(topics)]
+    sums = [F.sum(F.col("weight") * F.expr(f"int(topic = {topic})")) for topic in range(topics)]
+    squares = F.array(*(F.sum(F.col(name).cast("decimal(19)") * F.col(name)) for name in names))
+    centroid_passes, member_passes, total = Passes(), Passes(), 0
+    while True:
+        summed = postings.join(members, "course_url").groupBy("term").agg(*sums)
+        centroids, squared = centroid_passes.store_measuring(summed.toDF("term", *names), squares)
+        scales = {name: _UNIT_LENGTH / math.sqrt(each or 1) for name, each in zip(names, squared)}
+        before = total
+        members, total = member_passes.store_measuring(
+            _nearest(postings, centroids, scales), F.coalesce(F.sum("similarity"), F.lit(0))
+        )
+        if total <= before * (1 + tolerance):
+            return members
+
+
+def _nearest(postings: DataFrame, centroids: DataFrame, scales: dict[str, float]) -> DataFrame:
+    """Each course's closest ``topic`` and the ``similarity`` to it, in millionths.
+
+    Both sides are stored tables. Spark broadcasts the centroids if they are small, and otherwise
+    splits the partitions of frequent terms.
+    """
+    products = (F.col("weight") * F.ceil(F.col(name) * scale) for name, scale in scales.items())
+    similarities = F.array(*map(F.sum, products))
+    best = F.array_max(similarities)
+    return (
+        postings.join(centroids, "term", "left")
+        .fillna(0)
+        .groupBy("course_url")
+        .agg(
+            (F.array_position(similarities, best) - 1).cast("int").alias("topic"),
+            F.floor(best / _UNIT_LENGTH).alias("similarity"),
+        )
     )
-    vectors = weighting.transform(courses)
-    return k_means.fit(vectors).transform(vectors)

@@ -7,7 +7,7 @@ import pytest
 
 from pagelake.analytics.search import weighted_terms
 from pagelake.learning.electives import recommend_electives
-from pagelake.learning.levels import predict_course_level
+from pagelake.learning.levels import predict_course_level, predicted_levels
 from pagelake.learning.selectors import recover_course_details, relearn_selectors
 from pagelake.learning.topics import course_topics
 from pagelake.sources.tables import read_table
@@ -39,6 +39,19 @@ def test_levels_are_learned_from_training_courses_only(spark, tmp_path):
     assert predicted[""][2] in texts
 
 
+def test_every_one_of_very_many_telling_terms_is_used(spark):
+    """Each of 60,000 made-up words is the whole text of six courses of one level."""
+    courses = spark.range(360_000).selectExpr(
+        "id AS row_id",
+        "1 AS run_id",
+        "string(id) AS course_url",
+        "concat('F23L', id % 3 + 1, 'W001') AS course_code",
+        "'' AS course_competence",
+        "concat('word', translate(string(id % 60000), '0123456789', 'abcdefghij')) course_content",
+    )
+    assert predicted_levels(courses).where("predicted_level != code_level").isEmpty()
+
+
 def test_level_is_predicted_without_any_training_course(spark, tmp_path):
     data_dir = write_tables(tmp_path, stored_courses=[stored_course("OLD1", content="sums")])
     assert predict_course_level(spark, data_dir).first().predicted_level in (1, 2, 3)
@@ -173,8 +186,12 @@ def test_selectors_are_relearned_only_where_they_stopped_fitting(spark, changed_
 
 def test_relearned_selectors_recover_pages_they_did_not_learn_from(spark, changed_layouts_dir):
     unseen = recover_course_details(spark, changed_layouts_dir).where("course_url LIKE '%2'")
-    expected = [("shifted2 content",), ("restyled2 content",), ("F23L1W001 restyled2 en",)]
-    assert_same_rows(unseen.select("text"), expected)
+    expected = [(text, 2, 2) for text in ("shifted2 content", "restyled2 content", "restyled2 en")]
+    assert_same_rows(unseen.select("text", "learned_matches", "examples"), expected)
+
+
+def test_change_without_enough_support_is_not_applied(spark, changed_layouts_dir):
+    assert recover_course_details(spark, changed_layouts_dir, min_matches=3).isEmpty()
 
 
 @pytest.mark.parametrize(
