@@ -16,8 +16,15 @@ _BLOCK_NAMES = 64
 
 # The academic titles that the site puts in front of a name.
 _TITLE = r"(?iu:д-р|м-р|проф\.|доц\.)"
-# Where names that stood on separate lines were joined: before a title, or at a new capital.
-_SEAM = rf"(?<=\p{{L}})(?={_TITLE})|(?<=\p{{Ll}}{{3}})(?=\p{{Lu}})"
+# Where names that stood on separate lines were joined: before a title, at a new capital, or where a
+# capitalized word follows a name in capitals.
+_SEAM = "|".join(
+    (
+        rf"(?<=\p{{L}})(?={_TITLE})",
+        r"(?<=\p{Ll}{3})(?=\p{Lu})",
+        rf"(?<=\p{{Lu}}{{3}})(?=\p{{Lu}}(?!{_TITLE})\p{{Ll}})",
+    )
+)
 
 
 def teaching_teams(stored_courses: DataFrame) -> DataFrame:

@@ -94,15 +94,26 @@ def rules_of_courses(stored_courses: DataFrame) -> DataFrame:
 def unmet_requirements(stored_curricula: DataFrame, stored_courses: DataFrame) -> DataFrame:
     """Requirements for which a program offers no option in an earlier semester.
 
-    Only requirements whose options are all known courses are checked. ``earliest_option_semester``
-    is null if the program offers none of them.
+    A requirement that credits can satisfy is not checked. For the others, ``reason`` is the first
+    of these that applies to one of its options:
+
+    - ``not_earlier``: offered, but only from ``earliest_option_semester`` on;
+    - ``not_offered``: a known course that the program does not list;
+    - ``unresolved_text``: words that name no course, which a person has to read;
+    - ``unknown_course``: a code that no course of the faculty has.
     """
     schedule = materialize(first_semesters(stored_curricula))
     offered = schedule.toDF("study_program_url", "prerequisite_url", "option_semester")
     options = rules_of_courses(stored_courses).select(
-        "course_url", "requirement_no", "prerequisite_url"
+        "course_url", "requirement_no", "kind", "prerequisite_url"
     )
     earliest = F.col("earliest_option_semester")
+    reason = (
+        F.when(earliest.isNotNull(), "not_earlier")
+        .when(F.size("option_urls") > 0, "not_offered")
+        .when(F.array_contains("kinds", "text"), "unresolved_text")
+        .otherwise("unknown_course")
+    )
     return (
         salted_join(schedule, options, "course_url")
         .join(offered, ["study_program_url", "prerequisite_url"], "left")
@@ -110,10 +121,12 @@ def unmet_requirements(stored_curricula: DataFrame, stored_courses: DataFrame) -
         .agg(
             F.sort_array(F.collect_set("prerequisite_url")).alias("option_urls"),
             F.min("option_semester").alias("earliest_option_semester"),
-            F.bool_and(F.isnotnull("prerequisite_url")).alias("all_known"),
+            F.collect_set("kind").alias("kinds"),
         )
-        .where(F.col("all_known") & (earliest.isNull() | (earliest >= F.col("course_semester"))))
-        .drop("all_known")
+        .where(~F.array_contains("kinds", "credits"))
+        .where(earliest.isNull() | (earliest >= F.col("course_semester")))
+        .withColumn("reason", reason)
+        .drop("kinds")
     )
 
 

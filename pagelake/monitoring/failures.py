@@ -1,6 +1,9 @@
 """Why pages are missing: the site was down, a link is malformed, or a fetch was not stored."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagelake.functions.urls import prefixed
@@ -9,32 +12,51 @@ from pagelake.operators.joins import salted_join
 from pagelake.operators.pages import current_pages, pooled_fetches, status_is_ok
 from pagelake.plans.site import DEFAULT_SITE, Site
 from pagelake.sources.tables import PAGE_TABLES, read_table
-
-# A minute is bad if at least this many attempts fail in it, and at least half of all.
-MIN_FAILURES = 3
-# Bad minutes that start at most this far apart belong to one outage.
-OUTAGE_GAP = "10 minutes"
+from pagelake.workspace import materialize
 
 _HOST_OR_TAIL = r"(?s)\Ahttps?://[^/]*|/*([?#].*)?\z"
 
 
-def outages(fetch_log: DataFrame) -> DataFrame:
-    """Stretches of a run in which the site did not answer, was failing or refused the load."""
+@dataclass(frozen=True)
+class OutageRules:
+    """When failures count as an outage. All limits are shares or chances, not counts."""
+
+    # A minute is bad if at least this share of the URLs tried in it had a failure.
+    min_failed_share: float = 0.4
+    # Bad minutes form one period unless they are further apart than this,
+    max_gap_minutes: int = 15
+    # or a minute between them went so well that an outage has less than this chance of it.
+    recovery_chance: float = 0.05
+    # A period is an outage if the run's normal failure rate has less than this chance of it.
+    max_chance: float = 1e-5
+
+
+DEFAULT_OUTAGE_RULES = OutageRules()
+
+
+def outages(fetch_log: DataFrame, rules: OutageRules = DEFAULT_OUTAGE_RULES) -> DataFrame:
+    """Stretches of a run in which the site did not answer, was failing or refused the load.
+
+    Evidence is counted in distinct URLs, so retries of one dead page add nothing. The totals cover
+    all minutes of a period, and ``normal_rate`` is the run's share of failing URLs in good minutes.
+    """
     failed = F.expr("status IS NULL OR status = 429 OR status >= 500")
-    return (
-        distinct_attempts(fetch_log, "run_id", "started_at", "status")
-        .groupBy("run_id", F.date_trunc("minute", "started_at").alias("minute"))
+    tries = materialize(
+        distinct_attempts(fetch_log, "run_id", "url", "started_at", "status")
+        .groupBy("run_id", F.date_trunc("minute", "started_at").alias("minute"), "url")
         .agg(F.count("*").alias("attempts"), F.count_if(failed).alias("failures"))
-        .where((F.col("failures") >= MIN_FAILURES) & F.expr("2 * failures >= attempts"))
-        .groupBy("run_id", F.session_window("minute", OUTAGE_GAP))
-        .agg(
-            F.min("minute").alias("first_minute"),
-            F.max("minute").alias("last_minute"),
-            F.count("*").alias("bad_minutes"),
-            F.sum("attempts").alias("attempts"),
-            F.sum("failures").alias("failures"),
-        )
-        .drop("session_window")
+    )
+    period = ["run_id", "first_minute", "last_minute", "normal_rate"]
+    totals = [F.sum(name).alias(name) for name in ("attempts", "failures")]
+    rate = F.col("normal_rate")
+    return (
+        salted_join(tries, _suspect_minutes(tries, rules), ["run_id", "minute"])
+        .groupBy(*period, "url")
+        .agg(*totals)
+        .groupBy(period)
+        .agg(*_url_counts(), *totals)
+        .where(F.col("failed_urls") > rate * F.col("urls"))
+        .where(_chance_at_most(rate, rules.max_chance))
     )
 
 
@@ -61,7 +83,10 @@ def link_repairs(
 
 
 def lost_pages(fetch_log: DataFrame, fetches: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    """URLs that the last run logged as fetched, but of which no page was stored since it began."""
+    """URLs that the last run logged as fetched, but of which nothing was stored since it began.
+
+    A stored failure counts as stored: the page tables then do tell what became of the URL.
+    """
     last_run = crawl_runs.agg(F.max("run_id")).scalar()
     run_start = crawl_runs.agg(F.max_by("started_at", "run_id")).scalar()
     logged = (
@@ -69,18 +94,16 @@ def lost_pages(fetch_log: DataFrame, fetches: DataFrame, crawl_runs: DataFrame)
         .groupBy("url")
         .agg(F.max("started_at").alias("last_logged_at"))
     )
-    stored = (
-        fetches.where(status_is_ok())
-        .groupBy("url")
-        .agg(F.max("fetched_at").alias("last_stored_at"))
-    )
+    stored = fetches.groupBy("url").agg(F.max("fetched_at").alias("last_stored_at"))
     stored_at = F.col("last_stored_at")
     return logged.join(stored, "url", "left").where(stored_at.isNull() | (stored_at < run_start))
 
 
-def crawl_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which most requests failed, to tell outages from broken pages."""
-    return outages(read_table(spark, data_dir, "fetch_log"))
+def crawl_outages(
+    spark: SparkSession, data_dir: str, *, rules: OutageRules = DEFAULT_OUTAGE_RULES
+) -> DataFrame:
+    """Find the periods in which many different URLs failed, to tell outages from broken pages."""
+    return outages(read_table(spark, data_dir, "fetch_log"), rules)
 
 
 def broken_link_repairs(
@@ -96,3 +119,45 @@ def unstored_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = pooled_fetches([read_table(spark, data_dir, table) for table in PAGE_TABLES])
     fetch_log = read_table(spark, data_dir, "fetch_log")
     return lost_pages(fetch_log, fetches, read_table(spark, data_dir, "crawl_runs"))
+
+
+def _suspect_minutes(tries: DataFrame, rules: OutageRules) -> DataFrame:
+    """Each minute from the first to the last bad one of a period. A run has few minutes."""
+    minute, urls, failed_urls = F.col("minute"), F.col("urls"), F.col("failed_urls")
+    is_bad = failed_urls >= rules.min_failed_share * urls
+    bad_minute = F.when(is_bad, minute)
+    run = Window.partitionBy("run_id")
+    in_order = run.orderBy(minute)
+
+    def in_good_minutes(count: Column) -> Column:
+        return F.sum(F.when(is_bad, 0).otherwise(count)).over(run)
+
+    last_bad = F.max(bad_minute).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.timestamp_diff("minute", last_bad, minute) > rules.max_gap_minutes
+    recovered = ~is_bad & _chance_at_most(F.lit(rules.min_failed_share), rules.recovery_chance)
+    period = Window.partitionBy("run_id", "period")
+    return (
+        tries.groupBy("run_id", minute)
+        .agg(*_url_counts())
+        .withColumn("normal_rate", (in_good_minutes(failed_urls) + 1) / (in_good_minutes(urls) + 2))
+        .withColumn("is_break", after_gap | recovered)
+        .withColumn("period", F.count_if("is_break").over(in_order))
+        .withColumn("first_minute", F.min(bad_minute).over(period))
+        .withColumn("last_minute", F.max(bad_minute).over(period))
+        .where(minute.between(F.col("first_minute"), F.col("last_minute")))
+        .select("run_id", minute, "first_minute", "last_minute", "normal_rate")
+    )
+
+
+def _url_counts() -> tuple[Column, Column]:
+    return F.count("*").alias("urls"), F.count_if(F.col("failures") > 0).alias("failed_urls")
+
+
+def _chance_at_most(rate: Column, chance: float) -> Column:
+    """Whether ``failed_urls`` of ``urls`` are that unlikely at ``rate``, by the Chernoff bound."""
+
+    def surprise(count: Column, share: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / (F.col("urls") * share))).otherwise(0)
+
+    failed = F.col("failed_urls")
+    return surprise(failed, rate) + surprise(F.col("urls") - failed, 1 - rate) >= -math.log(chance)

@@ -6,7 +6,7 @@ fetches AS (
     FROM index_pages UNION ALL FROM program_pages UNION ALL FROM course_pages
 )
 SELECT url, max(started_at) AS last_logged_at, max(fetched_at) AS last_stored_at
-FROM fetch_log JOIN last_run USING (run_id) LEFT JOIN fetches USING (url, status)
-WHERE status = 200
+FROM fetch_log JOIN last_run USING (run_id) LEFT JOIN fetches USING (url)
+WHERE fetch_log.status = 200
 GROUP BY url
 HAVING count(*) FILTER (fetched_at >= run_start) = 0

@@ -8,6 +8,7 @@ LISTS = [
     "проф. д-р Ана Пример,\xa0Бојан  Проба",
     "ДОЦ. АНА ПРИМЕР, Ана Пример",
     "Бојан ПробаАна Примерд-р Вера МекТест",
+    "БОЈАН ПРОБААна Пример",
     " , проф.",
     "",
     None,
@@ -19,15 +20,15 @@ def test_spellings_are_merged_and_joined_names_are_split(spark, tmp_path):
     assert_same_rows(
         professor_directory(spark, write_tables(tmp_path, stored_courses=courses)),
         [
-            ("ана пример", "Ана Пример", ["доц.", "проф."], 3),
-            ("бојан проба", "Бојан Проба", [], 2),
+            ("ана пример", "Ана Пример", ["доц.", "проф."], 4),
+            ("бојан проба", "Бојан Проба", [], 3),
             ("вера мектест", "Вера МекТест", ["д-р"], 1),
         ],
     )
 
 
-def test_every_sample_name_comes_out_as_two_words(spark, sample_dir):
-    people = professor_directory(spark, sample_dir).collect()
+def test_every_sample_name_comes_out_as_two_words(spark, large_sample_dir):
+    people = professor_directory(spark, large_sample_dir).collect()
     assert {len(row.name.split(" ")) for row in people} == {2}
 
 
