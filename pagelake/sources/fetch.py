@@ -4,6 +4,7 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -59,11 +60,15 @@ DEFAULT_POLICY = RetryPolicy()
 
 
 class Transport(ABC):
-    """How requests are answered. An instance is copied into every task."""
+    """How requests are answered. Every task gets a copy, and opens one session with it."""
 
     # The requests that one task keeps in flight.
     connections: int = 1
 
+    def session(self) -> AbstractContextManager:
+        """Holds whatever a task's successive calls of :meth:`get` share, such as connections."""
+        return nullcontext()
+
     @abstractmethod
     def distribute(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Arrange distinct ``url`` rows over tasks, adding any columns that :meth:`get` needs."""
@@ -87,7 +92,7 @@ def fetch(
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetch_one = partial(_fetch_one, transport, policy)
-        with ThreadPoolExecutor(transport.connections) as pool:
+        with transport.session(), ThreadPoolExecutor(transport.connections) as pool:
             fetch_all = pool.map if transport.connections > 1 else map
             for batch in batches:
                 for start in range(0, batch.num_rows, _PAGES_PER_BATCH):

@@ -1,16 +1,16 @@
-"""The transport that makes real HTTP requests."""
+"""The transport that makes real HTTP requests. It needs ``urllib3`` on the executors."""
 
+import math
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
-from http.client import HTTPException, HTTPResponse
+from email.message import Message
 from typing import Any
-from urllib import request as http
-from urllib.error import HTTPError
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagelake.sources.fetch import (
     CLIENT_ERROR,
@@ -20,76 +20,86 @@ from pagelake.sources.fetch import (
     RetryPolicy,
     Transport,
 )
+from pagelake.workspace import materialize_measuring
+
+try:
+    import urllib3
+except ImportError:
+    urllib3 = None
 
 # Characters that already have a meaning in a URL. All others are percent-encoded.
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _CHUNK_BYTES = 64 * 1024
-
-
-def web_opener() -> http.OpenerDirector:
-    """An opener for HTTP and verified HTTPS only, so that a scraped link cannot name a file."""
-    opener = http.OpenerDirector()
-    for handler in (
-        http.ProxyHandler,
-        http.UnknownHandler,
-        http.HTTPHandler,
-        http.HTTPSHandler,
-        http.HTTPRedirectHandler,
-        http.HTTPErrorProcessor,
-        http.HTTPDefaultErrorHandler,
-    ):
-        opener.add_handler(handler())
-    return opener
+_MAX_REDIRECTS = 10
 
 
 @dataclass
 class HttpTransport(Transport):
-    """HTTP GET with a time limit on the whole attempt.
+    """HTTP GET over connections that a task keeps open, with a time limit on the whole attempt.
 
-    At most ``tasks`` times ``connections`` requests are in flight. ``tasks`` defaults to the
-    number of cores.
+    A task has ``connections`` requests in flight. Tasks are kept to about ``urls_per_task``, since
+    one that is lost repeats its requests; a fixed number of ``tasks`` limits the load on the site
+    instead. ``make_pool`` takes the place of ``urllib3.PoolManager``, for instance to use a proxy.
     """
 
     tasks: int | None = None
     connections: int = 8
+    urls_per_task: int = 500
     user_agent: str = "pagelake"
-    make_opener: Callable[[], http.OpenerDirector] = web_opener
+    make_pool: Callable[..., Any] | None = None
+
+    def __post_init__(self) -> None:
+        if urllib3 is None:
+            raise ImportError("Fetching over HTTP needs urllib3: install pagelake[http]")
 
     def distribute(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """Use a fixed number of tasks: by their size in bytes, URLs would all land in one."""
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        return requests.repartition(tasks, "url")
+        """Size the tasks by their number of URLs: by bytes, these would all land in one."""
+        if self.tasks:
+            return requests.repartition(self.tasks, "url")
+        stored, count = materialize_measuring(requests, F.count("*"))
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        return stored.repartition(max(cores, math.ceil(count / self.urls_per_task)), "url")
+
+    @contextmanager
+    def session(self) -> Iterator[None]:
+        """Open the pool. It follows redirects, and leaves all retrying to the policy."""
+        retries = urllib3.Retry(
+            total=None,
+            connect=False,
+            read=False,
+            other=0,
+            redirect=_MAX_REDIRECTS,
+            respect_retry_after_header=False,
+        )
+        make_pool, headers = self.make_pool or urllib3.PoolManager, {"User-Agent": self.user_agent}
+        with make_pool(maxsize=self.connections, retries=retries, headers=headers) as self._pool:
+            yield
 
     def get(self, request: Mapping[str, Any], attempt_no: int, timeout_seconds: float) -> Answer:
-        """Request the URL, following redirects, and decode the body by its declared charset."""
-        deadline = time.monotonic() + timeout_seconds
+        """Request the URL and decode the body by its declared charset."""
+        url, deadline = quote(request["url"], _URL_PUNCTUATION), time.monotonic() + timeout_seconds
+        if not url.lower().startswith(("http://", "https://")):
+            return Answer(error_kind=CLIENT_ERROR)
         try:
-            with self._open(request["url"], timeout_seconds) as response:
+            response = self._pool.request(
+                "GET", url, timeout=urllib3.Timeout(total=timeout_seconds), preload_content=False
+            )
+            with response:
                 body = _read_until(response, deadline)
-        except (OSError, HTTPException, ValueError) as error:
-            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
-            return Answer(error_kind=TIMEOUT if timed_out else CLIENT_ERROR)
+        except urllib3.exceptions.NewConnectionError:
+            # A refused connection is no timeout, although its class derives from one.
+            return Answer(error_kind=CLIENT_ERROR)
+        except (TimeoutError, urllib3.exceptions.TimeoutError):
+            return Answer(error_kind=TIMEOUT)
+        except (OSError, ValueError, urllib3.exceptions.HTTPError):
+            return Answer(error_kind=CLIENT_ERROR)
         try:
-            charset = response.headers.get_content_charset("utf-8")
-            return Answer(response.status, body.decode(charset))
+            return Answer(response.status, body.decode(_charset(response.headers)))
         except (UnicodeError, LookupError):
             return Answer(error_kind=DECODE_ERROR)
 
-    @cached_property
-    def _opener(self) -> http.OpenerDirector:
-        return self.make_opener()
 
-    def _open(self, url: str, timeout_seconds: float) -> HTTPResponse | HTTPError:
-        headers = {"User-Agent": self.user_agent}
-        try:
-            return self._opener.open(
-                http.Request(quote(url, _URL_PUNCTUATION), headers=headers), timeout=timeout_seconds
-            )
-        except HTTPError as error_response:
-            return error_response
-
-
-def _read_until(response: HTTPResponse | HTTPError, deadline: float) -> bytes:
+def _read_until(response: "urllib3.HTTPResponse", deadline: float) -> bytes:
     """The body. The socket's timeout covers each read only, so a trickling server needs this."""
     chunks = []
     while chunk := response.read1(_CHUNK_BYTES):
@@ -97,3 +107,9 @@ def _read_until(response: HTTPResponse | HTTPError, deadline: float) -> bytes:
             raise TimeoutError
         chunks.append(chunk)
     return b"".join(chunks)
+
+
+def _charset(headers: Mapping[str, str]) -> str:
+    message = Message()
+    message["Content-Type"] = headers.get("Content-Type", "")
+    return message.get_content_charset("utf-8")
