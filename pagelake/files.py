@@ -30,15 +30,11 @@ class Folder:
         """Create the folder and its parents if they are missing."""
         self._system.mkdirs(self._path)
 
-    def move_data_files(self, destination: "Folder", prefix: str) -> None:
-        """Move the part files that Spark wrote here into ``destination``, prefixing their names."""
-        destination.create()
-        for name in self.names():
-            if name.startswith("part-"):
-                source = self._child(name)
-                target = destination._child(f"{prefix}-{name}")
-                if not self._system.rename(source, target):
-                    raise OSError(f"Could not move {source} to {target}")
+    def rename(self, destination: "Folder") -> None:
+        """Give the folder a name that is not taken yet, in one call however many files it has."""
+        taken = self._system.exists(destination._path)
+        if taken or not self._system.rename(self._path, destination._path):
+            raise OSError(f"Could not rename {self._path} to {destination._path}")
 
     def delete(self) -> None:
         """Remove the folder with its content."""

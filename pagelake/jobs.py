@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pagelake.analytics import curricula, identity, prerequisites, professors, requirements, search
 from pagelake.extraction import site_pages, web_pages
 from pagelake.learning import electives, levels, selectors, topics
-from pagelake.maintenance import compaction, history, merges, publishing, quarantine
+from pagelake.maintenance import compaction, history, merges, publishing, quarantine, recrawl
 from pagelake.monitoring import failures, links, loads, traffic
 from pagelake.plans import crawl, load, page_types, scraped, strict
 from pagelake.quality import consistency, layout, rules
@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
         ingest.stream_courses,
         ingest.stream_curricula,
         ingest.stream_course_headers,
+        ingest.stream_fetch_courses,
         live_tables.stream_upsert_course_details,
         live_tables.stream_pending_courses,
         live_tables.stream_fetch_health,
@@ -58,6 +59,7 @@ JOBS: dict[str, Job] = {
         publishing.publish_wide_catalog,
         publishing.export_program_documents,
         quarantine.replay_rejected_courses,
+        recrawl.recrawl_courses,
         consistency.orphan_rows,
         consistency.course_code_conflicts,
         consistency.header_page_mismatches,

@@ -1,6 +1,7 @@
 """Jobs that fetch pages and store them as the tables that a catalogue load reads."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,28 +13,15 @@ from pagelake.operators.pages import pooled_fetches, spread, status_is_ok
 from pagelake.plans.curricula import course_rows
 from pagelake.plans.programs import read_programs
 from pagelake.plans.site import DEFAULT_SITE, Site
-from pagelake.sinks.folders import append_once
-from pagelake.sources.fetch import DEFAULT_POLICY, RetryPolicy, Transport, fetch
-from pagelake.sources.replay import REPLAY_POLICY, LogReplay, PageReplay
+from pagelake.sinks.folders import append_once, read_folder, read_loads
+from pagelake.sources.fetch import DEFAULT_POLICY, RetryPolicy, Transport
+from pagelake.sources.replay import REPLAY_POLICY, PageReplay
+from pagelake.sources.store import RECORDINGS, PageSource, PageStore
 from pagelake.sources.tables import PAGE_TABLES, SCHEMAS, read_table, table_path
 from pagelake.sources.web import HttpTransport
 from pagelake.workspace import output_folder
 
 
-def store_fetches(
-    spark: SparkSession,
-    out_dir: str,
-    table: str,
-    make_urls: Callable[[], DataFrame],
-    transport: Transport,
-    policy: RetryPolicy,
-) -> DataFrame:
-    """Fetch URLs into a page table of ``out_dir``, unless it is complete already; return it."""
-    path = table_path(out_dir, table)
-    append_once(spark, path, "crawl", lambda: fetch(make_urls(), transport, policy))
-    return spark.read.schema(f"{SCHEMAS[table]}, error_kind string, attempts int").parquet(path)
-
-
 def crawl(
     start_urls: DataFrame,
     out_dir: str,
@@ -44,21 +32,21 @@ def crawl(
     """Fetch index, program and course pages into ``out_dir``; return one row per request.
 
     ``transport`` serves all hops, or is a sequence with one for each. A hop is stored before the
-    next one's URLs are derived from it, and a restart with the same ``out_dir`` does not request
-    a stored hop again. The folder can then be given to ``build_catalog``.
+    next one's URLs are derived from it, and a restart with the same ``out_dir`` requests only the
+    URLs that are not stored. The folder can then be given to ``build_catalog``.
     """
     spark = start_urls.sparkSession
     transports = [transport] * len(PAGE_TABLES) if isinstance(transport, Transport) else transport
 
-    def store_hop(hop: int, make_urls: Callable[[], DataFrame]) -> DataFrame:
-        table = PAGE_TABLES[hop - 1]
-        return store_fetches(spark, out_dir, table, make_urls, transports[hop - 1], policy)
+    def store_hop(hop: int, urls: DataFrame) -> DataFrame:
+        store = PageStore(spark, table_path(out_dir, PAGE_TABLES[hop - 1]))
+        store.fetch_new(urls, transports[hop - 1], policy)
+        return store.read()
 
-    append_once(spark, table_path(out_dir, "start_urls"), "crawl", lambda: start_urls)
-    starts = read_table(spark, out_dir, "start_urls")
-    index_pages = store_hop(1, lambda: starts)
-    program_pages = store_hop(2, lambda: _program_urls(starts, index_pages, site))
-    course_pages = store_hop(3, lambda: _course_urls(program_pages, site))
+    starts = _with_stored_starts(start_urls, out_dir)
+    index_pages = store_hop(1, starts)
+    program_pages = store_hop(2, _program_urls(starts, index_pages, site))
+    course_pages = store_hop(3, _course_urls(program_pages, site))
 
     return pooled_fetches([index_pages, program_pages, course_pages]).select(
         "hop", "url", "attempts", "status", F.length("html").alias("html_length")
@@ -102,22 +90,36 @@ def fetch_pages(
     out_dir: str | None = None,
     site: Site = DEFAULT_SITE,
     policy: RetryPolicy = REPLAY_POLICY,
+    source: PageSource = RECORDINGS,
     transport: Transport | None = None,
+    url_table: str | None = None,
+    url_column: str = "course_url",
 ) -> DataFrame:
-    """Fetch every queued course link into a page table, by default by replaying the fetch log."""
-    transport = transport or LogReplay(
-        read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "course_pages")
-    )
-    scraped = read_table(spark, data_dir, "scraped_rows")
-    urls = scraped.select(prefixed(site.base_url, "href").alias("url"))
-    pages = store_fetches(
-        spark, output_folder(spark, out_dir), "course_pages", lambda: urls, transport, policy
-    )
-    return pages.select(
+    """Fetch the queued course links, or the URLs of a stored table, into a page table.
+
+    ``url_table`` is a Parquet folder or a versioned table, such as that of ``recrawl_frontier``.
+    Another run into the same ``out_dir`` requests only the URLs that are not stored there.
+    """
+    if url_table:
+        urls = read_folder(spark, url_table).select(F.col(url_column).alias("url"))
+    else:
+        scraped = read_table(spark, data_dir, "scraped_rows")
+        urls = scraped.select(prefixed(site.base_url, "href").alias("url"))
+    store = PageStore(spark, table_path(output_folder(spark, out_dir), "course_pages"))
+    store.fetch_new(urls, transport or source.transport(spark, data_dir), policy)
+    return store.read().select(
         "url", "attempts", "status", "error_kind", F.length("html").alias("html_length")
     )
 
 
+def _with_stored_starts(start_urls: DataFrame, out_dir: str) -> DataFrame:
+    """Add the start URLs that the folder lacks, and return all that it then has."""
+    spark, path = start_urls.sparkSession, table_path(out_dir, "start_urls")
+    new = start_urls.join(read_loads(spark, path, SCHEMAS["start_urls"]), "url", "left_anti")
+    append_once(spark, path, f"crawl.{uuid4().hex}", lambda: new)
+    return read_table(spark, out_dir, "start_urls")
+
+
 def _program_urls(starts: DataFrame, index_pages: DataFrame, site: Site) -> DataFrame:
     programs = read_programs(starts, index_pages, site)
     return programs.where(outcomes.is_ok()).select(F.col("study_program_url").alias("url"))

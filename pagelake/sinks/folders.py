@@ -1,8 +1,8 @@
 """Parquet folders that can be appended to, replaced or upserted safely by a job that may restart.
 
-Every write goes to a new folder and counts only once a marker file stands beside its data, so a
-write that fails halfway is never seen. Each table expects one writer at a time. Superseded
-versions are left for the storage's retention rules to remove.
+Every write goes to a new folder and counts only once that is renamed or has a marker file, so a
+write that fails halfway is never seen. Each table expects one writer at a time. Failed attempts
+and superseded versions are left for the storage's retention rules to remove.
 """
 
 import re
@@ -45,25 +45,30 @@ class Commits:
         return path
 
     def _folder(self, name: str) -> str:
-        if not re.fullmatch(r"[^\W_][\w.-]*", name):
-            raise ValueError(f"{name!r} must be letters and digits, joined by '_', '.' or '-'")
-        return f"{self._path}/{name}"
+        return f"{self._path}/{_checked(name)}"
 
 
 def append_once(
     spark: SparkSession, path: str, load_name: str, make_rows: Callable[[], DataFrame]
 ) -> bool:
-    """Append to a plain Parquet folder unless ``load_name`` was appended before.
+    """Add the partition ``load=<load_name>`` to a Parquet folder, unless it has that already.
 
-    The rows are committed in a hidden subfolder and their files are then moved up. A restart
-    after the commit only finishes the move, so no row is lost or doubled. Returns whether this
-    call wrote the rows.
+    The rows are written to a hidden subfolder, and one rename commits it. Where renaming a folder
+    is atomic, a reader sees all of a load or nothing. Returns whether this call wrote the rows.
     """
-    loads = Commits(spark, f"{path}/_loads")
-    committed = loads.find(load_name)
-    staged = committed or loads.write(load_name, make_rows())
-    Folder(spark, staged).move_data_files(Folder(spark, path), prefix=load_name)
-    return committed is None
+    partition = f"load={_checked(load_name)}"
+    if Folder(spark, path).has(partition):
+        return False
+    staged = f"{path}/_staged-{uuid4().hex}"
+    make_rows().write.parquet(staged)
+    Folder(spark, staged).rename(Folder(spark, f"{path}/{partition}"))
+    return True
+
+
+def read_loads(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All that :func:`append_once` has added to a folder, with the name of its ``load``."""
+    Folder(spark, path).create()
+    return spark.read.schema(f"{schema}, load string").parquet(path)
 
 
 class Version(NamedTuple):
@@ -108,6 +113,12 @@ class VersionedTable:
         return self._spark.read.schema(rows.schema).parquet(folder)
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a versioned table if the folder is one, and otherwise its Parquet files."""
+    table = VersionedTable(spark, path)
+    return table.read() if table.current() else spark.read.parquet(path)
+
+
 class KeyedTable:
     """A table with one row per key, fed by numbered batches of upserts.
 
@@ -156,5 +167,11 @@ class KeyedTable:
         return last_by(rows, self._keys, self._order)
 
 
+def _checked(name: str) -> str:
+    if not re.fullmatch(r"[^\W_][\w.-]*", name):
+        raise ValueError(f"{name!r} must be letters and digits, joined by '_', '.' or '-'")
+    return name
+
+
 def _numbered(number: int) -> str:
     return f"{number:012d}"

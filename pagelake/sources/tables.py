@@ -57,8 +57,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan an input table with its declared schema, whatever loads a crawl has stored it in."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).drop("load")
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

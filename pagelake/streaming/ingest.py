@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake import outcomes
-from pagelake.files import Folder
 from pagelake.operators.extract import with_sections
 from pagelake.operators.joins import salted_join
 from pagelake.operators.pages import status_is_ok, without_error_bodies
 from pagelake.plans.catalog import Catalog
-from pagelake.plans.courses import read_courses
+from pagelake.plans.courses import completed, current_details, read_answers
 from pagelake.plans.curricula import course_rows
-from pagelake.plans.schemas import COURSES, CURRICULA, HEADER, HEADERS, REASON
+from pagelake.plans.schemas import COURSES, CURRICULA, DETAILS, HEADER, HEADERS, REASON
 from pagelake.plans.scraped import listed_headers
 from pagelake.plans.site import DEFAULT_SITE, Site
-from pagelake.sinks.folders import append_once
+from pagelake.sinks.folders import append_once, read_loads
 from pagelake.sinks.tables import Table, TableColumn
-from pagelake.sources.tables import read_table
+from pagelake.sources.fetch import RetryPolicy, Transport
+from pagelake.sources.replay import REPLAY_POLICY
+from pagelake.sources.store import RECORDINGS, PageSource, PageStore
+from pagelake.sources.tables import read_table, table_path
 from pagelake.streaming.runner import AVAILABLE_FILES, Arrivals, first_seen, thinned
 from pagelake.workspace import materialized, output_folder
 
@@ -31,18 +33,37 @@ CURRICULUM_REJECTS = Table(
 )
 REJECTED_HEADERS = HEADERS.named("rejected_headers").with_columns(REASON)
 
+_REQUEST = (
+    TableColumn("attempts", "int"),
+    TableColumn("status", "int", required=False),
+    TableColumn("error_kind", required=False),
+)
+_FOUND = tuple(TableColumn(name, required=False) for name in DETAILS)
+
+PAGE_ANSWERS = Table("page_answers", (TableColumn("course_url"), *_REQUEST)).with_columns(
+    TableColumn("outcome"), TableColumn("detail_code", required=False), *_FOUND
+)
+FETCHED_COURSES = HEADERS.named("fetched_courses").with_columns(
+    *_REQUEST, TableColumn("outcome"), TableColumn("loaded_code"), *_FOUND
+)
+FAILED_HEADERS = HEADERS.named("failed_headers").with_columns(*_REQUEST, REASON)
+
+
+def new_sections(fetches: DataFrame, site: Site) -> DataFrame:
+    """The sections of each arriving fetch, once. Pages are parsed where they are read."""
+    parsed = with_sections(without_error_bodies(fetches), site.sections())
+    return parsed.dropDuplicates(["fetch_id"])
+
 
-def curricula_of_fetches(fetches: DataFrame, programs: DataFrame, site: Site) -> DataFrame:
+def curricula_of_sections(parsed: DataFrame, programs: DataFrame, site: Site) -> DataFrame:
     """The course rows of every fetch of a known program's page, per program row, with outcomes."""
-    pages = fetches.withColumnRenamed("url", "study_program_url")
-    parsed = with_sections(pages, site.sections())
-    return course_rows(salted_join(parsed, programs, "study_program_url", count_in=pages), site)
+    pages = parsed.withColumnRenamed("url", "study_program_url")
+    return course_rows(salted_join(pages, programs, "study_program_url"), site)
 
 
 def new_headers(fetches: DataFrame, programs: DataFrame, site: Site) -> DataFrame:
     """The headers on all versions of the known programs' pages, each when it is first seen."""
-    # A batch often has fewer files than there are cores to parse them.
-    pages = fetches.where(status_is_ok()).repartition("fetch_id")
+    pages = fetches.where(status_is_ok())
     rows = course_rows(with_sections(pages, site.sections()), site).where(outcomes.is_ok())
     listings = rows.select(F.col("url").alias("study_program_url"), *HEADER)
     known = thinned(listings, listings.columns).join(programs, "study_program_url", "left_semi")
@@ -60,11 +81,10 @@ def stream_curricula(
     """Turn each arriving version of a program page into curriculum rows, once per fetch."""
     out_dir = output_folder(spark, out_dir)
     programs = Catalog.from_folder(spark, data_dir, site, hops=1).study_programs()
-    fetches = without_error_bodies(arrivals.read(spark, data_dir, "program_pages"))
-    read = partial(curricula_of_fetches, programs=programs, site=site)
+    sections = new_sections(arrivals.read(spark, data_dir, "program_pages"), site)
+    read = partial(curricula_of_sections, programs=programs, site=site)
     store = partial(_append_by_outcome, read, out_dir, CURRICULUM_VERSIONS, CURRICULUM_REJECTS)
-    new_fetches = first_seen(fetches, ["fetch_id"])
-    arrivals.run(new_fetches, store, _checkpoint(out_dir, CURRICULUM_VERSIONS))
+    arrivals.run(sections, store, _checkpoint(out_dir, CURRICULUM_VERSIONS))
     return _read(spark, out_dir, CURRICULUM_VERSIONS)
 
 
@@ -79,9 +99,8 @@ def stream_course_headers(
     """Emit each course header the first time it shows up in the queue of scraped rows."""
     out_dir = output_folder(spark, out_dir)
     headers = listed_headers(arrivals.read(spark, data_dir, "scraped_rows"), site).select(HEADER)
-    store = partial(_append, out_dir, HEADERS)
-    arrivals.run(first_seen(headers, HEADER), store, _checkpoint(out_dir, HEADERS))
-    return _read(spark, out_dir, HEADERS)
+    path = f"{out_dir}/{HEADERS.name}"
+    return arrivals.append(first_seen(headers, HEADER), path, _checkpoint(out_dir, HEADERS))
 
 
 def stream_courses(
@@ -94,19 +113,57 @@ def stream_courses(
 ) -> DataFrame:
     """Pass each new header on arriving program pages to the course stage, and append the course.
 
-    Each batch scans the stored course pages but parses only those of its new headers, so prefer
-    large batches. Rejected headers are kept in a folder that ``Quarantine.admit`` can take.
+    The course pages are parsed once per start, and each batch is joined to their details. Rejected
+    headers are kept in a folder that ``Quarantine.admit`` can take.
     """
     out_dir = output_folder(spark, out_dir)
     programs = Catalog.from_folder(spark, data_dir, site, hops=1).study_programs()
-    course_pages = read_table(spark, data_dir, "course_pages")
-    read = partial(read_courses, course_pages=course_pages, site=site)
-    store = partial(_append_by_outcome, read, out_dir, COURSES, REJECTED_HEADERS)
     headers = new_headers(arrivals.read(spark, data_dir, "program_pages"), programs, site)
-    arrivals.run(headers, store, _checkpoint(out_dir, COURSES))
+    course_pages = read_table(spark, data_dir, "course_pages")
+    with materialized(current_details(course_pages, site)) as details:
+        read = partial(completed, details=details)
+        store = partial(_append_by_outcome, read, out_dir, COURSES, REJECTED_HEADERS)
+        arrivals.run(headers, store, _checkpoint(out_dir, COURSES))
     return _read(spark, out_dir, COURSES)
 
 
+def stream_fetch_courses(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    site: Site = DEFAULT_SITE,
+    arrivals: Arrivals = AVAILABLE_FILES,
+    policy: RetryPolicy = REPLAY_POLICY,
+    source: PageSource = RECORDINGS,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Request a course page when its URL is first queued, and append each new header's course.
+
+    A page is stored and parsed once. Later headers with its URL reuse that answer, even a failure.
+    Returns the loaded courses together with the headers that were set aside.
+    """
+    out_dir = output_folder(spark, out_dir)
+    pages = PageStore(spark, table_path(out_dir, "course_pages"))
+    transport = transport or source.transport(spark, data_dir)
+
+    def fetch_and_complete(batch_id: int, headers: DataFrame) -> DataFrame:
+        urls, label = headers.select(F.col("course_url").alias("url")), f"batch-{batch_id}"
+        pages.fetch_new(urls, transport, policy, label)
+        _append(out_dir, PAGE_ANSWERS, read_answers(pages.read(label), site), batch_id)
+        answered = salted_join(headers, _read(spark, out_dir, PAGE_ANSWERS), "course_url", "left")
+        return answered.withColumn("loaded_code", F.coalesce("detail_code", "course_code"))
+
+    def store(batch: DataFrame, batch_id: int) -> bool:
+        read = partial(fetch_and_complete, batch_id)
+        return _append_by_outcome(read, out_dir, FETCHED_COURSES, FAILED_HEADERS, batch, batch_id)
+
+    queued = listed_headers(arrivals.read(spark, data_dir, "scraped_rows"), site).select(HEADER)
+    arrivals.run(first_seen(queued, HEADER), store, _checkpoint(out_dir, FETCHED_COURSES))
+    failed = _read(spark, out_dir, FAILED_HEADERS).withColumnRenamed("reason", "outcome")
+    return _read(spark, out_dir, FETCHED_COURSES).unionByName(failed, allowMissingColumns=True)
+
+
 def _append_by_outcome(
     read: Callable[[DataFrame], DataFrame],
     out_dir: str,
@@ -129,9 +186,7 @@ def _append(out_dir: str, table: Table, rows: DataFrame, batch_id: int) -> bool:
 
 
 def _read(spark: SparkSession, out_dir: str, table: Table) -> DataFrame:
-    path = f"{out_dir}/{table.name}"
-    Folder(spark, path).create()
-    return spark.read.schema(table.schema).parquet(path)
+    return read_loads(spark, f"{out_dir}/{table.name}", table.schema).drop("load")
 
 
 def _checkpoint(out_dir: str, table: Table) -> str:

@@ -12,7 +12,7 @@ from pagelake.plans.courses import read_details
 from pagelake.plans.site import DEFAULT_SITE, Site
 from pagelake.sinks.folders import KeyedTable
 from pagelake.sources.fetch import TIMEOUT
-from pagelake.streaming.runner import AVAILABLE_FILES, Arrivals, first_seen
+from pagelake.streaming.runner import AVAILABLE_FILES, Arrivals
 from pagelake.workspace import output_folder
 
 HEALTH_WINDOW = "10 minutes"
@@ -61,7 +61,8 @@ def health_by_window(fetch_log: DataFrame) -> DataFrame:
     timed_out = F.col("error_kind").eqNullSafe(TIMEOUT)
     window_start = F.window("started_at", HEALTH_WINDOW)["start"]
     return (
-        first_seen(fetch_log.drop("request_id", "url", "body_bytes"), ["attempt_id"])
+        fetch_log.drop("request_id", "url", "body_bytes")
+        .dropDuplicates(["attempt_id"])
         .groupBy("run_id", window_start.alias("window_start"))
         .agg(
             F.count("*").alias("attempts"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from pagelake.sources.tables import read_arrivals
 
@@ -43,9 +44,16 @@ class Arrivals:
             if not store(batch, batch_id):
                 batch.count()
 
+        self._follow(stream.writeStream.outputMode(output_mode).foreachBatch(process), checkpoint)
+
+    def append(self, stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+        """Append every row exactly once through Spark's file sink; return what the folder has."""
+        self._follow(stream.writeStream.format("parquet").option("path", path), checkpoint)
+        return stream.sparkSession.read.schema(stream.schema).parquet(path)
+
+    def _follow(self, writer: DataStreamWriter, checkpoint: str) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
-        query = writer.foreachBatch(process).start(checkpointLocation=checkpoint)
+        query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
@@ -56,7 +64,7 @@ AVAILABLE_FILES = Arrivals()
 
 
 def first_seen(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key, in the batch that first sees it."""
+    """One row per key, in the batch that first sees it, where a key may repeat very often."""
     return thinned(stream, keys).dropDuplicates(keys)
 
 

@@ -5,10 +5,11 @@ Each public method of :class:`PlainSite` is named after the job whose rows it gi
 
 import re
 from collections import Counter, defaultdict
+from importlib.resources import files
 from itertools import pairwise
 
 from tests.support.pages import BASE
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, run_sql
 from tests.support.tree import parse
 
 ENTRY = "div>div>div>div>div>ul>li>div"
@@ -328,6 +329,46 @@ class PlainSite:
             elif reason != "ok":
                 yield code, name, url, reason, False, None, None, None
 
+    def _stated(self, name, **rewritten):
+        """The rows of a job's SQL, with some of its tables replaced by other relations."""
+        sql = files("pagelake").joinpath(name).read_text(encoding="utf-8")
+        for table, relation in rewritten.items():
+            sql = sql.replace(f"FROM {table}", f"FROM {relation}")
+        return run_sql(sql, self._data_dir).fetchall()
+
+    def _replayed(self):
+        """Attempts, status, error, outcome, code and details of every listed URL in a replay."""
+        listed = f"SELECT course_url[{len(BASE) + 1}:] FROM stored_curricula"
+        links = f"(SELECT href FROM scraped_rows UNION {listed})"
+        answers = defaultdict(lambda: (3, None, "client_error", "missing_page", *[None] * 6))
+        for url, *request, _ in self._stated("plans/fetch_pages.sql", scraped_rows=links):
+            html = self._latest["course"].get(url, {}).get("html")
+            outcome, values = details({"status": request[1], "html": html})
+            answers[url] = *request, outcome, *values
+        return answers
+
+    def recrawl_courses(self):
+        passes = {row[2]: 2 for row in self.replay_rejected_courses()}
+        passes |= {row[0]: 1 for row in self._stated("monitoring/recrawl_frontier.sql")}
+        stored = {row[3]: (row[2], *row[4:]) for _, row in self._stored("stored_courses")}
+        answers = self._replayed()
+        for url, pass_no in passes.items():
+            request, fields = answers[url][:4], answers[url][5:]
+            if request[3] != "ok":
+                yield url, pass_no, *request, "failed", *stored.get(url, fields)
+            elif url not in stored:
+                yield url, pass_no, *request, "inserted", *fields
+            else:
+                action = "unchanged" if fields == stored[url] else "updated"
+                yield url, pass_no, *request, action, *fields
+
+    def stream_fetch_courses(self):
+        answers = self._replayed()
+        for code, name, url in self._queued_headers():
+            request, (detail_code, *fields) = answers[url][:4], answers[url][4:]
+            loaded_code = (detail_code or code) if request[3] == "ok" else None
+            yield code, name, url, *request, loaded_code, *fields
+
     def upsert_courses(self):
         target = {row[3]: row for _, row in self._stored("stored_courses")}
         crawled = sorted(self.tables["courses"], key=lambda row: row[:2], reverse=True)

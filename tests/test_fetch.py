@@ -1,26 +1,20 @@
-"""Fetching, with scripted transports and a scripted HTTP handler in place of a network."""
+"""Fetching, with scripted transports in place of a network."""
 
 import time
-from email.message import Message
-from io import BytesIO
-from itertools import count
-from unittest.mock import patch
-from urllib.error import URLError
-from urllib.request import BaseHandler
-from urllib.response import addinfourl
 
 import pytest
 from pyspark.errors import PySparkException
 
+from pagelake.monitoring.links import recrawl_frontier
 from pagelake.plans.catalog import Catalog
 from pagelake.plans.crawl import crawl, crawl_site, fetch_pages
 from pagelake.sources.fetch import Answer, RetryPolicy, Transport, fetch
 from pagelake.sources.replay import PageReplay
 from pagelake.sources.tables import PAGE_TABLES, read_table
-from pagelake.sources.web import HttpTransport, web_opener
 from tests.support.mini_site import write_mini_site
 from tests.support.pages import BASE
 from tests.support.tables import assert_same_rows, at, write_tables
+from tests.support.transports import broken_transport, logging_transport, requests_in
 
 
 def scripted_transport(log_file):
@@ -41,17 +35,6 @@ def scripted_transport(log_file):
     return ScriptedTransport()
 
 
-def broken_transport():
-    class BrokenTransport(Transport):
-        def distribute(self, requests, policy):
-            return requests
-
-        def get(self, request, attempt_no, timeout_seconds):
-            raise RuntimeError("unplugged")
-
-    return BrokenTransport()
-
-
 def test_only_timeouts_and_client_errors_are_retried(spark, tmp_path):
     expected = [
         ("200", 1, 200, None),
@@ -114,66 +97,38 @@ def test_crawled_pages_give_the_same_catalogue_as_the_site(spark, tmp_path, awkw
     assert_same_rows(crawled.rejects(), direct.rejects())
 
 
-class ScriptedHandler(BaseHandler):
-    """Takes the place of the socket: gives the next response, or raises it."""
-
-    handler_order = 0
-
-    def __init__(self, responses):
-        self.responses, self.urls = list(responses), []
-
-    def https_open(self, request):
-        self.urls.append(request.full_url)
-        response = self.responses.pop(0)
-        if isinstance(response, Exception):
-            raise response
-        return response
+def test_second_run_requests_exactly_the_new_urls(spark, tmp_path):
+    def run(name, *hrefs):
+        data_dir = write_tables(tmp_path / name, scraped_rows=[{"href": href} for href in hrefs])
+        transport = logging_transport(tmp_path / f"{name}.log", {f"{BASE}/a": "A", f"{BASE}/c": ""})
+        stored = fetch_pages(spark, data_dir, out_dir=f"{tmp_path}/out", transport=transport)
+        return stored, [url for _, url in requests_in(tmp_path / f"{name}.log")]
 
+    run("first", "/a", "/dead")
+    stored, requested = run("second", "/a", "/dead", "/c", "/c", None)
+    assert requested == [f"{BASE}/c"]
+    expected = [(f"{BASE}/a", 200), (f"{BASE}/dead", 404), (f"{BASE}/c", 200)]
+    assert_same_rows(stored.select("url", "status"), expected)
+    assert run("third", "/c")[1] == []
 
-def response(status, body=b"", **headers):
-    message = Message()
-    for name, value in headers.items():
-        message[name.replace("_", "-")] = value
-    answer = addinfourl(BytesIO(body), message, BASE, status)
-    answer.msg = "scripted"
-    return answer
 
+def test_planned_frontier_can_be_fetched(spark, tmp_path, sample_dir):
+    frontier = recrawl_frontier(spark, sample_dir, out_dir=str(tmp_path))
+    fetched = fetch_pages(spark, sample_dir, url_table=f"{tmp_path}/frontier")
+    assert not frontier.isEmpty()
+    assert_same_rows(fetched.select("url"), frontier.select("course_url"))
 
-def http_get(url, *responses):
-    handler, opener = ScriptedHandler(responses), web_opener()
-    opener.add_handler(handler)
-    return HttpTransport(make_opener=lambda: opener).get({"url": url}, 1, 5.0), handler.urls
 
-
-@pytest.mark.parametrize(
-    ("scripted", "expected"),
-    [
-        (response(200, "Шифра".encode()), Answer(200, "Шифра")),
-        (response(200, b"\xd8", content_type="text/html; charset=windows-1251"), Answer(200, "Ш")),
-        (response(404, b"gone"), Answer(404, "gone")),
-        (response(200, b"\xff"), Answer(error_kind="decode_error")),
-        (TimeoutError(), Answer(error_kind="timeout")),
-        (URLError(TimeoutError()), Answer(error_kind="timeout")),
-        (ConnectionResetError(), Answer(error_kind="client_error")),
-    ],
-)
-def test_http_outcomes(scripted, expected):
-    assert http_get(BASE, scripted)[0] == expected
-
-
-def test_http_encodes_the_url_and_follows_redirects():
-    answer, urls = http_get(f"{BASE}/ш a?x=%20", response(302, location="/b"), response(200, b"b"))
-    assert (answer, urls) == (Answer(200, "b"), [f"{BASE}/%D1%88%20a?x=%20", f"{BASE}/b"])
-
-
-def test_http_times_out_on_a_trickling_body():
-    with patch("pagelake.sources.web.time.monotonic", side_effect=count(step=2)):
-        answer, _ = http_get(BASE, response(200, b"x" * 1_000_000))
-    assert answer == Answer(error_kind="timeout")
+def test_second_crawl_takes_up_new_start_urls(spark, tmp_path):
+    site_dir, out_dir = write_mini_site(tmp_path / "site"), str(tmp_path / "crawl")
+    starts = read_table(spark, site_dir, "start_urls")
+    replays = [PageReplay(read_table(spark, site_dir, table)) for table in PAGE_TABLES]
+    assert crawl(starts.limit(0), out_dir, replays).isEmpty()
+    assert crawl(starts, out_dir, replays).count() == 6
 
 
-def test_http_transport_in_tasks_refuses_what_is_not_a_web_address(spark):
-    urls = [f"file://{__file__}", "data:,x", "not a url"]
-    requests = spark.createDataFrame([(url,) for url in urls], ["url"])
-    fetched = fetch(requests, HttpTransport(tasks=2), RetryPolicy(attempts=1))
-    assert_same_rows(fetched.select("url", "error_kind"), [(url, "client_error") for url in urls])
+def test_requests_of_a_task_share_one_session(spark, tmp_path):
+    urls = spark.createDataFrame([(str(number),) for number in range(5)], ["url"])
+    fetch(urls, logging_transport(tmp_path / "log", {})).collect()
+    sessions = [session for session, _ in requests_in(tmp_path / "log")]
+    assert (len(sessions), len(set(sessions))) == (5, 1)

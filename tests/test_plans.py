@@ -9,28 +9,36 @@ from pagelake.jobs import JOBS
 from pagelake.operators.extract import records
 from pagelake.operators.fields import Text
 from pagelake.operators.latest import newest_version
-from pagelake.operators.pages import pages_at, spread
+from pagelake.operators.pages import spread
 from pagelake.plans.catalog import Catalog
 from pagelake.plans.courses import read_courses
 from pagelake.plans.curricula import read_curricula
 from pagelake.plans.programs import read_programs
 from pagelake.plans.schemas import HEADER
+from pagelake.plans.site import DEFAULT_SITE
 from pagelake.sources.fetch import DEFAULT_POLICY
 from pagelake.sources.replay import LogReplay
-from pagelake.sources.tables import read_table
+from pagelake.sources.tables import read_arrivals, read_table
+from pagelake.streaming.ingest import new_sections
 
 
 @pytest.fixture
 def plan_of(capsys, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
 
-    def explain(rows):
-        rows.explain()
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
 
 
+def steps_that_move_html(formatted_plan):
+    steps = re.findall(r"\) (?:\w*Exchange|Sort)\b.*\nInput.*", formatted_plan)
+    assert steps
+    return [step for step in steps if re.search(r"\bhtml#", step)]
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -52,7 +60,8 @@ def test_job_parses_its_pages_once(spark, awkward_dir, plan_of, name):
     assert re.findall(r"\w+EvalPython", plan) == ["ArrowEvalPython"]
 
 
-def test_each_hop_parses_its_pages_once(spark, awkward_dir, plan_of):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_each_hop_parses_its_pages_once_where_they_are_scanned(spark, awkward_dir, plan_of):
     catalog = Catalog.from_folder(spark, awkward_dir)
     hops = (
         read_programs(catalog.start_urls, catalog.index_pages, catalog.site),
@@ -60,6 +69,21 @@ def test_each_hop_parses_its_pages_once(spark, awkward_dir, plan_of):
         read_courses(catalog.curricula().select(HEADER), catalog.course_pages, catalog.site),
     )
     assert [plan_of(hop).count("EvalPython") for hop in hops] == [1, 1, 1]
+    assert [steps_that_move_html(plan_of(hop, "formatted")) for hop in hops] == [[], [], []]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    "name", ["extract_from_sql", "course_extra_fields", "selector_coverage", "relearn_selectors"]
+)
+def test_current_pages_are_picked_without_moving_html(spark, awkward_dir, plan_of, name):
+    assert steps_that_move_html(plan_of(JOBS[name](spark, awkward_dir), "formatted")) == []
+
+
+def test_arriving_page_goes_to_python_once_and_no_further(spark, awkward_dir, plan_of):
+    sections = new_sections(read_arrivals(spark, awkward_dir, "program_pages", 1), DEFAULT_SITE)
+    assert re.findall(r"\w*(?:Python|InArrow)", plan_of(sections)) == ["ArrowEvalPython"]
+    assert steps_that_move_html(plan_of(sections, "formatted")) == []
 
 
 def test_filter_after_extraction_reaches_the_scan(spark, awkward_dir, plan_of):
@@ -69,16 +93,6 @@ def test_filter_after_extraction_reaches_the_scan(spark, awkward_dir, plan_of):
     assert plan.count("EvalPython") == 1
 
 
-@pytest.mark.parametrize(("broadcast_limit", "filtered_first"), [("10m", True), ("-1", False)])
-def test_few_links_filter_the_pages_before_their_shuffle(
-    spark, awkward_dir, settings, plan_of, broadcast_limit, filtered_first
-):
-    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    starts, pages = (read_table(spark, awkward_dir, t) for t in ("start_urls", "index_pages"))
-    plan = plan_of(pages_at(starts, "url", pages))
-    assert (plan.index("LeftSemi") > plan.index("partial_max_by")) == filtered_first
-
-
 @pytest.mark.parametrize("name", ["prerequisite_edges", "professor_workload", "orphan_rows"])
 def test_long_descriptions_are_not_read_without_need(spark, awkward_dir, plan_of, name):
     assert "course_content" not in plan_of(JOBS[name](spark, awkward_dir))

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pagelake.files import Folder
-from pagelake.sinks.folders import KeyedTable, VersionedTable, append_once
+from pagelake.sinks.folders import KeyedTable, VersionedTable, append_once, read_loads
 from pagelake.sinks.tables import Table, TableColumn
 from pagelake.sinks.warehouse import LoadReport, Target
 from tests.support.tables import assert_same_rows
@@ -118,21 +118,55 @@ def test_iceberg_load_is_recognized_by_its_snapshot_property(spark, notes):
     option.assert_called_once_with("snapshot-property.pagelake-load", "tuesday")
 
 
+def test_iceberg_table_is_created_and_appended_to(spark, notes):
+    history = spark.sql("SELECT 7 AS snapshot_id, 1 AS made_current_at")
+    warehouse = Target(namespace="lake.raw", table_format="iceberg").open(spark)
+    with (
+        patch.object(spark, "sql") as sql,
+        patch.object(spark, "table", return_value=history),
+        patch.object(type(notes), "writeTo", autospec=True) as write_to,
+    ):
+        write_to.return_value.append.side_effect = lambda: write_to.call_args.args[0].collect()
+        warehouse.ensure(NOTES)
+        report = warehouse.append(NOTES, notes)
+    assert sql.call_args.args[0] == (
+        "CREATE TABLE IF NOT EXISTS `lake`.`raw`.`notes` (`id` int NOT NULL COMMENT "
+        "'The note\\'s number', `text` string COMMENT '') USING iceberg"
+    )
+    rows, identifier = write_to.call_args.args
+    assert (rows.columns, identifier) == (["id", "text"], "`lake`.`raw`.`notes`")
+    assert report == LoadReport("notes", True, 2, 7)
+
+
+def test_named_and_unnamed_loads_share_a_table(warehouse, notes):
+    warehouse.append(NOTES, notes)
+    warehouse.append_once(NOTES, "monday", lambda: notes)
+    warehouse.append(NOTES, notes)
+    assert_same_rows(warehouse.read(NOTES), [(1, "a"), (2, None)] * 3)
+
+
 def test_append_once_ignores_a_failed_attempt(spark, tmp_path, failing):
     with pytest.raises(PySparkException, match="lost"):
         append_once(spark, str(tmp_path), "load", lambda: failing)
     assert append_once(spark, str(tmp_path), "load", lambda: spark.range(8))
-    assert_same_rows(spark.read.parquet(str(tmp_path)), spark.range(8))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(n, "load") for n in range(8)])
+
+
+def test_load_appears_whole_through_one_rename(spark, tmp_path):
+    def visible():
+        return read_loads(spark, str(tmp_path), "id bigint").count()
 
+    def rows():
+        return spark.range(40, numPartitions=20)
 
-def test_append_once_finishes_an_interrupted_move(spark, tmp_path):
-    with patch.object(Folder, "move_data_files", side_effect=OSError), pytest.raises(OSError):
-        append_once(spark, str(tmp_path), "load", lambda: spark.range(8, numPartitions=4))
-    moved_before_the_stop = next(tmp_path.rglob("part-*"))
-    moved_before_the_stop.rename(tmp_path / moved_before_the_stop.name)
+    with patch.object(Folder, "rename", side_effect=OSError), pytest.raises(OSError):
+        append_once(spark, str(tmp_path), "load", rows)
+    assert visible() == 0
 
-    assert not append_once(spark, str(tmp_path), "load", pytest.fail)
-    assert_same_rows(spark.read.parquet(str(tmp_path)), spark.range(8))
+    with patch.object(Folder, "rename", autospec=True, side_effect=Folder.rename) as rename:
+        assert append_once(spark, str(tmp_path), "load", rows)
+        assert not append_once(spark, str(tmp_path), "load", pytest.fail)
+    assert (rename.call_count, visible()) == (1, 40)
 
 
 @pytest.mark.parametrize("name", ["", "../up", "_hidden", ".hidden", "a b"])

@@ -5,14 +5,17 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pagelake.files import Folder
 from pagelake.jobs import JOBS
 from pagelake.session import STREAMING_SETTINGS
 from pagelake.sinks.folders import Commits
 from pagelake.sources.tables import table_path
+from pagelake.streaming import ingest
 from pagelake.streaming.runner import Arrivals
 from tests.support.pages import BASE
 from tests.support.plain_catalog import PlainSite
 from tests.support.tables import assert_same_rows, at, read_rows, write_file
+from tests.support.transports import logging_transport, requests_in
 
 
 @pytest.fixture
@@ -31,18 +34,27 @@ def run(spark, settings, tmp_path, awkward_dir):
     """A function that runs a streaming job until the inbox is empty, a file per batch."""
     settings(STREAMING_SETTINGS)
     arrivals = Arrivals(str(tmp_path / "inbox"), files_per_batch=1)
-    return lambda name: JOBS[name](spark, awkward_dir, out_dir=f"{tmp_path}/out", arrivals=arrivals)
+
+    def run_job(name, **options):
+        out_dir = f"{tmp_path}/out"
+        return JOBS[name](spark, awkward_dir, out_dir=out_dir, arrivals=arrivals, **options)
+
+    return run_job
 
 
 def crash_after_first_write(run, name):
     """Stop the stream when its sink has committed a batch but its checkpoint has not."""
-    write = Commits.write
 
-    def write_then_fail(*arguments):
-        write(*arguments)
-        raise OSError("power cut")
+    def failing_after(owner, method):
+        commit = getattr(owner, method)
+
+        def commit_then_fail(*arguments):
+            commit(*arguments)
+            raise OSError("power cut")
+
+        return patch.object(owner, method, commit_then_fail)
 
-    with patch.object(Commits, "write", write_then_fail):
+    with failing_after(Commits, "write"), failing_after(Folder, "rename"):
         with pytest.raises(StreamingQueryException, match="power cut"):
             run(name)
 
@@ -52,7 +64,7 @@ def crash_after_first_write(run, name):
     [
         ("stream_courses", "program_pages"),
         ("stream_curricula", "program_pages"),
-        ("stream_course_headers", "scraped_rows"),
+        ("stream_fetch_courses", "scraped_rows"),
         ("stream_upsert_course_details", "course_pages"),
     ],
 )
@@ -75,7 +87,50 @@ def test_rejects_are_set_aside(spark, tmp_path, awkward_dir, arrive, run, name,
     run(name)
     expected = list(getattr(PlainSite(awkward_dir), f"{name}_rejects")())
     assert expected
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{folder}"), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{folder}").drop("load"), expected)
+
+
+def test_headers_are_not_doubled_when_a_stored_batch_runs_again(tmp_path, awkward_dir, arrive, run):
+    rows = read_rows(awkward_dir, "scraped_rows")
+    arrive("scraped_rows", rows[::2])
+    run("stream_course_headers")
+    # As after a crash: the sink has the batch, but the checkpoint has no record of its end.
+    for record in list((tmp_path / "out/checkpoints/course_headers/commits").iterdir()):
+        record.unlink()
+    arrive("scraped_rows", rows[1::2] + rows[::4])
+    assert_same_rows(run("stream_course_headers"), PlainSite(awkward_dir).stream_course_headers())
+
+
+def test_batches_of_courses_do_not_read_the_course_pages(awkward_dir, arrive, run, monkeypatch):
+    files_read, completed = [], ingest.completed
+
+    def watched(headers, details):
+        courses = completed(headers, details)
+        files_read.append(courses.inputFiles())
+        return courses
+
+    monkeypatch.setattr(ingest, "completed", watched)
+    for half in (0, 1):
+        arrive("program_pages", read_rows(awkward_dir, "program_pages")[half::2])
+    run("stream_courses")
+    assert len(files_read) == 2 and "course_pages.parquet" not in str(files_read)
+
+
+def test_url_is_requested_once_across_batches_and_a_crash(tmp_path, arrive, run):
+    def queued(name, href):
+        return {"item_id": 1, "code_text": "A", "name_text": name, "href": href}
+
+    def run_live(name):
+        return run(name, transport=logging_transport(tmp_path / "log", {f"{BASE}/a": "<p>"}))
+
+    arrive("scraped_rows", [queued("first", "/a"), queued("first", "/dead")])
+    crash_after_first_write(run_live, "stream_fetch_courses")
+    arrive("scraped_rows", [queued("second", href) for href in ("/a", "/dead", "/new")])
+    outcomes = run_live("stream_fetch_courses").groupBy("course_url", "outcome").count()
+    expected = [("/a", "no_match", 2), ("/dead", "http_status", 2), ("/new", "http_status", 1)]
+    assert_same_rows(outcomes, [(BASE + href, *rest) for href, *rest in expected])
+    requested = sorted(url for _, url in requests_in(tmp_path / "log"))
+    assert requested == [BASE + href for href, *_ in expected]
 
 
 def test_late_attempts_update_their_window(arrive, run):
