@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -16,13 +16,13 @@ _CONVERTERS = {str: str, int: int, float: float, datetime: datetime.fromisoforma
 _CONVERTERS |= {kind | None: convert for kind, convert in _CONVERTERS.items()}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, then show or save its result."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pagelake").setLevel(logging.INFO)
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     keywords = job_keywords(job, vars(options))
     spark = build_session(f"pagelake {options.job}", {**STREAMING_SETTINGS, **dict(options.conf)})
     try:
@@ -35,11 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         drop_intermediates(spark)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="pagelake", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
