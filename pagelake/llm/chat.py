@@ -100,7 +100,9 @@ class PartVisitor:
         return piece("document", F.lit("<document>"), part["uri"], tokens)
 
 
-def piece(kind: str, text: Column, uri: Column | None = None, tokens: Column | None = None) -> Column:
+def piece(
+    kind: str, text: Column, uri: Column | None = None, tokens: Column | None = None
+) -> Column:
     """A stretch of the formatted text. It is an attachment if it has ``tokens``."""
     return F.struct(
         text.alias("text"),
@@ -153,8 +155,8 @@ def format_conversations(
         .withColumn("pieces", _with_offsets(pieces))
     )
 
-    def picked(flags: Column, *names: str) -> Column:
-        return F.transform(flags, lambda p: F.struct(*(p[name].alias(name) for name in names)))
+    def picked(chosen: Column, *names: str) -> Column:
+        return F.transform(chosen, lambda p: F.struct(*(p[name].alias(name) for name in names)))
 
     attachments = F.filter(pieces, lambda p: p["tokens"].isNotNull())
     return segments.select(

@@ -86,9 +86,11 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, search: PhraseSearch = PhraseSearch()
 ) -> DataFrame:
     """The documents without any benchmark phrase. What surrounds one often gives its answer."""
-    return keeping_columns(
-        documents, lambda rows: find_contamination(rows, benchmark, search).where("NOT contaminated")
-    )
+
+    def step(rows: DataFrame) -> DataFrame:
+        return find_contamination(rows, benchmark, search).where("NOT contaminated")
+
+    return keeping_columns(documents, step)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
@@ -144,7 +146,8 @@ class _Phrases:
         text, phrase = np.unique([text, phrase], axis=1)
         starts = self.item_bounds[phrase]
         counts = self.item_bounds[phrase + 1] - starts
-        text, item = np.unique([np.repeat(text, counts), self.items[ranges(starts, counts)]], axis=1)
+        items = self.items[ranges(starts, counts)]
+        text, item = np.unique([np.repeat(text, counts), items], axis=1)
         return text, self.item_ids.take(item)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagelake.llm.arrays import structs_of
 from pagelake.sources.tables import table_path
 
 SCHEMAS = {
@@ -54,7 +55,7 @@ def text_function(
         parts = []
         for rows in slices(columns[0], slice_bytes):
             fields = function(*(column[rows] for column in columns))
-            parts.append(pa.StructArray.from_arrays([fields[n] for n in result.names], result.names))
+            parts.append(structs_of(**{name: fields[name] for name in result.names}))
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, result)

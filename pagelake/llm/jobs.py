@@ -105,14 +105,16 @@ def with_text_parts(turns: DataFrame) -> DataFrame:
     return turns.withColumn("parts", F.array(content_part("text", text=F.col("text"))))
 
 
-def secret_scan(spark: SparkSession, data_dir: str, rules: SecretRules = SecretRules()) -> DataFrame:
+def secret_scan(
+    spark: SparkSession, data_dir: str, rules: SecretRules = SecretRules()
+) -> DataFrame:
     """Report where each document has credentials. It is one repository, owned by its source.
 
     All matches of the generic kinds are counted, and ``base_sha256`` is a digest of their spans.
     ``spans`` adds the live matches of the other kinds, and ``live_spans`` has only live ones.
     """
     generic = [kind.name for kind in GENERIC_KINDS]
-    is_generic = F.filter("secrets", lambda secret: secret["kind"].isin(generic))
+    base = F.filter("secrets", lambda secret: secret["kind"].isin(generic))
     reported = F.filter("secrets", lambda s: s["kind"].isin(generic) | (s["verdict"] == LIVE))
 
     def having(field: str, value: str) -> Column:
@@ -121,7 +123,7 @@ def secret_scan(spark: SparkSession, data_dir: str, rules: SecretRules = SecretR
     return find_secrets(read_corpus_table(spark, data_dir), "doc_id", "source", rules).select(
         "doc_id",
         *(_count(having("kind", name)).alias(f"n_{name}") for name in generic),
-        F.sha2(_spans(is_generic, "kind", "start", "end"), 256).alias("base_sha256"),
+        F.sha2(_spans(base, "kind", "start", "end"), 256).alias("base_sha256"),
         _spans(reported, "kind", "start", "end").alias("spans"),
         _spans(having("verdict", LIVE), "kind", "start", "end").alias("live_spans"),
         _count(having("verdict", EXAMPLE)).alias("n_examples"),
@@ -132,8 +134,7 @@ def quality_rules(
     spark: SparkSession, data_dir: str, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Measure every document, count its lines that are not prose and say whether to keep it."""
-    documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    return clean_lines(documents, rules).select(
+    return clean_lines(read_corpus_table(spark, data_dir), rules).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "removed_chars"),
         *("n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines"),

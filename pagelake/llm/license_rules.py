@@ -60,7 +60,7 @@ TEXTS = _rules(
     ("lgpl-3.0", "incorporates", f"{LGPL} incorporates the terms and conditions of version 3"),
     ("gfdl", "textbook", f"the purpose of this {L} is to make a manual textbook or other"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
-    ("epl", "eclipse", f"accompanying program is provided under the terms of this eclipse public {L}"),
+    ("epl", "eclipse", f"program is provided under the terms of this eclipse public {L}"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("cc0-1.0", "waived", "has waived all copyright and related or neighbou?ring rights"),
@@ -79,7 +79,7 @@ TEXTS = _rules(
     ("fair", "instrument", "usage of the works is permitted provided that this instrument"),
     ("upl-1.0", "lrgrwrks", "listed in the lrgrwrks txt file"),
     ("commons-clause", "sell", f"the {L} does not grant to you the right to sell the software"),
-    ("elastic-2.0", "hosted", "provide the software to third parties as a hosted or managed service"),
+    ("elastic-2.0", "hosted", "the software to third parties as a hosted or managed service"),
 )
 
 # The notices that licences ask their users to attach, and the addresses of their texts.

@@ -62,11 +62,10 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     with_line_feeds = F.transform(spans, lambda span: span.withField("end", span["end"] + 1))
     terminated = F.concat("text", F.lit("\n")).cast("binary")
     remainder = cut_spans(terminated, with_line_feeds, "binary").cast("string")
-    text = F.when(F.size(spans) > 0, F.regexp_replace(remainder, r"\n\z", "")).otherwise(
-        F.col("text")
-    )
-    removed_chars = F.coalesce(F.length("text") - F.length(text), F.lit(0)).cast("bigint")
-    return marked.withColumns({"text": text, "removed_spans": spans, "removed_chars": removed_chars})
+    text = F.when(F.size(spans) > 0, F.regexp_replace(remainder, r"\n\z", ""))
+    text = text.otherwise(F.col("text"))
+    removed = F.coalesce(F.length("text") - F.length(text), F.lit(0)).cast("bigint")
+    return marked.withColumns({"text": text, "removed_spans": spans, "removed_chars": removed})
 
 
 def drop_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

@@ -33,8 +33,9 @@ class Mixture:
     epochs: float = 1.0
     seed: int = 0
 
-    def __post_init__(self):
-        if not all(0 <= value < math.inf for value in (self.epochs, *(self.weights or {}).values())):
+    def __post_init__(self) -> None:
+        amounts = self.epochs, *(self.weights or {}).values()
+        if not all(0 <= amount < math.inf for amount in amounts):
             raise ValueError("Weights and epochs must be finite and not negative")
 
 

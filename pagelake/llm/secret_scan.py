@@ -61,7 +61,7 @@ FORMAT_KINDS = (
 )
 
 # What people type where a secret is to be filled in.
-_PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|xxxx|123456"
+_FILLER_WORDS = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|xxxx|123456"
 
 
 @dataclass(frozen=True)
@@ -105,9 +105,8 @@ def find_secrets(
         verdict.alias("verdict"),
     )
     in_order = F.sort_array(F.collect_set(F.struct("start", "rule", secret.alias("secret"))))
-    found = (
-        candidates.join(spread, "fingerprint").groupBy("key").agg(in_order["secret"].alias("secrets"))
-    )
+    by_document = candidates.join(spread, "fingerprint").groupBy("key")
+    found = by_document.agg(in_order["secret"].alias("secrets"))
     return with_results(documents, found).withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
@@ -128,7 +127,7 @@ def _candidates(documents: DataFrame, repository: str, owner: str, rules: Secret
         F.col("values").alias("value"),
     )
     value = F.col("piece.value")
-    looks_random = ~value.rlike(_PLACEHOLDER_WORDS) & (
+    looks_random = ~value.rlike(_FILLER_WORDS) & (
         F.size(F.array_distinct(F.split(value, ""))) >= rules.min_distinct_chars
     )
     matches = (

@@ -114,7 +114,8 @@ class WordPieceCounter:
             is_split = (places == ends) & (nodes == _CONTINUING)
             lengths[word[is_split]] = popped[is_split]
             left = np.flatnonzero(~is_split & (nodes != _NOWHERE))
-            word, nodes, popped, places, ends = (a[left] for a in (word, nodes, popped, places, ends))
+            word, nodes, popped = word[left], nodes[left], popped[left]
+            places, ends = places[left], ends[left]
         for number, node, count, place, end in np.c_[word, nodes, popped, places, ends].tolist():
             lengths[number] = self._finish(words.data[place:end], node, count)
         return lengths

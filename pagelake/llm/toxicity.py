@@ -6,10 +6,10 @@ stretches decides the document's score.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ _MAX_BACKGROUND = -0.01
 _PRIOR_CURVE = np.array([-3.0, 2.0])
 _PRIOR_PRECISION = 0.1
 
+_Values = TypeVar("_Values", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -144,7 +146,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``text`` and ``toxic`` of the sample. Of near copies one is used, or their words would tell."""
+    """``text`` and ``toxic`` of the sample. Near copies count once, like one text."""
     sample = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
@@ -204,7 +206,8 @@ class _Counts:
         is_word = features.to_numpy() != stems.to_numpy()
         stem = pc.index_in(stems, features).fill_null(-1).to_numpy()
         inherits = is_word & (stem >= 0) & telling[stem]
-        centre = np.where(inherits, ((toxic + prior * share) / (toxic + clean + prior))[stem], share)
+        posterior = (toxic + prior * share) / (toxic + clean + prior)
+        centre = np.where(inherits, posterior[stem], share)
         odds = (toxic + prior * centre) / (clean + prior * (1 - centre)) * (1 - share) / share
 
         listed = telling | inherits
@@ -219,8 +222,15 @@ def _share(toxic: int, clean: int) -> float:
     return (toxic + 1) / (toxic + clean + 2)
 
 
-def _is_telling(toxic, clean, share: float, min_evidence: float, training: Training, log):
-    """Whether counts depart far and surely from ``share``. Takes columns or arrays, with their log."""
+def _is_telling(
+    toxic: _Values,
+    clean: _Values,
+    share: float,
+    min_evidence: float,
+    training: Training,
+    log: Callable[[_Values], _Values],
+) -> _Values:
+    """Whether counts depart both far and surely from the toxic ``share`` of all words."""
     total, prior, tiny = toxic + clean, training.prior_count, 1e-9
     evidence = toxic * log((toxic + tiny) / (total * share + tiny))
     evidence += clean * log((clean + tiny) / (total * (1 - share) + tiny))
@@ -248,7 +258,7 @@ def _family(batch: pa.Array) -> Fields:
 
 
 def _count_features(stem_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A feature counts once per text, so that a text that repeats a word does not make it telling."""
+    """A feature counts once per text, so that no single text can make it telling."""
     for batch in batches:
         for rows in slices(batch["text"]):
             words = _words(batch["text"][rows])

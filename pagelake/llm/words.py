@@ -109,7 +109,8 @@ class Pieces:
         piece, offsets = longer[owners(bounds)], 8 * (positions(bounds) + 1)
         tails = blocks[self.starts[piece] + offsets]
         tails &= _LOW_BYTES[np.minimum(sizes[piece] - offsets, 8)]
-        hashes[longer] += np.add.reduceat(mix(tails - offsets.view(np.uint64) * GOLDEN), bounds[:-1])
+        tails -= offsets.view(np.uint64) * GOLDEN
+        hashes[longer] += np.add.reduceat(mix(tails), bounds[:-1])
         return hashes
 
     def text_of(self, pieces: np.ndarray) -> np.ndarray:
