@@ -128,10 +128,11 @@ def _pairs_across_stars(stars: DataFrame, similarity: Similarity) -> DataFrame:
 
     One of the two lies outside the bucket's largest star, so only those strays are held against
     the bucket. The work for a large family is its size times its strays, not its size squared.
+    A pair is returned by only the least of the buckets that it shares.
     """
     members = stars.select(
         F.explode("buckets").alias("bucket"),
-        F.struct("node", "star", "size", "sketch").alias("member"),
+        F.struct("node", "star", "size", "sketch", "buckets").alias("member"),
     )
     mixed_buckets = summary_by(
         members.groupBy("bucket", "member.star").count(),
@@ -155,11 +156,12 @@ def _pairs_across_stars(stars: DataFrame, similarity: Similarity) -> DataFrame:
     )
     everyone = members.select("bucket", every("rows"), own("columns"), "member", "largest")
     is_open = (stray["star"] != member["star"]) & (in_largest | (stray["node"] < member["node"]))
+    least_shared = F.array_min(F.array_intersect(stray["buckets"], member["buckets"]))
     return (
         strays.join(everyone, ["bucket", "rows", "columns"])
         .where(is_open & similarity.sketches_agree(stray, member))
+        .where(F.col("bucket") == least_shared)
         .select("stray.node", member["node"].alias("other"))
-        .distinct()
     )
 
 
