@@ -64,9 +64,8 @@ def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    suspects = materialize(
-        _shared_buckets(nodes).join(nodes.drop("buckets"), "node").join(texts, "key")
-    )
+    in_buckets = _shared_buckets(nodes).join(nodes.drop("buckets"), "node")
+    suspects = materialize(in_buckets.join(texts, "key").dropDuplicates(["key"]))
     linked = _components(suspects, similarity).join(nodes, "node").select("node", "key", "root")
     least_keys = summary_by(linked, "root", F.min("key").alias("leader"))
     leaders = nodes.join(linked.drop("key").join(least_keys, "root"), "node", "left").select(
@@ -104,7 +103,8 @@ def _components(suspects: DataFrame, similarity: Similarity) -> DataFrame:
         .join(stars.select(F.col("node").alias("other"), F.col("star").alias("target")), "other")
     )
     roots = connected_components(between_stars).withColumnRenamed("node", "star")
-    return stars.join(roots, "star", "left").select("node", F.coalesce("root", "star").alias("root"))
+    root = F.coalesce("root", "star").alias("root")
+    return stars.join(roots, "star", "left").select("node", root)
 
 
 def _hub_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -169,5 +169,5 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     """The pairs of ``node`` and ``other`` whose texts are near copies."""
     texts = suspects.select("node", "text")
     both = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
-    verdict = similarity.texts_agree(F.col("text"), F.col("other_text"))
-    return with_fields(both, F.struct(verdict.alias("linked"))).where("linked").select(pairs.columns)
+    verdict = similarity.texts_agree(F.col("text"), F.col("other_text")).alias("linked")
+    return with_fields(both, F.struct(verdict)).where("linked").select(pairs.columns)

@@ -96,3 +96,10 @@ def test_one_row_of_each_group_stays_also_with_null_and_repeated_ids(spark):
     rows = [(None, text, "a"), (3, text, "a"), (4, f"{text} more", "b"), (None, other, "a"), *kept]
     result = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA).coalesce(1))
     assert sorted(map(tuple, result.collect()), key=str) == sorted(kept, key=str)
+
+
+def test_repeated_row_with_a_near_copy_is_not_multiplied(spark):
+    text = prose(0, lines=20)
+    rows = [(3, text, "a"), (3, text, "a"), (None, f"{text} more", "b")]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert sorted(groups, key=str) == [(3, 236, 3, True), (3, 236, 3, True), (None, 237, 3, False)]
