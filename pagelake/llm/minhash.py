@@ -61,21 +61,28 @@ class Similarity:
         """A text's set of shingles: ``size``, 128-bit ``fingerprint``, ``buckets``, ``sketch``."""
         return text_function(partial(_signatures, self), _SIGNATURE)(text)
 
-    def sketches_agree(self, left: Column, right: Column) -> Column:
-        """Whether two structs of ``size`` and ``sketch`` may belong to near copies.
+    def sketch_columns(self, side: str) -> list[Column]:
+        """``size`` and ``sketch`` as plain columns of one side of a join.
 
-        The sizes tell how many shingles such a pair shares at least, and so how many samples can
-        differ at most. That bound is certain for sets that are sampled whole. Two samples that
-        flip the same bit only lower the count, which never rules a pair out.
+        Read from an array, the words would make a join condition too long for the JVM to compile.
         """
-        sizes = left["size"], right["size"]
-        shared = F.ceil((sizes[0] + sizes[1]) * self.min_percent / (100 + self.min_percent))
+        words = (F.expr(f"sketch[{n}] AS {side}_{n}") for n in range(self.sketch_words))
+        return [F.expr(f"double(size) AS {side}_size"), *words]
+
+    def sketches_agree(self, left: str, right: str) -> Column:
+        """Whether the :meth:`sketch_columns` of two sides may belong to near copies.
+
+        The sizes tell how many shingles such a pair shares at least. The sample of the larger set
+        holds the fewest of them, and the other sample has those too. That bounds the samples that
+        can differ, and is certain for sets that are sampled whole. Two samples that flip the same
+        bit only lower the count, which never rules a pair out.
+        """
+        sizes = F.col(f"{left}_size"), F.col(f"{right}_size")
+        shared = (sizes[0] + sizes[1]) * self.min_percent / (100 + self.min_percent)
         drawn = [F.least(size, F.lit(self.samples)) for size in sizes]
-        in_both = F.least(*(_fewest_drawn(shared, *side) for side in zip(sizes, drawn)))
-        odd_bits = sum(
-            F.bit_count(left["sketch"][word].bitwiseXOR(right["sketch"][word]))
-            for word in range(self.sketch_words)
-        )
+        in_both = _fewest_drawn(shared, F.greatest(*sizes), self.samples, self.min_percent / 100)
+        counts = (f"bit_count({left}_{n} ^ {right}_{n})" for n in range(self.sketch_words))
+        odd_bits = F.expr(" + ".join(counts))
         return (shared <= F.least(*sizes)) & (odd_bits <= drawn[0] + drawn[1] - 2 * in_both)
 
     def texts_agree(self, left: Column, right: Column) -> Column:
@@ -83,13 +90,16 @@ class Similarity:
         return text_function(partial(_compare, self), "linked boolean")(left, right)["linked"]
 
 
-def _fewest_drawn(marked: Column, size: Column, drawn: Column) -> Column:
-    """A lower bound for the marked ones among the shingles drawn, which are hypergeometric."""
-    mean = drawn * marked / size
-    variance = mean * (1 - marked / size) * (1 - drawn / size)
+def _fewest_drawn(marked: Column, size: Column, samples: int, least_share: float) -> Column:
+    """A lower bound for the marked shingles among those sampled, which are hypergeometric.
+
+    Their variance is taken at its greatest, for the least share that can be marked.
+    """
+    share = max(least_share, 0.5)
+    variance = samples * share * (1 - share) * (1 - samples / size)
     # The tail is heavier than a normal one where the variance is small, hence the constant.
-    likely = mean - _DEVIATIONS * F.sqrt(variance + 1)
-    return F.greatest(likely, marked - (size - drawn))
+    likely = samples * marked / size - _DEVIATIONS * F.sqrt(variance + 1)
+    return F.when(size <= samples, marked).otherwise(likely)
 
 
 def _shingle_sets(batch: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

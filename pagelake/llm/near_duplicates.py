@@ -109,16 +109,18 @@ def _components(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _hub_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` with the hubs that its sketch agrees with, as ``other``, and their reach."""
-    members = suspects.select(
-        F.explode("buckets").alias("bucket"),
-        F.struct("reach", "node", "size", "sketch").alias("member"),
+    members = suspects.select("*", F.explode("buckets").alias("bucket"))
+    central = F.max(F.struct("reach", F.col("node").alias("other"), "size", "sketch"))
+    hubs = (
+        summary_by(members, "bucket", central.alias("hub"))
+        .select("bucket", "hub.*")
+        .select("bucket", "other", "reach", *similarity.sketch_columns("other"))
     )
-    hubs = summary_by(members, "bucket", F.max("member").alias("hub"))
-    member, hub = F.col("member"), F.col("hub")
     return (
-        members.join(hubs, "bucket")
-        .where((member["node"] != hub["node"]) & similarity.sketches_agree(member, hub))
-        .select("member.node", hub["node"].alias("other"), "hub.reach")
+        members.select("bucket", "node", *similarity.sketch_columns("node"))
+        .join(hubs, "bucket")
+        .where((F.col("node") != F.col("other")) & similarity.sketches_agree("node", "other"))
+        .select("node", "other", "reach")
         .distinct()
     )
 
@@ -130,12 +132,9 @@ def _pairs_across_stars(stars: DataFrame, similarity: Similarity) -> DataFrame:
     the bucket. The work for a large family is its size times its strays, not its size squared.
     A pair is returned by only the least of the buckets that it shares.
     """
-    members = stars.select(
-        F.explode("buckets").alias("bucket"),
-        F.struct("node", "star", "size", "sketch", "buckets").alias("member"),
-    )
+    members = stars.select("*", F.explode("buckets").alias("bucket"))
     mixed_buckets = summary_by(
-        members.groupBy("bucket", "member.star").count(),
+        members.groupBy("bucket", "star").count(),
         "bucket",
         F.max(F.struct("count", "star"))["star"].alias("largest"),
         F.ceil((F.sum("count") - F.max("count")) / TILE_SIDE).alias("rows"),
@@ -144,24 +143,26 @@ def _pairs_across_stars(stars: DataFrame, similarity: Similarity) -> DataFrame:
     members = members.join(mixed_buckets, "bucket")
 
     def own(side: str) -> Column:
-        return F.pmod(F.xxhash64("member.node"), side).alias(side)
+        return F.pmod(F.xxhash64("node"), side).alias(side)
 
     def every(side: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(side) - 1)).alias(side)
 
-    stray, member = F.col("stray"), F.col("member")
-    in_largest = member["star"] == F.col("largest")
+    in_largest = (F.col("star") == F.col("largest")).alias("in_largest")
     strays = members.where(~in_largest).select(
-        "bucket", own("rows"), every("columns"), member.alias("stray")
+        *("bucket", own("rows"), every("columns"), "node", "star", "buckets"),
+        *similarity.sketch_columns("node"),
     )
-    everyone = members.select("bucket", every("rows"), own("columns"), "member", "largest")
-    is_open = (stray["star"] != member["star"]) & (in_largest | (stray["node"] < member["node"]))
-    least_shared = F.array_min(F.array_intersect(stray["buckets"], member["buckets"]))
+    everyone = members.select(
+        *("bucket", every("rows"), own("columns"), "node", "star", "buckets", in_largest),
+        *similarity.sketch_columns("other"),
+    ).withColumnsRenamed({"node": "other", "star": "other_star", "buckets": "other_buckets"})
     return (
         strays.join(everyone, ["bucket", "rows", "columns"])
-        .where(is_open & similarity.sketches_agree(stray, member))
-        .where(F.col("bucket") == least_shared)
-        .select("stray.node", member["node"].alias("other"))
+        .where("star != other_star AND (in_largest OR node < other)")
+        .where(similarity.sketches_agree("node", "other"))
+        .where("bucket = array_min(array_intersect(buckets, other_buckets))")
+        .select("node", "other")
     )
 
 

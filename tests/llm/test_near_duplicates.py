@@ -80,12 +80,15 @@ def test_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones(spark):
     rows = spark.createDataFrame(
         [(" ".join(a), " ".join(b), near) for a, b, near in pairs], ["a", "b", "near"]
     )
-    sides = F.struct(*(TRIPLES.signature(F.col(name)).alias(f"of_{name}") for name in "ab"))
-    verdicts = with_fields(rows, sides).select(
+    for side in "ab":
+        rows = with_fields(rows, TRIPLES.signature(F.col(side))).select(
+            *rows.columns, *TRIPLES.sketch_columns(side), F.col("buckets").alias(f"{side}_buckets")
+        )
+    verdicts = rows.select(
         "near",
-        TRIPLES.sketches_agree(F.col("of_a"), F.col("of_b")),
+        TRIPLES.sketches_agree("a", "b"),
         TRIPLES.texts_agree(F.col("a"), F.col("b")),
-        F.col("near") & F.arrays_overlap("of_a.buckets", "of_b.buckets"),
+        F.col("near") & F.arrays_overlap("a_buckets", "b_buckets"),
     )
     assert set(rows_of(verdicts)) == {(True,) * 4, (False,) * 4}
 
