@@ -126,18 +126,19 @@ def cyclic_nodes(edges: DataFrame) -> DataFrame:
     return found.distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, files: int | None = None) -> DataFrame:
     """For each ``node`` that is not the smallest of its component, that smallest one as ``root``.
 
     Direction is ignored. Edges are rewired until every component is a star, as in Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014). Their number never grows, and a
-    long chain takes a logarithmic number of passes.
+    long chain takes a logarithmic number of passes. Each is stored in at most ``files`` files.
     """
     passes, ends = Passes(), ("source", "target")
 
     def stored_links(rows: DataFrame, larger: Column, smaller: Column) -> DataFrame:
         links = rows.select(larger.alias("node"), smaller.alias("root"))
-        return passes.store(links.where(F.col("node") != F.col("root")).distinct())
+        links = links.where(F.col("node") != F.col("root")).distinct()
+        return passes.store(links.coalesce(files) if files else links)
 
     links = stored_links(edges, F.greatest(*ends), F.least(*ends))
     while True:
