@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from pagelake.llm.documents import document_key, keeping_columns, summary_by, with_fields
 from pagelake.llm.minhash import Similarity
 from pagelake.operators.graph import connected_components
-from pagelake.workspace import materialize
+from pagelake.workspace import materialize, materialize_measuring
 
 # A task compares about this many sketches with as many others at a time.
 TILE_SIDE = 1024
+# The tables in between are far smaller than the corpus that the shuffle partitions are sized for.
+# They get one file for this many documents, instead of a tiny one for every partition.
+DOCUMENTS_PER_FILE = 200_000
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -54,7 +57,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key``, the ``size`` of its set and the least key of its group as ``leader``."""
     texts = documents.select(document_key().alias("key"), "text")
-    signatures = materialize(with_fields(texts, similarity.signature(F.col("text"))).drop("text"))
+    signed = with_fields(texts, similarity.signature(F.col("text"))).drop("text")
+    signatures, count = materialize_measuring(signed, F.count("*"))
+    files = max(documents.sparkSession.sparkContext.defaultParallelism, count // DOCUMENTS_PER_FILE)
     nodes = materialize(
         signatures.where("size > 0")
         .groupBy("fingerprint")
@@ -63,10 +68,11 @@ def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
             *(F.first(name).alias(name) for name in ("size", "buckets", "sketch")),
         )
         .withColumn("node", F.monotonically_increasing_id())
+        .coalesce(files)
     )
     in_buckets = _shared_buckets(nodes).join(nodes.drop("buckets"), "node")
-    suspects = materialize(in_buckets.join(texts, "key").dropDuplicates(["key"]))
-    linked = _components(suspects, similarity).join(nodes, "node").select("node", "key", "root")
+    suspects = materialize(in_buckets.join(texts, "key").dropDuplicates(["key"]).coalesce(files))
+    linked = _components(suspects, similarity, files)
     least_keys = summary_by(linked, "root", F.min("key").alias("leader"))
     leaders = nodes.join(linked.drop("key").join(least_keys, "root"), "node", "left").select(
         "fingerprint", F.coalesce("leader", "key").alias("leader")
@@ -87,24 +93,29 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _components(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each suspect ``node``, a ``root`` that it has in common with all that it is linked to."""
-    spokes = materialize(_confirmed(_hub_pairs(suspects, similarity), suspects, similarity))
+def _components(suspects: DataFrame, similarity: Similarity, files: int) -> DataFrame:
+    """Each suspect's ``node`` and ``key``, and the ``root`` it shares with all it is linked to."""
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return materialize(rows.coalesce(files))
+
+    spokes = stored(_confirmed(_hub_pairs(suspects, similarity), suspects, similarity))
     best_hubs = spokes.groupBy("node").agg(F.max(F.struct("reach", "other"))["other"].alias("hub"))
-    stars = materialize(
+    stars = stored(
         suspects.join(best_hubs, "node", "left").select(
-            "node", F.coalesce("hub", "node").alias("star"), "size", "sketch", "buckets"
+            "node", "key", F.coalesce("hub", "node").alias("star"), "size", "sketch", "buckets"
         )
     )
-    bypasses = _confirmed(_pairs_across_stars(stars, similarity), suspects, similarity)
+    open_pairs = _pairs_across_stars(stored(_in_mixed_buckets(stars.drop("key"))), similarity)
+    bypasses = stored(_confirmed(open_pairs, suspects, similarity))
     between_stars = (
         bypasses.unionByName(spokes.drop("reach"))
         .join(stars.select("node", F.col("star").alias("source")), "node")
         .join(stars.select(F.col("node").alias("other"), F.col("star").alias("target")), "other")
     )
-    roots = connected_components(between_stars).withColumnRenamed("node", "star")
+    roots = connected_components(between_stars, files).withColumnRenamed("node", "star")
     root = F.coalesce("root", "star").alias("root")
-    return stars.join(roots, "star", "left").select("node", root)
+    return stored(stars.join(roots, "star", "left").select("node", "key", root))
 
 
 def _hub_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -125,13 +136,8 @@ def _hub_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _pairs_across_stars(stars: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``other`` of different stars that share a bucket and agree in their sketches.
-
-    One of the two lies outside the bucket's largest star, so only those strays are held against
-    the bucket. The work for a large family is its size times its strays, not its size squared.
-    A pair is returned by only the least of the buckets that it shares.
-    """
+def _in_mixed_buckets(stars: DataFrame) -> DataFrame:
+    """The members of each ``bucket`` with several stars, its ``largest`` one, and its tiling."""
     members = stars.select("*", F.explode("buckets").alias("bucket"))
     mixed_buckets = summary_by(
         members.groupBy("bucket", "star").count(),
@@ -140,7 +146,16 @@ def _pairs_across_stars(stars: DataFrame, similarity: Similarity) -> DataFrame:
         F.ceil((F.sum("count") - F.max("count")) / TILE_SIDE).alias("rows"),
         F.ceil(F.sum("count") / TILE_SIDE).alias("columns"),
     ).where("rows > 0")
-    members = members.join(mixed_buckets, "bucket")
+    return members.join(mixed_buckets, "bucket")
+
+
+def _pairs_across_stars(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node`` and ``other`` of different stars that share a bucket and agree in their sketches.
+
+    One of the two lies outside the bucket's largest star, so only those strays are held against
+    the bucket. The work for a large family is its size times its strays, not its size squared.
+    A pair is returned by only the least of the buckets that it shares.
+    """
 
     def own(side: str) -> Column:
         return F.pmod(F.xxhash64("node"), side).alias(side)
