@@ -48,12 +48,21 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     def step(rows: DataFrame) -> DataFrame:
         leaders = _leaders(rows, similarity).where(F.col("key") == F.col("leader"))
-        keyed = rows.withColumn("key", document_key())
-        return keyed.join(leaders, "key", "left_semi").dropDuplicates(["key"])
+        return _join_by_key(rows, leaders, "left_semi")
 
     return keeping_columns(documents, step)
 
 
+def _join_by_key(documents: DataFrame, keyed: DataFrame, how: str = "inner") -> DataFrame:
+    """Join one row of each :func:`document_key` to ``keyed``, with a single shuffle of the text.
+
+    Repeated rows are reduced in each task first. The key is given the other side's exact type:
+    its fields are nullable once stored, and a cast within the join would cost a second shuffle.
+    """
+    key = document_key().cast(keyed.schema["key"].dataType)
+    return documents.withColumn("key", key).dropDuplicates(["key"]).join(keyed, "key", how)
+
+
 def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key``, the ``size`` of its set and the least key of its group as ``leader``."""
     texts = documents.select(document_key().alias("key"), "text")
@@ -71,7 +80,8 @@ def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
         .coalesce(files)
     )
     in_buckets = _shared_buckets(nodes).join(nodes.drop("buckets"), "node")
-    suspects = materialize(in_buckets.join(texts, "key").dropDuplicates(["key"]).coalesce(files))
+    with_texts = _join_by_key(documents.select("doc_id", "text"), in_buckets).drop("doc_id")
+    suspects = materialize(with_texts.coalesce(files))
     linked = _components(suspects, similarity, files)
     least_keys = summary_by(linked, "root", F.min("key").alias("leader"))
     leaders = nodes.join(linked.drop("key").join(least_keys, "root"), "node", "left").select(

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -106,3 +107,12 @@ def test_repeated_row_with_a_near_copy_is_not_multiplied(spark):
     rows = [(3, text, "a"), (3, text, "a"), (None, f"{text} more", "b")]
     groups = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
     assert sorted(groups, key=str) == [(3, 236, 3, True), (3, 236, 3, True), (None, 237, 3, False)]
+
+
+def test_dropping_copies_shuffles_the_text_once(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_near_duplicates(documents_of(spark, [prose(0), prose(1)])).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\b.*\nInput.*", capsys.readouterr().out)
+    # The text travels as a column, or as the partial result of the first row of its key.
+    carries_text = re.compile(r"\btext#|\[key#\d+, first#")
+    assert len([step for step in exchanges if carries_text.search(step)]) == 1
