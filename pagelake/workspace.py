@@ -20,6 +20,7 @@ from pagelake.files import Folder
 logger = logging.getLogger(__name__)
 
 _PROCESS_FOLDER = f"pagelake-{uuid4().hex}"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -84,6 +85,22 @@ class Passes:
         return stored, observation.get["value"]
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each action as soon as it has ended.
+
+    They otherwise fill the executors' disks until the next garbage collection. This suits a series
+    of steps that each store their result. It is a setting of the session, so other threads that
+    use the session meanwhile are subject to it too.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def drop_intermediates(spark: SparkSession) -> None:
     """Remove the intermediate tables that this process wrote, once its results are consumed."""
     Folder(spark, _intermediate_folder(spark)).delete()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pagelake.workspace import (
     Passes,
     drop_intermediates,
+    freeing_shuffles,
+    materialize,
     materialize_measuring,
     materialized,
     output_folder,
@@ -62,3 +64,13 @@ def test_a_pass_frees_the_one_before_it(spark):
     folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
     second, total = passes.store_measuring(first.where("id > 2"), F.sum("id"))
     assert (total, second.count(), folder.exists()) == (7, 2, False)
+
+
+def test_stored_rows_outlive_their_freed_shuffle_and_the_setting_is_restored(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with pytest.raises(LookupError), freeing_shuffles(spark):
+        assert spark.conf.get(setting) == "true"
+        stored = materialize(spark.range(100).repartition(3))
+        raise LookupError
+    assert spark.conf.get(setting) == "false"
+    assert sorted(row.id for row in stored.collect()) == list(range(100))
