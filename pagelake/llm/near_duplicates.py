@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pagelake.llm.documents import document_key, keeping_columns, summary_by, with_fields
 from pagelake.llm.minhash import Similarity
 from pagelake.operators.graph import connected_components
-from pagelake.workspace import materialize, materialize_measuring
+from pagelake.workspace import freeing_shuffles, materialize, materialize_measuring
 
 # A task compares about this many sketches with as many others at a time.
 TILE_SIDE = 1024
@@ -69,7 +69,23 @@ def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
     signed = with_fields(texts, similarity.signature(F.col("text"))).drop("text")
     signatures, count = materialize_measuring(signed, F.count("*"))
     files = max(documents.sparkSession.sparkContext.defaultParallelism, count // DOCUMENTS_PER_FILE)
-    nodes = materialize(
+    with freeing_shuffles(documents.sparkSession):
+        nodes = materialize(_distinct_sets(signatures).coalesce(files))
+        in_buckets = _shared_buckets(nodes).join(nodes.drop("buckets"), "node")
+        with_texts = _join_by_key(documents.select("doc_id", "text"), in_buckets).drop("doc_id")
+        linked = _components(materialize(with_texts.coalesce(files)), similarity, files)
+    least_keys = summary_by(linked, "root", F.min("key").alias("leader"))
+    leaders = nodes.join(linked.drop("key").join(least_keys, "root"), "node", "left").select(
+        "fingerprint", F.coalesce("leader", "key").alias("leader")
+    )
+    return signatures.join(leaders, "fingerprint", "left").select(
+        "key", "size", F.coalesce("leader", "key").alias("leader")
+    )
+
+
+def _distinct_sets(signatures: DataFrame) -> DataFrame:
+    """One ``node`` for each set of shingles that is not empty, with the least ``key`` it has."""
+    return (
         signatures.where("size > 0")
         .groupBy("fingerprint")
         .agg(
@@ -77,18 +93,6 @@ def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
             *(F.first(name).alias(name) for name in ("size", "buckets", "sketch")),
         )
         .withColumn("node", F.monotonically_increasing_id())
-        .coalesce(files)
-    )
-    in_buckets = _shared_buckets(nodes).join(nodes.drop("buckets"), "node")
-    with_texts = _join_by_key(documents.select("doc_id", "text"), in_buckets).drop("doc_id")
-    suspects = materialize(with_texts.coalesce(files))
-    linked = _components(suspects, similarity, files)
-    least_keys = summary_by(linked, "root", F.min("key").alias("leader"))
-    leaders = nodes.join(linked.drop("key").join(least_keys, "root"), "node", "left").select(
-        "fingerprint", F.coalesce("leader", "key").alias("leader")
-    )
-    return signatures.join(leaders, "fingerprint", "left").select(
-        "key", "size", F.coalesce("leader", "key").alias("leader")
     )
 
 
