@@ -138,7 +138,7 @@ def connected_components(edges: DataFrame, files: int | None = None) -> DataFram
     def stored_links(rows: DataFrame, larger: Column, smaller: Column) -> DataFrame:
         links = rows.select(larger.alias("node"), smaller.alias("root"))
         links = links.where(F.col("node") != F.col("root")).distinct()
-        return passes.store(links.coalesce(files) if files else links)
+        return passes.store(links.repartition(files) if files else links)
 
     links = stored_links(edges, F.greatest(*ends), F.least(*ends))
     while True:
