@@ -21,8 +21,9 @@ from pagelake.workspace import freeing_shuffles, materialize, materialize_measur
 
 # A task compares about this many sketches with as many others at a time.
 TILE_SIDE = 1024
-# The tables in between are far smaller than the corpus that the shuffle partitions are sized for.
-# They get one file for this many documents, instead of a tiny one for every partition.
+# The tables of suspects are far smaller than the corpus that the shuffle partitions are sized for.
+# They get one file for this many documents, instead of a tiny one for every partition. That takes a
+# shuffle: a task that coalesced the partitions of a join would hold all their sort buffers at once.
 DOCUMENTS_PER_FILE = 200_000
 
 
@@ -70,10 +71,10 @@ def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
     signatures, count = materialize_measuring(signed, F.count("*"))
     files = max(documents.sparkSession.sparkContext.defaultParallelism, count // DOCUMENTS_PER_FILE)
     with freeing_shuffles(documents.sparkSession):
-        nodes = materialize(_distinct_sets(signatures).coalesce(files))
+        nodes = materialize(_distinct_sets(signatures))
         in_buckets = _shared_buckets(nodes).join(nodes.drop("buckets"), "node")
         with_texts = _join_by_key(documents.select("doc_id", "text"), in_buckets).drop("doc_id")
-        linked = _components(materialize(with_texts.coalesce(files)), similarity, files)
+        linked = _components(materialize(with_texts.repartition(files)), similarity, files)
     least_keys = summary_by(linked, "root", F.min("key").alias("leader"))
     leaders = nodes.join(linked.drop("key").join(least_keys, "root"), "node", "left").select(
         "fingerprint", F.coalesce("leader", "key").alias("leader")
@@ -111,7 +112,7 @@ def _components(suspects: DataFrame, similarity: Similarity, files: int) -> Data
     """Each suspect's ``node`` and ``key``, and the ``root`` it shares with all it is linked to."""
 
     def stored(rows: DataFrame) -> DataFrame:
-        return materialize(rows.coalesce(files))
+        return materialize(rows.repartition(files))
 
     spokes = stored(_confirmed(_hub_pairs(suspects, similarity), suspects, similarity))
     best_hubs = spokes.groupBy("node").agg(F.max(F.struct("reach", "other"))["other"].alias("hub"))
