@@ -64,6 +64,14 @@ def rolling_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nda
     return mix(rolled[places])
 
 
+def run_hashes(hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the elements of each run, in constant time however long the runs are."""
+    inverse = np.uint64(pow(int(GOLDEN), -1, 2**64))
+    powers, inverses = (np.cumprod(np.full(len(hashes), base)) for base in (GOLDEN, inverse))
+    prefixes = np.insert(np.cumsum(hashes * powers), 0, 0)
+    return mix((prefixes[ends] - prefixes[firsts]) * inverses[firsts])
+
+
 def lists_of(owner: np.ndarray, count: int, values: pa.Array | np.ndarray) -> pa.Array:
     """``count`` Arrow lists of the values, which are sorted by ``owner``."""
     offsets = np.searchsorted(owner, np.arange(count + 1)).astype(np.int32)

@@ -3,6 +3,9 @@
 A rolling hash runs over the hashes of a document's lines, and a chunk ends where it has a local
 minimum. A cut depends only on the few lines around it, so a shared block is cut in the same places
 wherever it stands, and its inner chunks are equal in all documents that have it.
+
+The cuts near a block's edges depend on the text around it, and a few long lines may hold no whole
+chunk at all. A short run of lines that has many words therefore counts as a chunk wherever it lies.
 """
 
 from dataclasses import dataclass
@@ -10,10 +13,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.llm.arrays import lists_of, owners, positions, rolling_hashes, structs_of
+from pagelake.llm.arrays import (
+    bounds_of,
+    lists_of,
+    owners,
+    positions,
+    rolling_hashes,
+    run_hashes,
+    structs_of,
+)
 from pagelake.llm.documents import (
     Fields,
     cut_spans,
@@ -23,10 +34,12 @@ from pagelake.llm.documents import (
     text_function,
     with_results,
 )
-from pagelake.llm.words import NON_SPACE, Pieces, Texts
+from pagelake.llm.words import NON_SPACE, Texts
 from pagelake.workspace import materialize, materialized
 
 _CHUNKS = "chunks array<struct<start: bigint, end: bigint, hash: bigint>>"
+# A Spark string has fewer than 2**31 bytes.
+_OFFSET_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -40,8 +53,10 @@ class Chunking:
     radius: int = 1
     # Smaller chunks, such as closing brackets or greetings, repeat by chance and always stay.
     min_words: int = 8
-    # Unwrapped prose has a paragraph per line, so a line this long is also a chunk on its own.
-    paragraph_words: int = 50
+    # This many words within this many lines, blank ones aside, are a chunk regardless of the cuts.
+    # Such passages overlap, and a repeated line is compared once for each that it lies in.
+    passage_words: int = 50
+    passage_lines: int = 8
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -51,7 +66,7 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     hash of the text. Adds ``removed_spans``, the byte ranges of the cut chunks in the given text,
     and ``removed_chars``. The lines that remain are joined by line feeds, so a plain copy ends up
     empty. Null and empty texts stay as they are. Rows that are equal in id and text count as one
-    document and get the same result.
+    document and get the same result. The first place of any line always stays.
 
     Only hashes are shuffled to find candidates. A chunk that a third of the corpus shares is
     reduced in every task before it is counted or compared.
@@ -84,60 +99,81 @@ def _later_copies(documents: DataFrame, chunking: Chunking) -> DataFrame:
     """The ``removed_spans`` of every document ``key`` that has any."""
     texts = documents.select(document_key().alias("key"), "text")
     cut = text_function(partial(_chunks, chunking), _CHUNKS)
-    span = F.struct("start", "end")
+    # As one number each, a document's spans are subtracted by hashing instead of pair by pair.
+    packed = F.shiftleft("start", _OFFSET_BITS) + F.col("end")
     with materialized(texts.select("key", F.inline(cut("text")["chunks"]))) as chunks:
         repeated = summary_by(chunks, "hash", F.count("*").alias("places")).where("places > 1")
         candidates = materialize(
             chunks.join(repeated, "hash", "left_semi")
             .groupBy("key")
-            .agg(F.collect_set(span).alias("spans"))
+            .agg(F.collect_set(packed).alias("spans"))
         )
 
-    content = F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start"))
+    span = _unpacked(F.col("span"))
+    content = F.substring("bytes", span["start"] + 1, span["end"] - span["start"])
     originals = (
-        texts.select("key", F.col("text").cast("binary").alias("bytes"))
-        .join(candidates, "key")
-        .select("key", "bytes", F.inline("spans"))
+        texts.join(candidates, "key")
+        # Generated code computes a column where it is first used. Without this generator and
+        # filter, that would be once for every span of the document.
+        .select("key", "spans", F.explode(F.array(F.col("text").cast("binary"))).alias("bytes"))
+        .where(F.length("bytes") > 0)
+        .select("key", "bytes", F.explode("spans").alias("span"))
         .groupBy(content.alias("content"))
-        .agg(F.min(F.struct("key", span.alias("span"))).alias("first"))
+        .agg(F.min(F.struct("key", "span")).alias("first"))
         .groupBy("first.key")
         .agg(F.collect_list("first.span").alias("originals"))
     )
-    copies = F.array_except("spans", F.coalesce("originals", F.array()))
+    copies = F.sort_array(F.array_except("spans", F.coalesce("originals", F.array())))
     return materialize(
         candidates.join(originals, "key", "left").select(
-            "key", F.sort_array(copies).alias("removed_spans")
+            "key", F.transform(copies, _unpacked).alias("removed_spans")
         )
     )
 
 
+def _unpacked(span: Column) -> Column:
+    start, end = F.shiftright(span, _OFFSET_BITS), span.bitwiseAND(2**_OFFSET_BITS - 1)
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def _chunks(chunking: Chunking, batch: pa.Array) -> Fields:
     texts = Texts.of(batch)
     lines, word_starts = texts.lines(), texts.words(NON_SPACE).starts
     words_before = np.append(np.searchsorted(word_starts, lines.starts), len(word_starts))
+    hashes = lines.hashes()
 
-    cuts = np.append(np.flatnonzero(_opens_chunk(lines, chunking)), len(lines.starts))
+    cuts = np.append(np.flatnonzero(_opens_chunk(hashes, lines.bounds, chunking)), len(hashes))
     is_block = (np.diff(cuts) > 1) & (np.diff(words_before[cuts]) >= chunking.min_words)
-    paragraphs = np.flatnonzero(np.diff(words_before) >= chunking.paragraph_words)
-    firsts = np.concatenate((cuts[:-1][is_block], paragraphs))
-    lasts = np.concatenate((cuts[1:][is_block] - 1, paragraphs))
-    order = np.argsort(firsts)
-    firsts, lasts = firsts[order], lasts[order]
-
-    bounds = np.searchsorted(firsts, lines.bounds)
-    chunks, text = Pieces(texts, lines.starts[firsts], lines.ends[lasts], bounds), owners(bounds)
+    blocks = np.stack((cuts[:-1], cuts[1:]))[:, is_block]
+    firsts, ends = np.hstack((blocks, _passages(words_before, lines.bounds, chunking)))
+    firsts, ends = np.divmod(np.unique(firsts * len(words_before) + ends), len(words_before))
+
+    text = lines.text_of(firsts)
     fields = structs_of(
-        start=chunks.starts - texts.bounds[text],
-        end=chunks.ends - texts.bounds[text],
-        hash=chunks.hashes().view(np.int64),
+        start=lines.starts[firsts] - texts.bounds[text],
+        end=lines.ends[ends - 1] - texts.bounds[text],
+        hash=run_hashes(hashes, firsts, ends).view(np.int64),
     )
     return {"chunks": lists_of(text, len(batch), fields)}
 
 
-def _opens_chunk(lines: Pieces, chunking: Chunking) -> np.ndarray:
-    rolled = rolling_hashes(lines.hashes(), lines.bounds, chunking.window)
-    position, total = positions(lines.bounds), np.repeat(lines.counts, lines.counts)
+def _opens_chunk(hashes: np.ndarray, bounds: np.ndarray, chunking: Chunking) -> np.ndarray:
+    rolled = rolling_hashes(hashes, bounds, chunking.window)
+    position, total = positions(bounds), np.diff(bounds)[owners(bounds)]
     is_minimum = (position > chunking.radius) & (total - position > chunking.radius)
     for distance in range(1, chunking.radius + 1):
         is_minimum &= (rolled < np.roll(rolled, distance)) & (rolled < np.roll(rolled, -distance))
     return is_minimum | (position == 0)
+
+
+def _passages(words_before: np.ndarray, bounds: np.ndarray, chunking: Chunking) -> np.ndarray:
+    """First line and end of the shortest passage that each line opens, and of that it closes."""
+    has_words = np.diff(words_before) > 0
+    line = np.flatnonzero(has_words)
+    ahead = np.searchsorted(words_before, words_before[line] + chunking.passage_words)
+    behind = np.searchsorted(words_before, words_before[line + 1] - chunking.passage_words, "right")
+    runs = np.hstack(((line, ahead), (behind - 1, line + 1)))
+    text = np.tile(owners(bounds)[line], 2)
+    firsts, ends = runs = runs[:, (runs[0] >= bounds[text]) & (runs[1] <= bounds[text + 1])]
+    lines_before = bounds_of(has_words)
+    return runs[:, lines_before[ends] - lines_before[firsts] <= chunking.passage_lines]

@@ -1,10 +1,12 @@
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 
 from pagelake.llm import line_dedup
+from pagelake.llm.arrays import run_hashes
 from pagelake.llm.jobs import line_dedup as line_dedup_job
 from pagelake.llm.line_dedup import Chunking, drop_repeated_chunks, remove_repeated_chunks
-from pagelake.llm.words import Pieces
 from tests.llm.corpus import SCHEMA, by_id, documents_of, prose, sentence
 
 
@@ -41,13 +43,15 @@ def test_sample_matches_a_sequential_pass(spark, sample_dir, sample_texts):
 def test_chunks_have_several_lines_and_cover_the_text():
     text = prose("cover", lines=200)
     for radius in (1, 3):
-        chunks = [text.encode()[a:b] for a, b in chunks_of(text, Chunking(radius=radius))]
+        between_cuts = Chunking(radius=radius, passage_lines=0)
+        chunks = [text.encode()[a:b] for a, b in chunks_of(text, between_cuts)]
         assert b"\n".join(chunks) == text.encode()
         assert min(chunk.count(b"\n") for chunk in chunks) >= radius
 
 
 def test_shared_block_is_found_at_any_offset_and_own_lines_stay(spark):
-    block = prose("block", lines=60)
+    # Its lines are too short to form passages, so only the cuts can find it.
+    block = prose("block", lines=60, words=5)
     texts = [f"{prose(n, lines=n + 1)}\n{block}\n{prose(-n - 1)}" for n in range(8)]
     result = texts_of(remove_repeated_chunks(documents_of(spark, texts)))
     assert result[0] == texts[0]
@@ -56,6 +60,34 @@ def test_shared_block_is_found_at_any_offset_and_own_lines_stay(spark):
         assert removed <= set(block.split("\n")) and len(removed) >= 50
 
 
+def test_shared_passage_goes_whole_however_it_is_wrapped(spark):
+    shapes = [[12] * 5, [7] * 8, [26, 25], [3, 60, 2], [20, 0, 20, 0, 11], [12] * 60]
+    texts, expected = [], []
+    for shape in shapes:
+        lines = (sentence(f"{shape}{n}", words) if words else "" for n, words in enumerate(shape))
+        passage = "\n".join(lines)
+        for offset in range(1, 6):
+            before, after = prose(f"{shape}<{offset}", lines=offset), prose(f"{shape}>{offset}")
+            texts.append(f"{before}\n{passage}\n{after}")
+            expected.append(texts[-1] if offset == 1 else f"{before}\n{after}")
+    assert texts_of(remove_repeated_chunks(documents_of(spark, texts))) == dict(enumerate(expected))
+
+
+def test_copy_of_a_text_of_many_lines_is_emptied(spark):
+    text = "\n".join(f"line {n} of a book with ten words in each" for n in range(100_000))
+    result = texts_of(remove_repeated_chunks(documents_of(spark, [text, text])))
+    assert result == {0: text, 1: ""}
+
+
+def test_runs_have_equal_hashes_exactly_where_their_elements_are_equal():
+    draw = np.random.default_rng(0)
+    values = draw.choice(draw.integers(2**64, size=3, dtype=np.uint64), 60)
+    firsts, ends = np.array(list(combinations(range(61), 2))).T
+    runs = [values[first:end].tobytes() for first, end in zip(firsts, ends)]
+    hashes = run_hashes(values, firsts, ends).tolist()
+    assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes))) < len(runs)
+
+
 def test_long_line_goes_but_short_lines_stay(spark):
     paragraph, greeting = sentence("paragraph", 60), sentence("greeting")
     texts = [f"{greeting}\n{prose(n)}\n{paragraph}" for n in range(2)] + ["}\n}", "}\n}"]
@@ -65,11 +97,10 @@ def test_long_line_goes_but_short_lines_stay(spark):
 
 
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
-    class Colliding(Pieces):
-        def hashes(self, first_bytes=None):
-            return np.zeros(len(self.starts), np.uint64)
+    def colliding(hashes, firsts, ends):
+        return np.zeros(len(firsts), np.uint64)
 
-    monkeypatch.setattr(line_dedup, "Pieces", Colliding)
+    monkeypatch.setattr(line_dedup, "run_hashes", colliding)
     result = remove_repeated_chunks(documents_of(spark, [prose(0), prose(1), prose(0)]))
     assert texts_of(result) == {0: prose(0), 1: prose(1), 2: ""}
 
