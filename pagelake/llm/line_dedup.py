@@ -35,7 +35,7 @@ from pagelake.llm.documents import (
     with_results,
 )
 from pagelake.llm.words import NON_SPACE, Texts
-from pagelake.workspace import materialize, materialized
+from pagelake.workspace import freeing_shuffles, materialize, materialized
 
 _CHUNKS = "chunks array<struct<start: bigint, end: bigint, hash: bigint>>"
 # A Spark string has fewer than 2**31 bytes.
@@ -71,7 +71,8 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     Only hashes are shuffled to find candidates. A chunk that a third of the corpus shares is
     reduced in every task before it is counted or compared.
     """
-    marked = with_results(documents, _later_copies(documents, chunking))
+    with freeing_shuffles(documents.sparkSession):
+        marked = with_results(documents, _later_copies(documents, chunking))
     spans = F.coalesce("removed_spans", F.array())
     # A chunk goes together with the line feed after it, which the last line is lent.
     with_line_feeds = F.transform(spans, lambda span: span.withField("end", span["end"] + 1))
