@@ -4,8 +4,9 @@ A rolling hash runs over the hashes of a document's lines, and a chunk ends wher
 minimum. A cut depends only on the few lines around it, so a shared block is cut in the same places
 wherever it stands, and its inner chunks are equal in all documents that have it.
 
-The cuts near a block's edges depend on the text around it, and a few long lines may hold no whole
-chunk at all. A short run of lines that has many words therefore counts as a chunk wherever it lies.
+The cuts near a block's edges depend on the text around it, a few long lines may hold no whole chunk
+at all, and a run of equal lines has no minimum. The shortest run with many words from each line on,
+and that up to each line, therefore count as chunks too, however many lines they take.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.llm.arrays import (
-    bounds_of,
     lists_of,
     owners,
     positions,
@@ -53,10 +53,9 @@ class Chunking:
     radius: int = 1
     # Smaller chunks, such as closing brackets or greetings, repeat by chance and always stay.
     min_words: int = 8
-    # This many words within this many lines, blank ones aside, are a chunk regardless of the cuts.
+    # This many words, in any number of lines, are a chunk regardless of the cuts.
     # Such passages overlap, and a repeated line is compared once for each that it lies in.
     passage_words: int = 50
-    passage_lines: int = 8
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -166,12 +165,9 @@ def _opens_chunk(hashes: np.ndarray, bounds: np.ndarray, chunking: Chunking) ->
 
 def _passages(words_before: np.ndarray, bounds: np.ndarray, chunking: Chunking) -> np.ndarray:
     """First line and end of the shortest passage that each line opens, and of that it closes."""
-    has_words = np.diff(words_before) > 0
-    line = np.flatnonzero(has_words)
+    line = np.flatnonzero(np.diff(words_before) > 0)
     ahead = np.searchsorted(words_before, words_before[line] + chunking.passage_words)
     behind = np.searchsorted(words_before, words_before[line + 1] - chunking.passage_words, "right")
     runs = np.hstack(((line, ahead), (behind - 1, line + 1)))
     text = np.tile(owners(bounds)[line], 2)
-    firsts, ends = runs = runs[:, (runs[0] >= bounds[text]) & (runs[1] <= bounds[text + 1])]
-    lines_before = bounds_of(has_words)
-    return runs[:, lines_before[ends] - lines_before[firsts] <= chunking.passage_lines]
+    return runs[:, (runs[0] >= bounds[text]) & (runs[1] <= bounds[text + 1])]

@@ -43,17 +43,18 @@ def test_sample_matches_a_sequential_pass(spark, sample_dir, sample_texts):
 def test_chunks_have_several_lines_and_cover_the_text():
     text = prose("cover", lines=200)
     for radius in (1, 3):
-        between_cuts = Chunking(radius=radius, passage_lines=0)
+        between_cuts = Chunking(radius=radius, passage_words=len(text))
         chunks = [text.encode()[a:b] for a, b in chunks_of(text, between_cuts)]
         assert b"\n".join(chunks) == text.encode()
         assert min(chunk.count(b"\n") for chunk in chunks) >= radius
 
 
 def test_shared_block_is_found_at_any_offset_and_own_lines_stay(spark):
-    # Its lines are too short to form passages, so only the cuts can find it.
     block = prose("block", lines=60, words=5)
     texts = [f"{prose(n, lines=n + 1)}\n{block}\n{prose(-n - 1)}" for n in range(8)]
-    result = texts_of(remove_repeated_chunks(documents_of(spark, texts)))
+    # No text is long enough to form a passage, so only the cuts can find the block.
+    between_cuts = Chunking(passage_words=max(map(len, texts)))
+    result = texts_of(remove_repeated_chunks(documents_of(spark, texts), between_cuts))
     assert result[0] == texts[0]
     for doc_id in range(1, 8):
         removed = set(texts[doc_id].split("\n")) - set(result[doc_id].split("\n"))
@@ -73,6 +74,26 @@ def test_shared_passage_goes_whole_however_it_is_wrapped(spark):
     assert texts_of(remove_repeated_chunks(documents_of(spark, texts))) == dict(enumerate(expected))
 
 
+def test_shared_passage_of_short_lines_goes_whole(spark):
+    texts, expected = [], []
+    for lines, words in [(12, 5), (9, 6), (25, 2), (50, 1)]:
+        passage = prose(f"list {lines}", lines, words)
+        for offset in range(1, 6):
+            before, after = prose(f"{lines}<{offset}", lines=offset), prose(f"{lines}>{offset}")
+            texts.append(f"{before}\n{passage}\n{after}")
+            expected.append(texts[-1] if offset == 1 else f"{before}\n{after}")
+    assert texts_of(remove_repeated_chunks(documents_of(spark, texts))) == dict(enumerate(expected))
+
+
+def test_long_run_of_one_short_line_keeps_only_its_first_place(spark):
+    line = sentence("refrain", 2) + "\n"
+    texts = [f"{prose(0)}\n{line * 300}{prose(1)}", f"{prose(2)}\n{line * 40}{prose(3)}"]
+    assert texts_of(remove_repeated_chunks(documents_of(spark, texts))) == {
+        0: f"{prose(0)}\n{line}{prose(1)}",
+        1: f"{prose(2)}\n{prose(3)}",
+    }
+
+
 def test_copy_of_a_text_of_many_lines_is_emptied(spark):
     text = "\n".join(f"line {n} of a book with ten words in each" for n in range(100_000))
     result = texts_of(remove_repeated_chunks(documents_of(spark, [text, text])))
