@@ -1,25 +1,29 @@
 """Find benchmark text in a training corpus, with an FM-index per shard of the corpus.
 
 Each task cuts the documents that it reads into shards, indexes the words of one shard at a time and
-searches all benchmark phrases in it. The corpus is never shuffled.
+searches all benchmark phrases in it. The corpus is never shuffled. Spark builds the phrases first,
+and stores them in the shared folder as blocks of which a task holds one at a time.
 """
 
+import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.llm.arrays import lists_of, owners, positions, ranges, run_starts, structs_of
+from pagelake.llm.arrays import bounds_of, lists_of, owners, ranges, run_starts, structs_of
 from pagelake.llm.documents import Fields, cut_spans, keeping_columns, text_function, with_fields
 from pagelake.llm.fm_index import END, FMIndex
 from pagelake.llm.words import ALPHANUMERIC, SPAN_FIELDS, Pieces, Texts
-from pagelake.workspace import materialize
+from pagelake.workspace import materialize, store_parts
 
 _SPANS = f"array<struct<{SPAN_FIELDS}>>"
 _FOUND = f"n_words bigint, spans {_SPANS}, item_ids array<string>"
@@ -36,7 +40,7 @@ class PhraseSearch:
     window: int = 10
     # The text under one index. Building it takes about thirty times as much memory.
     shard_bytes: int = 2 * 2**20
-    # The benchmark text that is sent to the tasks at once. More takes a further pass per block.
+    # The benchmark text whose phrases a task holds at once. More takes a further pass per block.
     block_bytes: int = 4 * 2**20
 
 
@@ -56,9 +60,8 @@ def find_contamination(
     found = documents.withColumns(
         {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
     )
-    for number, items in enumerate(_blocks(benchmark, search.block_bytes)):
-        phrases = _Phrases.of(items, search.window)
-        in_shard = text_function(partial(_search_shard, phrases), _FOUND, search.shard_bytes)
+    for number, block in enumerate(_blocks(benchmark, search)):
+        in_shard = text_function(partial(_search_shard, block), _FOUND, search.shard_bytes)
         found = with_fields(
             materialize(found) if number else found, in_shard("text", "spans", "item_ids")
         )
@@ -93,21 +96,6 @@ def drop_contaminated(
     return keeping_columns(documents, step)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The items in at least one block. Only a block of a single item exceeds ``block_bytes``."""
-    items = benchmark.where(F.length("text") > 0).select(
-        F.col("item_id").cast("string"), "text", F.octet_length("text").alias("size")
-    )
-    block, size = [], 0
-    for item in items.toLocalIterator():
-        if block and size + item.size > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += item.size
-    yield block
-
-
 @dataclass(frozen=True)
 class _Phrases:
     """The distinct phrases of a block as rows of symbols, and the items that have each of them."""
@@ -120,25 +108,19 @@ class _Phrases:
     item_ids: pa.Array
 
     @classmethod
-    def of(cls, items: list[Row], window: int) -> Self:
-        texts = Texts.of(pa.array([item.text for item in items], pa.string()), lower=True)
-        words = texts.words(ALPHANUMERIC)
-        encoded, item = words.values().dictionary_encode(), owners(words.bounds)
-        left = words.bounds[item + 1] - np.arange(len(item))
-        firsts = np.flatnonzero((left >= window) | (positions(words.bounds) == 0))
-
-        sequence = np.pad(encoded.indices.to_numpy() + _FIRST_WORD, (0, window))
-        offsets = np.arange(window)
-        rows = np.where(offsets < left[firsts, None], sequence[firsts[:, None] + offsets], END)
-        symbols, phrase = np.unique(rows, axis=0, return_inverse=True)
-        order = np.argsort(phrase)
+    def of(cls, rows: pa.Table, window: int) -> Self:
+        phrases, ids = rows["phrase"].combine_chunks(), rows["item_ids"].combine_chunks()
+        words, items = phrases.flatten().dictionary_encode(), ids.flatten().dictionary_encode()
+        lengths = pc.list_value_length(phrases).to_numpy()
+        symbols = np.full((len(lengths), window), END, np.int32, order="F")
+        symbols[np.arange(window) < lengths[:, None]] = words.indices.to_numpy() + _FIRST_WORD
         return cls(
-            vocabulary=encoded.dictionary,
-            symbols=np.asfortranarray(symbols),
-            lengths=np.count_nonzero(symbols != END, axis=1),
-            item_bounds=np.searchsorted(phrase[order], np.arange(len(symbols) + 1)),
-            items=item[firsts][order],
-            item_ids=pa.array([item.item_id for item in items], pa.string()),
+            vocabulary=words.dictionary.cast(pa.large_binary()),
+            symbols=symbols,
+            lengths=lengths,
+            item_bounds=bounds_of(pc.list_value_length(ids).to_numpy()),
+            items=items.indices.to_numpy(),
+            item_ids=items.dictionary.cast(pa.string()),
         )
 
     def items_in(self, text: np.ndarray, phrase: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -151,8 +133,64 @@ class _Phrases:
         return text, self.item_ids.take(item)
 
 
-def _search_shard(phrases: _Phrases, shard: pa.Array, spans: pa.Array, ids: pa.Array) -> Fields:
-    """Add the occurrences of ``phrases`` to the ``spans`` and ``ids`` of earlier blocks."""
+@dataclass(frozen=True)
+class _Block:
+    """Rows of ``phrase`` and ``item_ids``, or the path of their table. A task loads them once."""
+
+    source: str | pa.Table
+    window: int
+
+    @cached_property
+    def phrases(self) -> _Phrases:
+        rows = pq.read_table(self.source) if isinstance(self.source, str) else self.source
+        return _Phrases.of(rows, self.window)
+
+
+def _blocks(benchmark: DataFrame, search: PhraseSearch) -> Iterator[_Block]:
+    """All phrases in at least one block, each with those of about ``block_bytes`` of text.
+
+    Pairs of phrase and item are dealt out by their hash, so neither a long item nor a phrase that
+    many items share makes one block larger than the others.
+    """
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    block = F.pmod(F.xxhash64("phrase", "item_id"), F.lit(math.ceil(size / search.block_bytes)))
+    phrases = (
+        _windows(benchmark, search.window)
+        .groupBy(block.alias("block"), "phrase")
+        .agg(F.collect_set("item_id").alias("item_ids"))
+    )
+    uris = store_parts(phrases, "block")
+    if not uris:
+        yield _Block(phrases.limit(0).toArrow(), search.window)
+    for uri in uris:
+        if uri.startswith("file:"):
+            yield _Block(re.sub(r"^file:(//[^/]*)?", "", uri), search.window)
+        else:
+            # Python workers lack Spark's clients for other stores, so the block is sent to them.
+            yield _Block(benchmark.sparkSession.read.parquet(uri).toArrow(), search.window)
+
+
+def _windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """A row of ``item_id`` and ``phrase``, an array of words, for each phrase of each item."""
+    split = text_function(_words, "words array<binary>")
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
+    phrases = F.transform(firsts, lambda first: F.slice("words", first, window))
+    return (
+        with_fields(items, split("text"))
+        .where(F.size("words") > 0)
+        .select("item_id", F.explode(phrases).alias("phrase"))
+    )
+
+
+def _words(batch: pa.Array) -> Fields:
+    words = Texts.of(batch, lower=True).words(ALPHANUMERIC)
+    return {"words": lists_of(owners(words.bounds), len(batch), words.values().cast(pa.binary()))}
+
+
+def _search_shard(block: _Block, shard: pa.Array, spans: pa.Array, ids: pa.Array) -> Fields:
+    """Add the occurrences of the block's phrases to the ``spans`` and ``ids`` of earlier blocks."""
+    phrases = block.phrases
     words = Texts.of(shard, lower=True).words(ALPHANUMERIC)
     symbols, word_at = _symbols(words, phrases.vocabulary)
     phrase, start = FMIndex(symbols).find(phrases.symbols)

@@ -15,7 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from pagelake.files import Folder
+from pagelake.files import Folder, absolute_uri
 
 logger = logging.getLogger(__name__)
 
@@ -63,6 +63,15 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return Passes().store_measuring(rows, measure)
 
 
+def store_parts(rows: DataFrame, column: str) -> list[str]:
+    """Store the other columns as one table for each value of ``column``, and return their URIs."""
+    spark = rows.sparkSession
+    path = absolute_uri(spark, _new_table_path(spark))
+    rows.repartition(column).write.partitionBy(column).parquet(path)
+    names = Folder(spark, path).names()
+    return [f"{path}/{name}" for name in names if name.startswith(f"{column}=")]
+
+
 class Passes:
     """The successive states of a loop. Storing one frees the one before it."""
 

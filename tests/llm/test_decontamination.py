@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pagelake.llm import decontamination
 from pagelake.llm.decontamination import (
     PhraseSearch,
     cut_contamination,
@@ -86,6 +87,47 @@ def test_odd_items_and_texts_give_the_same_in_any_blocks_and_shards(spark, searc
     assert len(result[len(texts) - 1].spans) == 1
 
 
+def test_benchmark_is_searched_without_being_collected(spark, monkeypatch):
+    items = [(n, prose(f"item {n}", lines=2)) for n in range(4)]
+    texts = [f"{prose(n)} {text}" for n, text in items] + [prose("clean")]
+    documents, benchmark = documents_of(spark, texts), spark.createDataFrame(items, BENCHMARK)
+    collect, collected = type(benchmark).collect, []
+
+    def recorded(rows):
+        collected.extend(result := collect(rows))
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(benchmark), "collect", recorded)
+        for method in ("toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(benchmark), method, lambda *_: pytest.fail("Rows left Spark."))
+        result = find_contamination(documents, benchmark)
+    assert all(isinstance(value, int) for row in collected for value in row)
+    found = {n: (row.n_words, row.n_hit, row.item_ids) for n, row in by_id(result).items()}
+    assert found == plain_hits(dict(enumerate(texts)), items)
+
+
+def test_long_item_and_common_phrase_are_spread_over_the_blocks(spark):
+    common = " ".join(invented_words("common", 10))
+    items = [(-1, prose("long", lines=200))] * 2 + [(n, common) for n in range(400)]
+    benchmark = spark.createDataFrame(items, BENCHMARK).coalesce(1)
+    search = PhraseSearch(block_bytes=10_000)
+    sizes = [len(block.phrases.items) for block in decontamination._blocks(benchmark, search)]
+    assert sum(sizes) == 200 * 12 - 9 + 400
+    assert max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_blocks_are_read_from_any_shared_folder(spark, monkeypatch, tmp_path, scheme):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.blocks.link./shared", tmp_path.as_uri())
+    folder = f"file:{tmp_path}" if scheme == "file" else "viewfs://blocks/shared"
+    monkeypatch.setattr("pagelake.workspace.shared_folder", lambda _: f"{folder}/a b#c")
+    benchmark = spark.createDataFrame([(1, prose(1))], BENCHMARK).coalesce(1)
+    documents = documents_of(spark, [prose(0), prose(1)])
+    assert set(by_id(drop_contaminated(documents, benchmark))) == {0}
+
+
 def test_passages_are_cut_or_their_documents_dropped(spark):
     item = " ".join(invented_words("item", 14))
     documents = documents_of(spark, [f"Ünïcode ({item}) and {item}", prose(1), None])
