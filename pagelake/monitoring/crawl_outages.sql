@@ -13,23 +13,36 @@ minutes AS (
         minute,
         count(DISTINCT url) AS n,
         count(DISTINCT url) FILTER (failed) AS f,
-        f >= 0.4::DOUBLE * n AS bad,
-        f * ln(greatest(f, 1) / (0.4 * n))
-            + (n - f) * ln(greatest(n - f, 1) / (0.6 * n)) AS surprise
+        f >= 0.4::DOUBLE * n AS bad
     FROM tries
     GROUP BY run_id, minute
 ),
-breaks AS (
+rated AS (
     SELECT
         *,
         (sum(if(bad, 0, f)) OVER run + 1) / (sum(if(bad, 0, n)) OVER run + 2) AS normal_rate,
-        minute - max(minute) FILTER (bad) OVER earlier > INTERVAL 15 MINUTE
-            OR (NOT bad AND surprise >= -ln(0.05)) AS is_break
+        max(minute) FILTER (bad) OVER earlier AS last_bad
     FROM minutes
     WINDOW
         run AS (PARTITION BY run_id),
         earlier AS (run ORDER BY minute ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
 ),
+stretches AS (
+    SELECT
+        *,
+        sum(f) FILTER (NOT bad) OVER stretch AS failing,
+        sum(n) FILTER (NOT bad) OVER stretch AS tried
+    FROM rated
+    WINDOW stretch AS (PARTITION BY run_id, last_bad)
+),
+breaks AS (
+    SELECT
+        *,
+        failing * ln(greatest(failing, 1) / (0.4 * tried))
+            + (tried - failing) * ln(greatest(tried - failing, 1) / (0.6 * tried)) AS surprise,
+        minute - last_bad > INTERVAL 15 MINUTE OR (NOT bad AND surprise >= -ln(0.05)) AS is_break
+    FROM stretches
+),
 numbered AS (
     SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY run_id ORDER BY minute) AS period
     FROM breaks

@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagelake.functions.urls import prefixed
@@ -25,7 +25,8 @@ class OutageRules:
     min_failed_share: float = 0.4
     # Bad minutes form one period unless they are further apart than this,
     max_gap_minutes: int = 15
-    # or a minute between them went so well that an outage has less than this chance of it.
+    # or the minutes between them, taken together, went so well that an outage has less than this
+    # chance of it.
     recovery_chance: float = 0.05
     # A period is an outage if the run's normal failure rate has less than this chance of it.
     max_chance: float = 1e-5
@@ -56,7 +57,7 @@ def outages(fetch_log: DataFrame, rules: OutageRules = DEFAULT_OUTAGE_RULES) ->
         .groupBy(period)
         .agg(*_url_counts(), *totals)
         .where(F.col("failed_urls") > rate * F.col("urls"))
-        .where(_chance_at_most(rate, rules.max_chance))
+        .where(_chance_at_most(F.col("failed_urls"), F.col("urls"), rate, rules.max_chance))
     )
 
 
@@ -129,18 +130,22 @@ def _suspect_minutes(tries: DataFrame, rules: OutageRules) -> DataFrame:
     run = Window.partitionBy("run_id")
     in_order = run.orderBy(minute)
 
-    def in_good_minutes(count: Column) -> Column:
-        return F.sum(F.when(is_bad, 0).otherwise(count)).over(run)
+    def in_good_minutes(window: WindowSpec) -> list[Column]:
+        return [F.sum(F.when(is_bad, 0).otherwise(n)).over(window) for n in (failed_urls, urls)]
 
+    normal_failures, normal_urls = in_good_minutes(run)
     last_bad = F.max(bad_minute).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.timestamp_diff("minute", last_bad, minute) > rules.max_gap_minutes
-    recovered = ~is_bad & _chance_at_most(F.lit(rules.min_failed_share), rules.recovery_chance)
+    after_gap = F.timestamp_diff("minute", "last_bad", minute) > rules.max_gap_minutes
+    # At low traffic no single minute can prove a recovery, but a stretch of them does.
+    stretch = in_good_minutes(Window.partitionBy("run_id", "last_bad"))
+    recovered = _chance_at_most(*stretch, F.lit(rules.min_failed_share), rules.recovery_chance)
     period = Window.partitionBy("run_id", "period")
     return (
         tries.groupBy("run_id", minute)
         .agg(*_url_counts())
-        .withColumn("normal_rate", (in_good_minutes(failed_urls) + 1) / (in_good_minutes(urls) + 2))
-        .withColumn("is_break", after_gap | recovered)
+        .withColumn("normal_rate", (normal_failures + 1) / (normal_urls + 2))
+        .withColumn("last_bad", last_bad)
+        .withColumn("is_break", after_gap | (~is_bad & recovered))
         .withColumn("period", F.count_if("is_break").over(in_order))
         .withColumn("first_minute", F.min(bad_minute).over(period))
         .withColumn("last_minute", F.max(bad_minute).over(period))
@@ -153,11 +158,10 @@ def _url_counts() -> tuple[Column, Column]:
     return F.count("*").alias("urls"), F.count_if(F.col("failures") > 0).alias("failed_urls")
 
 
-def _chance_at_most(rate: Column, chance: float) -> Column:
-    """Whether ``failed_urls`` of ``urls`` are that unlikely at ``rate``, by the Chernoff bound."""
+def _chance_at_most(failed: Column, urls: Column, rate: Column, chance: float) -> Column:
+    """Whether ``failed`` of ``urls`` are that unlikely at ``rate``, by the Chernoff bound."""
 
     def surprise(count: Column, share: Column) -> Column:
-        return F.when(count > 0, count * F.log(count / (F.col("urls") * share))).otherwise(0)
+        return F.when(count > 0, count * F.log(count / (urls * share))).otherwise(0)
 
-    failed = F.col("failed_urls")
-    return surprise(failed, rate) + surprise(F.col("urls") - failed, 1 - rate) >= -math.log(chance)
+    return surprise(failed, rate) + surprise(urls - failed, 1 - rate) >= -math.log(chance)
