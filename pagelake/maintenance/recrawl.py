@@ -15,7 +15,7 @@ from pagelake.plans.stored import current_courses
 from pagelake.sinks.folders import VersionedTable
 from pagelake.sources.fetch import DEFAULT_POLICY, RetryPolicy, Transport
 from pagelake.sources.replay import REPLAY_POLICY
-from pagelake.sources.store import RECORDINGS, PageSource, PageStore
+from pagelake.sources.store import DEFAULT_SLICING, RECORDINGS, PageSource, PageStore, Slicing
 from pagelake.sources.tables import read_table, table_path
 from pagelake.workspace import materialized, output_folder
 
@@ -59,6 +59,7 @@ def recrawl_courses(
     out_dir: str | None = None,
     site: Site = DEFAULT_SITE,
     policy: RetryPolicy = REPLAY_POLICY,
+    slicing: Slicing = DEFAULT_SLICING,
     source: PageSource = RECORDINGS,
     transport: Transport | None = None,
     max_age_hours: float = MAX_AGE_HOURS,
@@ -79,7 +80,7 @@ def recrawl_courses(
     rejected.replace(rejected_on_first_sight(headers, page_verdicts(pages, site)))
     details.read_or_start(lambda: starting_details(read_table(spark, data_dir, "stored_courses")))
 
-    store = PageStore(spark, table_path(out_dir, "course_pages"))
+    store = PageStore(spark, table_path(out_dir, "course_pages"), slicing)
     transport = transport or source.transport(spark, data_dir)
     for pass_no, urls in enumerate((frontier, rejected), 1):
         recrawl(urls, store, details, transport, policy, pass_no=pass_no, site=site)

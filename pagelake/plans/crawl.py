@@ -16,7 +16,7 @@ from pagelake.plans.site import DEFAULT_SITE, Site
 from pagelake.sinks.folders import append_once, read_folder, read_loads
 from pagelake.sources.fetch import DEFAULT_POLICY, RetryPolicy, Transport
 from pagelake.sources.replay import REPLAY_POLICY, PageReplay
-from pagelake.sources.store import RECORDINGS, PageSource, PageStore
+from pagelake.sources.store import DEFAULT_SLICING, RECORDINGS, PageSource, PageStore, Slicing
 from pagelake.sources.tables import PAGE_TABLES, SCHEMAS, read_table, table_path
 from pagelake.sources.web import HttpTransport
 from pagelake.workspace import output_folder
@@ -28,6 +28,7 @@ def crawl(
     transport: Transport | Sequence[Transport],
     site: Site = DEFAULT_SITE,
     policy: RetryPolicy = DEFAULT_POLICY,
+    slicing: Slicing = DEFAULT_SLICING,
 ) -> DataFrame:
     """Fetch index, program and course pages into ``out_dir``; return one row per request.
 
@@ -39,7 +40,7 @@ def crawl(
     transports = [transport] * len(PAGE_TABLES) if isinstance(transport, Transport) else transport
 
     def store_hop(hop: int, urls: DataFrame) -> DataFrame:
-        store = PageStore(spark, table_path(out_dir, PAGE_TABLES[hop - 1]))
+        store = PageStore(spark, table_path(out_dir, PAGE_TABLES[hop - 1]), slicing)
         store.fetch_new(urls, transports[hop - 1], policy)
         return store.read()
 
@@ -60,13 +61,14 @@ def crawl_web(
     out_dir: str | None = None,
     site: Site = DEFAULT_SITE,
     policy: RetryPolicy = DEFAULT_POLICY,
+    slicing: Slicing = DEFAULT_SLICING,
     tasks: int | None = None,
     connections: int = HttpTransport.connections,
 ) -> DataFrame:
     """Crawl the live site over HTTP in three hops, from the data folder's start URLs."""
     start_urls = read_table(spark, data_dir, "start_urls")
     transport = HttpTransport(tasks, connections)
-    return crawl(start_urls, output_folder(spark, out_dir), transport, site, policy)
+    return crawl(start_urls, output_folder(spark, out_dir), transport, site, policy, slicing)
 
 
 def crawl_site(
@@ -76,11 +78,12 @@ def crawl_site(
     out_dir: str | None = None,
     site: Site = DEFAULT_SITE,
     policy: RetryPolicy = REPLAY_POLICY,
+    slicing: Slicing = DEFAULT_SLICING,
 ) -> DataFrame:
     """Crawl in three hops without a network: the data folder's pages answer for the site."""
     start_urls = read_table(spark, data_dir, "start_urls")
     transports = [PageReplay(read_table(spark, data_dir, table)) for table in PAGE_TABLES]
-    return crawl(start_urls, output_folder(spark, out_dir), transports, site, policy)
+    return crawl(start_urls, output_folder(spark, out_dir), transports, site, policy, slicing)
 
 
 def fetch_pages(
@@ -90,23 +93,26 @@ def fetch_pages(
     out_dir: str | None = None,
     site: Site = DEFAULT_SITE,
     policy: RetryPolicy = REPLAY_POLICY,
+    slicing: Slicing = DEFAULT_SLICING,
     source: PageSource = RECORDINGS,
     transport: Transport | None = None,
     url_table: str | None = None,
     url_column: str = "course_url",
+    label: str = "fetch",
 ) -> DataFrame:
     """Fetch the queued course links, or the URLs of a stored table, into a page table.
 
     ``url_table`` is a Parquet folder or a versioned table, such as that of ``recrawl_frontier``.
-    Another run into the same ``out_dir`` requests only the URLs that are not stored there.
+    Pages are committed in slices, under the ``label``. Another run into the same ``out_dir``, such
+    as a restart after a failure, requests only the URLs that are not stored there.
     """
     if url_table:
         urls = read_folder(spark, url_table).select(F.col(url_column).alias("url"))
     else:
         scraped = read_table(spark, data_dir, "scraped_rows")
         urls = scraped.select(prefixed(site.base_url, "href").alias("url"))
-    store = PageStore(spark, table_path(output_folder(spark, out_dir), "course_pages"))
-    store.fetch_new(urls, transport or source.transport(spark, data_dir), policy)
+    store = PageStore(spark, table_path(output_folder(spark, out_dir), "course_pages"), slicing)
+    store.fetch_new(urls, transport or source.transport(spark, data_dir), policy, label)
     return store.read().select(
         "url", "attempts", "status", "error_kind", F.length("html").alias("html_length")
     )

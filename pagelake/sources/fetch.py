@@ -69,9 +69,13 @@ class Transport(ABC):
         """Holds whatever a task's successive calls of :meth:`get` share, such as connections."""
         return nullcontext()
 
-    @abstractmethod
+    def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
+        """Add the columns that :meth:`get` needs to the distinct ``url`` rows of a frontier."""
+        return requests
+
     def distribute(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """Arrange distinct ``url`` rows over tasks, adding any columns that :meth:`get` needs."""
+        """Arrange prepared requests over tasks. They may be only a slice of their frontier."""
+        return requests
 
     @abstractmethod
     def get(self, request: Mapping[str, Any], attempt_no: int, timeout_seconds: float) -> Answer:
@@ -89,6 +93,12 @@ def fetch(
     A failed URL gets a row without status and does not stop the others. Every evaluation of the
     result makes the requests again, so write it to a table and work from that.
     """
+    wanted = urls.select(F.col(url_column).alias("url")).where(F.isnotnull("url")).distinct()
+    return send(transport.prepare(wanted, policy), transport, policy)
+
+
+def send(requests: DataFrame, transport: Transport, policy: RetryPolicy) -> DataFrame:
+    """:func:`fetch` for distinct requests that the transport has prepared."""
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetch_one = partial(_fetch_one, transport, policy)
@@ -100,9 +110,8 @@ def fetch(
                     pages = pa.array(list(fetch_all(fetch_one, requests)), _FETCHED)
                     yield pa.RecordBatch.from_struct_array(pages)
 
-    wanted = urls.select(F.col(url_column).alias("url")).where(F.isnotnull("url")).distinct()
-    requests = transport.distribute(wanted, policy)
-    fetched = requests.mapInArrow(fetch_partition, from_arrow_schema(pa.schema(_FETCHED)))
+    schema = from_arrow_schema(pa.schema(_FETCHED))
+    fetched = transport.distribute(requests, policy).mapInArrow(fetch_partition, schema)
     # A hash rather than a counter, so that the fetches of several crawls can share one history.
     return fetched.select(F.xxhash64("url", "fetched_at").alias("fetch_id"), "*")
 

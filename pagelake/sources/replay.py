@@ -26,7 +26,7 @@ class PageReplay(Transport):
         """Tasks get the recordings as columns of their requests, not as DataFrames."""
         return {}
 
-    def distribute(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
+    def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Add ``status`` and ``html`` of the URL's latest fetch."""
         return pages_at(requests, "url", self._fetches)
 
@@ -44,7 +44,7 @@ class LogReplay(PageReplay):
         super().__init__(fetches)
         self._fetch_log = fetch_log
 
-    def distribute(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
+    def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Also add ``logged``: as many of the URL's first attempts as a request can use."""
         attempt = ["started_at", "attempt_id", "elapsed_ms", "status", "error_kind"]
         # Spark applies a limit on a row number within each task before it shuffles a hot URL.
@@ -57,7 +57,7 @@ class LogReplay(PageReplay):
             .groupBy("url")
             .agg(F.sort_array(F.collect_list(F.struct(*attempt))).alias("logged"))
         )
-        return super().distribute(requests, policy).join(logged, "url", "left")
+        return super().prepare(requests, policy).join(logged, "url", "left")
 
     def get(self, request: Mapping[str, Any], attempt_no: int, timeout_seconds: float) -> Answer:
         """The logged outcome, turned into a timeout if it took longer than is now allowed."""

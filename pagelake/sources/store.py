@@ -1,54 +1,160 @@
-"""A page table that grows by fetching only what it does not have yet."""
+"""A page table that grows by fetching only what it does not have yet.
 
+A frontier is fetched slice by slice, and each slice is committed before the next one starts. A run
+that stops, even with its Spark driver, therefore loses the requests of one slice at most.
+"""
+
+import logging
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
+from functools import partial
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.files import Folder
 from pagelake.sinks.folders import append_once, read_loads
-from pagelake.sources.fetch import RetryPolicy, Transport, fetch
+from pagelake.sources.fetch import RetryPolicy, Transport, send
 from pagelake.sources.replay import LogReplay
 from pagelake.sources.tables import SCHEMAS, read_table
 from pagelake.sources.web import HttpTransport
-from pagelake.workspace import materialized
+from pagelake.workspace import materialized, materialized_parts
+
+logger = logging.getLogger(__name__)
 
 _STORED = f"{SCHEMAS['course_pages']}, error_kind string, attempts int"
 
 
+@dataclass(frozen=True)
+class Slicing:
+    """How a frontier is cut into commits. A slice should keep all tasks busy for some minutes."""
+
+    urls_per_commit: int = 100_000
+    # Every commit is a Spark job and a folder, so a huge frontier gets larger slices, not more.
+    max_commits: int = 1_000
+
+    def __post_init__(self) -> None:
+        if min(self.urls_per_commit, self.max_commits) < 1:
+            raise ValueError(f"Invalid slicing: {self}")
+
+    def slices(self, urls: int) -> int:
+        """The number of slices in a frontier of so many distinct URLs."""
+        return min(math.ceil(urls / self.urls_per_commit), self.max_commits)
+
+
+DEFAULT_SLICING = Slicing()
+
+
+def slice_of(url: Column | str, slices: int) -> Column:
+    """The slice of a URL, from 0: the first 32 bits of its MD5 digest, modulo ``slices``.
+
+    It depends neither on the layout of the frontier nor on what is stored, so a restart cuts the
+    same slices. Every slice has its share of each host and folder.
+    """
+    return F.conv(F.substring(F.md5(url), 1, 8), 16, 10).cast("bigint") % slices
+
+
+@dataclass(frozen=True)
+class FetchReport:
+    """The distinct URLs that a fetch was given, those that it requested, and its commits."""
+
+    urls: int
+    requested: int
+    commits: int
+
+
 class PageStore:
     """A fetch history with one row per URL, which is its page or its failure.
 
-    A stored URL is never requested again, so each new cycle of refetching needs a new store.
+    A stored URL is never requested again, so each new cycle of refetching needs a new store. The
+    commits of a ``label`` are numbered without gaps, which finds them without listing the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, slicing: Slicing = DEFAULT_SLICING):
         self._spark = spark
         self._path = path
+        self._slicing = slicing
+
+    def exists(self) -> bool:
+        """Whether any slice has been committed."""
+        return any(name.startswith("load=") for name in Folder(self._spark, self._path).names())
 
     def read(self, label: str | None = None) -> DataFrame:
         """The stored fetches with the ``label`` that they were made under, or those of one."""
-        pages = read_loads(self._spark, self._path, _STORED)
-        pages = pages.withColumn("label", F.regexp_replace("load", r"\.\w+$", "")).drop("load")
-        return pages if label is None else pages.where(F.col("label") == label)
+        if label is None:
+            pages = read_loads(self._spark, self._path, _STORED)
+            return pages.withColumn("label", F.regexp_replace("load", r"\.\w+$", "")).drop("load")
+        folders = (f"{self._path}/{name}" for name in self._commits(label))
+        return self._spark.read.schema(_STORED).parquet(*folders).withColumn("label", F.lit(label))
 
     def fetch_new(
         self, urls: DataFrame, transport: Transport, policy: RetryPolicy, label: str = "fetch"
-    ) -> None:
-        """Request and store each distinct ``url`` that has no row yet. All or none are stored."""
-
-        def store(new: DataFrame) -> None:
-            name = f"{label}.{uuid4().hex}"
-            append_once(self._spark, self._path, name, lambda: fetch(new, transport, policy))
-
-        if not Folder(self._spark, self._path).names():
-            store(urls)
-            return
-        wanted = urls.select("url").dropna().distinct()
-        with materialized(wanted.join(self.read(), "url", "left_anti")) as new:
-            if not new.isEmpty():
-                store(new)
+    ) -> FetchReport:
+        """Request and store each distinct ``url`` that has no row yet."""
+        return self._fetch(urls, self.read() if self.exists() else None, transport, policy, label)
+
+    def fetch_unseen(
+        self, urls: DataFrame, transport: Transport, policy: RetryPolicy, label: str
+    ) -> FetchReport:
+        """:meth:`fetch_new` for a caller who knows that no other label has any of these URLs.
+
+        Only an earlier attempt under this label is read, however large the store is.
+        """
+        attempted = self.read(label) if self._commits(label) else None
+        return self._fetch(urls, attempted, transport, policy, label)
+
+    def _fetch(
+        self,
+        urls: DataFrame,
+        stored: DataFrame | None,
+        transport: Transport,
+        policy: RetryPolicy,
+        label: str,
+    ) -> FetchReport:
+        with _missing(urls, stored) as (missing, n_urls, n_missing):
+            if not n_missing:
+                return FetchReport(n_urls, 0, 0)
+            requests, earlier = transport.prepare(missing, policy), len(self._commits(label))
+            with _sliced(requests, self._slicing.slices(n_urls)) as slices:
+                for number, rows in enumerate(slices):
+                    name = f"{label}.{earlier + number}"
+                    pages = partial(send, rows, transport, policy)
+                    if not append_once(self._spark, self._path, name, pages):
+                        raise RuntimeError(f"Another job is fetching {label!r} into {self._path}")
+                    logger.info("Committed slice %d of %d in %s", number + 1, len(slices), label)
+                return FetchReport(n_urls, n_missing, len(slices))
+
+    def _commits(self, label: str) -> list[str]:
+        names = (f"load={label}.{number}" for number in count())
+        return list(takewhile(Folder(self._spark, self._path).has, names))
+
+
+@contextmanager
+def _missing(urls: DataFrame, stored: DataFrame | None) -> Iterator[tuple[DataFrame, int, int]]:
+    """The distinct URLs that are not stored, the number of all distinct ones, and theirs."""
+    wanted = urls.select("url").dropna().distinct()
+    if stored is None:
+        marked = wanted.withColumn("is_stored", F.lit(False))
+    else:
+        known = stored.select("url", F.lit(True).alias("is_stored"))
+        marked = wanted.join(known, "url", "left").fillna(False)
+    counts, is_missing = Observation(), ~F.col("is_stored")
+    counted = marked.observe(counts, F.count("*").alias("all"), F.count_if(is_missing).alias("new"))
+    with materialized(counted.where(is_missing).select("url")) as missing:
+        yield missing, counts.get["all"], counts.get["new"]
+
+
+@contextmanager
+def _sliced(requests: DataFrame, slices: int) -> Iterator[list[DataFrame]]:
+    """The slices that have any request, in order. Each reads only its own files."""
+    if slices == 1:
+        yield [requests]
+        return
+    with materialized_parts(requests, slice_of("url", slices)) as parts:
+        yield parts
 
 
 @dataclass(frozen=True)

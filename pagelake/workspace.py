@@ -20,6 +20,7 @@ from pagelake.files import Folder, absolute_uri
 logger = logging.getLogger(__name__)
 
 _PROCESS_FOLDER = f"pagelake-{uuid4().hex}"
+_PART = "stored_part"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -58,6 +59,18 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         Folder(rows.sparkSession, path).delete()
 
 
+@contextmanager
+def materialized_parts(rows: DataFrame, number: Column) -> Iterator[list[DataFrame]]:
+    """Like :func:`materialized`, with a table for each value of a whole ``number``, in order."""
+    spark = rows.sparkSession
+    path = _new_table_path(spark)
+    try:
+        parts = _stored_parts(rows, number, path)
+        yield [spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name in parts]
+    finally:
+        Folder(spark, path).delete()
+
+
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and evaluate the aggregate ``measure`` in the same pass."""
     return Passes().store_measuring(rows, measure)
@@ -123,6 +136,13 @@ def _new_table_path(spark: SparkSession) -> str:
     return f"{_intermediate_folder(spark)}/{uuid4().hex}"
 
 
+def _stored_parts(rows: DataFrame, number: Column, path: str) -> list[str]:
+    rows.withColumn(_PART, number).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+    names = Folder(rows.sparkSession, path).names()
+    parts = (name for name in names if name.startswith(f"{_PART}="))
+    return sorted(parts, key=lambda name: int(name.partition("=")[2]))
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -100,7 +100,7 @@ def test_long_descriptions_are_not_read_without_need(spark, awkward_dir, plan_of
 
 def test_log_replay_limits_attempts_before_shuffling_a_hot_url(spark, awkward_dir, plan_of):
     fetch_log, pages = (read_table(spark, awkward_dir, t) for t in ("fetch_log", "course_pages"))
-    requests = LogReplay(fetch_log, pages).distribute(pages.select("url"), DEFAULT_POLICY)
+    requests = LogReplay(fetch_log, pages).prepare(pages.select("url"), DEFAULT_POLICY)
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(requests))
 
 
