@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake import outcomes
+from pagelake.files import Folder
 from pagelake.operators.extract import with_sections
 from pagelake.operators.joins import salted_join
 from pagelake.operators.pages import status_is_ok, without_error_bodies
@@ -20,8 +21,9 @@ from pagelake.sinks.folders import append_once, read_loads
 from pagelake.sinks.tables import Table, TableColumn
 from pagelake.sources.fetch import RetryPolicy, Transport
 from pagelake.sources.replay import REPLAY_POLICY
-from pagelake.sources.store import RECORDINGS, PageSource, PageStore
+from pagelake.sources.store import DEFAULT_SLICING, RECORDINGS, PageSource, PageStore, Slicing
 from pagelake.sources.tables import read_table, table_path
+from pagelake.streaming.memo import BEFORE_START, Memo
 from pagelake.streaming.runner import AVAILABLE_FILES, Arrivals, first_seen, thinned
 from pagelake.workspace import materialized, output_folder
 
@@ -135,31 +137,48 @@ def stream_fetch_courses(
     site: Site = DEFAULT_SITE,
     arrivals: Arrivals = AVAILABLE_FILES,
     policy: RetryPolicy = REPLAY_POLICY,
+    slicing: Slicing = DEFAULT_SLICING,
     source: PageSource = RECORDINGS,
     transport: Transport | None = None,
 ) -> DataFrame:
     """Request a course page when its URL is first queued, and append each new header's course.
 
     A page is stored and parsed once. Later headers with its URL reuse that answer, even a failure.
-    Returns the loaded courses together with the headers that were set aside.
+    They recall it from the stream's state, so a batch costs the same however many pages are stored.
+    Pages that a crawl left in ``out_dir`` before the first start are taken over; after that, the
+    stream must be their only writer. Returns the loaded courses and the headers set aside.
     """
     out_dir = output_folder(spark, out_dir)
-    pages = PageStore(spark, table_path(out_dir, "course_pages"))
+    pages = PageStore(spark, table_path(out_dir, "course_pages"), slicing)
+    answers = Memo(spark, f"{out_dir}/{PAGE_ANSWERS.name}", PAGE_ANSWERS, "course_url")
     transport = transport or source.transport(spark, data_dir)
-
-    def fetch_and_complete(batch_id: int, headers: DataFrame) -> DataFrame:
-        urls, label = headers.select(F.col("course_url").alias("url")), f"batch-{batch_id}"
-        pages.fetch_new(urls, transport, policy, label)
-        _append(out_dir, PAGE_ANSWERS, read_answers(pages.read(label), site), batch_id)
-        answered = salted_join(headers, _read(spark, out_dir, PAGE_ANSWERS), "course_url", "left")
-        return answered.withColumn("loaded_code", F.coalesce("detail_code", "course_code"))
+    checkpoint = _checkpoint(out_dir, FETCHED_COURSES)
+    if pages.exists() and not Folder(spark, checkpoint).names():
+        answers.add(read_answers(pages.read(), site), BEFORE_START)
 
     def store(batch: DataFrame, batch_id: int) -> bool:
-        read = partial(fetch_and_complete, batch_id)
-        return _append_by_outcome(read, out_dir, FETCHED_COURSES, FAILED_HEADERS, batch, batch_id)
+        answers.release(batch_id)
+        with materialized(batch) as rows:
+            headers = rows.where("is_header").select(HEADER)
+            if headers.isEmpty():
+                return True
+            recalled, label = rows.where("NOT is_header"), f"batch-{batch_id}"
+            unseen = recalled.where("value IS NULL").select(F.col("course_url").alias("url"))
+            pages.fetch_unseen(unseen, transport, policy, label)
+            fresh = answers.add(read_answers(pages.read(label), site), batch_id)
+            known = recalled.where("value IS NOT NULL").select("course_url", "value.*")
+            courses = salted_join(headers, fresh.unionByName(known), "course_url", "left")
+            courses = courses.withColumn("loaded_code", F.coalesce("detail_code", "course_code"))
+            _split_by_outcome(courses, out_dir, FETCHED_COURSES, FAILED_HEADERS, batch_id)
+        return True
 
     queued = listed_headers(arrivals.read(spark, data_dir, "scraped_rows"), site).select(HEADER)
-    arrivals.run(first_seen(queued, HEADER), store, _checkpoint(out_dir, FETCHED_COURSES))
+    lookups = answers.recall(queued).withColumn("is_header", F.lit(False))
+    new = first_seen(queued, HEADER).withColumn("is_header", F.lit(True))
+    both = new.unionByName(lookups, allowMissingColumns=True)
+    arrivals.run(both, store, checkpoint, "update", feeds_itself=True)
+    if not arrivals.every:
+        answers.release()
     failed = _read(spark, out_dir, FAILED_HEADERS).withColumnRenamed("reason", "outcome")
     return _read(spark, out_dir, FETCHED_COURSES).unionByName(failed, allowMissingColumns=True)
 
@@ -172,14 +191,21 @@ def _append_by_outcome(
     batch: DataFrame,
     batch_id: int,
 ) -> bool:
-    """Split what ``read`` makes of a batch over two tables. Both steps use their input twice."""
-    with materialized(batch) as stored_batch, materialized(read(stored_batch)) as rows:
-        failures = rows.where(~outcomes.is_ok()).withColumnRenamed("outcome", "reason")
-        _append(out_dir, accepted, rows.where(outcomes.is_ok()), batch_id)
-        _append(out_dir, rejected, failures, batch_id)
+    """Split what ``read`` makes of a batch over two tables. It may use the batch twice."""
+    with materialized(batch) as stored_batch:
+        _split_by_outcome(read(stored_batch), out_dir, accepted, rejected, batch_id)
     return True
 
 
+def _split_by_outcome(
+    rows: DataFrame, out_dir: str, accepted: Table, rejected: Table, batch_id: int
+) -> None:
+    with materialized(rows) as stored:
+        failures = stored.where(~outcomes.is_ok()).withColumnRenamed("outcome", "reason")
+        _append(out_dir, accepted, stored.where(outcomes.is_ok()), batch_id)
+        _append(out_dir, rejected, failures, batch_id)
+
+
 def _append(out_dir: str, table: Table, rows: DataFrame, batch_id: int) -> bool:
     path = f"{out_dir}/{table.name}"
     return append_once(rows.sparkSession, path, f"batch-{batch_id}", lambda: table.conform(rows))

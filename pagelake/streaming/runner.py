@@ -33,29 +33,37 @@ class Arrivals:
         store: Callable[[DataFrame, int], bool],
         checkpoint: str,
         output_mode: str = "append",
+        *,
+        feeds_itself: bool = False,
     ) -> None:
         """Give every batch and its id to ``store``, which sees a batch again after a failure.
 
         Reading a batch commits the stream's state, so it has to happen exactly once. ``store``
-        returns whether it did that, or skipped the batch because it had it already.
+        returns whether it did that, or skipped the batch because it had it already. A stream that
+        ``feeds_itself`` reads files that ``store`` writes, and so runs until it finds no new one.
         """
 
         def process(batch: DataFrame, batch_id: int) -> None:
             if not store(batch, batch_id):
                 batch.count()
 
-        self._follow(stream.writeStream.outputMode(output_mode).foreachBatch(process), checkpoint)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
+        self._follow(writer, checkpoint, until_idle=feeds_itself and not self.every)
 
     def append(self, stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
         """Append every row exactly once through Spark's file sink; return what the folder has."""
         self._follow(stream.writeStream.format("parquet").option("path", path), checkpoint)
         return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
-    def _follow(self, writer: DataStreamWriter, checkpoint: str) -> None:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+    def _follow(self, writer: DataStreamWriter, checkpoint: str, until_idle: bool = False) -> None:
+        every = "0 seconds" if until_idle else self.every
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
-            query.awaitTermination()
+            if until_idle:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
         finally:
             query.stop()
 
