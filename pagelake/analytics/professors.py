@@ -86,11 +86,8 @@ def teaching_network(stored_courses: DataFrame) -> DataFrame:
     )
 
 
-def people(stored_courses: DataFrame) -> DataFrame:
-    """One row per name, ignoring titles, case and spacing, with its titles and its courses.
-
-    Of a name's spellings the greatest is shown, which prefers mixed case to capitals.
-    """
+def mentions(stored_courses: DataFrame) -> DataFrame:
+    """Each ``name`` and ``title`` in the list of a current course, and the ``person`` it means."""
     entries = comma_separated(F.regexp_replace("course_professors", _SEAM, ","))
     name = single_spaced(F.regexp_replace("entry", _TITLE, ""))
     title = F.nullif(F.lower(F.regexp_extract("entry", _TITLE, 0)), F.lit(""))
@@ -99,10 +96,21 @@ def people(stored_courses: DataFrame) -> DataFrame:
         .select("course_url", F.explode(entries).alias("entry"))
         .withColumn("name", name)
         .where(F.col("name") != "")
-        .groupBy(F.lower("name").alias("person"))
+        .select("course_url", F.lower("name").alias("person"), "name", title.alias("title"))
+    )
+
+
+def people(stored_courses: DataFrame) -> DataFrame:
+    """One row per name, ignoring titles, case and spacing, with its titles and its courses.
+
+    Of a name's spellings the greatest is shown, which prefers mixed case to capitals.
+    """
+    return (
+        mentions(stored_courses)
+        .groupBy("person")
         .agg(
             F.max("name").alias("name"),
-            F.sort_array(F.collect_set(title)).alias("titles"),
+            F.sort_array(F.collect_set("title")).alias("titles"),
             F.count_distinct("course_url").alias("courses"),
         )
     )

@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame
 from pagelake.analytics import curricula, identity, prerequisites, professors, requirements, search
 from pagelake.extraction import site_pages, web_pages
 from pagelake.learning import electives, levels, selectors, topics
-from pagelake.maintenance import compaction, history, merges, publishing, quarantine, recrawl
+from pagelake.maintenance import (
+    compaction,
+    consistent_catalog,
+    history,
+    merges,
+    publishing,
+    quarantine,
+    recrawl,
+    relational_model,
+)
 from pagelake.monitoring import failures, links, loads, traffic
 from pagelake.plans import crawl, load, page_types, scraped, strict
 from pagelake.quality import consistency, layout, rules
@@ -58,6 +67,8 @@ JOBS: dict[str, Job] = {
         merges.sync_study_programs,
         publishing.publish_wide_catalog,
         publishing.export_program_documents,
+        consistent_catalog.publish_consistent_catalog,
+        relational_model.normalize_catalog,
         quarantine.replay_rejected_courses,
         recrawl.recrawl_courses,
         consistency.orphan_rows,

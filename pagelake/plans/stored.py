@@ -1,15 +1,35 @@
 """The current state of a catalogue to which every run has only appended."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.operators.latest import last_by, newest_version
 from pagelake.plans.schemas import COURSES
+from pagelake.sources.tables import read_table
 
 APPEND_ORDER = ("run_id", "row_id")
 COURSE_FIELDS = [name for name in COURSES.column_names if name != "course_url"]
 
 
+class StoredCatalog(NamedTuple):
+    """The three tables with all that the runs have appended to them."""
+
+    programs: DataFrame
+    curricula: DataFrame
+    courses: DataFrame
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The stored tables of a data folder."""
+        return cls(*(read_table(spark, data_dir, f"stored_{name}") for name in cls._fields))
+
+    def before(self, run_id: int) -> Self:
+        """The tables as they were before a run."""
+        return self._make(rows.where(F.col("run_id") < run_id) for rows in self)
+
+
 def run_starts(crawl_runs: DataFrame) -> DataFrame:
     """``run_id`` and ``started_at``, ready to be joined with stored rows.
 
