@@ -38,9 +38,20 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id, F.xxhash64("text").alias("text_hash"))
 
 
+def row_order(documents: DataFrame) -> list[Column]:
+    """Sorts like :func:`document_key`, and then by a hash of the other columns, of any type."""
+    others = (column_named(name) for name in documents.drop("text").columns)
+    doc_id, rest = F.col("doc_id"), F.to_json(F.struct(*others))
+    return [doc_id.isNull(), doc_id, F.xxhash64("text"), F.xxhash64(rest)]
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole texts, each of at most ``slice_bytes`` plus one text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    """Consecutive runs of whole texts, each of at most ``slice_bytes`` plus one text.
+
+    Lists may stand in for texts, and are measured in elements.
+    """
+    length = pc.list_value_length if pa.types.is_nested(texts.type) else pc.binary_length
+    sizes = length(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 

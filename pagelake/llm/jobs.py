@@ -4,16 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.llm.chat import PartVisitor, content_part, format_conversations
+from pagelake.llm.conversation_repair import EditCosts, repair_conversations
 from pagelake.llm.decontamination import PhraseSearch, find_contamination
 from pagelake.llm.documents import read_corpus_table
 from pagelake.llm.license_rules import RULES
 from pagelake.llm.licenses import scan_licenses
 from pagelake.llm.line_dedup import Chunking, remove_repeated_chunks
+from pagelake.llm.merkle import Manifest, TreeShape
 from pagelake.llm.minhash import Similarity
 from pagelake.llm.mixing import Mixture, mix_sources
 from pagelake.llm.near_duplicates import near_duplicate_groups
 from pagelake.llm.quality import QualityRules, clean_lines
 from pagelake.llm.secret_scan import EXAMPLE, GENERIC_KINDS, LIVE, SecretRules, find_secrets
+from pagelake.llm.sharding import Sharding, assign_shards, write_shards
 from pagelake.llm.token_counts import WordPieceCounter, count_tokens
 from pagelake.llm.toxicity import ToxicityModel, Training, score_toxicity
 
@@ -155,6 +158,45 @@ def source_mix(spark: SparkSession, data_dir: str, mixture: Mixture = Mixture())
     return mix_sources(read_corpus_table(spark, data_dir), mixture)
 
 
+def merkle_manifest(
+    spark: SparkSession, data_dir: str, shape: TreeShape = TreeShape(), copy_dir: str | None = None
+) -> DataFrame:
+    """Give every document its proof of being in the corpus, and check a copy of that if named."""
+    manifest = Manifest.build(read_corpus_table(spark, data_dir), shape=shape)
+    return manifest.audit(read_corpus_table(spark, copy_dir)) if copy_dir else manifest.proofs()
+
+
+def repaired_chats(spark: SparkSession, data_dir: str, costs: EditCosts = EditCosts()) -> DataFrame:
+    """Return every conversation with the cheapest edits that make its roles take turns."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations"), costs)
+
+
+def shuffled_shards(
+    spark: SparkSession, data_dir: str, sharding: Sharding = Sharding(), out_dir: str | None = None
+) -> DataFrame:
+    """List each document's place in the shuffled shards, and write those if given a folder.
+
+    ``size`` is the bytes of the text and of one separator, and a null text counts as empty. The
+    shards obey the ``law`` of equal rows. Another number of them moves most documents, so there is
+    no ``grown_shard`` that a document would be sure of.
+    """
+    documents = read_corpus_table(spark, data_dir)
+    if out_dir:
+        placed = write_shards(documents, out_dir, sharding)
+    else:
+        placed = assign_shards(documents, sharding)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text).cast("bigint") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        *("shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "row_number",
+    )
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -168,6 +210,9 @@ JOBS = {
         toxicity_scores,
         token_counts,
         formatted_chats,
+        repaired_chats,
+        merkle_manifest,
+        shuffled_shards,
     )
 }
 

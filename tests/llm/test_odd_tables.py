@@ -13,6 +13,7 @@ from pagelake.llm.mixing import Mixture, mix_sources
 from pagelake.llm.near_duplicates import near_duplicate_groups
 from pagelake.llm.quality import clean_lines
 from pagelake.llm.secret_scan import find_secrets
+from pagelake.llm.sharding import assign_shards
 from pagelake.llm.token_counts import count_tokens
 from pagelake.llm.toxicity import ToxicityModel, score_toxicity
 from pagelake.workspace import materialize
@@ -20,9 +21,11 @@ from tests.llm.corpus import ODD_ROWS, SCHEMA
 
 # Names that operators use on the way, and names of their results.
 INTERNAL = ["key", "row", "seed", "size", "start", "hash", "node", "owner", "toxic", "a.b", "a`b"]
+INTERNAL += ["id", "range", "origin", "carried_0", "order_0"]
 RESULTS = ["N_WORDS", "kept", "score", "spans", "item_ids", "secrets", "removed_spans", "copy"]
+RESULTS += ["row_number", "Shard", "slot"]
 
-NAMES = "licenses lines toxicity tokens benchmark secrets quality near mix".split()
+NAMES = "licenses lines toxicity tokens benchmark secrets quality near mix shards".split()
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +53,7 @@ def operators(byte_counter):
         "quality": clean_lines,
         "near": near_duplicate_groups,
         "mix": partial(mix_sources, mixture=Mixture(size_exponent=1, epochs=20)),
+        "shards": assign_shards,
     }
 
 
