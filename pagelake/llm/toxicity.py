@@ -44,10 +44,9 @@ _Values = TypeVar("_Values", Column, np.ndarray)
 class Training:
     """How the model is fitted."""
 
-    # The labelled rows to learn from. Of more, a sample is drawn by a hash of the id.
+    # The labelled rows to learn from. Of more, a sample is drawn by a hash of the id. The model
+    # has the telling words of these rows, so this also bounds what is sent to the tasks.
     max_rows: int = 50_000
-    # Bounds the model that is sent to the tasks. Beyond it the sample is halved; no word is cut.
-    max_entries: int = 2_000_000
     # Inflections of a word share its first bytes, so rare ones borrow from the others.
     stem_bytes: int = 5
     # The Dirichlet prior's pseudo-count for each word.
@@ -92,13 +91,8 @@ class ToxicityModel:
         Labels with a null in either column or without a document are ignored, and a document that
         has both labels is toxic. Without both kinds of example, no text has any passage.
         """
-        rows = training.max_rows
-        while True:
-            with materialized(_examples(documents, labels, rows)) as examples:
-                counts = _Counts.of(examples, training)
-                if len(counts.table) <= training.max_entries:
-                    return cls._calibrated(examples, counts)
-            rows //= 2
+        with materialized(_examples(documents, labels, training.max_rows)) as examples:
+            return cls._calibrated(examples, _Counts.of(examples, training))
 
     @classmethod
     def _calibrated(cls, examples: DataFrame, counts: "_Counts") -> Self:
@@ -189,10 +183,9 @@ class _Counts:
                 own = F.col("toxic") - less_toxic, F.col("clean") - less_clean
                 own = (F.greatest(count, F.lit(0)) for count in own)
                 candidate |= _is_telling(*own, _share(toxic, clean), min_evidence, training, F.log)
-            limit = training.max_entries + 1
             stems = counts.where(is_stem & candidate).select("stem", F.lit(True).alias("inherits"))
-            entries = counts.join(F.broadcast(stems.limit(limit)), "stem", "left")
-            table = entries.where(candidate | F.col("inherits")).limit(limit).toArrow()
+            entries = counts.join(stems, "stem", "left")
+            table = entries.where(candidate | F.col("inherits")).toArrow()
         return cls(table.sort_by("feature"), toxic, clean, min_evidence, training)
 
     def lexicon(self, less_toxic: int = 0, less_clean: int = 0) -> Lexicon:

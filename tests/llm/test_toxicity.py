@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,25 +11,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pagelake.llm import toxicity
 from pagelake.llm.jobs import toxicity_scores
 from pagelake.llm.segments import ExtremeValueLaw, maximal_segments
 from pagelake.llm.toxicity import ToxicityModel, Training, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, prose
+from tests.llm.plain_toxicity import PlainModel, best_segments
 
 INSULTS = ["grxblat", "zzwomp", "qwurgle"]
 LABELS = "doc_id bigint, toxic int"
 
 
-def best_segments(scores, start, stop):
-    """The definition: the best segment, the shortest of equals, and the same to either side."""
-    spans = [(a, b) for a in range(start, stop) for b in range(a + 1, stop + 1)]
-    a, b = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
-    if sum(scores[a:b]) <= 0:
-        return []
-    left, right = best_segments(scores, start, a), best_segments(scores, b, stop)
-    return [*left, [a, b, sum(scores[a:b])], *right]
-
-
 @pytest.fixture(scope="module")
 def examples(spark):
     draw = random.Random(0)
@@ -64,9 +57,35 @@ def test_every_passage_is_found_in_a_long_text_and_clean_texts_have_none(spark,
     assert all(row.passages == [] and 0 <= row.score < 0.1 for row in result.values())
 
 
-def test_model_beyond_its_bound_is_fitted_on_fewer_rows(examples):
-    model = ToxicityModel.fit(*examples, Training(max_rows=40, max_entries=5))
-    assert len(model.lexicon.features) <= 5
+@pytest.mark.parametrize(("max_rows", "learned_from"), [(40, 40), (1_000, 300)])
+def test_max_rows_alone_decides_how_many_examples_are_learned(examples, max_rows, learned_from):
+    documents, labels = examples
+    with patch.object(toxicity, "_logistic_curve", wraps=toxicity._logistic_curve) as calibration:
+        ToxicityModel.fit(documents, labels.where("doc_id < 300"), Training(max_rows=max_rows))
+    assert [len(call.args[1]) for call in calibration.call_args_list] == [learned_from]
+
+
+def test_job_matches_a_plain_model(spark, tmp_path):
+    draw, abusive = random.Random(1), [word + end for word in INSULTS for end in ("", "s", "ing")]
+    texts = [
+        " ".join([*draw.sample(abusive, n % 3), prose(n, lines=3), draw.choice(abusive)])
+        if n % 4 == 0
+        else prose(n, lines=3)
+        for n in range(400)
+    ]
+    # Some labels are wrong, and some documents have none.
+    labels = {n: (n % 4 == 0) != (n % 37 == 0) for n in range(380)}
+    texts += [None, "", "qwurgled"]
+    documents_of(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    stored_labels = spark.createDataFrame([(n, int(flag)) for n, flag in labels.items()], LABELS)
+    stored_labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    learned = (n for n in labels if zlib.crc32(str(n).encode()) % 5)
+    model = PlainModel([(texts[n], labels[n]) for n in learned], Training())
+    for doc_id, row in by_id(toxicity_scores(spark, str(tmp_path))).items():
+        spans, score = model.judge(texts[doc_id])
+        assert (row.passages, row.score) == (",".join(spans), pytest.approx(score, abs=1e-3))
+    assert model.judge(texts[0])[1] > 0.5 > model.judge(texts[1])[1]
 
 
 def test_without_labels_nothing_is_toxic(examples):
