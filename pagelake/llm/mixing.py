@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.llm.documents import column_named
+from pagelake.llm.documents import column_named, row_order
 from pagelake.workspace import materialize
 
 # More copies of one document than this are shared out over several tasks before they are made.
@@ -45,20 +45,22 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     Needs the column ``source``, where null is a source like any other. Adds the source's ``rate``,
     the row's ``n_copies``, ``copy`` from 0, and the ``shuffle_key`` that the result is sorted by.
     A source without any text gets no weight; elsewhere null and empty texts are drawn like the
-    rest. Repeated rows are each copied the same number of times. Neither the rows nor their order
-    depend on how the input is partitioned.
+    rest. Rows that are equal in id, source and text draw alike, so their copies come out side by
+    side, ordered by a hash of their other columns. Neither the rows nor their order depend on how
+    the input is partitioned.
     """
     seeded = F.xxhash64(F.lit(mixture.seed), "doc_id", "source", "text")
     added = ("rate", "n_copies", "copy", "shuffle_key")
     carried = {f"carried_{n}": name for n, name in enumerate(documents.drop(*added).columns)}
     hidden = (column_named(name).alias(alias) for alias, name in carried.items())
-    rows = documents.select(_source_key(), seeded.alias("seed"), *hidden)
+    tie = F.xxhash64(*row_order(documents.drop(*added))).alias("tie")
+    rows = documents.select(_source_key(), seeded.alias("seed"), tie, *hidden)
     rates = source_rates(documents, mixture)
     # Stored, so that Spark sees its size: a few sources are broadcast, and many are joined.
     tables = materialize(rates.select(_source_key(), "rate", _poisson_table("rate").alias("table")))
     uniform = _unit_interval(F.col("seed"))
     n_copies = F.col("table.least") + F.size(F.filter("table.cdf", lambda mass: mass <= uniform))
-    drawn = rows.join(tables, "source").select(*carried, "seed", "rate", n_copies.alias("n_copies"))
+    drawn = rows.join(tables, "source").withColumn("n_copies", n_copies).drop("source", "table")
 
     runs = drawn.where("n_copies > 0").withColumn(
         "first", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1, F.lit(COPIES_PER_TASK)))
@@ -75,8 +77,9 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
 
     # The keys are uniform, so their ranges are known without the sampling pass of a global sort.
     key_range = (F.col("shuffle_key") * partitions).cast("int")
-    shuffled = copies.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key")
-    return shuffled.select(*carried, *added).toDF(*carried.values(), *added)
+    shuffled = copies.repartitionById(partitions, key_range)
+    in_order = shuffled.sortWithinPartitions("shuffle_key", "tie", "copy")
+    return in_order.select(*carried, *added).toDF(*carried.values(), *added)
 
 
 def source_rates(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from pagelake.llm import mixing
 from pagelake.llm.jobs import source_mix
 from pagelake.llm.mixing import Mixture, mix_sources, poisson_cdf
 from tests.llm.corpus import SCHEMA
+from tests.llm.plain_mixing import plain_mix
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +60,15 @@ def test_copies_of_a_heavy_document_are_the_same_when_shared_out(spark, monkeypa
     assert len(whole) == pytest.approx(4_004, rel=0.05)
 
 
+def test_rows_that_differ_only_in_another_column_have_a_fixed_order(spark):
+    def order(extras):
+        rows = [(1, "same", "web", extra) for extra in extras]
+        documents = spark.createDataFrame(rows, f"{SCHEMA}, extra int").coalesce(1)
+        return [row.extra for row in mix_sources(documents, Mixture(epochs=9)).collect()]
+
+    assert order(range(6)) == order(reversed(range(6))) != []
+
+
 def test_no_weight_gives_no_rows_and_a_negative_one_is_refused(skewed):
     assert mix_sources(skewed, Mixture({})).isEmpty()
     with pytest.raises(ValueError):
@@ -68,3 +79,10 @@ def test_sample_keeps_its_size_and_its_texts(spark, sample_dir, sample_texts):
     rows = source_mix(spark, sample_dir).collect()
     assert len(rows) == pytest.approx(len(sample_texts), rel=0.1)
     assert all(row.text == sample_texts[row.doc_id] for row in rows)
+
+
+def test_sample_matches_plain_draws_in_rows_and_order(spark, sample_dir):
+    columns = ["doc_id", "text", "source"]
+    given = pq.read_table(f"{sample_dir}/documents.parquet", columns=columns).to_pylist()
+    mixed = source_mix(spark, sample_dir).select(*columns, "copy").collect()
+    assert mixed == plain_mix([tuple(row.values()) for row in given])
