@@ -12,6 +12,10 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._system, self._path = _locate(spark, path)
 
+    def uri(self) -> str:
+        """The folder's full address, with special characters escaped."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._system.exists(self._path):

@@ -10,9 +10,11 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pagelake.files import Folder, absolute_uri
@@ -76,13 +78,34 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return Passes().store_measuring(rows, measure)
 
 
-def store_parts(rows: DataFrame, column: str) -> list[str]:
-    """Store the other columns as one table for each value of ``column``, and return their URIs."""
+@dataclass(frozen=True)
+class TaskTable:
+    """A stored table that Python code in a task can open, without Spark's file system clients."""
+
+    location: str
+    is_shipped: bool
+
+    def path(self) -> str:
+        """Its folder on the machine that asks."""
+        return SparkFiles.get(self.location) if self.is_shipped else self.location
+
+
+def store_for_tasks(rows: DataFrame, number: Column) -> list[TaskTable]:
+    """Store a table for each value of a whole ``number``, for tasks that each need all of them.
+
+    A mounted shared folder is read in place. From any other store, Spark copies the files to each
+    machine's disk once. Those are no intermediates: an executor that starts later needs them too.
+    """
     spark = rows.sparkSession
     path = absolute_uri(spark, _new_table_path(spark))
-    rows.repartition(column).write.partitionBy(column).parquet(path)
-    names = Folder(spark, path).names()
-    return [f"{path}/{name}" for name in names if name.startswith(f"{column}=")]
+    if path.startswith("file:"):
+        folder = re.sub(r"^file:(//[^/]*)?", "", path)
+        return [TaskTable(f"{folder}/{part}", False) for part in _stored_parts(rows, number, path)]
+    name = uuid4().hex
+    path = f"{shared_folder(spark)}/{_PROCESS_FOLDER}/shipped/{name}"
+    parts = _stored_parts(rows, number, path)
+    spark.sparkContext.addFile(Folder(spark, path).uri(), recursive=True)
+    return [TaskTable(f"{name}/{part}", True) for part in parts]
 
 
 class Passes:
