@@ -1,12 +1,16 @@
 """Remove blocks of lines that the corpus repeats, found by content-defined chunking.
 
-A rolling hash runs over the hashes of a document's lines, and a chunk ends where it has a local
-minimum. A cut depends only on the few lines around it, so a shared block is cut in the same places
-wherever it stands, and its inner chunks are equal in all documents that have it.
+A rolling hash runs over the hashes of a document's lines, and its minima decide where chunks begin
+and end. They depend only on the lines around them, so a shared block has the same inner chunks
+wherever it stands. Chunks come in two sizes:
 
-The cuts near a block's edges depend on the text around it, a few long lines may hold no whole chunk
-at all, and a run of equal lines has no minimum. The shortest run with many words from each line on,
-and that up to each line, therefore count as chunks too, however many lines they take.
+- A small one runs from one local minimum to the next.
+- A large one is built around an *anchor*, the least rolling hash within a *passage* of many words.
+  It reaches as far as that anchor stays the least, so it holds all passages that have the anchor.
+
+Every copy of a passage has the same anchor, however short its lines are, so none escapes. Inside a
+repeat, chunks with the same anchor are equal as a whole. At its edges they differ, and only there
+are their passages matched one by one, which extends the repeat line by line.
 """
 
 from dataclasses import dataclass
@@ -23,6 +27,7 @@ from pagelake.llm.arrays import (
     positions,
     rolling_hashes,
     run_hashes,
+    run_starts,
     structs_of,
 )
 from pagelake.llm.documents import (
@@ -35,10 +40,13 @@ from pagelake.llm.documents import (
     with_results,
 )
 from pagelake.llm.words import NON_SPACE, Texts
-from pagelake.workspace import freeing_shuffles, materialize, materialized
+from pagelake.workspace import Passes, freeing_shuffles
 
-_CHUNKS = "chunks array<struct<start: bigint, end: bigint, hash: bigint>>"
-# A Spark string has fewer than 2**31 bytes.
+_CHUNKS = (
+    "chunks array<struct<anchor: bigint, hash: bigint, span: bigint, "
+    "passages: struct<hash: array<bigint>, span: array<bigint>>>>"
+)
+# A span is one number, with its start above its end. A Spark string has fewer than 2**31 bytes.
 _OFFSET_BITS = 31
 
 
@@ -46,17 +54,21 @@ _OFFSET_BITS = 31
 class Chunking:
     """How documents are cut, and which chunks are worth removing."""
 
-    # The lines under the rolling hash.
+    # The lines under the rolling hash of the small chunks.
     window: int = 2
-    # A cut has the least hash within this many lines to either side. A chunk then has more lines
-    # than this, and twice as many plus one on average.
+    # A cut has the least hash within this many lines to either side. A small chunk then has more
+    # lines than this, and twice as many plus one on average.
     radius: int = 1
-    # Smaller chunks, such as closing brackets or greetings, repeat by chance and always stay.
+    # Chunks with fewer words, such as closing brackets or greetings, repeat by chance and always
+    # stay. For the same reason, an anchor's hash rolls over as many lines as have this many words.
     min_words: int = 8
-    # This many words, in any number of lines, are a chunk regardless of the cuts.
-    # Such passages overlap, and a repeated line is compared once for each that it lies in.
+    # A repeated run of lines with this many words is sure to go whole.
     passage_words: int = 50
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.min_words <= self.passage_words:
+            raise ValueError("min_words must be from 1 to passage_words")
+
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Cut from ``text`` every chunk that an earlier place of the corpus has, byte for byte.
@@ -97,18 +109,72 @@ def drop_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking())
 
 def _later_copies(documents: DataFrame, chunking: Chunking) -> DataFrame:
     """The ``removed_spans`` of every document ``key`` that has any."""
-    texts = documents.select(document_key().alias("key"), "text")
+    texts, steps = documents.select(document_key().alias("key"), "text"), Passes()
     cut = text_function(partial(_chunks, chunking), _CHUNKS)
-    # As one number each, a document's spans are subtracted by hashing instead of pair by pair.
-    packed = F.shiftleft("start", _OFFSET_BITS) + F.col("end")
-    with materialized(texts.select("key", F.inline(cut("text")["chunks"]))) as chunks:
-        repeated = summary_by(chunks, "hash", F.count("*").alias("places")).where("places > 1")
-        candidates = materialize(
-            chunks.join(repeated, "hash", "left_semi")
-            .groupBy("key")
-            .agg(F.collect_set(packed).alias("spans"))
+    chunks = steps.store(texts.select("key", F.inline(cut("text")["chunks"])))
+
+    at_edge = (F.min("hash") != F.max("hash")).alias("at_edge")
+    anchors = summary_by(chunks, "anchor", F.count("*").alias("places"), at_edge)
+    shared = steps.store(
+        chunks.join(anchors.where("places > 1"), "anchor").selectExpr(
+            "key", "hash", "span", "if(at_edge, passages, NULL) AS passages"
         )
+    )
+    placed = steps.store(_with_first_place(shared))
+    # A later copy of a chunk goes whole, so only the first one needs its passages matched.
+    passages = F.arrays_zip(*(F.col("passages")[name].alias(name) for name in ("hash", "span")))
+    edges = _with_first_place(placed.where("is_first").select("key", F.inline(passages)))
+    copies = placed.drop("passages").unionByName(edges).where("NOT is_first")
+    return steps.store(_confirmed(steps.store(_spans_to_compare(copies)), texts))
+
+
+def _with_first_place(runs: DataFrame) -> DataFrame:
+    """Add the ``first`` key and span that each run's hash has, and whether it ``is_first``."""
+    place = F.struct("key", "span")
+    firsts = summary_by(runs, "hash", F.min(place).alias("first"))
+    return runs.join(firsts, "hash").withColumn("is_first", place == F.col("first"))
+
+
+def _spans_to_compare(copies: DataFrame) -> DataFrame:
+    """The ``spans`` of each ``key``: the fewest that cover its copies, and their first places.
+
+    No line lies in more than two of a cover's spans, so the bytes to compare are in proportion to
+    those that go, however short the lines are.
+    """
+
+    @F.arrow_udf("array<int>")
+    def cover(spans: pa.Array) -> pa.Array:
+        return pa.array(map(_least_cover, spans.to_pylist()), pa.list_(pa.int32()))
+
+    in_order = F.sort_array(F.collect_set(F.struct("span", "first"))).alias("copies")
+    chosen = F.transform("chosen", lambda number: F.get("copies", number))
+    return (
+        copies.groupBy("key")
+        .agg(in_order)
+        .withColumn("chosen", cover("copies.span"))
+        .select("key", F.inline(chosen))
+        .select(F.inline(F.array(F.struct("key", "span"), "first")))
+        .groupBy("key")
+        .agg(F.collect_set("span").alias("spans"))
+    )
+
+
+def _least_cover(spans: list[int]) -> list[int]:
+    """The positions of those sorted spans that are needed to cover the lines of all."""
+    needed: list[tuple[int, int, int]] = []
+    for number, span in enumerate(spans):
+        start, end = divmod(span, 2**_OFFSET_BITS)
+        if needed and end <= needed[-1][2]:
+            continue
+        # Each needed span is kept with the first byte that only it covers.
+        if needed and start <= needed[-1][1]:
+            needed.pop()
+        needed.append((number, max(start, needed[-1][2] + 1 if needed else 0), end))
+    return [number for number, _, _ in needed]
 
+
+def _confirmed(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``removed_spans`` of each ``key``: those whose bytes an earlier candidate has too."""
     span = _unpacked(F.col("span"))
     content = F.substring("bytes", span["start"] + 1, span["end"] - span["start"])
     originals = (
@@ -121,10 +187,8 @@ def _later_copies(documents: DataFrame, chunking: Chunking) -> DataFrame:
         .agg(F.collect_list("first.span").alias("originals"))
     )
     copies = F.sort_array(F.array_except("spans", F.coalesce("originals", F.array())))
-    return materialize(
-        candidates.join(originals, "key", "left").select(
-            "key", F.transform(copies, _unpacked).alias("removed_spans")
-        )
+    return candidates.join(originals, "key", "left").select(
+        "key", F.transform(copies, _unpacked).alias("removed_spans")
     )
 
 
@@ -134,24 +198,79 @@ def _unpacked(span: Column) -> Column:
 
 
 def _chunks(chunking: Chunking, batch: pa.Array) -> Fields:
-    texts = Texts.of(batch)
-    lines, word_starts = texts.lines(), texts.words(NON_SPACE).starts
-    words_before = np.append(np.searchsorted(word_starts, lines.starts), len(word_starts))
-    hashes = lines.hashes()
-
-    cuts = np.append(np.flatnonzero(_opens_chunk(hashes, lines.bounds, chunking)), len(hashes))
-    is_block = (np.diff(cuts) > 1) & (np.diff(words_before[cuts]) >= chunking.min_words)
-    blocks = np.stack((cuts[:-1], cuts[1:]))[:, is_block]
-    firsts, ends = np.hstack((blocks, _passages(words_before, lines.bounds, chunking)))
-    firsts, ends = np.divmod(np.unique(firsts * len(words_before) + ends), len(words_before))
-
-    text = lines.text_of(firsts)
-    fields = structs_of(
-        start=lines.starts[firsts] - texts.bounds[text],
-        end=lines.ends[ends - 1] - texts.bounds[text],
-        hash=run_hashes(hashes, firsts, ends).view(np.int64),
-    )
-    return {"chunks": lists_of(text, len(batch), fields)}
+    lines = _Lines(batch)
+    texts, chunks = zip(lines.small_chunks(chunking), lines.large_chunks(chunking))
+    text = np.concatenate(texts)
+    order = np.argsort(text, kind="stable")
+    return {"chunks": lists_of(text[order], len(batch), pa.concat_arrays(chunks).take(order))}
+
+
+class _Lines:
+    """The lines of a batch of texts. A run of them is given by its first line and its end."""
+
+    def __init__(self, batch: pa.Array):
+        texts = Texts.of(batch)
+        self._lines, word_starts = texts.lines(), texts.words(NON_SPACE).starts
+        before = np.searchsorted(word_starts, self._lines.starts)
+        self._words_before = np.append(before, len(word_starts))
+        self._hashes = self._lines.hashes()
+
+    def small_chunks(self, chunking: Chunking) -> tuple[np.ndarray, pa.Array]:
+        """The text and fields of each chunk between two cuts. It is its own anchor."""
+        opens = _opens_chunk(self._hashes, self._lines.bounds, chunking)
+        cuts = np.append(np.flatnonzero(opens), len(opens))
+        counts = (np.diff(cuts) > 1) & (np.diff(self._words_before[cuts]) >= chunking.min_words)
+        firsts, ends = cuts[:-1][counts], cuts[1:][counts]
+        fields, nothing = self._described(firsts, ends), firsts[:0]
+        passages = structs_of(**dict.fromkeys(fields, lists_of(nothing, len(firsts), nothing)))
+        chunks = structs_of(anchor=fields["hash"], **fields, passages=passages)
+        return self._lines.text_of(firsts), chunks
+
+    def large_chunks(self, chunking: Chunking) -> tuple[np.ndarray, pa.Array]:
+        """The text and fields of each chunk around an anchor."""
+        limit = len(self._words_before)
+        firsts, ends = np.hstack(self._shortest_runs(chunking.passage_words))
+        firsts, ends = np.divmod(np.unique(firsts * limit + ends), limit)
+        place, anchors = self._anchors(firsts, ends, chunking.min_words)
+
+        opens = run_starts(place)
+        chunk, count = np.cumsum(opens) - 1, opens.sum()
+        listed = self._described(firsts, ends).items()
+        chunks = structs_of(
+            anchor=anchors[opens],
+            **self._described(firsts[opens], ends[np.roll(opens, -1)]),
+            passages=structs_of(**{name: lists_of(chunk, count, each) for name, each in listed}),
+        )
+        return self._lines.text_of(firsts[opens]), chunks
+
+    def _anchors(self, firsts: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+        """The place and value of the least rolling hash in each run, the first of equal ones."""
+        under_hash, _ = self._shortest_runs(words)
+        rolled = run_hashes(self._hashes, *under_hash).view(np.int64)
+        by_value = np.argsort(rolled, kind="stable")
+        ranks = np.append(np.argsort(by_value), 0)
+        inside = np.searchsorted(under_hash[0], firsts), np.searchsorted(under_hash[1], ends + 1)
+        least = by_value[np.minimum.reduceat(ranks, np.ravel(inside, order="F"))[::2]]
+        return least, rolled[least]
+
+    def _shortest_runs(self, words: int) -> tuple[np.ndarray, ...]:
+        """The shortest runs with so many words that a line opens, and those that one closes."""
+        before, bounds = self._words_before, self._lines.bounds
+        line = np.flatnonzero(np.diff(before) > 0)
+        opened = np.stack((line, np.searchsorted(before, before[line] + words)))
+        behind = np.searchsorted(before, before[line + 1] - words, "right") - 1
+        text = self._lines.text_of(line)
+        return tuple(
+            runs[:, (runs[0] >= bounds[text]) & (runs[1] <= bounds[text + 1])]
+            for runs in (opened, np.stack((behind, line + 1)))
+        )
+
+    def _described(self, firsts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+        lines = self._lines
+        origin = lines.texts.bounds[lines.text_of(firsts)]
+        start, end = lines.starts[firsts] - origin, lines.ends[ends - 1] - origin
+        hashes = run_hashes(self._hashes, firsts, ends).view(np.int64)
+        return {"hash": hashes, "span": (start << _OFFSET_BITS) + end}
 
 
 def _opens_chunk(hashes: np.ndarray, bounds: np.ndarray, chunking: Chunking) -> np.ndarray:
@@ -161,13 +280,3 @@ def _opens_chunk(hashes: np.ndarray, bounds: np.ndarray, chunking: Chunking) ->
     for distance in range(1, chunking.radius + 1):
         is_minimum &= (rolled < np.roll(rolled, distance)) & (rolled < np.roll(rolled, -distance))
     return is_minimum | (position == 0)
-
-
-def _passages(words_before: np.ndarray, bounds: np.ndarray, chunking: Chunking) -> np.ndarray:
-    """First line and end of the shortest passage that each line opens, and of that it closes."""
-    line = np.flatnonzero(np.diff(words_before) > 0)
-    ahead = np.searchsorted(words_before, words_before[line] + chunking.passage_words)
-    behind = np.searchsorted(words_before, words_before[line + 1] - chunking.passage_words, "right")
-    runs = np.hstack(((line, ahead), (behind - 1, line + 1)))
-    text = np.tile(owners(bounds)[line], 2)
-    return runs[:, (runs[0] >= bounds[text]) & (runs[1] <= bounds[text + 1])]

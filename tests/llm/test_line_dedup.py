@@ -1,32 +1,23 @@
+import random
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from pagelake.llm import line_dedup
 from pagelake.llm.arrays import run_hashes
 from pagelake.llm.jobs import line_dedup as line_dedup_job
 from pagelake.llm.line_dedup import Chunking, drop_repeated_chunks, remove_repeated_chunks
+from pagelake.workspace import materialize
 from tests.llm.corpus import SCHEMA, by_id, documents_of, prose, sentence
+from tests.llm.plain_line_dedup import plain_dedup
+from tests.support.metrics import measured
 
 
 def chunks_of(text, chunking=Chunking()):
-    spans = line_dedup._chunks(chunking, pa.array([text]))["chunks"][0].as_py()
-    return sorted((span["start"], span["end"]) for span in spans)
-
-
-def plain_dedup(texts):
-    """Go through the corpus in order and remember the bytes of every chunk."""
-    seen, result = set(), {}
-    for doc_id, text in sorted(texts.items()):
-        data, removed = text.encode(), set()
-        for start, end in chunks_of(text):
-            if data[start:end] in seen:
-                removed |= set(range(data.count(b"\n", 0, start), data.count(b"\n", 0, end) + 1))
-            seen.add(data[start:end])
-        lines = text.split("\n")
-        result[doc_id] = "\n".join(line for n, line in enumerate(lines) if n not in removed)
-    return result
+    chunks = line_dedup._chunks(chunking, pa.array([text]))["chunks"][0].as_py()
+    return sorted(divmod(chunk["span"], 2**31) for chunk in chunks)
 
 
 def texts_of(result):
@@ -40,6 +31,31 @@ def test_sample_matches_a_sequential_pass(spark, sample_dir, sample_texts):
     assert all(r.removed_chars == len(sample_texts[n]) - len(r.text) for n, r in result.items())
 
 
+def test_overlapping_and_edited_excerpts_match_a_sequential_pass(spark):
+    draw = random.Random(0)
+    book = [sentence(n, draw.choice([1, 1, 2, 5, 9, 30])) if n % 7 else "" for n in range(400)]
+
+    def excerpt():
+        first = draw.randrange(len(book))
+        lines = book[first : first + draw.randint(1, 40)]
+        return [draw.choice(book) if draw.random() < 0.05 else line for line in lines]
+
+    texts = ["\n".join(excerpt() + excerpt() * draw.randint(0, 3)) for _ in range(200)]
+    result = remove_repeated_chunks(documents_of(spark, texts))
+    assert texts_of(result) == plain_dedup(dict(enumerate(texts)))
+
+
+@pytest.mark.parametrize("words", [1, 3])
+def test_short_lines_shuffle_a_small_multiple_of_the_input(spark, settings, tmp_path, words):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [prose(number, 1_500 // words, words) for number in range(40)] * 2
+    documents = materialize(documents_of(spark, texts))
+    with measured(spark, tmp_path) as work:
+        result = texts_of(remove_repeated_chunks(documents))
+    assert result == dict(enumerate(texts[:40] + [""] * 40))
+    assert work.total["bytes_shuffled"] < 6 * len("".join(texts).encode())
+
+
 def test_chunks_have_several_lines_and_cover_the_text():
     text = prose("cover", lines=200)
     for radius in (1, 3):
