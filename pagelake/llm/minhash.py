@@ -4,6 +4,9 @@ An odd sketch folds a document's MinHash samples into a bitmap, where each sampl
 Shared samples cancel in the XOR of two sketches, so its population count measures the few that
 differ, and is most precise where documents are most alike. See Mitzenmacher, Pagh and Pham,
 "Efficient Estimation for High Similarities using Odd Sketches" (WWW 2014).
+
+A fixed number of samples leaves a margin of doubt for long texts. These therefore have a second odd
+sketch, their ``parities``, which samples every shingle and grows with the text.
 """
 
 import hashlib
@@ -31,10 +34,15 @@ from pagelake.llm.arrays import (
 from pagelake.llm.documents import Fields, text_function
 from pagelake.llm.words import NON_SPACE, Texts
 
-_SIGNATURE = "size bigint, fingerprint binary, buckets array<bigint>, sketch array<bigint>"
+_SIGNATURE = (
+    "size bigint, fingerprint binary, buckets array<bigint>, sketch array<bigint>, "
+    "parities array<bigint>"
+)
 
 # A sketch rules a pair out only if it is this many standard deviations beyond the threshold.
 _DEVIATIONS = 6
+# With at least this many bits, few of the shingles in which near copies differ cancel each other.
+_PARITIES_PER_SHINGLE = 2
 
 
 @dataclass(frozen=True)
@@ -58,9 +66,18 @@ class Similarity:
         return math.ceil(math.log(self.miss_probability, band_misses)) if band_misses else 1
 
     def signature(self, text: Column) -> Column:
-        """A text's set of shingles: ``size``, 128-bit ``fingerprint``, ``buckets``, ``sketch``."""
+        """The ``size``, 128-bit ``fingerprint``, ``buckets`` and odd sketches of a text's set."""
         return text_function(partial(_signatures, self), _SIGNATURE)(text)
 
+    def shingles(self, text: Column) -> Column:
+        """The distinct hashes of a text's shingles."""
+
+        def listed(batch: pa.Array) -> Fields:
+            hashes, bounds = _shingle_sets(batch, self.shingle_words)
+            return {"shingles": lists_of(owners(bounds), len(batch), hashes.view(np.int64))}
+
+        return text_function(listed, "shingles array<bigint>")(text)["shingles"]
+
     def sketch_columns(self, side: str) -> list[Column]:
         """``size`` and ``sketch`` as plain columns of one side of a join.
 
@@ -85,6 +102,25 @@ class Similarity:
         odd_bits = F.expr(" + ".join(counts))
         return (shared <= F.least(*sizes)) & (odd_bits <= drawn[0] + drawn[1] - 2 * in_both)
 
+    def parities_agree(self, left: Column, right: Column, sizes: Column) -> Column:
+        """Whether two ``parities`` may belong to near copies, given the sum of their ``sizes``.
+
+        The longer one is folded onto the shorter. Every odd bit then takes a shingle that only one
+        text has, so the test is certain. It passes if a text is too short to have parities.
+        """
+        words = F.least(F.size(left), F.size(right))
+
+        def odd_bits(total: Column, word: Column) -> Column:
+            def folded(start: Column, parities: Column) -> Column:
+                places = F.sequence(word, F.size(parities) - 1, words)
+                return F.aggregate(places, start, lambda bits, n: bits.bitwiseXOR(parities[n]))
+
+            return total + F.bit_count(folded(folded(F.lit(0).cast("bigint"), left), right))
+
+        odd = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0).cast("bigint"), odd_bits)
+        is_close = (100 + self.min_percent) * odd <= (100 - self.min_percent) * sizes
+        return F.when(words > 0, is_close).otherwise(True)
+
     def texts_agree(self, left: Column, right: Column) -> Column:
         """Whether two texts reach the threshold, by their full sets of shingles."""
         return text_function(partial(_compare, self), "linked boolean")(left, right)["linked"]
@@ -132,6 +168,7 @@ def _signatures(similarity: Similarity, batch: pa.Array) -> Fields:
         "fingerprint": pa.array(fingerprints, pa.binary()),
         "buckets": lists(_band_hashes(hashes, bounds[filled], similarity)),
         "sketch": lists(_odd_sketches(hashes, bounds, similarity)[filled]),
+        "parities": _parities(hashes, bounds, similarity),
     }
 
 
@@ -158,6 +195,20 @@ def _odd_sketches(hashes: np.ndarray, bounds: np.ndarray, similarity: Similarity
     return sketches
 
 
+def _parities(hashes: np.ndarray, bounds: np.ndarray, similarity: Similarity) -> pa.Array:
+    """A power of two of words for each set that a set beyond the samples can be similar to."""
+    sizes = np.diff(bounds)
+    is_long = 100 * sizes > similarity.min_percent * similarity.samples
+    exponents = np.ceil(np.log2(np.maximum(sizes * _PARITIES_PER_SHINGLE / 64, 1)))
+    words = is_long << exponents.astype(np.int64)
+    firsts, hashes = bounds_of(words), hashes[np.repeat(is_long, sizes)]
+    text = owners(bounds_of(sizes * is_long))
+    parities = np.zeros(firsts[-1], np.uint64)
+    word = firsts[text] + ((hashes >> 6).view(np.int64) & (words[text] - 1))
+    np.bitwise_xor.at(parities, word, np.uint64(1) << (hashes & 63))
+    return lists_of(owners(firsts), len(sizes), parities.view(np.int64))
+
+
 def _compare(similarity: Similarity, left: pa.Array, right: pa.Array) -> Fields:
     hashes, bounds = _shingle_sets(pa.concat_arrays([left, right]), similarity.shingle_words)
     sets, linked = np.split(hashes, bounds[1:-1]), []

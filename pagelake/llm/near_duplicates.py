@@ -4,23 +4,22 @@ A family of copies is never expanded into all its pairs.
 
 1. Documents with the same set of shingles become one *node*.
 2. Each node is compared with the *hub* of each of its buckets: the member that shares the most
-   buckets with others, which tends to be the text that the rest were copied from. A hub and the
-   nodes that it is the best confirmed hub of form a *star*.
-3. Pairs within a star are connected already. All other pairs of a bucket are compared by their
-   sketches, in tiles of bounded size, so a link that bypasses the hubs is not lost.
+   buckets with others, which tends to be the text that the rest were copied from. The nodes that
+   these links connect form a *star*.
+3. Pairs within a star are connected already. All other pairs of a bucket that can reach the
+   threshold are compared too, so a link that bypasses the hubs is not lost.
 4. The confirmed links between stars give the connected components.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagelake.llm.candidate_pairs import hub_pairs, open_pairs
 from pagelake.llm.documents import document_key, keeping_columns, summary_by, with_fields
 from pagelake.llm.minhash import Similarity
 from pagelake.operators.graph import connected_components
-from pagelake.workspace import freeing_shuffles, materialize, materialize_measuring
+from pagelake.workspace import Passes, freeing_shuffles, materialize, materialize_measuring
 
-# A task compares about this many sketches with as many others at a time.
-TILE_SIDE = 1024
 # The tables of suspects are far smaller than the corpus that the shuffle partitions are sized for.
 # They get one file for this many documents, instead of a tiny one for every partition. That takes a
 # shuffle: a task that coalesced the partitions of a join would hold all their sort buffers at once.
@@ -36,7 +35,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     are linked by their text alone. A null id counts as greater than all others.
     """
     doc_id, component_id = F.col("key.doc_id"), F.col("leader.doc_id")
-    return _leaders(documents, similarity).select(
+    return _leaders(documents.select(document_key().alias("key"), "text"), similarity).select(
         doc_id.alias("doc_id"),
         F.col("size").alias("n_shingles"),
         component_id.alias("component_id"),
@@ -44,39 +43,67 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each group of :func:`near_duplicate_groups`, with its smallest id."""
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), uncut: DataFrame | None = None
+) -> DataFrame:
+    """Exactly one row of each group of :func:`near_duplicate_groups`, with its smallest id.
+
+    Removing repeated lines takes from a near copy just what it shares with its original. ``uncut``
+    may therefore give the ``doc_id`` and ``text`` from before that. A document whose lines all come
+    from its uncut text is compared in both forms, and stays only if it leads the groups of both.
+    Texts that only ``uncut`` has play no part.
+    """
 
     def step(rows: DataFrame) -> DataFrame:
-        leaders = _leaders(rows, similarity).where(F.col("key") == F.col("leader"))
-        return _join_by_key(rows, leaders, "left_semi")
+        keyed = rows.withColumn("key", document_key())
+        texts = keyed.select(_version(is_uncut=False), "text")
+        if uncut is not None:
+            with freeing_shuffles(rows.sparkSession):
+                texts = texts.union(materialize(_uncut_texts(keyed, uncut)))
+        leads = F.every(F.col("key.row") == F.col("leader.row")).alias("leads")
+        verdicts = _leaders(texts, similarity).groupBy(F.col("key.row").alias("key")).agg(leads)
+        return _join_by_key(keyed, verdicts.where("leads"), "left_semi")
 
     return keeping_columns(documents, step)
 
 
-def _join_by_key(documents: DataFrame, keyed: DataFrame, how: str = "inner") -> DataFrame:
-    """Join one row of each :func:`document_key` to ``keyed``, with a single shuffle of the text.
+def _version(is_uncut: bool) -> Column:
+    return F.struct(F.col("key").alias("row"), F.lit(is_uncut).alias("is_uncut")).alias("key")
+
+
+def _uncut_texts(keyed: DataFrame, uncut: DataFrame) -> DataFrame:
+    """The earlier text of each row that has lost lines; the greatest, if its id has several."""
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)))
+    remains = keyed.where(F.col("text").rlike(r"\S")).select("doc_id", "key", lines.alias("lines"))
+    return (
+        remains.join(uncut.groupBy("doc_id").agg(F.max("text").alias("text")), "doc_id")
+        .where((F.col("key") != document_key()) & (F.size(F.array_except("lines", lines)) == 0))
+        .select(_version(is_uncut=True), "text")
+    )
+
+
+def _join_by_key(texts: DataFrame, keyed: DataFrame, how: str = "inner") -> DataFrame:
+    """Join one row of each ``key`` to ``keyed``, with a single shuffle of the text.
 
     Repeated rows are reduced in each task first. The key is given the other side's exact type:
     its fields are nullable once stored, and a cast within the join would cost a second shuffle.
     """
-    key = document_key().cast(keyed.schema["key"].dataType)
-    return documents.withColumn("key", key).dropDuplicates(["key"]).join(keyed, "key", how)
+    key = F.col("key").cast(keyed.schema["key"].dataType)
+    return texts.withColumn("key", key).dropDuplicates(["key"]).join(keyed, "key", how)
 
 
-def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _leaders(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key``, the ``size`` of its set and the least key of its group as ``leader``."""
-    texts = documents.select(document_key().alias("key"), "text")
     signed = with_fields(texts, similarity.signature(F.col("text"))).drop("text")
     signatures, count = materialize_measuring(signed, F.count("*"))
-    files = max(documents.sparkSession.sparkContext.defaultParallelism, count // DOCUMENTS_PER_FILE)
-    with freeing_shuffles(documents.sparkSession):
+    files = max(texts.sparkSession.sparkContext.defaultParallelism, count // DOCUMENTS_PER_FILE)
+    with freeing_shuffles(texts.sparkSession):
         nodes = materialize(_distinct_sets(signatures))
         in_buckets = _shared_buckets(nodes).join(nodes.drop("buckets"), "node")
-        with_texts = _join_by_key(documents.select("doc_id", "text"), in_buckets).drop("doc_id")
-        linked = _components(materialize(with_texts.repartition(files)), similarity, files)
-    least_keys = summary_by(linked, "root", F.min("key").alias("leader"))
-    leaders = nodes.join(linked.drop("key").join(least_keys, "root"), "node", "left").select(
+        suspects = materialize(_join_by_key(texts, in_buckets).repartition(files))
+        linked = _components(suspects, similarity, files)
+    least_keys = summary_by(linked, "star", F.min("key").alias("leader"))
+    leaders = nodes.join(linked.drop("key").join(least_keys, "star"), "node", "left").select(
         "fingerprint", F.coalesce("leader", "key").alias("leader")
     )
     return signatures.join(leaders, "fingerprint", "left").select(
@@ -91,7 +118,7 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
         .groupBy("fingerprint")
         .agg(
             F.min("key").alias("key"),
-            *(F.first(name).alias(name) for name in ("size", "buckets", "sketch")),
+            *(F.first(name).alias(name) for name in ("size", "buckets", "sketch", "parities")),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -109,96 +136,46 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _components(suspects: DataFrame, similarity: Similarity, files: int) -> DataFrame:
-    """Each suspect's ``node`` and ``key``, and the ``root`` it shares with all it is linked to."""
-
-    def stored(rows: DataFrame) -> DataFrame:
-        return materialize(rows.repartition(files))
-
-    spokes = stored(_confirmed(_hub_pairs(suspects, similarity), suspects, similarity))
+    """Each suspect's ``node`` and ``key``, and the ``star`` it shares with all it is linked to."""
+    states = Passes()
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return materialize(_confirmed(pairs, suspects, similarity).repartition(files))
+
+    def merged(stars: DataFrame, confirmed: DataFrame) -> DataFrame:
+        if confirmed.isEmpty():
+            return stars
+        star_of = stars.select("node", "star")
+        between = confirmed.join(star_of.toDF("node", "source"), "node")
+        between = between.join(star_of.toDF("other", "target"), "other")
+        roots = connected_components(between, files).withColumnRenamed("node", "star")
+        joined = stars.join(roots, "star", "left").withColumn("star", F.coalesce("root", "star"))
+        return states.store(joined.drop("root").repartition(files))
+
+    spokes = links(hub_pairs(suspects, similarity))
+    # Most links lead to the best hub of a node, which leaves few for the search of components.
     best_hubs = spokes.groupBy("node").agg(F.max(F.struct("reach", "other"))["other"].alias("hub"))
-    stars = stored(
-        suspects.join(best_hubs, "node", "left").select(
-            "node", "key", F.coalesce("hub", "node").alias("star"), "size", "sketch", "buckets"
-        )
-    )
-    open_pairs = _pairs_across_stars(stored(_in_mixed_buckets(stars.drop("key"))), similarity)
-    bypasses = stored(_confirmed(open_pairs, suspects, similarity))
-    between_stars = (
-        bypasses.unionByName(spokes.drop("reach"))
-        .join(stars.select("node", F.col("star").alias("source")), "node")
-        .join(stars.select(F.col("node").alias("other"), F.col("star").alias("target")), "other")
-    )
-    roots = connected_components(between_stars, files).withColumnRenamed("node", "star")
-    root = F.coalesce("root", "star").alias("root")
-    return stored(stars.join(roots, "star", "left").select("node", "key", root))
-
-
-def _hub_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with the hubs that its sketch agrees with, as ``other``, and their reach."""
-    members = suspects.select("*", F.explode("buckets").alias("bucket"))
-    central = F.max(F.struct("reach", F.col("node").alias("other"), "size", "sketch"))
-    hubs = (
-        summary_by(members, "bucket", central.alias("hub"))
-        .select("bucket", "hub.*")
-        .select("bucket", "other", "reach", *similarity.sketch_columns("other"))
+    around_hubs = suspects.join(best_hubs, "node", "left").select(
+        "node", "key", F.coalesce("hub", "node").alias("star"), "size", "sketch", "buckets"
     )
-    return (
-        members.select("bucket", "node", *similarity.sketch_columns("node"))
-        .join(hubs, "bucket")
-        .where((F.col("node") != F.col("other")) & similarity.sketches_agree("node", "other"))
-        .select("node", "other", "reach")
-        .distinct()
-    )
-
-
-def _in_mixed_buckets(stars: DataFrame) -> DataFrame:
-    """The members of each ``bucket`` with several stars, its ``largest`` one, and its tiling."""
-    members = stars.select("*", F.explode("buckets").alias("bucket"))
-    mixed_buckets = summary_by(
-        members.groupBy("bucket", "star").count(),
-        "bucket",
-        F.max(F.struct("count", "star"))["star"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / TILE_SIDE).alias("rows"),
-        F.ceil(F.sum("count") / TILE_SIDE).alias("columns"),
-    ).where("rows > 0")
-    return members.join(mixed_buckets, "bucket")
+    stars = merged(states.store(around_hubs.repartition(files)), spokes)
+    bypasses = links(open_pairs(stars, suspects.select("node", "text"), similarity, files))
+    return merged(stars, bypasses).select("node", "key", "star")
 
 
-def _pairs_across_stars(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``other`` of different stars that share a bucket and agree in their sketches.
+def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of ``node`` and ``other`` whose texts are near copies.
 
-    One of the two lies outside the bucket's largest star, so only those strays are held against
-    the bucket. The work for a large family is its size times its strays, not its size squared.
-    A pair is returned by only the least of the buckets that it shares.
+    A text is shuffled with a pair only after the parities of both have agreed.
     """
-
-    def own(side: str) -> Column:
-        return F.pmod(F.xxhash64("node"), side).alias(side)
-
-    def every(side: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(side) - 1)).alias(side)
-
-    in_largest = (F.col("star") == F.col("largest")).alias("in_largest")
-    strays = members.where(~in_largest).select(
-        *("bucket", own("rows"), every("columns"), "node", "star", "buckets"),
-        *similarity.sketch_columns("node"),
-    )
-    everyone = members.select(
-        *("bucket", every("rows"), own("columns"), "node", "star", "buckets", in_largest),
-        *similarity.sketch_columns("other"),
-    ).withColumnsRenamed({"node": "other", "star": "other_star", "buckets": "other_buckets"})
-    return (
-        strays.join(everyone, ["bucket", "rows", "columns"])
-        .where("star != other_star AND (in_largest OR node < other)")
-        .where(similarity.sketches_agree("node", "other"))
-        .where("bucket = array_min(array_intersect(buckets, other_buckets))")
-        .select("node", "other")
+    own = suspects.select("node", "size", "parities", "text")
+    other = own.toDF("other", "other_size", "other_parities", "other_text")
+    sizes = F.col("size") + F.col("other_size")
+    both = (
+        pairs.join(own.drop("text"), "node")
+        .join(other, "other")
+        .where(similarity.parities_agree(F.col("parities"), F.col("other_parities"), sizes))
+        .join(own.select("node", "text"), "node")
     )
-
-
-def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose texts are near copies."""
-    texts = suspects.select("node", "text")
-    both = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
     verdict = similarity.texts_agree(F.col("text"), F.col("other_text")).alias("linked")
     return with_fields(both, F.struct(verdict)).where("linked").select(pairs.columns)

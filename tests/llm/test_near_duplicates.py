@@ -2,9 +2,10 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
-from pagelake.llm import near_duplicates
+from pagelake.llm import candidate_pairs, near_duplicates
 from pagelake.llm.documents import with_fields
 from pagelake.llm.jobs import near_duplicates as near_duplicates_job
 from pagelake.llm.minhash import Similarity
@@ -18,6 +19,7 @@ from tests.llm.corpus import (
     prose,
     spaced_words,
 )
+from tests.support.metrics import measured
 
 TRIPLES = Similarity(shingle_words=3, min_percent=85)
 
@@ -55,8 +57,12 @@ def test_sample_matches_all_pairs(spark, sample_dir, sample_texts):
     assert rows_of(near_duplicates_job(spark, sample_dir)) == plain_groups(sample_texts, TRIPLES)
 
 
-def test_families_chains_and_odd_texts_match_all_pairs_in_small_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_SIDE", 8)
+@pytest.mark.parametrize("max_strays", [1, 1_000])
+def test_families_chains_and_odd_texts_match_all_pairs_in_small_tiles(
+    spark, monkeypatch, max_strays
+):
+    monkeypatch.setattr(candidate_pairs, "TILE_SIDE", 8)
+    monkeypatch.setattr(candidate_pairs, "MAX_STRAYS", max_strays)
     draw, base, stream = random.Random(1), invented_words(0, 150), invented_words(1, 700)
     family = [base] + [edited(base, draw.randint(0, 7), draw) for _ in range(150)]
     # Each is a near copy of its neighbours only, so no hub can link them all.
@@ -70,6 +76,62 @@ def test_families_chains_and_odd_texts_match_all_pairs_in_small_tiles(spark, mon
     assert rows_of(result) == plain_groups(dict(enumerate(texts)), TRIPLES)
 
 
+def templated(pages, own_words=lambda: 300):
+    template = invented_words("template", 1_700)
+    return [template + invented_words(page, own_words()) for page in range(pages)]
+
+
+def test_links_within_a_crowded_template_match_all_pairs(spark):
+    draw = random.Random(2)
+    pages = templated(130, lambda: draw.randint(190, 420))
+    pages += [edited(page, draw.randint(35, 55), draw) for page in pages[:40]]
+    texts = [" ".join(words) for words in pages]
+    expected = plain_groups(dict(enumerate(texts)), Similarity())
+    assert 20 < len({component for _, _, component, _ in expected}) < 150
+    assert rows_of(near_duplicate_groups(documents_of(spark, texts))) == expected
+
+
+def test_work_on_a_template_grows_with_its_pages_and_not_their_pairs(spark, tmp_path, monkeypatch):
+    """Any two pages have a similarity of 0.74."""
+    confirmed, candidates, sent = near_duplicates._confirmed, {150: 0, 300: 0}, {}
+
+    def counted(pairs, *arguments):
+        candidates[pages] += pairs.count()
+        return confirmed(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    for pages in candidates:
+        texts = [" ".join(words) for words in templated(pages)]
+        with measured(spark, tmp_path) as work:
+            groups = near_duplicate_groups(documents_of(spark, texts), TRIPLES).collect()
+        assert [row.kept for row in groups] == [True] * pages
+        sent[pages] = work.total["bytes_to_python"]
+        assert 0 < candidates[pages] < 10 * pages and sent[pages] < 3 * len("".join(texts).encode())
+    assert sent[300] == pytest.approx(2 * sent[150], rel=0.1)
+
+
+def test_parities_pass_pairs_at_the_threshold_and_stop_long_ones_a_little_below(spark):
+    pairs = []
+    for size in (600, 1_030, 2_100, 4_096, 30_000):
+        words = [f"{size}.{number}" for number in range(size + 2)]
+        pairs += [(words, words[size * 15 // 100 :], True), (words, words[size // 4 :], False)]
+    rows = spark.createDataFrame(
+        [(" ".join(a), " ".join(b), near) for a, b, near in pairs], ["a", "b", "near"]
+    ).select(*(TRIPLES.signature(F.col(side)).alias(side) for side in "ab"), "near")
+    sizes = F.col("a.size") + F.col("b.size")
+    agree = TRIPLES.parities_agree(F.col("a.parities"), F.col("b.parities"), sizes)
+    assert set(rows_of(rows.select("near", agree))) == {(True, True), (False, False)}
+
+
+def test_uncut_text_counts_only_for_a_document_that_was_cut_from_it(spark):
+    essay, other = prose("essay", lines=30), prose("other", lines=30)
+    tails = [prose(f"tail {number}", lines=2) for number in range(3)]
+    uncut = [other, essay, f"{essay}\n{tails[0]}", f"{essay}\n", essay, f"{other}\n{tails[2]}"]
+    cut = documents_of(spark, [None, essay, tails[0], "", tails[1], tails[2]]).where("doc_id > 0")
+    kept = drop_near_duplicates(cut, uncut=documents_of(spark, uncut))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4, 5]
+
+
 def test_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones(spark):
     pairs = []
     for seed, size in enumerate([20, 100, 500, 520, 600, 1_000, 4_000] * 12):
