@@ -41,13 +41,14 @@ def all_prerequisites(stored_courses: DataFrame) -> DataFrame:
 
 def chain_lengths(stored_courses: DataFrame) -> DataFrame:
     """Each course's longest chain of prerequisites, unless it is on a cycle or blocked by one."""
-    paths = longest_paths(_edges(stored_courses)).withColumnRenamed("node", "course_url")
+    # A code cites a course in the same folder, so no chain leaves its folder.
+    paths = longest_paths(_edges(stored_courses), part=folder_of("source"))
     length = F.when(F.isnull("on_cycle"), 0).otherwise(F.col("length"))
     state = F.when(F.col("on_cycle"), "on_cycle").when(length.isNull(), "blocked").otherwise("ok")
     return (
         stored_courses.select("course_url")
         .distinct()
-        .join(paths, "course_url", "left")
+        .join(paths.withColumnRenamed("node", "course_url"), "course_url", "left")
         .select("course_url", state.alias("state"), length.alias("chain_length"))
     )
 

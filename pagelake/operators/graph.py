@@ -6,14 +6,19 @@ a later one supersedes are freed. Joins are salted, or are lookups between such
 which adaptive execution splits the partition of a hub.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.operators.joins import PAIRED_ROWS_PER_SALT, salted_join
 from pagelake.workspace import Passes, materialize, materialize_measuring
 
+# The most edges of a self-contained part of a graph that one task searches by itself.
+EDGES_PER_TASK = 200_000
+
 _THINNING_FACTOR = 16
 _WORTH_TRIMMING = 0.75
 
@@ -73,24 +78,28 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
-def longest_paths(edges: DataFrame) -> DataFrame:
+def longest_paths(edges: DataFrame, part: Column | None = None) -> DataFrame:
     """Each ``node`` with an edge, the ``length`` of its longest path, and if it is ``on_cycle``.
 
     The length is null if a cycle can be reached. No step holds more than a few rows per edge.
+
+    ``part`` may give each edge a value, not null, that no path leaves. Every part of bounded size
+    is then searched within one task, however deep it is, and only larger ones take passes.
     """
     edges = materialize(edges.select("source", "target").distinct())
-    cyclic = cyclic_nodes(edges).withColumn("on_cycle", F.lit(True))
-    nodes = _nodes(edges).join(cyclic, "node", "left").fillna(False, "on_cycle")
-    # Without the edges that leave cyclic nodes there is no cycle, and those nodes are endless ends.
-    acyclic = edges.join(_nodes_as("source", cyclic), "source", "left_anti")
-    endless = float("inf")
-    starts = nodes.select("node", F.when(F.col("on_cycle"), endless).otherwise(0.0).alias("value"))
-    lengths = _greatest_ahead(acyclic, starts, lambda length, steps: length + steps)
-    return (
-        lengths.join(nodes, "node")
-        .where("value > 0")
-        .select("node", F.nullif("value", F.lit(endless)).cast("int").alias("length"), "on_cycle")
+    if part is None:
+        return _longest_by_passes(edges)
+    edges = edges.withColumn("part", part)
+    large, any_large = materialize_measuring(
+        edges.groupBy("part").count().where(F.col("count") > EDGES_PER_TASK), F.count("*")
     )
+    schema = f"node {edges.schema['source'].dataType.simpleString()}, length int, on_cycle boolean"
+    small = edges.join(large, "part", "left_anti").groupBy("part")
+    found = small.applyInArrow(_longest_in_part, schema)
+    if not any_large:
+        return found
+    rest = materialize(edges.join(large, "part", "left_semi").drop("part"))
+    return found.unionByName(_longest_by_passes(rest))
 
 
 def cyclic_nodes(edges: DataFrame) -> DataFrame:
@@ -160,13 +169,63 @@ def connected_components(edges: DataFrame, files: int | None = None) -> DataFram
         links = stored_links(salted_join(links, below_node, "node"), moved, F.col("smallest"))
 
 
+def _longest_in_part(edges: pa.Table) -> pa.Table:
+    """Kosaraju's two searches meet the strongly connected components from the far ends back."""
+    ahead, behind = defaultdict(list), defaultdict(list)
+    for source, target in zip(edges["source"].to_pylist(), edges["target"].to_pylist()):
+        ahead[source].append(target)
+        behind[target].append(source)
+    lengths, placed, found = {}, set(), []
+    for start in reversed(list(_finish_order(list(behind), behind, set()))):
+        component = list(_finish_order([start], ahead, placed))
+        for node in component:
+            further = [lengths.get(target) for target in ahead[node]]
+            lengths[node] = None if None in further else max(further, default=-1) + 1
+            if further:
+                found.append((node, lengths[node], len(component) > 1 or node in ahead[node]))
+    fields = {"node": edges["source"].type, "length": pa.int32(), "on_cycle": pa.bool_()}
+    return pa.Table.from_struct_array(pa.array(found, pa.struct(fields)))
+
+
+def _finish_order(starts: Iterable, links: Mapping[Hashable, list], seen: set) -> Iterator:
+    """The nodes not ``seen`` yet, as a depth-first search from the starts leaves them."""
+    path, choices = [], [iter(starts)]
+    while choices:
+        for node in choices[-1]:
+            if node not in seen:
+                seen.add(node)
+                path.append(node)
+                choices.append(iter(links[node]))
+                break
+        else:
+            choices.pop()
+            if path:
+                yield path.pop()
+
+
+def _longest_by_passes(edges: DataFrame) -> DataFrame:
+    cyclic = cyclic_nodes(edges).withColumn("on_cycle", F.lit(True))
+    nodes = _nodes(edges).join(cyclic, "node", "left").fillna(False, "on_cycle")
+    # Without the edges that leave cyclic nodes there is no cycle, and those nodes are endless ends.
+    acyclic = edges.join(_nodes_as("source", cyclic), "source", "left_anti")
+    endless = float("inf")
+    starts = nodes.select("node", F.when(F.col("on_cycle"), endless).otherwise(0.0).alias("value"))
+    lengths = _greatest_ahead(acyclic, starts, lambda length, steps: length + steps)
+    return (
+        lengths.join(nodes, "node")
+        .where("value > 0")
+        .select("node", F.nullif("value", F.lit(endless)).cast("int").alias("length"), "on_cycle")
+    )
+
+
 def _greatest_ahead(
     edges: DataFrame, values: DataFrame, carried: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """Raise each node's ``value`` to the greatest that is ``carried`` to it over a number of steps.
 
-    A value moves back along one edge per pass. Each node also has a single shortcut along some walk
-    that doubles with every pass, so long chains and rings take a logarithmic number of passes.
+    A value that was just raised moves back along one edge per pass. Each node also has a single
+    shortcut along some walk that doubles with every pass, so long chains and rings take a
+    logarithmic number of passes.
     """
     goes_on = edges.groupBy(F.col("source").alias("target")).agg(F.lit(True).alias("goes_on"))
     choice = F.max(F.struct("goes_on", F.xxhash64("source", "target"), "target"))["target"]
@@ -176,25 +235,28 @@ def _greatest_ahead(
         .agg(F.struct(choice.alias("target"), F.lit(1.0).alias("steps")).alias("shortcut"))
     )
     passes = Passes()
-    state, raised = passes.store(values.join(shortcuts, "node", "left")), True
+    state = news = passes.store(values.join(shortcuts, "node", "left"))
+    raised = True
     while raised:
         own = state.select("node", "value", F.col("value").alias("before"))
-        jumps = state.where("shortcut IS NOT NULL").select(
-            F.col("node").alias("source"), "shortcut.*", F.lit(True).alias("is_shortcut")
+        steps = edges.join(news.select(F.col("node").alias("target"), "value"), "target").select(
+            F.col("source").alias("node"), carried(F.col("value"), F.lit(1.0)).alias("value")
         )
-        ways = jumps.unionByName(edges.withColumn("steps", F.lit(1.0)), allowMissingColumns=True)
         doubled = F.col("shortcut").withField("steps", F.col("shortcut.steps") + F.col("steps"))
-        offers = ways.join(state.withColumnRenamed("node", "target"), "target").select(
-            F.col("source").alias("node"),
-            carried(F.col("value"), F.col("steps")).alias("value"),
-            F.when(F.col("is_shortcut"), doubled).alias("shortcut"),
+        jumps = (
+            state.select(F.col("node").alias("source"), "shortcut.*")
+            .join(state.withColumnRenamed("node", "target"), "target")
+            .select("source", carried(F.col("value"), F.col("steps")), doubled)
+            .toDF("node", "value", "shortcut")
         )
+        offers = jumps.unionByName(steps, allowMissingColumns=True)
         best = (
             offers.unionByName(own, allowMissingColumns=True)
             .groupBy("node")
             .agg(*(F.max(name).alias(name) for name in ("value", "before", "shortcut")))
         )
         state, raised = passes.store_measuring(best, F.count_if(F.expr("value > before")))
+        news = state.where("value > before")
     return state.select("node", "value")
 
 

@@ -60,7 +60,10 @@ def test_shortest_paths(edges):
     assert_same_rows(shortest_paths(edges), expected)
 
 
-def test_longest_paths(edges):
+@pytest.mark.parametrize("edges_per_task", [None, 75, 1_000])
+def test_longest_paths(edges, monkeypatch, edges_per_task):
+    """By passes alone, with the smaller parts each in a task, and with all parts so."""
+    monkeypatch.setattr("pagelake.operators.graph.EDGES_PER_TASK", edges_per_task)
     reachable = {node: set(distances(successors(node))) for node in NODES}
     on_cycle = {node for node in NODES if node in reachable[node]}
 
@@ -73,7 +76,7 @@ def test_longest_paths(edges):
         for node, targets in reachable.items()
         if targets
     ]
-    assert_same_rows(longest_paths(edges), expected)
+    assert_same_rows(longest_paths(edges, edges_per_task and F.expr("source DIV 100")), expected)
 
 
 @pytest.mark.parametrize("length", [1, 2, 3, 4])
