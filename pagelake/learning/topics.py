@@ -27,13 +27,15 @@ def topics_of_courses(
 
     The topic is null for a course that has no term, or only terms that all courses have.
     """
-    vectors = materialize(_unit_vectors(weighted_terms(stored_courses)))
-    grouped = _clustered(vectors.where(F.size("vector") > 0), topics, tolerance)
+    unit_vectors = _unit_vectors(weighted_terms(stored_courses))
+    # Every posting is grouped by its course in every pass, which is cheaper by a number.
+    vectors = materialize(unit_vectors.withColumn("course", F.monotonically_increasing_id()))
+    members = _clustered(vectors.where(F.size("vector") > 0), topics, tolerance)
+    grouped = vectors.join(members, "course", "left").select("course_url", "term_count", "topic")
     return (
         stored_courses.select("course_url")
         .distinct()
-        .join(vectors.drop("vector"), "course_url", "left")
-        .join(grouped.select("course_url", "topic"), "course_url", "left")
+        .join(grouped, "course_url", "left")
         .fillna(0, "term_count")
     )
 
@@ -63,23 +65,34 @@ def _unit_vectors(index: DataFrame) -> DataFrame:
 
 
 def _clustered(vectors: DataFrame, topics: int, tolerance: float) -> DataFrame:
-    """Lloyd's passes, starting from the courses with the least hashes as centroids."""
-    postings = vectors.select("course_url", F.inline("vector"))
+    """Lloyd's passes, starting from the courses with the least hashes as centroids.
+
+    A centroid is the exact sum of its members, so only the courses that moved have to change it.
+    """
+    postings = vectors.select("course", F.inline("vector"))
     by_chance = F.xxhash64("course_url"), "course_url"
-    seeds = vectors.select("course_url").orderBy(*by_chance).limit(topics)
-    members = seeds.withColumn("topic", F.row_number().over(Window.orderBy(*by_chance)) - 1)
+    seeds = vectors.select("course", "course_url").orderBy(*by_chance).limit(topics)
+    members = seeds.select(
+        "course",
+        (F.row_number().over(Window.orderBy(*by_chance)) - 1).alias("topic"),
+        F.lit(None).cast("int").alias("former"),
+    )
 
     names = [f"topic_{topic}" for topic in range(topics)]
-    sums = [F.sum(F.col("weight") * F.expr(f"int(topic = {topic})")) for topic in range(topics)]
+    gains = [f"weight * (int(topic = {n}) - int(former <=> {n})) {names[n]}" for n in range(topics)]
+    sums = [F.sum(name).alias(name) for name in names]
     squares = F.array(*(F.sum(F.col(name).cast("decimal(19)") * F.col(name)) for name in names))
-    centroid_passes, member_passes, total = Passes(), Passes(), 0
+    centroid_passes, member_passes, centroids, total = Passes(), Passes(), None, 0
     while True:
-        summed = postings.join(members, "course_url").groupBy("term").agg(*sums)
-        centroids, squared = centroid_passes.store_measuring(summed.toDF("term", *names), squares)
+        moved = vectors.join(members.where("NOT topic <=> former"), "course")
+        terms = moved.select("topic", "former", F.inline("vector")).selectExpr("term", *gains)
+        summed = (terms if centroids is None else terms.union(centroids)).groupBy("term").agg(*sums)
+        centroids, squared = centroid_passes.store_measuring(summed, squares)
         scales = {name: _UNIT_LENGTH / math.sqrt(each or 1) for name, each in zip(names, squared)}
-        before = total
+        former, before = members.selectExpr("course", "topic AS former"), total
         members, total = member_passes.store_measuring(
-            _nearest(postings, centroids, scales), F.coalesce(F.sum("similarity"), F.lit(0))
+            _nearest(postings, centroids, scales).join(former, "course", "left"),
+            F.coalesce(F.sum("similarity"), F.lit(0)),
         )
         if total <= before * (1 + tolerance):
             return members
@@ -89,17 +102,17 @@ def _nearest(postings: DataFrame, centroids: DataFrame, scales: dict[str, float]
     """Each course's closest ``topic`` and the ``similarity`` to it, in millionths.
 
     Both sides are stored tables. Spark broadcasts the centroids if they are small, and otherwise
-    splits the partitions of frequent terms.
+    splits the partitions of frequent terms. They are scaled before the join, once for each term.
     """
-    products = (F.col("weight") * F.ceil(F.col(name) * scale) for name, scale in scales.items())
-    similarities = F.array(*map(F.sum, products))
-    best = F.array_max(similarities)
+    scaled = (f"ceil({name} * {scale!r}D) AS {name}" for name, scale in scales.items())
+    similarities = ", ".join(f"sum(weight * coalesce({name}, 0))" for name in scales)
     return (
-        postings.join(centroids, "term", "left")
-        .fillna(0)
-        .groupBy("course_url")
-        .agg(
-            (F.array_position(similarities, best) - 1).cast("int").alias("topic"),
-            F.floor(best / _UNIT_LENGTH).alias("similarity"),
+        postings.join(centroids.selectExpr("term", *scaled), "term", "left")
+        .groupBy("course")
+        .agg(F.expr(f"array({similarities}) AS similarities"))
+        .selectExpr(
+            "course",
+            "int(array_position(similarities, array_max(similarities)) - 1) AS topic",
+            f"array_max(similarities) DIV {_UNIT_LENGTH} AS similarity",
         )
     )
