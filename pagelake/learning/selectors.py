@@ -14,7 +14,7 @@ from pagelake.functions.markup import Page
 from pagelake.functions.selectors import selector_steps
 from pagelake.operators.extract import with_fields
 from pagelake.operators.fields import Attribute, Each, Field, First
-from pagelake.operators.joins import salted_join
+from pagelake.operators.joins import salted_join, selective_join
 from pagelake.operators.pages import FETCH_ORDER, current_pages, ready_to_parse
 from pagelake.plans.schemas import DETAILS
 from pagelake.plans.site import DEFAULT_SITE, Site
@@ -137,8 +137,9 @@ def recovered_details(
     text = F.try_element_at("cells", "learned_selector")
     is_name = F.col("field") == "course_name_en"
     repaired = F.when(is_name, without_leading_code(text, site.code_pattern)).otherwise(text)
+    pages = selective_join(course_pages.select("fetch_id", "html"), affected, "fetch_id")
     return (
-        with_fields(course_pages.select("fetch_id", "html").join(affected, "fetch_id"), _TABLES)
+        with_fields(pages, _TABLES)
         .select("course_url", _largest_table()["cells"].alias("cells"), F.inline("changes"))
         .withColumn("text", repaired)
         .drop("cells")

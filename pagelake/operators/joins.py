@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when a few keys hold most of the rows."""
+"""Equi-joins where a few keys hold most of the rows, or where few of the wide rows match."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ MAX_SALTS = 16_384
 # Bounds the broadcast. Any key beyond the largest 10,000 holds under 0.01 % of the rows and is
 # joined unsalted.
 MAX_HOT_KEYS = 10_000
+# Bounds the broadcast of a Bloom filter. With ten million keys, 0.1 % of the other rows pass it.
+FILTER_WORDS = 2**22
+_BITS_PER_KEY = 5
 
 
 def salted_join(
@@ -44,6 +47,22 @@ def salted_join(
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def selective_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``rows.join(lookup, key)``, where hardly a row without a match is shuffled.
+
+    A lookup that is too large to broadcast still has a Bloom filter that is not: a table of 64-bit
+    words, in one of which each key sets a few bits. It thins the rows where they are scanned. Too
+    many keys only let more rows through. The lookup is read twice, so it should be stored.
+    """
+    hashed = f"xxhash64(cast(`{key}` AS string))"
+    word = F.expr(f"pmod(shiftright({hashed}, 32), {FILTER_WORDS})")
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    mask = F.expr(" | ".join(bits))
+    bloom = F.broadcast(lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(bloom, may_match, "left_semi").join(lookup, key)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))

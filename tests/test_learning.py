@@ -12,6 +12,7 @@ from pagelake.learning.selectors import recover_course_details, relearn_selector
 from pagelake.learning.topics import course_topics
 from pagelake.sources.tables import read_table
 from tests.support import pages
+from tests.support.metrics import measured
 from tests.support.pages import BASE
 from tests.support.plain_catalog import faculty
 from tests.support.tables import assert_same_rows, at, read_rows, stored_course, write_tables
@@ -190,6 +191,17 @@ def test_relearned_selectors_recover_pages_they_did_not_learn_from(spark, change
     assert_same_rows(unseen.select("text", "learned_matches", "examples"), expected)
 
 
+def test_recovery_shuffles_little_beyond_the_affected_pages(spark, sample_dir, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    recovered = recover_course_details(spark, sample_dir)
+    with measured(spark, tmp_path) as work:
+        rows = recovered.collect()
+    # An affected page is shuffled itself, as a key and as a word of the filter.
+    needed = 3 * len({row.course_url for row in rows}) + len(rows)
+    fetches = len(read_rows(sample_dir, "course_pages"))
+    assert 0 < work.total["rows_shuffled"] < needed + 0.03 * fetches
+
+
 def test_change_without_enough_support_is_not_applied(spark, changed_layouts_dir):
     assert recover_course_details(spark, changed_layouts_dir, min_matches=3).isEmpty()
 
