@@ -13,8 +13,11 @@ from pagelake.workspace import Passes, materialize_measuring
 
 # A task compares about this many sketches with as many others at a time.
 TILE_SIDE = 1024
-# A bucket is crowded if it has more *strays* than this: members outside its largest star.
-MAX_STRAYS = 32
+# A bucket is crowded if it has more *strays* than this: members outside its largest star. So many
+# sketch comparisons still cost a member less than a shuffle of its shingles would.
+MAX_STRAYS = 1024
+# The limit where texts are not sampled whole, so that many of their pairs go on to be shuffled.
+MAX_LONG_STRAYS = 32
 
 
 def hub_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -43,7 +46,8 @@ def open_pairs(stars: DataFrame, texts: DataFrame, similarity: Similarity, files
     shingles instead, which is exact too, and in which shared boilerplate makes no pair.
     """
     members = stars.drop("key").withColumn("bucket", F.explode("buckets"))
-    is_crowded = F.col("strays") > MAX_STRAYS
+    limit = F.when(F.col("longest") > similarity.samples, MAX_LONG_STRAYS).otherwise(MAX_STRAYS)
+    is_crowded = F.col("strays") > limit
     mixed, any_crowded = materialize_measuring(
         _in_mixed_buckets(members).repartition(files), F.bool_or(is_crowded)
     )
@@ -103,11 +107,12 @@ def _by_rare_shingles(
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of each ``bucket`` with several stars, its ``largest`` one, and its counts."""
     mixed_buckets = summary_by(
-        members.groupBy("bucket", "star").count(),
+        members.groupBy("bucket", "star").agg(F.expr("count(*) count"), F.expr("max(size) size")),
         "bucket",
         F.max(F.struct("count", "star"))["star"].alias("largest"),
         (F.sum("count") - F.max("count")).alias("strays"),
         F.sum("count").alias("members"),
+        F.max("size").alias("longest"),
     )
     return members.join(mixed_buckets.where("strays > 0"), "bucket")
 
