@@ -39,7 +39,11 @@ def document_key() -> Column:
 
 
 def row_order(documents: DataFrame) -> list[Column]:
-    """Sorts like :func:`document_key`, and then by a hash of the other columns, of any type."""
+    """Sorts like :func:`document_key`, and then by a hash of the other columns, of any type.
+
+    Select these after any renamed columns. For each rename that follows them, Spark's optimizer
+    doubles the constraints that it derives.
+    """
     others = (column_named(name) for name in documents.drop("text").columns)
     doc_id, rest = F.col("doc_id"), F.to_json(F.struct(*others))
     return [doc_id.isNull(), doc_id, F.xxhash64("text"), F.xxhash64(rest)]

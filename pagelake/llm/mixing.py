@@ -54,7 +54,7 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     carried = {f"carried_{n}": name for n, name in enumerate(documents.drop(*added).columns)}
     hidden = (column_named(name).alias(alias) for alias, name in carried.items())
     tie = F.xxhash64(*row_order(documents.drop(*added))).alias("tie")
-    rows = documents.select(_source_key(), seeded.alias("seed"), tie, *hidden)
+    rows = documents.select(_source_key(), seeded.alias("seed"), *hidden, tie)
     rates = source_rates(documents, mixture)
     # Stored, so that Spark sees its size: a few sources are broadcast, and many are joined.
     tables = materialize(rates.select(_source_key(), "rate", _poisson_table("rate").alias("table")))
