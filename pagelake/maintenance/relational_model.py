@@ -6,7 +6,7 @@ ids only, and every load replaces them. All six tables change together, after th
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,11 +128,8 @@ def load_model(stored: StoredCatalog, warehouse: Warehouse) -> Release:
     A load that fails changes nothing, and one that is repeated changes no id and adds no row.
     """
     with model_releases(warehouse).publishing() as (current, release):
-        for entity in ENTITIES:
-            known, fresh = current.read(entity.table), entity.find(stored)
-            release.write(entity.table, upsert_with_ids(known, fresh, entity.key, entity.id))
-        for link in LINKS:
-            release.write(link.table, _by_id(link, link.find(stored), release))
+        release.write_all({e.table: partial(_updated, e, stored, current) for e in ENTITIES})
+        release.write_all({link.table: partial(_by_id, link, stored, release) for link in LINKS})
         if broken := violations(release).collect():
             raise BrokenModel("; ".join(f"{rule}: {count} values" for rule, count in broken))
     return release
@@ -214,12 +211,16 @@ def _ids(entity: Entity, release: Release) -> DataFrame:
     return release.read(entity.table).select(entity.key, entity.id)
 
 
-def _by_id(link: Link, pairs: DataFrame, release: Release) -> DataFrame:
+def _updated(entity: Entity, stored: StoredCatalog, current: Release) -> DataFrame:
+    return upsert_with_ids(current.read(entity.table), entity.find(stored), entity.key, entity.id)
+
+
+def _by_id(link: Link, stored: StoredCatalog, release: Release) -> DataFrame:
     """Both sides of each join are shuffled for it, so adaptive execution splits a hot course.
 
     A key without an entity leaves a null id, which the link table refuses.
     """
-    rows = pairs.toDF(*(f"{name}_key" for name in link.ends))
+    rows = link.find(stored).toDF(*(f"{name}_key" for name in link.ends))
     for name, entity in link.ends.items():
         rows = rows.join(_ids(entity, release).toDF(f"{name}_key", name), f"{name}_key", "left")
     return rows

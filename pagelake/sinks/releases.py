@@ -6,11 +6,13 @@ tables change together. A release that fails is never logged, and earlier ones s
 the storage's retention rules remove them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,18 @@ class Release:
         self.written.add(table)
         return self.read(table)
 
+    def write_all(self, tables: Mapping[Table, Callable[[], DataFrame]]) -> None:
+        """Compute and store independent tables side by side, in the caller's Spark job group."""
+
+        def write(table: Table) -> None:
+            self.write(table, tables[table]())
+
+        spark = self.warehouse.spark
+        with ThreadPoolExecutor(len(tables)) as pool:
+            # Wrapped once for each thread, which then has its own copy of the job's properties.
+            for done in [pool.submit(inheritable_thread_target(spark)(write), t) for t in tables]:
+                done.result()
+
 
 class Releases:
     """The successive states of some ``tables``, logged in the table ``<name>_releases``."""
