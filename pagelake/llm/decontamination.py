@@ -1,15 +1,14 @@
 """Find benchmark text in a training corpus, with an FM-index per shard of the corpus.
 
-Each task cuts the documents that it reads into shards, indexes the words of one shard at a time and
-searches all benchmark phrases in it. The corpus is never shuffled. Spark builds the phrases first,
-and stores them in the shared folder as blocks of which a task holds one at a time.
+Each task cuts the documents that it reads into shards and indexes each shard once, over its own
+words. Spark has stored the benchmark's phrases in blocks, which the task then streams past those
+indexes. However large the benchmark is, the corpus is read once and neither shuffled nor copied.
 """
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -20,15 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.llm.arrays import bounds_of, lists_of, owners, ranges, run_starts, structs_of
-from pagelake.llm.documents import Fields, cut_spans, keeping_columns, text_function, with_fields
+from pagelake.llm.documents import (
+    Fields,
+    cut_spans,
+    keeping_columns,
+    slices,
+    text_function,
+    with_fields,
+)
 from pagelake.llm.fm_index import END, FMIndex
 from pagelake.llm.words import ALPHANUMERIC, SPAN_FIELDS, Pieces, Texts
-from pagelake.workspace import materialize, store_parts
+from pagelake.workspace import TaskTable, store_for_tasks
 
-_SPANS = f"array<struct<{SPAN_FIELDS}>>"
-_FOUND = f"n_words bigint, spans {_SPANS}, item_ids array<string>"
+_FOUND = f"n_words bigint, spans array<struct<{SPAN_FIELDS}>>, item_ids array<string>"
 
-# One symbol stands between documents and for all words that the benchmark does not have.
+# One symbol stands between documents, so that no phrase is found across two of them.
 _GAP = END + 1
 _FIRST_WORD = _GAP + 1
 
@@ -40,7 +45,9 @@ class PhraseSearch:
     window: int = 10
     # The text under one index. Building it takes about thirty times as much memory.
     shard_bytes: int = 2 * 2**20
-    # The benchmark text whose phrases a task holds at once. More takes a further pass per block.
+    # The text whose indexes a task holds while all blocks go by, at about five times its size.
+    pass_bytes: int = 16 * 2**20
+    # The benchmark text whose phrases a task holds at once.
     block_bytes: int = 4 * 2**20
 
 
@@ -57,14 +64,8 @@ def find_contamination(
     Documents and items without words match nothing. An item with a null id is searched but not
     listed, and items with the same id are listed once.
     """
-    found = documents.withColumns(
-        {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    for number, block in enumerate(_blocks(benchmark, search)):
-        in_shard = text_function(partial(_search_shard, block), _FOUND, search.shard_bytes)
-        found = with_fields(
-            materialize(found) if number else found, in_shard("text", "spans", "item_ids")
-        )
+    in_shards = partial(_search, _blocks(benchmark, search), search.shard_bytes)
+    found = with_fields(documents, text_function(in_shards, _FOUND, search.pass_bytes)("text"))
     n_hit = F.aggregate(
         "spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end_word"] - span["first_word"]
     )
@@ -133,21 +134,25 @@ class _Phrases:
         return text, self.item_ids.take(item)
 
 
-@dataclass(frozen=True)
-class _Block:
-    """Rows of ``phrase`` and ``item_ids``, or the path of their table. A task loads them once."""
+class _Blocks:
+    """Stored tables of ``phrase`` and ``item_ids``, of which a task holds one at a time."""
 
-    source: str | pa.Table
-    window: int
+    def __init__(self, tables: list[TaskTable], window: int):
+        self._tables = tables
+        self._window = window
+        self._held: dict[TaskTable, _Phrases] = {}
 
-    @cached_property
-    def phrases(self) -> _Phrases:
-        rows = pq.read_table(self.source) if isinstance(self.source, str) else self.source
-        return _Phrases.of(rows, self.window)
+    def __iter__(self) -> Iterator[_Phrases]:
+        """Every pass turns round, so that it starts with the block that is still loaded."""
+        self._tables.reverse()
+        for table in self._tables:
+            if table not in self._held:
+                self._held = {table: _Phrases.of(pq.read_table(table.path()), self._window)}
+            yield self._held[table]
 
 
-def _blocks(benchmark: DataFrame, search: PhraseSearch) -> Iterator[_Block]:
-    """All phrases in at least one block, each with those of about ``block_bytes`` of text.
+def _blocks(benchmark: DataFrame, search: PhraseSearch) -> _Blocks:
+    """All phrases, in blocks that each have those of about ``block_bytes`` of text.
 
     Pairs of phrase and item are dealt out by their hash, so neither a long item nor a phrase that
     many items share makes one block larger than the others.
@@ -159,15 +164,7 @@ def _blocks(benchmark: DataFrame, search: PhraseSearch) -> Iterator[_Block]:
         .groupBy(block.alias("block"), "phrase")
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
-    uris = store_parts(phrases, "block")
-    if not uris:
-        yield _Block(phrases.limit(0).toArrow(), search.window)
-    for uri in uris:
-        if uri.startswith("file:"):
-            yield _Block(re.sub(r"^file:(//[^/]*)?", "", uri), search.window)
-        else:
-            # Python workers lack Spark's clients for other stores, so the block is sent to them.
-            yield _Block(benchmark.sparkSession.read.parquet(uri).toArrow(), search.window)
+    return _Blocks(store_for_tasks(phrases, F.col("block")), search.window)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -188,45 +185,57 @@ def _words(batch: pa.Array) -> Fields:
     return {"words": lists_of(owners(words.bounds), len(batch), words.values().cast(pa.binary()))}
 
 
-def _search_shard(block: _Block, shard: pa.Array, spans: pa.Array, ids: pa.Array) -> Fields:
-    """Add the occurrences of the block's phrases to the ``spans`` and ``ids`` of earlier blocks."""
-    phrases = block.phrases
-    words = Texts.of(shard, lower=True).words(ALPHANUMERIC)
-    symbols, word_at = _symbols(words, phrases.vocabulary)
-    phrase, start = FMIndex(symbols).find(phrases.symbols)
-    firsts = word_at[start]
-
-    origin, earlier = words.bounds[pc.list_parent_indices(spans).to_numpy()], spans.flatten()
-    span_firsts, span_ends = _merged(
-        words,
-        np.append(firsts, origin + earlier.field("first_word").to_numpy()),
-        np.append(firsts + phrases.lengths[phrase], origin + earlier.field("end_word").to_numpy()),
-    )
-    merged = structs_of(**words.spans(span_firsts, span_ends))
-
-    text, item_ids = phrases.items_in(words.text_of(firsts), phrase)
-    text = np.append(text, pc.list_parent_indices(ids).to_numpy())
-    item_ids = pa.concat_arrays([item_ids, ids.flatten().cast(pa.string())])
-    order = np.argsort(text)
-    return {
-        "n_words": words.counts,
-        "spans": lists_of(words.text_of(span_firsts), len(shard), merged),
-        "item_ids": lists_of(text[order], len(shard), item_ids.take(order)),
-    }
-
-
-def _symbols(words: Pieces, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The shard as symbols, with each run of gaps as one, and the word at which each stands."""
-    known = pc.index_in(words.values(), vocabulary).fill_null(_GAP - _FIRST_WORD).to_numpy()
-    symbols = np.insert(known + _FIRST_WORD, words.bounds[1:], _GAP)
-    word_at = np.insert(np.arange(len(known)), words.bounds[1:], 0)
-    needed = np.flatnonzero((symbols != _GAP) | run_starts(symbols))
-    return symbols[needed], word_at[needed]
+def _search(blocks: _Blocks, shard_bytes: int, texts: pa.Array) -> Fields:
+    shards = [_Shard(texts[rows]) for rows in slices(texts, shard_bytes)]
+    for phrases in blocks:
+        for shard in shards:
+            shard.search(phrases)
+    found = pa.concat_arrays([shard.found() for shard in shards])
+    return {field.name: found.field(field.name) for field in found.type}
+
+
+class _Shard:
+    """The index of a run of texts, and what has been found in it so far."""
+
+    def __init__(self, texts: pa.Array):
+        self._words = Texts.of(texts, lower=True).words(ALPHANUMERIC)
+        encoded, ends = self._words.values().dictionary_encode(), self._words.bounds[1:]
+        self._vocabulary = encoded.dictionary
+        self._index = FMIndex(np.insert(encoded.indices.to_numpy() + _FIRST_WORD, ends, _GAP))
+        self._gaps = ends + np.arange(len(ends))
+        # The length of the longest phrase that starts at each word.
+        self._longest = np.zeros(len(encoded), np.int32)
+        self._item_texts, self._item_ids = [np.empty(0, np.int64)], [pa.array([], pa.string())]
+
+    def search(self, phrases: _Phrases) -> None:
+        """Locate a block's phrases. Those with a word that the shard lacks cannot occur."""
+        own = pc.index_in(phrases.vocabulary, self._vocabulary).fill_null(_GAP - _FIRST_WORD)
+        translated = np.append([END, _GAP], own.to_numpy() + _FIRST_WORD)
+        possible = np.arange(len(phrases.symbols))
+        for column in phrases.symbols.T:
+            possible = possible[translated[column[possible]] != _GAP]
+        number, start = self._index.find(translated[phrases.symbols[possible]])
+        phrase, text = possible[number], np.searchsorted(self._gaps, start)
+        np.maximum.at(self._longest, start - text, phrases.lengths[phrase])
+        texts, item_ids = phrases.items_in(text, phrase)
+        self._item_texts.append(texts)
+        self._item_ids.append(item_ids)
+
+    def found(self) -> pa.Array:
+        """A struct of :data:`_FOUND` for each text."""
+        words, count, hits = self._words, len(self._gaps), np.flatnonzero(self._longest)
+        firsts, ends = _merged(words, hits, hits + self._longest[hits])
+        text = np.concatenate(self._item_texts)
+        order = np.argsort(text)
+        return structs_of(
+            n_words=words.counts,
+            spans=lists_of(words.text_of(firsts), count, structs_of(**words.spans(firsts, ends))),
+            item_ids=lists_of(text[order], count, pa.concat_arrays(self._item_ids).take(order)),
+        )
 
 
 def _merged(words: Pieces, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join the runs of words that overlap or touch within one text."""
-    order = np.argsort(firsts)
-    firsts, reach = firsts[order], np.maximum.accumulate(ends[order])
+    """Join the runs of words, sorted by their first, that overlap or touch within one text."""
+    reach = np.maximum.accumulate(ends)
     opens = run_starts(words.text_of(firsts)) | (firsts > np.roll(reach, 1))
     return firsts[opens], reach[np.roll(opens, -1)]

@@ -1,7 +1,9 @@
 from collections import defaultdict
 from hashlib import sha256
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -17,6 +19,7 @@ from pagelake.llm.decontamination import (
 from pagelake.llm.fm_index import END, FMIndex, suffix_array
 from pagelake.llm.jobs import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, invented_words, plain_words, prose
+from tests.support.metrics import measured
 
 BENCHMARK = "item_id bigint, text string"
 symbols = st.sampled_from([1, 2, 3, 300, 70_000])
@@ -97,10 +100,10 @@ def test_benchmark_is_searched_without_being_collected(spark, monkeypatch):
         collected.extend(result := collect(rows))
         return result
 
-    with monkeypatch.context() as patch:
-        patch.setattr(type(benchmark), "collect", recorded)
+    with monkeypatch.context() as patches:
+        patches.setattr(type(benchmark), "collect", recorded)
         for method in ("toLocalIterator", "toArrow", "toPandas"):
-            patch.setattr(type(benchmark), method, lambda *_: pytest.fail("Rows left Spark."))
+            patches.setattr(type(benchmark), method, lambda *_: pytest.fail("Rows left Spark."))
         result = find_contamination(documents, benchmark)
     assert all(isinstance(value, int) for row in collected for value in row)
     found = {n: (row.n_words, row.n_hit, row.item_ids) for n, row in by_id(result).items()}
@@ -112,11 +115,33 @@ def test_long_item_and_common_phrase_are_spread_over_the_blocks(spark):
     items = [(-1, prose("long", lines=200))] * 2 + [(n, common) for n in range(400)]
     benchmark = spark.createDataFrame(items, BENCHMARK).coalesce(1)
     search = PhraseSearch(block_bytes=10_000)
-    sizes = [len(block.phrases.items) for block in decontamination._blocks(benchmark, search)]
+    sizes = [len(block.items) for block in decontamination._blocks(benchmark, search)]
     assert sum(sizes) == 200 * 12 - 9 + 400
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_six_blocks_take_one_scan_of_the_corpus_and_one_index_per_shard(
+    spark, sample_dir, sample_texts, tmp_path
+):
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{sample_dir}/benchmark.parquet")
+    items = benchmark.collect()
+    sixth = sum(len(item.text.encode()) for item in items) // 6 + 1
+    search = PhraseSearch(shard_bytes=2**19, pass_bytes=2**20, block_bytes=sixth)
+
+    result = find_contamination(documents, benchmark, search)
+    with measured(spark, tmp_path) as work:
+        found = {n: (row.n_words, row.n_hit, row.item_ids) for n, row in by_id(result).items()}
+    assert found == plain_hits(sample_texts, items)
+    assert result.inputFiles() == documents.inputFiles()
+    assert (work.total["rows_read"], work.total["rows_shuffled"]) == (len(sample_texts), 0)
+
+    blocks, texts = decontamination._blocks(benchmark, search), pa.array([prose(0)] * 3)
+    with patch.object(decontamination, "FMIndex", wraps=FMIndex) as built:
+        decontamination._search(blocks, len(prose(0).encode()), texts)
+    assert (len(list(blocks)), built.call_count) == (6, 3)
+
+
 @pytest.mark.parametrize("scheme", ["file", "viewfs"])
 def test_blocks_are_read_from_any_shared_folder(spark, monkeypatch, tmp_path, scheme):
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
@@ -125,6 +150,7 @@ def test_blocks_are_read_from_any_shared_folder(spark, monkeypatch, tmp_path, sc
     monkeypatch.setattr("pagelake.workspace.shared_folder", lambda _: f"{folder}/a b#c")
     benchmark = spark.createDataFrame([(1, prose(1))], BENCHMARK).coalesce(1)
     documents = documents_of(spark, [prose(0), prose(1)])
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("Rows left Spark."))
     assert set(by_id(drop_contaminated(documents, benchmark))) == {0}
 
 
