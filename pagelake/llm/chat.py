@@ -13,11 +13,14 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pagelake.llm.arrays import bounds_of, lists_of, owners
+from pagelake.llm.conversations import split_by_length
 from pagelake.llm.token_counts import WordPieceCounter
 
 # The fields of a content part. Which of them are used depends on its type.
@@ -122,8 +125,9 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``; other columns are ignored.
 
-    Returns one row per ``conv_id`` and ``segment``, a range of turn numbers. Most conversations are
-    one segment. An endless one is spread over many tasks, and its segments in order are its text.
+    Returns one row per ``conv_id`` and ``segment``, a run of so many turns. Most conversations are
+    one segment. An endless one is spread over many tasks, however its turns are numbered, and its
+    segments in order are its text.
 
     - ``formatted`` is the text, and ``loss_spans`` are the texts of ``trained_role`` in it;
     - ``attachments`` has the ``type``, ``uri`` and ``tokens`` of each placeholder, in order;
@@ -147,9 +151,11 @@ def format_conversations(
         lambda total, more: total + more,
     )
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "pieces")))
+    short, long = split_by_length(visited, ["turn", "role", "pieces"], turns_per_segment)
     segments = (
-        visited.withColumn("tokens", tokens)
-        .groupBy("conv_id", F.floor(F.col("turn") / turns_per_segment).alias("segment"))
+        (short if long is None else short.union(long.select(short.columns)))
+        .withColumn("tokens", tokens)
+        .groupBy("conv_id", "segment")
         .agg(in_order.alias("turns"), F.sum("tokens").alias("expanded_tokens"))
         .withColumn("pieces", F.flatten(F.transform("turns", lambda t: _framed(t, trained_role))))
         .withColumn("pieces", _with_offsets(pieces))
@@ -264,15 +270,14 @@ def _framed(turn: Column, trained_role: str) -> Column:
 
 
 def _with_offsets(pieces: Column) -> Column:
-    ends = F.aggregate(
-        pieces["text"],
-        F.array().cast("array<bigint>"),
-        lambda sums, text: F.array_append(
-            sums, F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + F.length(text)
-        ),
-    )
+    @F.arrow_udf("array<bigint>")
+    def running_sums(lengths: pa.Array) -> pa.Array:
+        bounds = bounds_of(pc.list_value_length(lengths).to_numpy())
+        totals, row = bounds_of(lengths.flatten().to_numpy()), owners(bounds)
+        return lists_of(row, len(lengths), totals[1:] - totals[bounds[row]])
+
     return F.zip_with(
         pieces,
-        ends,
+        running_sums(F.transform(pieces["text"], lambda text: F.length(text))),
         lambda p, end: p.withField("start", end - F.length(p["text"])).withField("end", end),
     )

@@ -1,5 +1,6 @@
 """All conversations here are made up for the tests."""
 
+import math
 import random
 from collections import defaultdict
 from hashlib import sha256
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pagelake.llm.chat import (
     PART_FIELDS,
+    content_part,
     conversation_digests,
     escape,
     format_conversations,
@@ -17,6 +19,7 @@ from pagelake.llm.chat import (
 )
 from pagelake.llm.documents import SCHEMAS
 from pagelake.llm.jobs import formatted_chats, with_text_parts
+from pagelake.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS
 
 CONTROLS = ["<turn>", "</turn>", "<body>", "<image>", "<audio>", "<document>"]
@@ -73,6 +76,25 @@ def test_odd_rows_are_read_back_from_any_segments(spark, byte_counter, turns_per
     assert digests(segments) == plain_digests(rows)
 
 
+def test_very_many_tied_turns_are_cut_into_bounded_segments(spark, byte_counter):
+    turns = spark.range(100_000).selectExpr(
+        "1L AS conv_id",
+        "if(id % 2 = 0, NULL, 5L) AS turn",
+        "if(id % 3 = 0, 'user', 'assistant') AS role",
+        "if(id % 5 < 2, 'same', string(id)) AS text",
+    )
+    segments = materialize(format_conversations(with_text_parts(turns), byte_counter))
+    assert segments.count() == math.ceil(100_000 / 128)
+    assert digests(segments) == plain_digests(turns.collect())
+
+
+def test_turn_of_very_many_parts_has_the_right_offsets(spark, byte_counter):
+    parts = F.array_repeat(content_part("text", text=F.lit("é")), 100_000).alias("parts")
+    turns = spark.range(1).selectExpr("id conv_id", "id turn", "'assistant' role")
+    (row,) = format_conversations(turns.select("*", parts), byte_counter).collect()
+    assert [row.formatted[start:end] for start, end in row.loss_spans] == ["é"] * 100_000
+
+
 def test_attachments_become_placeholders_outside_the_loss(spark, byte_counter):
     image = {"type": "image", "uri": "cat.png", "width": 1024, "height": 513}
     audio = {"type": "audio", "uri": "purr.wav", "seconds": 1.5}
