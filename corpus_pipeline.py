@@ -13,13 +13,13 @@ from pagelake.llm.line_dedup import drop_repeated_chunks
 from pagelake.llm.mixing import mix_sources
 from pagelake.llm.near_duplicates import drop_near_duplicates
 from pagelake.llm.quality import drop_low_quality
-from pagelake.workspace import materialize
+from pagelake.workspace import Passes, freeing_shuffles
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that are not prose, and rejected documents, null and empty ones among them.
 
-    Each row is judged alone, so repeated rows and null ids make no difference.
+    Each row is judged alone and whole, however long, so repeated rows and null ids do not matter.
     """
     return drop_low_quality(docs)
 
@@ -27,7 +27,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each repeated block of lines only under the smallest id, and drop what has no other.
 
-    Null and empty texts pass. Repeated rows count as one document, and null ids come last.
+    Null and empty texts pass, and very long ones are chunked whole. Repeated rows count as one
+    document, null ids come last, and equal ids are ordered by a hash of the text.
     """
     return drop_repeated_chunks(docs)
 
@@ -35,15 +36,17 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by 80 % of its five-word shingles.
 
-    Texts without words are in no group and pass. Of repeated rows one stays; null ids come last.
+    A document that the stages before have cut is also compared as it was in ``documents``, because
+    line dedup leaves of a near copy only the lines that differ. Texts without words are in no group
+    and pass, and very long ones are compared whole. Of repeated rows one stays; null ids come last.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, uncut=read_corpus_table(spark, sf_dir))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with an item of ``benchmark``.
 
-    Null and empty texts pass. Each row is judged alone.
+    Null and empty texts pass. Each row is judged alone and whole, however long or often repeated.
     """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -51,7 +54,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Weigh each source by the square root of its size, copy documents to match, and shuffle.
 
-    A null source is one more source. The added columns replace any of the same name.
+    A null source is one more source. Null, empty and very long texts are drawn like the others of
+    their source, unless that has no text at all. Repeated rows get equally many copies, which stand
+    side by side. The added columns replace any of the same name.
     """
     return mix_sources(docs)
 
@@ -66,8 +71,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents``. Each result is stored, and frees the one before it."""
+    docs, results = read_corpus_table(spark, sf_dir), Passes()
+    with freeing_shuffles(spark):
+        for _, stage in STAGES:
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs
