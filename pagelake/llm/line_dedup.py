@@ -125,7 +125,10 @@ def _later_copies(documents: DataFrame, chunking: Chunking) -> DataFrame:
     passages = F.arrays_zip(*(F.col("passages")[name].alias(name) for name in ("hash", "span")))
     edges = _with_first_place(placed.where("is_first").select("key", F.inline(passages)))
     copies = placed.drop("passages").unionByName(edges).where("NOT is_first")
-    return steps.store(_confirmed(steps.store(_spans_to_compare(copies)), texts))
+    # Spans grow with the corpus and compress well. The hints keep Spark from broadcasting them by
+    # the size of their files, so the plan is the same at every size.
+    candidates = steps.store(_spans_to_compare(copies)).hint("merge")
+    return steps.store(_confirmed(candidates, texts)).hint("merge")
 
 
 def _with_first_place(runs: DataFrame) -> DataFrame:
