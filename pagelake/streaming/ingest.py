@@ -10,6 +10,7 @@ from pagelake import outcomes
 from pagelake.files import Folder
 from pagelake.operators.extract import with_sections
 from pagelake.operators.joins import salted_join
+from pagelake.operators.lookup import ROWS_PER_BUCKET, bucketed_lookup
 from pagelake.operators.pages import status_is_ok, without_error_bodies
 from pagelake.plans.catalog import Catalog
 from pagelake.plans.courses import completed, current_details, read_answers
@@ -112,18 +113,23 @@ def stream_courses(
     out_dir: str | None = None,
     site: Site = DEFAULT_SITE,
     arrivals: Arrivals = AVAILABLE_FILES,
+    courses_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Pass each new header on arriving program pages to the course stage, and append the course.
 
-    The course pages are parsed once per start, and each batch is joined to their details. Rejected
-    headers are kept in a folder that ``Quarantine.admit`` can take.
+    The course pages are parsed once per start, and their details stored in buckets by URL. A batch
+    reads only the buckets of its new headers, however many courses there are. Rejected headers are
+    kept in a folder that ``Quarantine.admit`` can take.
     """
     out_dir = output_folder(spark, out_dir)
     programs = Catalog.from_folder(spark, data_dir, site, hops=1).study_programs()
     headers = new_headers(arrivals.read(spark, data_dir, "program_pages"), programs, site)
-    course_pages = read_table(spark, data_dir, "course_pages")
-    with materialized(current_details(course_pages, site)) as details:
-        read = partial(completed, details=details)
+    details = current_details(read_table(spark, data_dir, "course_pages"), site)
+    with bucketed_lookup(details, "course_url", courses_per_bucket) as details_for:
+
+        def read(batch: DataFrame) -> DataFrame:
+            return completed(batch, details_for(batch))
+
         store = partial(_append_by_outcome, read, out_dir, COURSES, REJECTED_HEADERS)
         arrivals.run(headers, store, _checkpoint(out_dir, COURSES))
     return _read(spark, out_dir, COURSES)

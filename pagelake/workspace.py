@@ -8,7 +8,7 @@ when it chooses a join strategy.
 import logging
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -16,6 +16,7 @@ from uuid import uuid4
 
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pagelake.files import Folder, absolute_uri
 
@@ -73,6 +74,28 @@ def materialized_parts(rows: DataFrame, number: Column) -> Iterator[list[DataFra
         Folder(spark, path).delete()
 
 
+@contextmanager
+def materialized_by(rows: DataFrame, number: Column) -> Iterator[Callable[[list[int]], DataFrame]]:
+    """Like :func:`materialized`, as a function that reads only the given values of ``number``.
+
+    The files are listed once, and those of other values are never opened.
+    """
+    spark = rows.sparkSession
+    path = _new_table_path(spark)
+
+    def read(numbers: list[int]) -> DataFrame:
+        wanted = f"{_PART} IN ({', '.join(map(str, numbers))})" if numbers else "false"
+        return parts.where(wanted).drop(_PART)
+
+    try:
+        _write_parts(rows, number, path)
+        schema = StructType([*rows.schema, StructField(_PART, LongType())])
+        parts = spark.read.schema(schema).parquet(path)
+        yield read
+    finally:
+        Folder(spark, path).delete()
+
+
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and evaluate the aggregate ``measure`` in the same pass."""
     return Passes().store_measuring(rows, measure)
@@ -159,8 +182,12 @@ def _new_table_path(spark: SparkSession) -> str:
     return f"{_intermediate_folder(spark)}/{uuid4().hex}"
 
 
-def _stored_parts(rows: DataFrame, number: Column, path: str) -> list[str]:
+def _write_parts(rows: DataFrame, number: Column, path: str) -> None:
     rows.withColumn(_PART, number).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+
+
+def _stored_parts(rows: DataFrame, number: Column, path: str) -> list[str]:
+    _write_parts(rows, number, path)
     names = Folder(rows.sparkSession, path).names()
     parts = (name for name in names if name.startswith(f"{_PART}="))
     return sorted(parts, key=lambda name: int(name.partition("=")[2]))
