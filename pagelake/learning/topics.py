@@ -1,12 +1,18 @@
 """Group courses into subject areas by k-means on the directions of their TF-IDF vectors.
 
 The centroids are a table with a row per term, so the model grows with the vocabulary and no two
-terms share a dimension. Weights are whole numbers, which makes every sum independent of its order.
+terms share a dimension. Its size is measured first. A small model is sent to the tasks, and a pass
+is then one scan that shuffles only sums. A larger one stays a stored table and is joined to the
+postings. Weights are whole numbers, so no sum depends on its order and both ways agree exactly.
 """
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagelake.analytics.search import weighted_terms
@@ -16,12 +22,17 @@ from pagelake.workspace import Passes, materialize
 TOPICS = 12
 # The clustering has converged when a pass raises the total similarity by less than this share.
 TOLERANCE = 0.002
+# The largest model, terms and weights together, that is collected and broadcast.
+BROADCAST_BYTES = 32 * 2**20
 
 _UNIT_LENGTH = 10**6
 
 
 def topics_of_courses(
-    stored_courses: DataFrame, topics: int = TOPICS, tolerance: float = TOLERANCE
+    stored_courses: DataFrame,
+    topics: int = TOPICS,
+    tolerance: float = TOLERANCE,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Each course with its number of distinct terms and its ``topic``, numbered from 0.
 
@@ -30,7 +41,10 @@ def topics_of_courses(
     unit_vectors = _unit_vectors(weighted_terms(stored_courses))
     # Every posting is grouped by its course in every pass, which is cheaper by a number.
     vectors = materialize(unit_vectors.withColumn("course", F.monotonically_increasing_id()))
-    members = _clustered(vectors.where(F.size("vector") > 0), topics, tolerance)
+    telling = vectors.where(F.size("vector") > 0)
+    is_small = _model_bytes(telling, topics) <= broadcast_bytes
+    cluster = _clustered_by_scans if is_small else _clustered_by_joins
+    members = cluster(telling, topics, tolerance)
     grouped = vectors.join(members, "course", "left").select("course_url", "term_count", "topic")
     return (
         stored_courses.select("course_url")
@@ -64,19 +78,75 @@ def _unit_vectors(index: DataFrame) -> DataFrame:
     )
 
 
-def _clustered(vectors: DataFrame, topics: int, tolerance: float) -> DataFrame:
-    """Lloyd's passes, starting from the courses with the least hashes as centroids.
+def _model_bytes(vectors: DataFrame, topics: int) -> int:
+    """The size of centroids that have every term."""
+    terms = vectors.select(F.explode("vector.term").alias("term")).distinct()
+    return terms.agg(F.sum(F.octet_length("term") + 8 * topics)).first()[0] or 0
+
+
+def _seeds(vectors: DataFrame, topics: int) -> DataFrame:
+    """The courses with the least hashes, each as the only member of a ``topic``."""
+    by_chance = F.xxhash64("course_url"), "course_url"
+    number = F.row_number().over(Window.orderBy(*by_chance)) - 1
+    return vectors.orderBy(*by_chance).limit(topics).withColumn("topic", number)
+
+
+def _clustered_by_scans(vectors: DataFrame, topics: int, tolerance: float) -> DataFrame:
+    """Lloyd's passes with a broadcast model. One scan assigns the courses and sums the next one."""
+    context = vectors.sparkSession.sparkContext
+    model, total = _summed(_seeds(vectors, topics).withColumn("similarity", F.lit(0)), topics)
+    while True:
+        shipped, before = context.broadcast(model), total
+        members = vectors.select("course", "vector", F.inline(F.array(_closest(shipped))))
+        model, total = _summed(members, topics)
+        if total <= before * (1 + tolerance):
+            return members
+        shipped.destroy()
+
+
+def _summed(members: DataFrame, topics: int) -> tuple[tuple[pa.Array, np.ndarray], int]:
+    """The terms and a unit centroid over them for each topic, and the total similarity.
+
+    Every centroid ends with one more weight, a zero, for the terms that no member has.
+    """
+    sums = [F.expr(f"sum(if(topic = {n}, col.weight, 0)) AS topic_{n}") for n in range(topics)]
+    table = (
+        members.select("topic", "similarity", F.posexplode("vector"))
+        .groupBy("col.term")
+        .agg(F.expr("sum(if(pos = 0, similarity, 0)) AS similarity"), *sums)
+        .toArrow()
+    )
+    centroids = np.zeros((topics, len(table) + 1), np.int64)
+    for topic in range(topics):
+        weights = table[f"topic_{topic}"].to_numpy()
+        squared = sum(weight * weight for weight in weights.tolist())
+        centroids[topic, :-1] = np.ceil(weights * (_UNIT_LENGTH / math.sqrt(squared or 1)))
+    return (table["term"].combine_chunks(), centroids), pc.sum(table["similarity"]).as_py() or 0
+
+
+def _closest(model: Broadcast) -> Column:
+    """The closest ``topic`` to a ``vector`` that is not empty, and the ``similarity`` to it."""
+
+    @F.arrow_udf("topic int, similarity bigint")
+    def closest(vectors: pa.Array) -> pa.Array:
+        (terms, centroids), entries = model.value, vectors.flatten()
+        places = pc.index_in(entries.field("term"), terms).fill_null(len(terms)).to_numpy()
+        weights, lengths = entries.field("weight").to_numpy(), vectors.value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        products = np.stack([np.add.reduceat(weights * each[places], starts) for each in centroids])
+        best = products.argmax(axis=0).astype(np.int32), products.max(axis=0) // _UNIT_LENGTH
+        return pa.StructArray.from_arrays(best, ["topic", "similarity"])
+
+    return closest("vector")
+
+
+def _clustered_by_joins(vectors: DataFrame, topics: int, tolerance: float) -> DataFrame:
+    """Lloyd's passes with a stored model, for a vocabulary of any size.
 
     A centroid is the exact sum of its members, so only the courses that moved have to change it.
     """
     postings = vectors.select("course", F.inline("vector"))
-    by_chance = F.xxhash64("course_url"), "course_url"
-    seeds = vectors.select("course", "course_url").orderBy(*by_chance).limit(topics)
-    members = seeds.select(
-        "course",
-        (F.row_number().over(Window.orderBy(*by_chance)) - 1).alias("topic"),
-        F.lit(None).cast("int").alias("former"),
-    )
+    members = _seeds(vectors, topics).selectExpr("course", "topic", "int(NULL) AS former")
 
     names = [f"topic_{topic}" for topic in range(topics)]
     gains = [f"weight * (int(topic = {n}) - int(former <=> {n})) {names[n]}" for n in range(topics)]

@@ -9,7 +9,7 @@ from pagelake.analytics.search import weighted_terms
 from pagelake.learning.electives import recommend_electives
 from pagelake.learning.levels import predict_course_level, predicted_levels
 from pagelake.learning.selectors import recover_course_details, relearn_selectors
-from pagelake.learning.topics import course_topics
+from pagelake.learning.topics import course_topics, topics_of_courses
 from pagelake.sources.tables import read_table
 from tests.support import pages
 from tests.support.metrics import measured
@@ -102,6 +102,16 @@ def test_only_courses_with_a_telling_term_get_a_topic(spark, tmp_path, texts, wi
     assert topics.get(2) == topics.get(3)
 
 
+def test_broadcast_and_joined_models_give_the_same_topics(spark, tmp_path, data_dir):
+    courses = read_table(spark, data_dir, "stored_courses")
+    with measured(spark, tmp_path) as scanning:
+        broadcast = topics_of_courses(courses, topics=5).collect()
+    with measured(spark, tmp_path) as joining:
+        joined = topics_of_courses(courses, topics=5, broadcast_bytes=-1).collect()
+    assert sorted(broadcast) == sorted(joined)
+    assert scanning.total["rows_read"] <= joining.total["rows_read"]
+
+
 def split_listings(data_dir):
     """Each program's candidates, and its hidden course."""
     rows = sorted(read_rows(data_dir, "stored_curricula"), key=lambda row: row["run_id"])
