@@ -15,6 +15,7 @@ from pagelake.plans.programs import read_programs
 from pagelake.plans.site import DEFAULT_SITE, Site
 from pagelake.sinks.folders import append_once, read_folder, read_loads
 from pagelake.sources.fetch import DEFAULT_POLICY, RetryPolicy, Transport
+from pagelake.sources.pacing import NO_LIMIT, HostLimit
 from pagelake.sources.replay import REPLAY_POLICY, PageReplay
 from pagelake.sources.store import DEFAULT_SLICING, RECORDINGS, PageSource, PageStore, Slicing
 from pagelake.sources.tables import PAGE_TABLES, SCHEMAS, read_table, table_path
@@ -64,10 +65,11 @@ def crawl_web(
     slicing: Slicing = DEFAULT_SLICING,
     tasks: int | None = None,
     connections: int = HttpTransport.connections,
+    limit: HostLimit = NO_LIMIT,
 ) -> DataFrame:
     """Crawl the live site over HTTP in three hops, from the data folder's start URLs."""
     start_urls = read_table(spark, data_dir, "start_urls")
-    transport = HttpTransport(tasks, connections)
+    transport = HttpTransport(tasks, connections, limit=limit)
     return crawl(start_urls, output_folder(spark, out_dir), transport, site, policy, slicing)
 
 

@@ -49,18 +49,26 @@ class Commits:
 
 
 def append_once(
-    spark: SparkSession, path: str, load_name: str, make_rows: Callable[[], DataFrame]
+    spark: SparkSession,
+    path: str,
+    load_name: str,
+    make_rows: Callable[[], DataFrame],
+    audit: Callable[[DataFrame], None] | None = None,
 ) -> bool:
     """Add the partition ``load=<load_name>`` to a Parquet folder, unless it has that already.
 
     The rows are written to a hidden subfolder, and one rename commits it. Where renaming a folder
     is atomic, a reader sees all of a load or nothing. Returns whether this call wrote the rows.
+    ``audit`` is given the rows as written, and prevents the commit by raising.
     """
     partition = f"load={_checked(load_name)}"
     if Folder(spark, path).has(partition):
         return False
     staged = f"{path}/_staged-{uuid4().hex}"
-    make_rows().write.parquet(staged)
+    rows = make_rows()
+    rows.write.parquet(staged)
+    if audit:
+        audit(spark.read.schema(rows.schema).parquet(staged))
     Folder(spark, staged).rename(Folder(spark, f"{path}/{partition}"))
     return True
 

@@ -11,7 +11,7 @@ from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,6 +19,7 @@ TIMEOUT = "timeout"
 CLIENT_ERROR = "client_error"
 DECODE_ERROR = "decode_error"
 RETRIED_ERRORS = (TIMEOUT, CLIENT_ERROR)
+_TOO_MANY_REQUESTS = 429
 
 # Bounds the page bodies that a task holds in memory at once.
 _PAGES_PER_BATCH = 512
@@ -69,6 +70,12 @@ class Transport(ABC):
         """Holds whatever a task's successive calls of :meth:`get` share, such as connections."""
         return nullcontext()
 
+    def for_batches(
+        self, policy: RetryPolicy, urls_per_bucket: int
+    ) -> AbstractContextManager["Transport"]:
+        """A transport with the same answers for one block, in which small batches are cheap."""
+        return nullcontext(self)
+
     def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Add the columns that :meth:`get` needs to the distinct ``url`` rows of a frontier."""
         return requests
@@ -116,6 +123,13 @@ def send(requests: DataFrame, transport: Transport, policy: RetryPolicy) -> Data
     return fetched.select(F.xxhash64("url", "fetched_at").alias("fetch_id"), "*")
 
 
+def is_unavailable() -> Column:
+    """Whether a request ended for the site's reasons: no answer, throttling or a server error."""
+    status = F.col("status")
+    refused = (status == _TOO_MANY_REQUESTS) | status.between(500, 599)
+    return F.coalesce(refused, F.col("error_kind").isin(*RETRIED_ERRORS), F.lit(False))
+
+
 def _fetch_one(transport: Transport, policy: RetryPolicy, request: Mapping[str, Any]) -> tuple:
     attempts = 1
     answer = transport.get(request, attempts, policy.timeout_seconds)

@@ -2,6 +2,10 @@
 
 A frontier is fetched slice by slice, and each slice is committed before the next one starts. A run
 that stops, even with its Spark driver, therefore loses the requests of one slice at most.
+
+A stored failure is final, so an outage would spoil all slices that follow it. But a slice is an
+even sample of its frontier, and fails about as often as any other unless the site is down. A fetch
+can be told to stop at such a slice without committing it.
 """
 
 import logging
@@ -17,7 +21,8 @@ from pyspark.sql import functions as F
 
 from pagelake.files import Folder
 from pagelake.sinks.folders import append_once, read_loads
-from pagelake.sources.fetch import RetryPolicy, Transport, send
+from pagelake.sources.fetch import RetryPolicy, Transport, is_unavailable, send
+from pagelake.sources.pacing import HostLimit
 from pagelake.sources.replay import LogReplay
 from pagelake.sources.tables import SCHEMAS, read_table
 from pagelake.sources.web import HttpTransport
@@ -28,22 +33,43 @@ logger = logging.getLogger(__name__)
 _STORED = f"{SCHEMAS['course_pages']}, error_kind string, attempts int"
 
 
+class OutageError(RuntimeError):
+    """A fetch stopped because the site seems down. A restart goes on with the same slice."""
+
+
 @dataclass(frozen=True)
 class Slicing:
-    """How a frontier is cut into commits. A slice should keep all tasks busy for some minutes."""
+    """How a frontier is cut into commits. A slice should keep all tasks busy for some minutes.
+
+    With ``outage_percent``, a fetch stops instead of committing a slice in which the site was
+    unavailable for more than that share of the URLs, and for at least ``outage_urls`` of them.
+    """
 
     urls_per_commit: int = 100_000
     # Every commit is a Spark job and a folder, so a huge frontier gets larger slices, not more.
     max_commits: int = 1_000
+    outage_percent: float | None = None
+    # A few dead links prove no outage, even if a small batch of a stream has no other URL.
+    outage_urls: int = 20
 
     def __post_init__(self) -> None:
-        if min(self.urls_per_commit, self.max_commits) < 1:
+        counts = self.urls_per_commit, self.max_commits, self.outage_urls
+        if min(counts) < 1 or not 0 <= (self.outage_percent or 0) < 100:
             raise ValueError(f"Invalid slicing: {self}")
 
     def slices(self, urls: int) -> int:
         """The number of slices in a frontier of so many distinct URLs."""
         return min(math.ceil(urls / self.urls_per_commit), self.max_commits)
 
+    def refuse_outage(self, pages: DataFrame) -> None:
+        """Raise :class:`OutageError` if the stored answers of a slice show an outage."""
+        urls, failed = pages.agg(F.count("*"), F.count_if(is_unavailable())).first()
+        if failed >= self.outage_urls and 100 * failed > self.outage_percent * urls:
+            raise OutageError(
+                f"The site was unavailable for {failed} of a slice's {urls} URLs, so that slice is "
+                "not committed. Start again when the site is back, or raise outage_percent."
+            )
+
 
 DEFAULT_SLICING = Slicing()
 
@@ -118,11 +144,12 @@ class PageStore:
             if not n_missing:
                 return FetchReport(n_urls, 0, 0)
             requests, earlier = transport.prepare(missing, policy), len(self._commits(label))
+            audit = None if self._slicing.outage_percent is None else self._slicing.refuse_outage
             with _sliced(requests, self._slicing.slices(n_urls)) as slices:
                 for number, rows in enumerate(slices):
                     name = f"{label}.{earlier + number}"
                     pages = partial(send, rows, transport, policy)
-                    if not append_once(self._spark, self._path, name, pages):
+                    if not append_once(self._spark, self._path, name, pages, audit):
                         raise RuntimeError(f"Another job is fetching {label!r} into {self._path}")
                     logger.info("Committed slice %d of %d in %s", number + 1, len(slices), label)
                 return FetchReport(n_urls, n_missing, len(slices))
@@ -164,11 +191,14 @@ class PageSource:
     live: bool = False
     tasks: int | None = None
     connections: int = HttpTransport.connections
+    requests_per_second: float | None = None
+    tasks_per_host: int = HostLimit.tasks_per_host
 
     def transport(self, spark: SparkSession, data_dir: str) -> Transport:
         """The transport that these settings describe."""
         if self.live:
-            return HttpTransport(self.tasks, self.connections)
+            limit = HostLimit(self.requests_per_second, self.tasks_per_host)
+            return HttpTransport(self.tasks, self.connections, limit=limit)
         fetch_log = read_table(spark, data_dir, "fetch_log")
         return LogReplay(fetch_log, read_table(spark, data_dir, "course_pages"))
 

@@ -20,6 +20,7 @@ from pagelake.sources.fetch import (
     RetryPolicy,
     Transport,
 )
+from pagelake.sources.pacing import NO_LIMIT, HostLimit, Pacer
 from pagelake.workspace import materialize_measuring
 
 try:
@@ -40,6 +41,9 @@ class HttpTransport(Transport):
     A task has ``connections`` requests in flight. Tasks are kept to about ``urls_per_task``, since
     one that is lost repeats its requests; a fixed number of ``tasks`` limits the load on the site
     instead. ``make_pool`` takes the place of ``urllib3.PoolManager``, for instance to use a proxy.
+
+    ``limit`` paces the attempts at each host, retries included. Waiting for a turn does not count
+    towards the timeout. The redirects that an attempt follows are not paced.
     """
 
     tasks: int | None = None
@@ -47,6 +51,7 @@ class HttpTransport(Transport):
     urls_per_task: int = 500
     user_agent: str = "pagelake"
     make_pool: Callable[..., Any] | None = None
+    limit: HostLimit = NO_LIMIT
 
     def __post_init__(self) -> None:
         if urllib3 is None:
@@ -55,10 +60,10 @@ class HttpTransport(Transport):
     def distribute(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Size the tasks by their number of URLs: by bytes, these would all land in one."""
         if self.tasks:
-            return requests.repartition(self.tasks, "url")
+            return self.limit.distribute(requests, self.tasks)
         stored, count = materialize_measuring(requests, F.count("*"))
         cores = requests.sparkSession.sparkContext.defaultParallelism
-        return stored.repartition(max(cores, math.ceil(count / self.urls_per_task)), "url")
+        return self.limit.distribute(stored, max(cores, math.ceil(count / self.urls_per_task)))
 
     @contextmanager
     def session(self) -> Iterator[None]:
@@ -72,14 +77,18 @@ class HttpTransport(Transport):
             respect_retry_after_header=False,
         )
         make_pool, headers = self.make_pool or urllib3.PoolManager, {"User-Agent": self.user_agent}
+        self._pacer = Pacer(self.limit)
         with make_pool(maxsize=self.connections, retries=retries, headers=headers) as self._pool:
             yield
+        self._pacer.finish()
 
     def get(self, request: Mapping[str, Any], attempt_no: int, timeout_seconds: float) -> Answer:
         """Request the URL and decode the body by its declared charset."""
-        url, deadline = quote(request["url"], _URL_PUNCTUATION), time.monotonic() + timeout_seconds
+        url = quote(request["url"], _URL_PUNCTUATION)
         if not url.lower().startswith(("http://", "https://")):
             return Answer(error_kind=CLIENT_ERROR)
+        self._pacer.wait_for(request.get("host"))
+        deadline = time.monotonic() + timeout_seconds
         try:
             response = self._pool.request(
                 "GET", url, timeout=urllib3.Timeout(total=timeout_seconds), preload_content=False

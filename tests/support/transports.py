@@ -33,6 +33,16 @@ def requests_in(log_file):
     return [tuple(line.split(" ", 1)) for line in lines]
 
 
+def fixed_transport(answers):
+    """Gives every attempt at a URL its entry of ``answers``."""
+
+    class FixedTransport(Transport):
+        def get(self, request, attempt_no, timeout_seconds):
+            return answers[request["url"]]
+
+    return FixedTransport()
+
+
 def broken_transport():
     class BrokenTransport(Transport):
         def distribute(self, requests, policy):

@@ -1,5 +1,6 @@
 """A frontier is committed slice by slice, so that a stopped fetch keeps most of its work."""
 
+from contextlib import nullcontext
 from hashlib import md5
 from itertools import count
 from unittest.mock import patch
@@ -9,11 +10,17 @@ from pyspark.errors import PySparkException
 
 from pagelake.files import Folder
 from pagelake.plans.crawl import crawl_site, fetch_pages
+from pagelake.sources.fetch import Answer
 from pagelake.sources.replay import REPLAY_POLICY
-from pagelake.sources.store import FetchReport, PageStore, Slicing
+from pagelake.sources.store import FetchReport, OutageError, PageStore, Slicing
 from tests.support.metrics import measured
 from tests.support.tables import assert_same_rows
-from tests.support.transports import broken_transport, logging_transport, requests_in
+from tests.support.transports import (
+    broken_transport,
+    fixed_transport,
+    logging_transport,
+    requests_in,
+)
 
 URLS = [f"/страна/{number}" for number in range(40)]
 SITE = {url: f"page {url}" for url in URLS[::2]}
@@ -94,6 +101,28 @@ def test_a_label_is_read_and_resumed_without_the_rest_of_the_store(spark, store,
     assert store.read("unused").isEmpty()
 
 
+def test_outage_stops_the_fetch_and_a_restart_stores_none_of_its_failures(spark, tmp_path, fetch):
+    store = PageStore(spark, f"{tmp_path}/pages", Slicing(10, outage_percent=50, outage_urls=2))
+    frontier = spark.createDataFrame([(url,) for url in URLS], "url string")
+    answers = {url: Answer(status, html) for url, status, html in EXPECTED}
+    answers |= dict.fromkeys(in_slices(2, 3), Answer(error_kind="timeout"))
+    with pytest.raises(OutageError, match=f"for {len(in_slices(2))} of"):
+        store.fetch_new(frontier, fixed_transport(answers), REPLAY_POLICY)
+    assert fetch(URLS)[1] == in_slices(2, 3)
+    assert_same_rows(store.read().select("url", "status", "html"), EXPECTED)
+
+
+@pytest.mark.parametrize(
+    ("percent", "least", "is_outage"), [(49, 4, True), (50, 4, False), (0, 5, False), (0, 1, True)]
+)
+def test_only_enough_failures_of_the_site_are_an_outage(spark, percent, least, is_outage):
+    of_site = [(429, None), (503, None), (None, "timeout"), (None, "client_error")]
+    of_page = [(200, None), (404, None), (None, "decode_error"), (None, None)]
+    pages = spark.createDataFrame(of_site + of_page, "status int, error_kind string")
+    with pytest.raises(OutageError) if is_outage else nullcontext():
+        Slicing(outage_percent=percent, outage_urls=least).refuse_outage(pages)
+
+
 def test_empty_frontier_commits_nothing(store, fetch):
     assert fetch([None]) == (FetchReport(0, 0, 0), [])
     fetch(URLS[:1])
