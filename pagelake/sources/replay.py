@@ -3,12 +3,15 @@
 The recordings are joined to the requests by URL, so they can be of any size.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from copy import copy
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagelake.operators.lookup import bucketed_lookup
 from pagelake.operators.pages import HTTP_OK, pages_at
 from pagelake.sources.fetch import CLIENT_ERROR, TIMEOUT, Answer, RetryPolicy, Transport
 
@@ -21,14 +24,28 @@ class PageReplay(Transport):
 
     def __init__(self, fetches: DataFrame):
         self._fetches = fetches
+        self._buckets_of: Callable[[DataFrame], DataFrame] | None = None
 
     def __getstate__(self) -> dict:
         """Tasks get the recordings as columns of their requests, not as DataFrames."""
-        return {}
+        on_driver = "_fetches", "_fetch_log", "_buckets_of"
+        return {name: value for name, value in vars(self).items() if name not in on_driver}
+
+    @contextmanager
+    def for_batches(self, policy: RetryPolicy, urls_per_bucket: int) -> Iterator[Transport]:
+        """Reduce the recordings once to a row per URL, of which a batch reads only its buckets."""
+        recordings = self._with_recordings(self._recorded_urls(), policy)
+        replay = copy(self)
+        with bucketed_lookup(recordings, "url", urls_per_bucket) as replay._buckets_of:
+            yield replay
 
     def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """Add ``status`` and ``html`` of the URL's latest fetch."""
-        return pages_at(requests, "url", self._fetches)
+        """Add what was recorded of each URL, or nulls."""
+        if self._buckets_of is None:
+            return self._with_recordings(requests, policy)
+        # The semi-join drops the other pages of a bucket in the scan, if the batch is small.
+        own = self._buckets_of(requests).join(requests, "url", "left_semi")
+        return requests.join(own.hint("merge"), "url", "left")
 
     def get(self, request: Mapping[str, Any], attempt_no: int, timeout_seconds: float) -> Answer:
         """The stored response."""
@@ -36,6 +53,13 @@ class PageReplay(Transport):
             return Answer(error_kind=TIMEOUT)
         return Answer(request["status"], request["html"])
 
+    def _recorded_urls(self) -> DataFrame:
+        return self._fetches.select("url")
+
+    def _with_recordings(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
+        """Each distinct URL with ``status`` and ``html`` of its latest fetch."""
+        return pages_at(requests, "url", self._fetches)
+
 
 class LogReplay(PageReplay):
     """Gives a URL's nth attempt the outcome of its nth logged attempt, and its latest body."""
@@ -44,7 +68,11 @@ class LogReplay(PageReplay):
         super().__init__(fetches)
         self._fetch_log = fetch_log
 
-    def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
+    def _recorded_urls(self) -> DataFrame:
+        """A page without a logged attempt is never served."""
+        return self._fetch_log.select("url")
+
+    def _with_recordings(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Also add ``logged``: as many of the URL's first attempts as a request can use."""
         attempt = ["started_at", "attempt_id", "elapsed_ms", "status", "error_kind"]
         # Spark applies a limit on a row number within each task before it shuffles a hot URL.
@@ -57,7 +85,7 @@ class LogReplay(PageReplay):
             .groupBy("url")
             .agg(F.sort_array(F.collect_list(F.struct(*attempt))).alias("logged"))
         )
-        return super().prepare(requests, policy).join(logged, "url", "left")
+        return super()._with_recordings(requests, policy).join(logged, "url", "left")
 
     def get(self, request: Mapping[str, Any], attempt_no: int, timeout_seconds: float) -> Answer:
         """The logged outcome, turned into a timeout if it took longer than is now allowed."""

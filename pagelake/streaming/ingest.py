@@ -80,14 +80,23 @@ def stream_curricula(
     out_dir: str | None = None,
     site: Site = DEFAULT_SITE,
     arrivals: Arrivals = AVAILABLE_FILES,
+    programs_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Turn each arriving version of a program page into curriculum rows, once per fetch."""
+    """Turn each arriving version of a program page into curriculum rows, once per fetch.
+
+    The programs are stored in buckets by URL at each start, and a batch reads only its own.
+    """
     out_dir = output_folder(spark, out_dir)
     programs = Catalog.from_folder(spark, data_dir, site, hops=1).study_programs()
     sections = new_sections(arrivals.read(spark, data_dir, "program_pages"), site)
-    read = partial(curricula_of_sections, programs=programs, site=site)
-    store = partial(_append_by_outcome, read, out_dir, CURRICULUM_VERSIONS, CURRICULUM_REJECTS)
-    arrivals.run(sections, store, _checkpoint(out_dir, CURRICULUM_VERSIONS))
+    with bucketed_lookup(programs, "study_program_url", programs_per_bucket) as programs_for:
+
+        def read(batch: DataFrame) -> DataFrame:
+            urls = batch.select(F.col("url").alias("study_program_url"))
+            return curricula_of_sections(batch, programs_for(urls), site)
+
+        store = partial(_append_by_outcome, read, out_dir, CURRICULUM_VERSIONS, CURRICULUM_REJECTS)
+        arrivals.run(sections, store, _checkpoint(out_dir, CURRICULUM_VERSIONS))
     return _read(spark, out_dir, CURRICULUM_VERSIONS)
 
 
@@ -146,6 +155,7 @@ def stream_fetch_courses(
     slicing: Slicing = DEFAULT_SLICING,
     source: PageSource = RECORDINGS,
     transport: Transport | None = None,
+    recordings_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Request a course page when its URL is first queued, and append each new header's course.
 
@@ -153,6 +163,8 @@ def stream_fetch_courses(
     They recall it from the stream's state, so a batch costs the same however many pages are stored.
     Pages that a crawl left in ``out_dir`` before the first start are taken over; after that, the
     stream must be their only writer. Returns the loaded courses and the headers set aside.
+
+    A replay stores its recordings in buckets by URL at each start, and a batch reads only its own.
     """
     out_dir = output_folder(spark, out_dir)
     pages = PageStore(spark, table_path(out_dir, "course_pages"), slicing)
@@ -162,7 +174,7 @@ def stream_fetch_courses(
     if pages.exists() and not Folder(spark, checkpoint).names():
         answers.add(read_answers(pages.read(), site), BEFORE_START)
 
-    def store(batch: DataFrame, batch_id: int) -> bool:
+    def store(transport: Transport, batch: DataFrame, batch_id: int) -> bool:
         answers.release(batch_id)
         with materialized(batch) as rows:
             headers = rows.where("is_header").select(HEADER)
@@ -182,7 +194,8 @@ def stream_fetch_courses(
     lookups = answers.recall(queued).withColumn("is_header", F.lit(False))
     new = first_seen(queued, HEADER).withColumn("is_header", F.lit(True))
     both = new.unionByName(lookups, allowMissingColumns=True)
-    arrivals.run(both, store, checkpoint, "update", feeds_itself=True)
+    with transport.for_batches(policy, recordings_per_bucket) as batched:
+        arrivals.run(both, partial(store, batched), checkpoint, "update", feeds_itself=True)
     if not arrivals.every:
         answers.release()
     failed = _read(spark, out_dir, FAILED_HEADERS).withColumnRenamed("reason", "outcome")
