@@ -11,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 from pagelake.files import Folder
 from pagelake.plans.crawl import fetch_pages
 from pagelake.session import STREAMING_SETTINGS
+from pagelake.sources.fetch import Answer
 from pagelake.sources.store import Slicing
 from pagelake.streaming.ingest import stream_fetch_courses
 from pagelake.streaming.runner import Arrivals
 from tests.support.metrics import measured
 from tests.support.pages import BASE, course_page
 from tests.support.tables import assert_same_rows, write_file, write_tables
-from tests.support.transports import logging_transport, requests_in
+from tests.support.transports import fixed_transport, logging_transport, requests_in
 
 SITE = {f"{BASE}/{number}": course_page(content=f"topic {number}") for number in range(0, 12, 2)}
 
@@ -41,7 +42,7 @@ def run(spark, settings, tmp_path):
     settings({**STREAMING_SETTINGS, "spark.sql.shuffle.partitions": "2"})
     numbers, transport = count(), logging_transport(tmp_path / "log", SITE)
 
-    def run_stream(*files, every=None, **options):
+    def run_stream(*files, every=None, transport=transport, **options):
         for rows, number in zip(files, numbers):
             path = tmp_path / f"inbox/scraped_rows.parquet/{number}.parquet"
             write_file(path, "scraped_rows", rows)
@@ -102,6 +103,14 @@ def test_crash_at_any_commit_repeats_no_request_and_no_row(tmp_path, run, last_c
     assert request_counts(tmp_path) == {f"{BASE}/{number}": 1 for number in range(12)}
 
 
+def test_outage_stops_the_stream_before_it_remembers_a_failure(run):
+    rows, slicing = queued("first", range(6)), Slicing(outage_percent=50, outage_urls=5)
+    down = fixed_transport({BASE + row["href"]: Answer(503) for row in rows})
+    with pytest.raises(StreamingQueryException, match="unavailable for 6 of"):
+        run(rows, transport=down, slicing=slicing)
+    assert_same_rows(run(slicing=slicing), expected(rows))
+
+
 def test_pages_of_an_earlier_fetch_are_taken_over_and_outlast_a_restart(spark, tmp_path, run):
     earlier = write_tables(tmp_path / "earlier", scraped_rows=queued("any", range(4)))
     transport = logging_transport(tmp_path / "log", SITE)
