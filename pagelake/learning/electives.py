@@ -4,6 +4,10 @@ A program's peer groups are its faculty and a few MinHash buckets, in which prog
 course sets tend to meet. A course scores the largest share of any such group that lists it. The
 best new courses are then among each group's top few, so they are found exactly without scoring
 every program against every course, or comparing programs pairwise.
+
+Both sides of every join grow with the catalogue, so all are hinted to shuffle. Left to itself,
+Spark would broadcast them: it goes by file sizes, where repeated URLs take almost no room, and does
+not count the rows that an explode adds.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,13 +43,14 @@ def held_out_electives(listings: DataFrame) -> DataFrame:
     position = F.count("*") % F.nullif(F.count_if("elective"), F.lit(0)) + 1
     picks = listings.groupBy(_PROGRAM).agg(position.alias("position"))
     electives = with_row_number(listings.where("elective"), "position", [_PROGRAM], [_COURSE])
-    return electives.join(picks, [_PROGRAM, "position"]).select(_PROGRAM, _COURSE)
+    return electives.join(picks.hint("merge"), [_PROGRAM, "position"]).select(_PROGRAM, _COURSE)
 
 
 def suggestions(pairs: DataFrame, programs: DataFrame, choices: int = CHOICES) -> DataFrame:
     """The best courses that each of ``programs`` does not have in ``pairs``, by ``choice_no``."""
     memberships = materialize(_with_peers(materialize(_memberships(pairs, programs))))
-    votes = pairs.join(memberships, _PROGRAM).groupBy("peer_group", "peers", _COURSE).count()
+    listed = pairs.join(memberships.hint("merge"), _PROGRAM)
+    votes = listed.groupBy("peer_group", "peers", _COURSE).count()
     ranked = with_row_number(votes, "place", ["peer_group"], [F.desc("count"), _COURSE])
 
     # Even if a program's own courses take the first places, these leave enough to choose from.
@@ -54,10 +59,10 @@ def suggestions(pairs: DataFrame, programs: DataFrame, choices: int = CHOICES) -
     best_first = Window.partitionBy(_PROGRAM).orderBy(F.desc("evidence"), _COURSE)
     return (
         memberships.select(_PROGRAM, "peer_group", F.explode(places).alias("place"))
-        .join(ranked, ["peer_group", "place"])
+        .join(ranked.hint("merge"), ["peer_group", "place"])
         .groupBy(_PROGRAM, _COURSE)
         .agg(F.max(evidence).alias("evidence"))
-        .join(pairs, [_PROGRAM, _COURSE], "left_anti")
+        .join(pairs.hint("merge"), [_PROGRAM, _COURSE], "left_anti")
         .select(_PROGRAM, F.row_number().over(best_first).alias("choice_no"), _COURSE)
         .where(F.col("choice_no") <= choices)
     )
@@ -68,9 +73,9 @@ def evaluated_suggestions(stored_curricula: DataFrame, choices: int = CHOICES) -
     listings = materialize(own_faculty_listings(stored_curricula))
     hidden = materialize(held_out_electives(listings)).withColumn("is_hidden", F.lit(True))
     pair = [_PROGRAM, _COURSE]
-    remaining = listings.join(hidden, pair, "left_anti")
+    remaining = listings.join(hidden.hint("merge"), pair, "left_anti")
     suggested = suggestions(remaining, listings.select(_PROGRAM).distinct(), choices)
-    return suggested.join(hidden, pair, "left").select(
+    return suggested.join(hidden.hint("merge"), pair, "left").select(
         *suggested.columns, F.isnotnull("is_hidden").alias("is_hidden")
     )
 
@@ -106,7 +111,7 @@ def _memberships(pairs: DataFrame, programs: DataFrame) -> DataFrame:
     # Bucket 0 stands for the whole faculty, which is all that a program without courses has.
     all_buckets = F.array_union(F.lit([0]), F.coalesce("buckets", F.array()))
     return (
-        programs.join(signatures, _PROGRAM, "left")
+        programs.join(signatures.hint("merge"), _PROGRAM, "left")
         .withColumn("bucket", F.explode(all_buckets))
         .select(
             _PROGRAM,
@@ -119,4 +124,4 @@ def _memberships(pairs: DataFrame, programs: DataFrame) -> DataFrame:
 def _with_peers(memberships: DataFrame) -> DataFrame:
     """Add each group's size. A program that is alone in a group can learn nothing from it."""
     sizes = memberships.groupBy("peer_group").agg(F.count("*").alias("peers"))
-    return salted_join(memberships, sizes.where(F.col("peers") > 1), "peer_group")
+    return salted_join(memberships, sizes.where(F.col("peers") > 1), "peer_group", shuffled=True)

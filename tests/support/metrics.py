@@ -13,9 +13,10 @@ class Work:
     def __init__(self):
         self.total = Counter()
         self.batches = defaultdict(Counter)
+        self.most_rows_broadcast = 0
 
     def add(self, events):
-        batch_of = {}
+        batch_of, broadcasts = {}, set()
         for event in events:
             if event["Event"] == "SparkListenerJobStart":
                 batch = event["Properties"].get("streaming.sql.batchId")
@@ -23,6 +24,11 @@ class Work:
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 self.total.update(amounts := _amounts(event))
                 self.batches[batch_of.get(event["Stage ID"])].update(amounts)
+            elif "sparkPlanInfo" in event:
+                broadcasts.update(_broadcast_counters(event["sparkPlanInfo"]))
+            elif event["Event"].endswith("SparkListenerDriverAccumUpdates"):
+                rows = (value for counter, value in event["accumUpdates"] if counter in broadcasts)
+                self.most_rows_broadcast = max([self.most_rows_broadcast, *rows])
 
 
 @contextmanager
@@ -52,6 +58,14 @@ def measured(spark, scratch):
         work.add(map(json.loads, log))
 
 
+def _broadcast_counters(plan):
+    if plan["nodeName"] == "BroadcastExchange":
+        counters = {each["name"]: each["accumulatorId"] for each in plan["metrics"]}
+        yield counters["number of output rows"]
+    for child in plan["children"]:
+        yield from _broadcast_counters(child)
+
+
 def _amounts(task):
     metrics, counters = task["Task Metrics"], task["Task Info"]["Accumulables"]
     sent = (each["Update"] for each in counters if each["Name"] == "data sent to Python workers")

@@ -160,6 +160,26 @@ def test_similar_programs_outweigh_popular_courses(spark, tmp_path):
     assert best.where("study_program_url LIKE '%new'").first().course_url == f"{BASE}/f/9"
 
 
+@pytest.mark.parametrize("hold_out", [True, False])
+def test_listings_and_candidates_are_never_broadcast(spark, tmp_path, hold_out):
+    programs = 20
+    listings = [
+        {
+            "run_id": 1,
+            "study_program_url": f"{BASE}/f/program{program}",
+            "course_url": f"{BASE}/f/{program + n}",
+            "course_type": "ELECTIVE",
+        }
+        for program in range(programs)
+        for n in range(15)
+    ]
+    data_dir = write_tables(tmp_path, stored_curricula=listings)
+    with measured(spark, tmp_path) as work:
+        rows = recommend_electives(spark, data_dir, hold_out=hold_out).collect()
+    assert len(rows) == 3 * programs
+    assert work.most_rows_broadcast <= programs
+
+
 @pytest.fixture(scope="module")
 def changed_layouts_dir(tmp_path_factory):
     """Three pages in each of three layouts. The last of each has no stored row to learn from."""
