@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pagelake.functions.markup import ROOT, Page
 from pagelake.operators.fields import Attribute, Each, Field, Text
+from pagelake.session import limit_page_batches
 
 
 def register_sql_functions(spark: SparkSession) -> None:
@@ -30,6 +31,7 @@ def register_sql_functions(spark: SparkSession) -> None:
             found.append([list(zip(names, record, strict=True)) for record in values])
         return pa.array(found, pa.list_(pa.map_(pa.string(), pa.string())))
 
+    limit_page_batches(spark)
     spark.udf.register("html_records", html_records)
 
 
