@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pagelake.session import limit_page_batches
+
 TIMEOUT = "timeout"
 CLIENT_ERROR = "client_error"
 DECODE_ERROR = "decode_error"
@@ -117,6 +119,8 @@ def send(requests: DataFrame, transport: Transport, policy: RetryPolicy) -> Data
                     pages = pa.array(list(fetch_all(fetch_one, requests)), _FETCHED)
                     yield pa.RecordBatch.from_struct_array(pages)
 
+    # The requests of a replay carry their recorded pages.
+    limit_page_batches(requests.sparkSession)
     schema = from_arrow_schema(pa.schema(_FETCHED))
     fetched = transport.distribute(requests, policy).mapInArrow(fetch_partition, schema)
     # A hash rather than a counter, so that the fetches of several crawls can share one history.
