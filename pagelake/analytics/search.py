@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.functions.text import terms
+from pagelake.functions.text import term_counts
 from pagelake.operators.joins import salted_join
 from pagelake.plans.stored import current_courses
 from pagelake.sinks.folders import VersionedTable
@@ -15,11 +15,11 @@ SEARCHED_FIELDS = ("course_name_mk", "course_name_en", "course_competence", "cou
 
 def weighted_terms(stored_courses: DataFrame) -> DataFrame:
     """One row per term and course, with the number of courses that have it and its TF-IDF."""
+    # Terms are counted within each row. Grouping them would hold all of a task's postings at once.
     postings = materialize(
         current_courses(stored_courses, *SEARCHED_FIELDS)
-        .select("course_url", F.explode(terms(*SEARCHED_FIELDS)).alias("term"))
-        .groupBy("term", "course_url")
-        .agg(F.count("*").alias("occurrences"))
+        .select("course_url", F.inline(term_counts(*SEARCHED_FIELDS)))
+        .select("term", "course_url", "occurrences")
     )
     all_courses = stored_courses.agg(F.count_distinct("course_url")).scalar()
     frequencies = materialize(postings.groupBy("term").agg(F.count("*").alias("term_courses")))

@@ -14,6 +14,7 @@ class Work:
         self.total = Counter()
         self.batches = defaultdict(Counter)
         self.most_rows_broadcast = 0
+        self.most_task_bytes = 0
 
     def add(self, events):
         batch_of, broadcasts = {}, set()
@@ -24,6 +25,8 @@ class Work:
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 self.total.update(amounts := _amounts(event))
                 self.batches[batch_of.get(event["Stage ID"])].update(amounts)
+                held = event["Task Metrics"]["Peak On Heap Execution Memory"]
+                self.most_task_bytes = max(self.most_task_bytes, held)
             elif "sparkPlanInfo" in event:
                 broadcasts.update(_broadcast_counters(event["sparkPlanInfo"]))
             elif event["Event"].endswith("SparkListenerDriverAccumUpdates"):

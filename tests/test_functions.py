@@ -3,7 +3,15 @@ import sys
 from pyspark.sql import functions as F
 
 from pagelake.functions.courses import course_type_of, season_of
-from pagelake.functions.text import WHITE_SPACE, comma_separated, digest, strip, terms, to_integer
+from pagelake.functions.text import (
+    WHITE_SPACE,
+    comma_separated,
+    digest,
+    strip,
+    term_counts,
+    terms,
+    to_integer,
+)
 from pagelake.functions.urls import faculty_of, folder_of, origin_of
 from pagelake.operators.repair import repair_code_prefix
 
@@ -82,3 +90,13 @@ def test_repair_code_prefix(spark):
 def test_repair_takes_another_code_pattern(spark):
     expected = {"cs101 Logic": ("CS101", "Logic"), "Logic ee1": ("OLD", "Logic ee1")}
     assert repaired(spark, expected, pattern=r"cs\d+|ee\d+") == expected
+
+
+def test_term_counts_list_each_term_once(spark):
+    expected = {
+        "b A, a-b; Б b б c": [("a", 2), ("b", 3), ("c", 1), ("б", 2)],
+        "one": [("one", 1)],
+        "?!": [],
+        None: [],
+    }
+    assert_maps(spark, term_counts, expected)

@@ -112,6 +112,29 @@ def test_broadcast_and_joined_models_give_the_same_topics(spark, tmp_path, data_
     assert scanning.total["rows_read"] <= joining.total["rows_read"]
 
 
+def extra_task_bytes(spark, tmp_path, job):
+    """How much more memory the largest task takes for 600,000 postings than for 6,000."""
+
+    def held(words):
+        courses = spark.range(2000, numPartitions=1).selectExpr(
+            "id AS row_id",
+            "1 AS run_id",
+            f"concat('{BASE}/f/subject/', id) AS course_url",
+            *(f"'' AS course_{name}" for name in ("name_mk", "name_en", "competence")),
+            f"array_join(sequence(id % 2 * 500 + 1, id % 2 * 500 + {words}), ' ') course_content",
+        )
+        with measured(spark, tmp_path) as work:
+            job(courses).write.format("noop").mode("append").save()
+        return work.most_task_bytes
+
+    return held(300) - held(3)
+
+
+def test_indexing_does_not_hold_the_postings_of_a_task(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    assert extra_task_bytes(spark, tmp_path, weighted_terms) < 16 * 2**20
+
+
 def split_listings(data_dir):
     """Each program's candidates, and its hidden course."""
     rows = sorted(read_rows(data_dir, "stored_curricula"), key=lambda row: row["run_id"])
