@@ -1,5 +1,7 @@
 """A weighted word index over the current courses."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,12 @@ from pagelake.workspace import materialize, output_folder
 SEARCHED_FIELDS = ("course_name_mk", "course_name_en", "course_competence", "course_content")
 
 
-def weighted_terms(stored_courses: DataFrame) -> DataFrame:
-    """One row per term and course, with the number of courses that have it and its TF-IDF."""
+def weighted_terms(stored_courses: DataFrame, postings_per_task: int | None = None) -> DataFrame:
+    """One row per term and course, with the number of courses that have it and its TF-IDF.
+
+    With ``postings_per_task``, the rows of each course lie together, in enough partitions to have
+    at most that many rows on average. That suits a caller who groups them by course.
+    """
     # Terms are counted within each row. Grouping them would hold all of a task's postings at once.
     postings = materialize(
         current_courses(stored_courses, *SEARCHED_FIELDS)
@@ -23,7 +29,12 @@ def weighted_terms(stored_courses: DataFrame) -> DataFrame:
     )
     all_courses = stored_courses.agg(F.count_distinct("course_url")).scalar()
     frequencies = materialize(postings.groupBy("term").agg(F.count("*").alias("term_courses")))
-    return salted_join(postings, frequencies, "term").withColumn(
+    index = salted_join(postings, frequencies, "term")
+    if postings_per_task:
+        cores = stored_courses.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(postings.count() / postings_per_task))
+        index = index.repartition(tasks, "course_url")
+    return index.withColumn(
         "weight", F.col("occurrences") * F.log(all_courses / F.col("term_courses"))
     )
 

@@ -24,6 +24,9 @@ TOPICS = 12
 TOLERANCE = 0.002
 # The largest model, terms and weights together, that is collected and broadcast.
 BROADCAST_BYTES = 32 * 2**20
+# Collecting vectors sorts a task's postings, at some 200 bytes each. Spark would size that task by
+# their files, where they take a few bytes.
+POSTINGS_PER_TASK = 500_000
 
 _UNIT_LENGTH = 10**6
 
@@ -38,7 +41,7 @@ def topics_of_courses(
 
     The topic is null for a course that has no term, or only terms that all courses have.
     """
-    unit_vectors = _unit_vectors(weighted_terms(stored_courses))
+    unit_vectors = _unit_vectors(weighted_terms(stored_courses, POSTINGS_PER_TASK))
     # Every posting is grouped by its course in every pass, which is cheaper by a number.
     vectors = materialize(unit_vectors.withColumn("course", F.monotonically_increasing_id()))
     telling = vectors.where(F.size("vector") > 0)

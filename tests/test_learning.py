@@ -135,6 +135,12 @@ def test_indexing_does_not_hold_the_postings_of_a_task(spark, tmp_path, settings
     assert extra_task_bytes(spark, tmp_path, weighted_terms) < 16 * 2**20
 
 
+def test_vectors_are_collected_in_tasks_of_bounded_size(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr("pagelake.learning.topics.POSTINGS_PER_TASK", 20_000)
+    assert extra_task_bytes(spark, tmp_path, topics_of_courses) < 16 * 2**20
+
+
 def split_listings(data_dir):
     """Each program's candidates, and its hidden course."""
     rows = sorted(read_rows(data_dir, "stored_curricula"), key=lambda row: row["run_id"])
