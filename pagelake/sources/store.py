@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.files import Folder
+from pagelake.session import small_page_batches
 from pagelake.sinks.folders import append_once, read_loads
 from pagelake.sources.fetch import RetryPolicy, Transport, is_unavailable, send
 from pagelake.sources.pacing import HostLimit
@@ -140,7 +141,11 @@ class PageStore:
         policy: RetryPolicy,
         label: str,
     ) -> FetchReport:
-        with _missing(urls, stored) as (missing, n_urls, n_missing):
+        # Finding the missing URLs needs the limit too, as a crawl parses them out of other pages.
+        with (
+            small_page_batches(urls.sparkSession),
+            _missing(urls, stored) as (missing, n_urls, n_missing),
+        ):
             if not n_missing:
                 return FetchReport(n_urls, 0, 0)
             requests, earlier = transport.prepare(missing, policy), len(self._commits(label))
