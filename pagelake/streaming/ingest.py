@@ -18,6 +18,7 @@ from pagelake.plans.curricula import course_rows
 from pagelake.plans.schemas import COURSES, CURRICULA, DETAILS, HEADER, HEADERS, REASON
 from pagelake.plans.scraped import listed_headers
 from pagelake.plans.site import DEFAULT_SITE, Site
+from pagelake.session import small_page_batches
 from pagelake.sinks.folders import append_once, read_loads
 from pagelake.sinks.tables import Table, TableColumn
 from pagelake.sources.fetch import RetryPolicy, Transport
@@ -172,7 +173,8 @@ def stream_fetch_courses(
     transport = transport or source.transport(spark, data_dir)
     checkpoint = _checkpoint(out_dir, FETCHED_COURSES)
     if pages.exists() and not Folder(spark, checkpoint).names():
-        answers.add(read_answers(pages.read(), site), BEFORE_START)
+        with small_page_batches(spark):
+            answers.add(read_answers(pages.read(), site), BEFORE_START)
 
     def store(transport: Transport, batch: DataFrame, batch_id: int) -> bool:
         answers.release(batch_id)
@@ -194,7 +196,8 @@ def stream_fetch_courses(
     lookups = answers.recall(queued).withColumn("is_header", F.lit(False))
     new = first_seen(queued, HEADER).withColumn("is_header", F.lit(True))
     both = new.unionByName(lookups, allowMissingColumns=True)
-    with transport.for_batches(policy, recordings_per_bucket) as batched:
+    # Pages are parsed in this session, and the stream copies its settings when it starts.
+    with small_page_batches(spark), transport.for_batches(policy, recordings_per_bucket) as batched:
         arrivals.run(both, partial(store, batched), checkpoint, "update", feeds_itself=True)
     if not arrivals.every:
         answers.release()
